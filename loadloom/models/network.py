@@ -33,7 +33,8 @@ def initial_layers(n_inputs: int, hidden: Sequence[int], rng: np.random.Generato
     return layers
 
 
-def _as_arrays(layers: Sequence[dict], dtype: type) -> list[dict]:
+def as_arrays(layers: Sequence[dict], dtype: type) -> list[dict]:
+    """A copy of stored layers as arrays, with each `weight` as a matrix of one row per output."""
     net = [{name: np.array(part, dtype) for name, part in layer.items() if part is not None} for layer in layers]
     for layer in net:
         width = layer["bias"].size
@@ -43,7 +44,7 @@ def _as_arrays(layers: Sequence[dict], dtype: type) -> list[dict]:
 
 def predict(layers: Sequence[dict], inputs: np.ndarray) -> np.ndarray:
     """The output per example, with the stored statistics and no dropout; NaN if an input is NaN."""
-    *hidden, last = _as_arrays(layers, np.float64)
+    *hidden, last = as_arrays(layers, np.float64)
     affine = []
     for layer in hidden:
         gain = layer["gamma"] / np.sqrt(layer["run_var"] + NORM_EPSILON)
@@ -130,7 +131,7 @@ def train(
     Returns:
         The trained layers, and each epoch's unweighted mean of its batches' losses.
     """
-    net = _as_arrays(layers, np.float32)
+    net = as_arrays(layers, np.float32)
     inputs, labels = inputs.astype(np.float32), labels.astype(np.float32)
     moving = [(depth, name) for depth in range(len(net) - 1) for name in ("weight", "gamma", "beta")]
     moving += [(len(net) - 1, "weight"), (len(net) - 1, "bias")]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.models.scoring import SHARD_ROWS
+from loadloom.operators.skew import TASK_ROWS
 from loadloom.sources.scratch import materialize
 
 _GOLDEN = (np.sqrt(5) - 1) / 2
@@ -81,7 +81,7 @@ def _refine(points: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def fit_robust_lines(
-    frame: DataFrame, key: str, x: str, y: str, min_points: int, min_span: float, task_points: int = SHARD_ROWS
+    frame: DataFrame, key: str, x: str, y: str, min_points: int, min_span: float, task_points: int = TASK_ROWS
 ) -> DataFrame:
     """Per key, the `intercept` and `slope` that minimize `mae`, the mean absolute error over its `n` points.
 

@@ -10,16 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadloom.models.network import predict
+from loadloom.operators.skew import TASK_ROWS
 from loadloom.settings import TARGET
 from loadloom.sources.scratch import materialize
 
-# Seven years of half hours, or some 20 MB of features.
-SHARD_ROWS = 131_072
-
 
 def standardized(rows: pa.Table, model: dict, names: Sequence[str]) -> np.ndarray:
     """The named columns as z-scores under the model's scalers, one per matrix row; NaN for null."""
@@ -30,6 +29,11 @@ def standardized(rows: pa.Table, model: dict, names: Sequence[str]) -> np.ndarra
     return scores
 
 
+def cogroup(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Pair up the groups of two frames. Naming one side's columns anew lets the two share an ancestor."""
+    return rows.groupBy(*keys).cogroup(models.toDF(*models.columns).groupBy(*keys))
+
+
 def _apply_models(
     rows: DataFrame,
     models: DataFrame,
@@ -59,11 +63,11 @@ def _apply_models(
         "series", "candidate", "feature_names", "scalers", "layers",
         F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard"),
     )
-    return dealt.groupBy("series", "_shard").cogroup(copies.groupBy("series", "_shard")).applyInArrow(run, schema)
+    return cogroup(dealt, copies, ["series", "_shard"]).applyInArrow(run, schema)
 
 
 def score_series_models(
-    rows: DataFrame, models: DataFrame, keep: Sequence[str] = ("date_utc",), shard_rows: int = SHARD_ROWS
+    rows: DataFrame, models: DataFrame, keep: Sequence[str] = ("date_utc",), shard_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Predict the residual of each row of unscaled features, in the target's own units.
 
@@ -82,7 +86,7 @@ def score_series_models(
     return _apply_models(rows, models, kernel, schema, shard_rows, keep_unmatched=True)
 
 
-def model_errors(rows: DataFrame, models: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def model_errors(rows: DataFrame, models: DataFrame, shard_rows: int = TASK_ROWS) -> DataFrame:
     """Per series and candidate, the mean squared error `mse` over `n_rows` complete rows, as z-scores."""
 
     def kernel(shard: pa.Table, model: dict) -> dict:
@@ -99,7 +103,7 @@ def model_errors(rows: DataFrame, models: DataFrame, shard_rows: int = SHARD_ROW
     )
 
 
-def feature_reliance(rows: DataFrame, models: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def feature_reliance(rows: DataFrame, models: DataFrame, shard_rows: int = TASK_ROWS) -> DataFrame:
     """Per series and input, the `mean_change` and `max_change` of the prediction with it set to its mean."""
 
     def kernel(shard: pa.Table, model: dict) -> dict:

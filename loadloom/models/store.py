@@ -26,7 +26,6 @@ MODEL_COLUMNS = {
     "holdout_mse": "double",
     "saved_at": "timestamp_ltz",
 }
-MODEL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MODEL_COLUMNS.items())
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import SLOT
 from loadloom.functions.numeric import residual
-from loadloom.operators.timeline import join_facts
 
 
 def seasonal_profile(frame: DataFrame, keys: Sequence[str], value: str, slots: Sequence[str] = SLOT) -> DataFrame:
@@ -23,7 +22,7 @@ def attach_baseline(
     frame: DataFrame, profile: DataFrame, keys: Sequence[str], slots: Sequence[str] = SLOT
 ) -> DataFrame:
     """Look up each row's `baseline` in a profile; it is null for a slot that the profile lacks."""
-    return join_facts(frame, profile.select(*keys, *slots, "baseline"), [*slots, *keys], "left")
+    return frame.join(profile.select(*keys, *slots, "baseline"), [*slots, *keys], "left")
 
 
 def with_baseline(frame: DataFrame, keys: Sequence[str], value: str, slots: Sequence[str] = SLOT) -> DataFrame:

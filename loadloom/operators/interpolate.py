@@ -1,92 +1,79 @@
-"""Linear gap filling.
+"""Linear gap filling by row position.
 
-Only the known readings are sorted and shuffled. Each becomes a line segment that is expanded to the
-rows it covers, so the dense grid exists only inside the stage that consumes it.
+Only the readings are sorted and shuffled. Each becomes a line segment that is expanded to the rows it
+covers, so the dense grid exists only inside the stage that consumes it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.ordered import with_nearest_known
+from loadloom.operators.skew import task_row_limit
+from loadloom.operators.timeline import attach_target, sort_by_time
+from loadloom.sources.scratch import materialize
 
 BLOCK_ROWS = 4096
 
 
-def _segments(
-    readings: DataFrame, tracks: DataFrame, keys: Sequence[str], columns: Sequence[str], block_rows: int
-) -> DataFrame:
-    """Cut each track into runs `_first` to `_last`, within which every column lies on one line.
-
-    Two empty fence rows enclose each block of positions, so that blocks without readings are covered
-    too and no run is longer than a block.
-    """
-    blocks = tracks.selectExpr(*keys, "length", f"explode(sequence(0, (length - 1) div {block_rows})) AS _part")
-    fences = blocks.selectExpr(
-        *keys,
-        "_part",
-        f"explode(array(_part * {block_rows}, least((_part + 1) * {block_rows}, length) + 1)) AS pos",
-    )
-    known = readings.selectExpr(*keys, f"(pos - 1) div {block_rows} AS _part", "pos", *columns)
-    rows = known.unionByName(fences, allowMissingColumns=True).withColumnRenamed("_part", "_block")
-
-    lines = []
-    for name in columns:
-        start, start_at = f"coalesce({name}, {name}_before)", f"if({name} IS NULL, {name}_before_at, pos)"
-        lines += [
-            f"coalesce({start}, {name}_after) AS {name}",
-            f"{start_at} AS {name}_at",
-            f"coalesce(({name}_after - {start}) / ({name}_after_at - {start_at}), 0) AS {name}_slope",
-        ]
-    next_pos = F.lead("pos").over(Window.partitionBy(*keys, "_block").orderBy("pos"))
-    return (
-        with_nearest_known(rows, keys, "pos", F.col("_block"), columns)
-        .withColumn("_last", next_pos - 1)
-        .selectExpr(*keys, "pos AS _origin", f"greatest(pos, _block * {block_rows} + 1) AS _first", "_last", *lines)
-        .where("_first <= _last")
-        .withColumn("pos", F.explode(F.sequence("_first", "_last")))
-    )
-
-
-def interpolate_both(
+def fill_tracks(
     readings: DataFrame,
     tracks: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
+    limit: Column | int | None = None,
+    carry: Sequence[str] = (),
+    shuffle_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Fill every gap on the line between its neighbours, and repeat the outermost values to both ends.
+    """Expand sparse readings to one row per track and position, with gaps filled on straight lines.
 
-    `_ 10 _ _ _ 18 _` becomes `10 10 12 14 16 18 18`. A column without any value stays null.
+    Without a limit every gap is filled and the outermost values are repeated to both ends:
+    `_ 10 _ _ _ 18 _ _ _` becomes `10 10 12 14 16 18 18 18 18`. With one, only that many rows after each
+    value are filled and none before the first: a limit of 2 gives `_ 10 12 14 _ 18 18 18 _`.
 
     Args:
-        readings: At most one row per key and `pos`, a position from 1 to the key's length.
-        tracks: One row per key, with the `length` of its timeline.
+        readings: At most one row per key and `pos`, a position from 1 to the track's length.
+        tracks: One row per key, with its `length`. It is read twice.
+        limit: A number, or an expression over keys and carried columns that is null for no limit.
+        carry: Columns of both frames that are constant along a track and wanted in the result.
+        shuffle_by: A subset of the keys; tracks that agree on it are filled by the same task.
 
     Returns:
-        One row per track and position, where `observed` says whether a reading was given for it.
+        Keys, carried columns, `pos`, `observed` (whether there was a reading) and the filled columns.
     """
-    values = (f"{name} + {name}_slope * coalesce(pos - {name}_at, 0) AS {name}" for name in columns)
-    grid = _segments(readings, tracks, keys, columns, block_rows)
-    return grid.selectExpr(*keys, "pos", "pos = _origin AS observed", *values)
-
+    total, longest = tracks.agg(F.sum("length"), F.max("length")).fillna(1).first()
+    divided = longest > task_row_limit(tracks.sparkSession, total)
+    size, labels = BLOCK_ROWS if divided else longest, [*keys, *carry]
 
-def interpolate_limited(
-    readings: DataFrame,
-    tracks: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    limit: int,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Like `interpolate_both`, but fill only the first `limit` rows after each value and none before it.
+    # Two empty rows fence in each block of positions, so that blocks without readings get covered too.
+    fences = tracks.selectExpr(*labels, "length", f"explode(sequence(0, (length - 1) div {size})) AS _block").selectExpr(
+        *labels, "_block", f"explode(array(_block * {size}, least((_block + 1) * {size}, length) + 1)) AS pos"
+    )
+    known = readings.selectExpr(*labels, f"(pos - 1) div {size} AS _block", "pos", *columns)
+    rows = known.unionByName(fences, allowMissingColumns=True)
 
-    With a limit of 2, `_ 10 _ _ _ 18 _ _ _` becomes `_ 10 12 14 _ 18 18 18 _`.
-    """
-    values = (
-        f"if(pos - {name}_at <= {limit}, {name} + {name}_slope * (pos - {name}_at), NULL) AS {name}"
-        for name in columns
+    lines, values = [], []
+    for name in columns:
+        start, start_at = f"coalesce({name}, {name}_before)", f"if({name} IS NULL, {name}_before_at, pos)"
+        slope = f"({name}_after - {start}) / ({name}_after_at - {start_at})"
+        lines += [f"coalesce({start}, {name}_after) AS {name}", f"{start_at} AS {name}_at", f"{slope} AS {name}_slope"]
+        on_line = f"{name} + coalesce({name}_slope * (pos - {name}_at), 0)"
+        values.append(f"if(_limit IS NULL OR pos - {name}_at <= _limit, {on_line}, NULL) AS {name}")
+    reach = ("pos AS _origin", f"greatest(pos, _block * {size} + 1) AS _first", "pos_after - 1 AS _last")
+    return (
+        with_nearest_known(rows, keys, "pos", F.col("_block") if divided else None, ["pos", *columns], shuffle_by)
+        .selectExpr(*labels, *reach, *lines)
+        .where("_first <= _last")
+        .select("*", F.lit(limit).cast("int").alias("_limit"), F.explode(F.sequence("_first", "_last")).alias("pos"))
+        .selectExpr(*labels, "pos", "pos = _origin AS observed", *values)
     )
-    grid = _segments(readings, tracks, keys, columns, block_rows)
-    return grid.selectExpr(*keys, "pos", "pos = _origin AS observed", *values)
+
+
+def interpolate(
+    frame: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str], limit: int | None = None
+) -> DataFrame:
+    """Fill the nulls of a frame with one row per key and instant, by the rules of `fill_tracks`."""
+    rows = materialize(sort_by_time(frame, keys, ts))
+    filled = fill_tracks(rows.dropna("all", subset=columns), rows.where(F.col("pos") == 1), keys, columns, limit)
+    return attach_target(filled, rows.drop(*columns), keys).select(*frame.columns)

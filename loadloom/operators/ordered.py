@@ -1,8 +1,9 @@
-"""Ordered computations per key that never send a whole key to one task.
+"""Ordered computations per key that need not send a whole key to one task.
 
 Rows are windowed within blocks of a key, and a summary of one row per block carries whatever crosses
 the block boundaries. The `block` expression must never decrease along the order. It only divides the
-work: results do not depend on it. Keys must not be null.
+work: results do not depend on it. A caller that has checked that all keys are small passes `None` and
+gets a plain window. Keys must not be null.
 """
 
 from collections.abc import Sequence
@@ -12,51 +13,49 @@ from pyspark.sql import functions as F
 
 
 def running_total(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, amount: Column
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, amount: Column
 ) -> DataFrame:
     """Add `running`, the sum of `amount` up to and including each row, and `total`, that of its key."""
-    rows = frame.withColumns({"_block": block, "_amount": amount})
+    if block is None:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return frame.withColumns({"running": F.sum(amount).over(so_far), "total": F.sum(amount).over(overall)})
+
     group = [*keys, "_block"]
-    across = Window.partitionBy(*keys).orderBy("_block")
-    everywhere = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        rows.groupBy(*group)
-        .agg(F.sum("_amount").alias("_amount"))
-        .select(
-            *group,
-            (F.sum("_amount").over(across) - F.col("_amount")).alias("_offset"),
-            F.sum("_amount").over(everywhere).alias("total"),
-        )
-    )
-    within = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = frame.withColumn("_block", block)
+    blocks = rows.groupBy(*group).agg(F.sum(amount).alias("_amount"))
+    offsets = running_total(blocks, keys, ["_block"], None, F.col("_amount"))
     return (
-        rows.repartition(*group)
-        .withColumn("_local", F.sum("_amount").over(within))
-        .join(offsets, group)
-        .select(*frame.columns, (F.col("_offset") + F.col("_local")).alias("running"), "total")
+        running_total(rows.repartition(*group), group, order, None, amount)
+        .drop("total")
+        .join(offsets.selectExpr(*group, "running - _amount AS _offset", "total"), group)
+        .selectExpr(*frame.columns, "_offset + running AS running", "total")
     )
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
+def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None) -> DataFrame:
     """Add `pos`, which numbers each key's rows from 1 without holes, and `length`, their count."""
     counted = running_total(frame, keys, order, block, F.lit(1))
     return counted.withColumnsRenamed({"running": "pos", "total": "length"})
 
 
 def with_nearest_known(
-    frame: DataFrame, keys: Sequence[str], at: str, block: Column, columns: Sequence[str]
+    frame: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    block: Column | None,
+    columns: Sequence[str],
+    shuffle_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give every row the nearest non-null value of each column on either side of it, however far.
 
     For a column `x` this adds `x_before` and `x_after`, and their places `x_before_at` and `x_after_at`.
-    A row is not its own neighbour. `at` must be unique within a key.
+    A row is not its own neighbour. `at` must be unique within a key. `shuffle_by` may name a subset of the
+    keys, so that keys that a later step aggregates together end up in the same task.
     """
-    group = [*keys, "_block"]
-    # With a block that cannot be null, both sides of the join below get the same plan and share a shuffle.
-    rows = frame.withColumn("_block", F.coalesce(block, F.lit(0))).repartition(*group)
+    group = list(keys) if block is None else [*keys, "_block"]
     within = f"IGNORE NULLS OVER (PARTITION BY {', '.join(group)} ORDER BY {at})"
     across = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY _block)"
-
     local, edges, carried, nearest = [], [], [], []
     for column in columns:
         known_at = f"if({column} IS NULL, NULL, {at})"
@@ -67,6 +66,10 @@ def with_nearest_known(
             for name in (value, place):
                 carried.append(f"{step}({name}) {across} AS _{name}")
                 nearest.append(f"coalesce({name}, _{name}) AS {name}")
+    if block is None:
+        return frame.repartition(*(shuffle_by or keys)).selectExpr("*", *local)
 
+    # With a block that cannot be null, both sides of the join below get the same plan and share a shuffle.
+    rows = frame.withColumn("_block", F.coalesce(block, F.lit(0))).repartition(*(shuffle_by or keys), "_block")
     beyond_block = rows.groupBy(*group).agg(*map(F.expr, edges)).selectExpr(*group, *carried)
     return rows.selectExpr("*", *local).join(beyond_block, group).selectExpr(*frame.columns, *nearest)

@@ -29,39 +29,34 @@ def repeat_along(keys: DataFrame, axis: DataFrame, block: Column) -> DataFrame:
 
 
 def horizon_rows(keys: DataFrame, horizon: DataFrame, ts: str) -> DataFrame:
-    """One row per distinct key and distinct instant of the horizon."""
-    return repeat_along(keys.distinct(), horizon.select(ts).distinct(), time_block(ts, WEEK))
+    """One row for each of some distinct keys and each distinct instant of the horizon."""
+    return repeat_along(keys, horizon.select(ts).distinct(), time_block(ts, WEEK))
 
 
-def append_horizon(history: DataFrame, horizon: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Append the horizon to every key's history, with nulls in the other columns.
+def append_horizon(history: DataFrame, keys: DataFrame, horizon: DataFrame, ts: str) -> DataFrame:
+    """Append the horizon to the history of each key, with nulls in the other columns.
 
     An instant that is in both comes out twice.
     """
-    return history.unionByName(horizon_rows(history.select(*keys), horizon, ts), allowMissingColumns=True)
+    return history.unionByName(horizon_rows(keys, horizon, ts), allowMissingColumns=True)
 
 
-def sort_by_time(frame: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Record each key's time order in the data: `pos` runs from 1 to the key's `length`."""
-    return number_rows(frame, keys, [ts], time_block(ts, WEEK))
+def sort_by_time(frame: DataFrame, keys: Sequence[str], ts: str, divide: bool = True) -> DataFrame:
+    """Record each key's time order in the data: `pos` runs from 1 to the key's `length`.
 
-
-def join_facts(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two tables that both grow with the data, on a key that includes time.
-
-    Time series compress so well that Spark would take millions of rows for a table worth broadcasting.
+    Keys are divided by week, unless the caller knows that all of them are small.
     """
-    return left.join(right.hint("merge"), list(on), how)
+    return number_rows(frame, keys, [ts], time_block(ts, WEEK) if divide else None)
 
 
 def align_observations(readings: DataFrame, timeline: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Give each reading the `pos` of its exact instant on its key's timeline; others are discarded."""
-    return join_facts(readings, timeline.select(*keys, ts, "pos"), [ts, *keys])
+    return readings.join(timeline.select(*keys, ts, "pos"), [ts, *keys])
 
 
 def attach_target(rows: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the timeline's own columns, such as instant and load, back to rows keyed by `pos`."""
-    return join_facts(rows, timeline, ["pos", *keys])
+    return rows.join(timeline, ["pos", *keys])
 
 
 def join_day_calendar(frame: DataFrame, calendar: DataFrame, ts: str, day: str) -> DataFrame:

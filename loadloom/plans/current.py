@@ -1,17 +1,21 @@
 """The current state of the two feeds, once corrections and redeliveries are resolved."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import calendar_fields
+from loadloom.operators.baseline import with_baseline
 from loadloom.operators.relational import filter_from_date, project_columns
+from loadloom.operators.skew import KeyGroup, split_heavy_keys
 from loadloom.operators.timeline import append_horizon, join_day_calendar, sort_by_time
 from loadloom.operators.versions import latest_versions
 from loadloom.sources.inputs import Inputs
 
 # The instant comes first because Spark sorts fastest by a leading number.
-READING_KEY = ("date_utc", "numer_sta")
-LOAD_KEY = ("date_utc", "series")
+READING_KEY = ["date_utc", "numer_sta"]
+LOAD_KEY = ["date_utc", "series"]
 # Columns of a station report that no feature is made from.
 DISCARDED = ("code_reg", "latitude", "longitude", "dd", "temps_present", "received_at")
 
@@ -46,15 +50,30 @@ def known_loads(inputs: Inputs) -> DataFrame:
     return current_loads(inputs).where(F.col("load_mw").isNotNull()).withColumns(calendar_fields("date_utc"))
 
 
-def series_instants(inputs: Inputs) -> DataFrame:
-    """One row per series and instant of its history or of the horizon, with the current load if any."""
-    extended = append_horizon(load_records(inputs), inputs["forecast_horizon"], ["series"], "date_utc")
-    return latest_versions(extended, LOAD_KEY, "load_id").drop("load_id")
+def _instants(inputs: Inputs, group: KeyGroup) -> DataFrame:
+    rows = append_horizon(group.rows, group.keys, inputs["forecast_horizon"], "date_utc")
+    # One shuffle by series serves every later step for an ordinary series. A heavy one is never gathered.
+    return latest_versions(rows if group.heavy else rows.repartition("series"), LOAD_KEY, "load_id").drop("load_id")
 
 
-def numbered_instants(inputs: Inputs) -> DataFrame:
-    """`series_instants` with each row's `pos` in time order and the `length` of its series."""
-    return sort_by_time(series_instants(inputs), ["series"], "date_utc")
+def series_instants(inputs: Inputs) -> DataFrame:
+    """One row per series and instant of its history or of the horizon, with the current load if any."""
+    records = load_records(inputs)
+    return _instants(inputs, KeyGroup(records.select("series").distinct(), records, heavy=True))
+
+
+def timelines(inputs: Inputs, *columns: str) -> DataFrame:
+    """The instants of every series, numbered in time by `pos` up to the series' `length`.
+
+    Args:
+        columns: Which of `load_mw`, `baseline` and `residual` to compute along the way.
+    """
+    parts = []
+    for group in split_heavy_keys(load_records(inputs), ["series"]):
+        numbered = sort_by_time(_instants(inputs, group), ["series"], "date_utc", divide=group.heavy)
+        rows = with_baseline(numbered.withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
+        parts.append(rows.select("series", "date_utc", "pos", "length", *columns))
+    return reduce(DataFrame.union, parts)
 
 
 def with_school_holidays(rows: DataFrame, inputs: Inputs) -> DataFrame:

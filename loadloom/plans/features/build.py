@@ -1,7 +1,6 @@
 """From raw tables to one row of features per series and instant."""
 
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +10,20 @@ from loadloom.operators.baseline import with_baseline
 from loadloom.operators.quality import flag_complete_rows
 from loadloom.operators.relational import cast_columns
 from loadloom.operators.scaling import minmax_scale
+from loadloom.operators.timeline import attach_target
 from loadloom.operators.versions import set_aside_versions
 from loadloom.plans.current import (
     LOAD_KEY,
     READING_KEY,
     load_records,
-    numbered_instants,
     series_instants,
     weather_reports,
     with_school_holidays,
 )
-from loadloom.plans.weather.panel import Panel, metro_inputs
+from loadloom.plans.weather.panel import Panel, Scope
 from loadloom.session import side_by_side
 from loadloom.settings import CYCLIC_FEATURES, DAY_FLAGS, HOLIDAY_FLAGS, METRO_FEATURES, TARGET, Settings
-from loadloom.sources.inputs import Inputs
+from loadloom.sources.inputs import Inputs, read_settings
 from loadloom.sources.scratch import materialize, output_folder
 from loadloom.sources.table import Table
 
@@ -36,7 +35,7 @@ class Features:
     Attributes:
         rows: One row per series and instant. A column that a series does not have is null throughout.
         manifest: One row per series, with its `length`, `nom_reg`, kept `measures`, ordered
-            `feature_names`, and `numer_sta` if it is a metro.
+            `feature_names`, and whether it `is_mapped` to one station.
     """
 
     settings: Settings
@@ -74,7 +73,7 @@ class Features:
 class FeatureStore:
     """Stored `Features`: the tables `features` and `feature_manifest`. The manifest is committed last."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings(), split: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings, split: bool = False):
         """With `split`, each series is written to a folder of its own, in time order."""
         layout = {"split_by": "series", "sort_by": ["date_utc"]} if split else {}
         self.settings = settings
@@ -109,35 +108,41 @@ def with_scaled_year(rows: DataFrame) -> DataFrame:
     return minmax_scale(dated, ["series"], "utc_year", "year_scaled")
 
 
-def target_timeline(inputs: Inputs) -> DataFrame:
-    """The numbered instants of every series, with its baseline and residual."""
-    rows = with_baseline(numbered_instants(inputs).withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
-    return rows.select("series", "date_utc", "pos", "length", "baseline", TARGET)
+def timeline_targets(settings: Settings) -> list[str]:
+    """The columns that `features_of` needs on a panel's timeline."""
+    return ["load_mw"] if settings.zero_fill else ["baseline", TARGET]
 
 
-def features_of(panel: Panel, inputs: Inputs, regions: bool = True, metros: bool = True) -> Features:
-    """Put weather, calendar and target together, given a panel on the `target_timeline`."""
-    settings = inputs.settings
-    weather = []
-    if regions:
-        weather.append(panel.regional_weather().select("series", "pos", *settings.measures))
-    if metros:
-        weather.append(panel.metro_weather().select("series", "pos", *settings.measures, *METRO_FEATURES))
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), weather)
-    rows = replace(panel, timeline=with_scaled_year(panel.timeline)).on_timeline(rows)
+def _zero_filled(rows: DataFrame, panel: Panel) -> DataFrame:
+    """Weight each region's load and count its missing sums as 0, then derive the targets from that."""
+    filled = {
+        name: F.expr(f"if(NOT is_mapped AND array_contains(measures, '{name}'), nvl({name}, 0), {name})")
+        for name in panel.settings.measures
+    }
+    load = F.expr("if(is_mapped, load_mw, nvl(load_mw * weight_sum, 0))")
+    rows = rows.join(panel.manifest.select("series", "measures", "is_mapped"), "series")
+    rows = rows.withColumns({**filled, "load_mw": load, **calendar_fields("date_utc")})
+    return with_baseline(rows.drop("measures", "is_mapped").repartition(*SLOT, "series"), ["series"], "load_mw")
+
 
+def features_of(panel: Panel, inputs: Inputs) -> Features:
+    """Put weather, calendar and targets together, given a panel with the `timeline_targets`."""
+    settings = inputs.settings
+    rows = attach_target(panel.series_weather(), with_scaled_year(panel.timeline), ["series"])
+    if settings.zero_fill:
+        rows = _zero_filled(rows, panel)
     shared = [name for name in settings.features if name not in (*settings.measures, *METRO_FEATURES)]
     feature_names = F.concat(
         F.array_intersect("measures", F.lit(list(settings.weather_measures))),
-        F.when(F.col("numer_sta").isNotNull(), F.lit(list(METRO_FEATURES))).otherwise(F.array()),
+        F.when(F.col("is_mapped"), F.lit(list(METRO_FEATURES))).otherwise(F.array()),
         F.lit(shared),
     )
     return Features(settings, with_calendar(rows, inputs), panel.manifest.withColumn("feature_names", feature_names))
 
 
-def build_features(inputs: Inputs, regions: bool = True, metros: bool = True) -> Features:
-    """The features of the regions that have readings, the metros that have a station, or both."""
-    return features_of(Panel.build(inputs, regions, metros, target_timeline(inputs)), inputs, regions, metros)
+def build_features(inputs: Inputs, scope: Scope = "all") -> Features:
+    """The features of the regions that have readings, of the metros that have a station, or of all."""
+    return features_of(Panel.build(inputs, scope, timeline_targets(inputs.settings)), inputs)
 
 
 def table_columns(settings: Settings, metro: bool) -> list[str]:
@@ -146,11 +151,18 @@ def table_columns(settings: Settings, metro: bool) -> list[str]:
     return [*settings.measures, *own, *HOLIDAY_FLAGS, *CYCLIC_FEATURES, year, *DAY_FLAGS, "baseline", TARGET]
 
 
+def prepare_features(inputs: Inputs, folder: str) -> FeatureStore:
+    """Build the features of all series and store them for training and forecasting."""
+    store = FeatureStore(inputs.spark, folder, inputs.settings)
+    store.overwrite(build_features(inputs).table_columns())
+    return store
+
+
 def _build_and_store(inputs: Inputs, folder: str, metro: bool) -> DataFrame:
     spark, settings = inputs.spark, inputs.settings
     reports = set_aside_versions(weather_reports(inputs), READING_KEY, "obs_id")
     loads = set_aside_versions(load_records(inputs), LOAD_KEY, "load_id")
-    features = build_features(metro_inputs(inputs) if metro else inputs, regions=not metro, metros=metro)
+    features = build_features(inputs, "metros" if metro else "regions")
     table = replace(features, rows=features.rows.select("series", "date_utc", *table_columns(settings, metro)))
     stored, *_ = side_by_side(
         spark,
@@ -161,25 +173,28 @@ def _build_and_store(inputs: Inputs, folder: str, metro: bool) -> DataFrame:
     return stored.rows
 
 
-def build_regional_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
-) -> DataFrame:
+def build_regional_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each region's feature table from its population-weighted weather, the calendar and its load.
 
     Load is never filled, weighted or zeroed. Under `regions`, this writes the features split by series,
     each series' kept measures, and the repeated and superseded input rows.
     """
-    return _build_and_store(Inputs(spark, data_dir, settings), f"{output_folder(spark, output_dir)}/regions", False)
+    return _build_and_store(Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/regions", False)
 
 
-def build_metro_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
-) -> DataFrame:
+def build_metro_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each metro's feature table from its one station, the calendar and its load.
 
     Rows without weather stay. Writes the same tables as `build_regional_features`, under `metros`.
     """
-    return _build_and_store(Inputs(spark, data_dir, settings), f"{output_folder(spark, output_dir)}/metros", True)
+    return _build_and_store(Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/metros", True)
+
+
+def zero_filled_regional_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the regional features with `Settings.zero_fill`, to compare with tables that were made that way."""
+    settings = replace(read_settings(spark, data_dir), zero_fill=True)
+    rows = build_features(Inputs(spark, data_dir, settings), "regions").rows
+    return rows.select("series", "date_utc", *table_columns(settings, metro=False))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,41 +8,41 @@ from loadloom.functions.names import is_metro
 from loadloom.models.store import COMPACT, Recipe, model_store
 from loadloom.operators.versions import latest_versions
 from loadloom.plans.current import READING_KEY, current_loads
-from loadloom.plans.features.build import FeatureStore, build_features
+from loadloom.plans.features.build import FeatureStore, prepare_features
 from loadloom.plans.features.dataset import history_and_horizon
 from loadloom.plans.forecast.predict import FORECAST_FILE, publish_forecast, write_forecast
 from loadloom.plans.training.networks import train_from_features
-from loadloom.settings import Settings
 from loadloom.sources.files import Location
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.scratch import output_folder, scratch_scope
 from loadloom.sources.table import Table
 
 
+def forecast_from_store(features: FeatureStore, folder: str) -> DataFrame:
+    """Forecast with a run's own `models` and the scalers saved with them. Writes `forecast`."""
+    _, horizon = history_and_horizon(features.read())
+    return write_forecast(horizon, model_store(horizon.sparkSession, f"{folder}/models").read(), folder)
+
+
 def forecast_end_to_end(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    recipe: Recipe = COMPACT,
-    settings: Settings = Settings(),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = COMPACT
 ) -> DataFrame:
     """Go from the raw tables to `features`, `models`, the `forecast` table and `forecast.csv`.
 
     An output folder stands for one run. Each stage reads only what the stage before it has committed
     there, and is skipped if its own result is committed, so a stopped run is resumed by starting it again.
     """
-    inputs, folder = Inputs(spark, data_dir, settings), output_folder(spark, output_dir)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     template = inputs["forecast_template"]
-    features = FeatureStore(spark, folder, settings)
+    features = FeatureStore(spark, folder, inputs.settings)
     models, forecast = model_store(spark, f"{folder}/models"), Table(spark, f"{folder}/forecast")
     with scratch_scope(spark):
         if not features.exists():
-            features.overwrite(build_features(inputs).table_columns())
+            prepare_features(inputs, folder)
         if not models.exists():
             train_from_features(features, folder, recipe)
         if not forecast.exists():
-            _, horizon = history_and_horizon(features.read())
-            write_forecast(horizon, models.read(), folder)
+            forecast_from_store(features, folder)
         if not Location(spark, f"{folder}/{FORECAST_FILE}").exists():
             publish_forecast(template, forecast.read(), folder)
     return forecast.read().selectExpr(

@@ -21,7 +21,7 @@ BAND = (0.05, 0.95)
 
 def _horizon_baselines(inputs: Inputs) -> DataFrame:
     """The `baseline` of every series at every instant of the horizon, with its calendar fields."""
-    rows = horizon_rows(inputs["load_history"].select("series"), inputs["forecast_horizon"], "date_utc")
+    rows = horizon_rows(inputs["load_history"].select("series").distinct(), inputs["forecast_horizon"], "date_utc")
     profile = seasonal_profile(known_loads(inputs), ["series"], "load_mw")
     return attach_baseline(rows.withColumns(calendar_fields("date_utc")), profile, ["series"])
 

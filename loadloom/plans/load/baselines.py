@@ -13,8 +13,8 @@ from loadloom.operators.baseline import (
     with_other_years_baseline,
 )
 from loadloom.operators.relational import stack
-from loadloom.plans.current import known_loads, numbered_instants, series_instants, with_school_holidays
-from loadloom.plans.weather.panel import regional_weather_and_load
+from loadloom.plans.current import known_loads, series_instants, timelines, with_school_holidays
+from loadloom.plans.weather.panel import regional_weather
 from loadloom.settings import HOLIDAY_FLAGS
 from loadloom.sources.inputs import Inputs
 
@@ -23,7 +23,7 @@ def series_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the horizon to each series' history, number the rows in time and mark the cutoff."""
     inputs = Inputs(spark, data_dir)
     is_history = F.col("date_utc") <= F.lit(inputs.settings.cutoff)
-    return numbered_instants(inputs).select("series", "date_utc", "pos", "load_mw", is_history.alias("is_history"))
+    return timelines(inputs, "load_mw").drop("length").withColumn("is_history", is_history)
 
 
 def seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def zero_filled_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     The zeros, those of the horizon included, pull the baseline down. The forecast does not use this
     target; it serves to compare with results that were produced that way.
     """
-    rows = regional_weather_and_load(Inputs(spark, data_dir), renormalize=False)
+    rows = regional_weather(Inputs(spark, data_dir), renormalize=False, targets=["load_mw"])
     weighted = fill_missing(F.col("load_mw") * F.col("weight_sum"), F.lit(0.0))
     rows = rows.withColumns({"weighted_load": weighted, **calendar_fields("date_utc")})
     targets = with_baseline(rows, ["nom_reg"], "weighted_load")

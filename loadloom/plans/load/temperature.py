@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import calendar_fields, season_flag
 from loadloom.models.robust_line import fit_robust_lines
-from loadloom.plans.weather.panel import regional_weather_and_load
+from loadloom.plans.weather.panel import regional_weather
 from loadloom.sources.inputs import Inputs
 
 HEATING_THRESHOLDS = tuple(half_degrees / 2 for half_degrees in range(20, 41))
@@ -17,7 +17,7 @@ RMSE_TIE_MW = 1e-6
 
 def temperature_load_pairs(inputs: Inputs) -> DataFrame:
     """Each region's mean temperature and its load, at the instants that have both."""
-    rows = regional_weather_and_load(inputs, renormalize=True)
+    rows = regional_weather(inputs, renormalize=True, targets=["load_mw"])
     return rows.select("nom_reg", "date_utc", "temp_c", "load_mw").dropna()
 
 

@@ -1,21 +1,36 @@
 """Weather on the timeline of each series: all stations of a region, or the one station of a metro."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.operators.interpolate import interpolate_both, interpolate_limited
+from loadloom.operators.interpolate import fill_tracks
 from loadloom.operators.quality import null_profile, prune_sparse_columns
 from loadloom.operators.relational import filter_in_list
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.operators.weights import weighted_rollup
-from loadloom.plans.current import numbered_instants, regional_readings
+from loadloom.plans.current import regional_readings, timelines
 from loadloom.plans.weather.population import join_weights, population_weights
+from loadloom.session import side_by_side
 from loadloom.settings import METRO_FEATURES, Settings
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.scratch import materialize, materialize_all
 
+# Which series to work on. Among "all", a region's name that is mapped to a station counts as a metro.
+Scope = Literal["regions", "metros", "all"]
+# A region's stations are filled together in bundles of about this many readings. Most of the weighted sum
+# is then done before any shuffle, while a region with very many stations is still spread out.
+BUNDLE_READINGS = 16_384
+
+
+def metro_inputs(inputs: Inputs) -> Inputs:
+    """The inputs with the load of only those series that are mapped to a station."""
+    metros = inputs["metro_stations"].withColumnRenamed("metro", "series")
+    return inputs.replacing(load_history=filter_in_list(inputs["load_history"], "series", metros))
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -23,89 +38,83 @@ class Panel:
 
     Attributes:
         readings: The current readings that lie in a region, with their population `ratio`.
-        timeline: The numbered instants of every series, with its load.
+        timeline: The numbered instants of every series.
         manifest: One row per series that gets weather: its `length`, its `nom_reg`, the `measures` kept
-            there, and for a metro its `numer_sta`.
+            there, and whether it `is_mapped` to one station.
+        tracks: The manifest with one row for each station, `numer_sta`, that a series takes weather from.
+            Each has a number, `track`, which is cheaper to sort by than two names, and a `bundle`.
     """
 
     settings: Settings
     readings: DataFrame
     timeline: DataFrame
     manifest: DataFrame
+    tracks: DataFrame
 
     @classmethod
-    def build(
-        cls, inputs: Inputs, regions: bool = True, metros: bool = True, timeline: DataFrame | None = None
-    ) -> "Panel":
-        """Resolve both feeds, and make the panel of the regions, the metros or both."""
-        readings, timeline, weights = materialize_all(
-            regional_readings(inputs).drop("obs_id"),
-            numbered_instants(inputs) if timeline is None else timeline,
-            population_weights(inputs),
-        )
-        return cls.of(inputs, join_weights(readings, weights), timeline, regions, metros)
+    def build(cls, inputs: Inputs, scope: Scope, targets: Sequence[str] = ()) -> "Panel":
+        """Resolve both feeds. `targets` are the columns that `timelines` is to add."""
+
+        def weighted_readings() -> DataFrame:
+            return materialize(join_weights(regional_readings(inputs), materialize(population_weights(inputs))).drop("obs_id", "code_dep"))
+
+        def timeline() -> DataFrame:
+            return materialize(timelines(metro_inputs(inputs) if scope == "metros" else inputs, *targets))
+
+        return cls.of(inputs, scope, *side_by_side(inputs.spark, weighted_readings, timeline))
 
     @classmethod
-    def of(
-        cls, inputs: Inputs, readings: DataFrame, timeline: DataFrame, regions: bool = True, metros: bool = True
-    ) -> "Panel":
-        """Work out the manifest for stored readings and timelines. A region's name that is mapped is a metro."""
+    def of(cls, inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame) -> "Panel":
+        """Work out which stations and measures serve which series, given stored readings and timelines."""
         settings = inputs.settings
-        series = timeline.where(F.col("pos") == 1).select("series", "length")
-        if metros:
-            mapping = inputs["metro_stations"].withColumnRenamed("metro", "series")
-            series = series.join(mapping, "series", "left" if regions else "inner")
-            series = series.withColumn("nom_reg", F.coalesce("nom_reg", "series"))
+        series = timeline.where(F.col("pos") == 1)
+        if scope == "regions":
+            series = series.selectExpr("series", "length", "series AS nom_reg", "string(NULL) AS numer_sta")
         else:
-            series = series.withColumns({"nom_reg": F.col("series"), "numer_sta": F.lit(None).cast("string")})
+            series = series.join(inputs["metro_stations"].withColumnRenamed("metro", "series"), "series", "left")
+            series = series.selectExpr("series", "length", "coalesce(nom_reg, series) AS nom_reg", "numer_sta")
         kept = null_profile(readings, "nom_reg", settings.measures, settings.max_missing_pct)
-        manifest = (
-            series.join(kept.select("nom_reg", "measures"), "nom_reg", "left")
-            .where(F.col("numer_sta").isNotNull() | F.col("measures").isNotNull())
-            .withColumn("measures", F.coalesce("measures", F.array()))
+        served = series.join(kept, "nom_reg", "left").where("numer_sta IS NOT NULL OR measures IS NOT NULL")
+        stations = readings.selectExpr("nom_reg AS region", "numer_sta AS station").distinct()
+        about = ("series", "length", "nom_reg", "coalesce(measures, array()) AS measures", "numer_sta IS NOT NULL AS is_mapped")
+        tracks = served.join(stations, F.expr("region = if(numer_sta IS NULL, nom_reg, NULL)"), "left").selectExpr(
+            *about,
+            "coalesce(numer_sta, station) AS numer_sta",
+            "monotonically_increasing_id() AS track",
+            f"xxhash64(series, pmod(xxhash64(station), ceil(profile[0].n_readings / {BUNDLE_READINGS}))) AS bundle",
         )
-        return cls(settings, readings, timeline, materialize(manifest))
+        return cls(settings, readings, timeline, *materialize_all(served.selectExpr(*about), tracks))
 
     def station_grid(self) -> DataFrame:
-        """Every station of a region at every position of the region's timeline, with all gaps filled."""
-        regions = self.manifest.where(F.col("numer_sta").isNull()).drop("numer_sta")
-        stations = self.readings.select("nom_reg", "numer_sta").distinct().join(regions, "nom_reg")
-        columns = [*self.settings.measures, "ratio"]
-        return interpolate_both(self._aligned(regions, ["nom_reg"]), stations, ["series", "numer_sta"], columns)
-
-    def regional_weather(self, renormalize: bool = False) -> DataFrame:
-        """The station grid collapsed to one population-weighted row per region and position."""
-        return weighted_rollup(self.station_grid(), ["pos", "series"], self.settings.measures, "ratio", renormalize)
-
-    def metro_weather(self) -> DataFrame:
-        """One row per metro and position, from its assigned station, with short gaps filled."""
-        metros = self.manifest.where(F.col("numer_sta").isNotNull())
-        aligned = self._aligned(metros, ["nom_reg", "numer_sta"])
+        """Every track at every position of its series. A region's gaps are all filled, a metro's short ones."""
+        measures = self.settings.measures
+        readings = prune_sparse_columns(self.readings, self.tracks, ["nom_reg", "numer_sta"], "measures", measures)
+        return fill_tracks(
+            align_observations(readings, self.timeline, ["series"], "date_utc"),
+            self.tracks,
+            keys=["track", "bundle"],
+            columns=[*measures, *METRO_FEATURES],
+            limit=F.when(F.col("is_mapped"), self.settings.fill_limit),
+            carry=["series", "numer_sta", "is_mapped"],
+            shuffle_by=["bundle"],
+        )
+
+    def series_weather(self, renormalize: bool = False) -> DataFrame:
+        """One row per series and position: a region's stations weighted by population, a metro's as it is."""
+        for_metros = {name: F.when(F.col("is_mapped"), F.col(name)) for name in METRO_FEATURES}
+        grid = self.station_grid().withColumns({"weight": F.expr("if(is_mapped, 1, ratio)"), **for_metros})
         columns = [*self.settings.measures, *METRO_FEATURES]
-        return interpolate_limited(aligned, metros, ["series"], columns, self.settings.fill_limit)
+        return weighted_rollup(grid, ["pos", "series"], columns, "weight", renormalize)
 
     def on_timeline(self, rows: DataFrame) -> DataFrame:
-        """Add instant and load to rows keyed by series and position."""
+        """Add the instant and the targets to rows keyed by series and position."""
         return attach_target(rows, self.timeline, ["series"])
 
-    def _aligned(self, series: DataFrame, on: list[str]) -> DataFrame:
-        readings = prune_sparse_columns(self.readings, series, on, "measures", self.settings.measures)
-        return align_observations(readings, self.timeline, ["series"], "date_utc")
-
-
-def metro_inputs(inputs: Inputs) -> Inputs:
-    """Only the load of mapped metros and the reports of their stations, to spare shuffling the rest."""
-    mapping = inputs["metro_stations"].withColumnRenamed("metro", "series")
-    return inputs.replacing(
-        weather_obs=filter_in_list(inputs["weather_obs"], "numer_sta", mapping),
-        load_history=filter_in_list(inputs["load_history"], "series", mapping),
-    )
-
 
-def regional_weather_and_load(inputs: Inputs, renormalize: bool) -> DataFrame:
-    """Each region's weighted weather and its load, by `nom_reg` and `date_utc`."""
-    panel = Panel.build(inputs, metros=False)
-    return panel.on_timeline(panel.regional_weather(renormalize)).withColumnRenamed("series", "nom_reg")
+def regional_weather(inputs: Inputs, renormalize: bool, targets: Sequence[str] = ()) -> DataFrame:
+    """Each region's weighted weather by `nom_reg` and `date_utc`, with any `targets` such as its load."""
+    panel = Panel.build(inputs, "regions", targets)
+    return panel.on_timeline(panel.series_weather(renormalize)).withColumnRenamed("series", "nom_reg")
 
 
 def sparse_measure_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +130,7 @@ def interpolate_station_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stations report less often than load is metered. A reading counts only at its exact instant.
     """
-    panel = Panel.build(Inputs(spark, data_dir), metros=False)
+    panel = Panel.build(Inputs(spark, data_dir), "regions")
     grid = panel.on_timeline(panel.station_grid()).withColumnRenamed("series", "nom_reg")
     return grid.select("nom_reg", "numer_sta", "date_utc", "observed", *panel.settings.measures, "ratio")
 
@@ -132,7 +141,7 @@ def regional_weighted_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     It is a sum, not a mean. `ratio_sum` shows how far the weights are from adding up to one.
     """
     inputs = Inputs(spark, data_dir)
-    return regional_weather_and_load(inputs, renormalize=False).selectExpr(
+    return regional_weather(inputs, renormalize=False).selectExpr(
         "nom_reg", "date_utc", *inputs.settings.measures, "n_members AS n_stations", "weight_sum AS ratio_sum"
     )
 
@@ -143,13 +152,13 @@ def regional_weather_renormalized(spark: SparkSession, data_dir: str) -> DataFra
     Dividing by the weights that contributed removes the bias of silent and doubled stations.
     """
     inputs = Inputs(spark, data_dir)
-    return regional_weather_and_load(inputs, renormalize=True).selectExpr(
+    return regional_weather(inputs, renormalize=True).selectExpr(
         "nom_reg", "date_utc", *inputs.settings.measures, "temp_c_weight AS temp_ratio_sum"
     )
 
 
 def metro_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each metro the unweighted weather of its assigned station, leaving long outages empty."""
-    panel = Panel.build(metro_inputs(Inputs(spark, data_dir)), regions=False)
-    rows = panel.on_timeline(panel.metro_weather())
+    panel = Panel.build(Inputs(spark, data_dir), "metros")
+    rows = panel.on_timeline(panel.station_grid())
     return rows.selectExpr("series AS metro", "date_utc", *panel.settings.measures, *METRO_FEATURES)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from loadloom.functions.timestamps import is_on_grid
 from loadloom.operators.interpolate import BLOCK_ROWS
 from loadloom.operators.ordered import with_nearest_known
-from loadloom.operators.timeline import align_observations, attach_target, join_facts
-from loadloom.plans.current import known_loads, numbered_instants, regional_readings, series_instants
+from loadloom.operators.timeline import align_observations, attach_target
+from loadloom.plans.current import known_loads, regional_readings, series_instants, timelines
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.scratch import materialize, materialize_all
 
@@ -22,7 +22,7 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     track = ["series", "numer_sta"]
     readings, timeline = materialize_all(
         regional_readings(inputs).selectExpr("nom_reg AS series", "numer_sta", "date_utc", "temp_c"),
-        numbered_instants(inputs).drop("load_mw"),
+        timelines(inputs),
     )
     heard = align_observations(readings.where(F.col("temp_c").isNotNull()), timeline, ["series"], "date_utc")
     # A mark just past the end of each track closes its last gap.
@@ -56,7 +56,7 @@ def station_grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = timeline.withColumn("aligned", F.lit(True))
     discarded = F.col("aligned").isNull()
     return (
-        join_facts(regional_readings(inputs), marked, ["date_utc", "nom_reg"], "left")
+        regional_readings(inputs).join(marked, ["date_utc", "nom_reg"], "left")
         .groupBy("nom_reg", "numer_sta")
         .agg(
             F.count("aligned").alias("n_aligned"),
@@ -82,7 +82,7 @@ def best_stations_per_region(spark: SparkSession, data_dir: str, top: int = 3, m
     correlation = F.try_divide(F.covar_pop("temp_c", "load_mw"), F.stddev_pop("temp_c") * F.stddev_pop("load_mw"))
     ranking = Window.partitionBy("nom_reg").orderBy(F.round("correlation", 9), "numer_sta")
     return (
-        join_facts(readings, loads, ["date_utc", "nom_reg"])
+        readings.join(loads, ["date_utc", "nom_reg"])
         .groupBy("nom_reg", "numer_sta")
         .agg(F.count("*").alias("n_pairs"), correlation.alias("correlation"))
         .where((F.col("n_pairs") >= min_pairs) & F.col("correlation").isNotNull())

@@ -15,8 +15,17 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Meter and station data compress to a few bytes per row, so even a small file is worth splitting.
+    # Files from pandas hold nanosecond timestamps, which Spark would otherwise refuse to open.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Join by hash rather than by sorting wherever the measured partitions are small enough for it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Meter and station data compress to a few bytes per row. So a small file can be too large to
+    # broadcast, and is worth splitting.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Adaptive plans number their stages differently from run to run. Without the number in the class
+    # name, a repeated plan, such as that of each micro-batch, reuses its compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 STARTUP_DEFAULTS = {

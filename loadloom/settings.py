@@ -1,6 +1,7 @@
 """The rules of the forecast that a deployment may change, and the column names derived from them."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
 METRO_MARKER = "Métropole"
@@ -26,6 +27,8 @@ class Settings:
         max_missing_pct: A region gives up a measure that is missing from more of its readings than this.
         fill_limit: How many rows after a reading a metro's weather may be filled.
         holidays_from: The first day for which the school holiday calendar is trusted.
+        zero_fill: Treat a region's load like its weather: multiply it by the station weights, and let
+            every missing sum be 0. This biases the baseline low and only serves to match older results.
     """
 
     cutoff: datetime = datetime(2021, 12, 31, 22, 30, tzinfo=UTC)
@@ -34,6 +37,29 @@ class Settings:
     max_missing_pct: int = 15
     fill_limit: int = 10
     holidays_from: date = date(2017, 2, 13)
+    zero_fill: bool = False
+
+    def __post_init__(self):
+        if self.cutoff.tzinfo is None:
+            raise ValueError("the cutoff needs a time zone")
+        unusable = [name for name in self.measures if not (name.isascii() and name.isidentifier())]
+        if unusable:
+            raise ValueError(f"measures must have plain column names: {unusable}")
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=lambda moment: moment.isoformat(), indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Settings":
+        """Read settings, with the defaults for those that the text leaves out."""
+        readers = {
+            "cutoff": datetime.fromisoformat,
+            "holidays_from": date.fromisoformat,
+            "weather_measures": tuple,
+            "site_measures": tuple,
+        }
+        values = json.loads(text)
+        return cls(**values | {name: read(values[name]) for name, read in readers.items() if name in values})
 
     @property
     def measures(self) -> tuple[str, ...]:

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system the cluster uses."""
 
+import fnmatch
+
 from pyspark.sql import SparkSession
 
 
@@ -28,11 +30,10 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in a folder; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in a folder that match a pattern; none if the folder does not exist."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(fnmatch.filter((entry.getPath().getName() for entry in entries), pattern))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -55,4 +56,5 @@ class Location:
             raise FileExistsError(f"cannot move {self} to {target}")
 
     def remove(self) -> None:
+        """Delete a folder. Only for one that the caller has just made under a name of its own."""
         self._fs.delete(self._path, True)

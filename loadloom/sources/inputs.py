@@ -8,7 +8,9 @@ from pyspark.sql.types import DoubleType, StructType
 from loadloom.functions.numeric import nan_to_null
 from loadloom.session import tune
 from loadloom.settings import Settings
+from loadloom.sources.files import Location
 
+SETTINGS_FILE = "settings.json"
 LAYERS_TYPE = (
     "array<struct<weight: array<float>, bias: array<float>, gamma: array<float>, beta: array<float>,"
     " run_mean: array<float>, run_var: array<float>>>"
@@ -87,19 +89,25 @@ def table_schema(name: str, settings: Settings = Settings()) -> StructType:
     return StructType.fromDDL(SCHEMAS[name].format(measures=measures))
 
 
+def read_settings(spark: SparkSession, folder: str) -> Settings:
+    """The settings that are stored in a folder, or else the defaults."""
+    stored = Location(spark, f"{folder}/{SETTINGS_FILE}")
+    return Settings.from_json(stored.read_text()) if stored.exists() else Settings()
+
+
 class Inputs:
-    """A folder of `<table>.parquet` inputs, and the settings under which they are read."""
+    """A folder of `<table>.parquet` inputs and their settings, by default from its `settings.json` if any."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        settings: Settings = Settings(),
+        settings: Settings | None = None,
         tables: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = tune(spark)
         self.folder = folder
-        self.settings = settings
+        self.settings = settings or read_settings(spark, folder)
         self._tables = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ with a schema.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.csv_text import split_fields
+from loadloom.functions.csv_text import split_fields, without_carriage_return
 from loadloom.functions.timestamps import parse_timestamp
 
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -28,8 +28,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         The lines with their `cells`, `date_utc`, the header's series `names`, and a `status`: "header",
         "blank", "wrong_width" (which all are without a header), "bad_date" or "valid".
     """
-    raw = F.col("line_text")
-    text = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    text = without_carriage_return(F.col("line_text"))
     after_first = F.expr("slice(fields, 2, size(fields))")
     headers = (
         lines.where(F.col("line_no") == 0)

@@ -35,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, parent: str | None = None) -> str:
-    """A path that nothing has used before, in the shared folder unless another parent is given."""
+    """A path that nothing has used before, in the shared folder unless a `parent` is given."""
     return f"{parent or _scope.get() or _shared_folder(spark)}/loadloom-{uuid.uuid4().hex}"
 
 
@@ -45,9 +45,9 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
     """Keep the block's scratch tables in a new folder of their own, and remove that folder afterwards."""
-    own_folder = scratch_path(spark)
+    own_folder = scratch_path(spark, parent)
     token = _scope.set(own_folder)
     try:
         yield
@@ -59,7 +59,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return a scan of the result."""
     path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
+    # Trying to build dictionaries of numbers would take almost half of the time of the write.
+    texts = {f"parquet.enable.dictionary#{name}": True for name, kind in frame.dtypes if kind == "string"}
+    frame.write.option("parquet.enable.dictionary", False).options(**texts).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

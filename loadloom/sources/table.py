@@ -17,14 +17,26 @@ from pyspark.sql.types import StructType
 from loadloom.functions.names import folder_label
 from loadloom.sources.files import Location
 
+# This many upserts are merged into one version, as are this many such merges, and so on. A read then
+# opens few versions and a row is rewritten few times, however long a stream runs.
+MERGE_WIDTH = 8
+
 
 class Version(NamedTuple):
-    """One committed write. A `whole` version replaces all earlier ones; any other amends them."""
+    """One committed write, which takes the place of the versions from `first` up to its own `number`.
+
+    `merges` is 0 for an upsert, counts up as upserts are merged, and is None for a whole new content.
+    """
 
     number: int
     folder: str
-    whole: bool
-    schema: dict | None
+    first: int = 0
+    merges: int | None = None
+    schema: dict | None = None
+
+
+def _commit_name(number: int, merges: int | None) -> str:
+    return f"{number:012d}-{merges or 0:02d}.json"
 
 
 class VersionedFolder:
@@ -32,21 +44,21 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._commits = Location(spark, f"{self.path}/_commits")
+        self._root = Location(spark, self.path)
+        self._commits = self._root / "_commits"
 
     def live(self) -> list[Version]:
-        """The newest whole version and the amendments after it, oldest first."""
+        """The versions that make up the current content, oldest first."""
         versions = []
-        for name in reversed(self._commits.names()):
-            if name.endswith(".json"):
-                versions.append(Version(**json.loads((self._commits / name).read_text())))
-                if versions[-1].whole:
-                    break
-        return versions[::-1]
+        for name in reversed(self._commits.names("*.json")):
+            if not versions or int(name.partition("-")[0]) < versions[0].first:
+                versions.insert(0, self._load(name))
+        return versions
 
     def get(self, number: int) -> Version | None:
-        commit = self._commits / f"{number:012d}.json"
-        return Version(**json.loads(commit.read_text())) if commit.exists() else None
+        """The write that was committed under a number, if any, even if it has been merged since."""
+        name = _commit_name(number, 0)
+        return self._load(name) if (self._commits / name).exists() else None
 
     def locate(self, version: Version) -> str:
         return f"{self.path}/{version.folder}"
@@ -54,26 +66,22 @@ class VersionedFolder:
     def obsolete(self) -> list[str]:
         """The subfolders that the current content does not use, for a retention job to act on."""
         needed = {version.folder for version in self.live()}
-        names = Location(self._commits.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("v") and name not in needed]
+        return [f"{self.path}/{name}" for name in self._root.names("v*") if name not in needed]
 
-    def publish(
-        self,
-        write: Callable[[str], None],
-        number: int | None = None,
-        whole: bool = True,
-        schema: dict | None = None,
-    ) -> Version:
-        """Let `write` fill a new subfolder, then commit it."""
+    def publish(self, write: Callable[[str], None], number: int | None = None, **details) -> Version:
+        """Let `write` fill a new subfolder, then commit it. By default it replaces all that came before."""
         if number is None:
             number = max((version.number + 1 for version in self.live()), default=0)
-        version = Version(number, f"v{number:06d}-{uuid.uuid4().hex[:8]}", whole, schema)
+        version = Version(number, f"v{number:06d}-{uuid.uuid4().hex[:8]}", **details)
         write(self.locate(version))
         pending = self._commits / f"{version.folder}.pending"
         pending.create_text(json.dumps(version._asdict()))
-        pending.move_to(self._commits / f"{number:012d}.json")
+        pending.move_to(self._commits / _commit_name(number, version.merges))
         return version
 
+    def _load(self, name: str) -> Version:
+        return Version(**json.loads((self._commits / name).read_text()))
+
 
 class Table:
     """A Parquet table that is replaced or upserted all at once or not at all.
@@ -109,17 +117,11 @@ class Table:
         versions = self.versions.live()
         if not versions:
             raise FileNotFoundError(f"no finished write in {self.versions.path}")
-        parts = [self._scan(version).withColumn("_version", F.lit(version.number)) for version in versions]
-        rows = _union(parts)
-        if len(parts) > 1:
-            newest = _union(parts[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            current = F.col("_newest").isNull() | (F.col("_newest") == F.col("_version"))
-            rows = rows.join(newest, self.key, "left").where(current).select(*rows.columns)
-        return _visible(rows).drop("_version")
+        return _visible(self._resolve(versions))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return the rows as stored."""
-        return self._scan(self._publish(rows, None, whole=True))
+        return self._scan(self._publish(rows))
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, number: int | None = None) -> DataFrame:
         """Replace the stored rows that share a key with `rows`, and return `rows` as stored.
@@ -131,12 +133,34 @@ class Table:
         """
         version = None if number is None else self.versions.get(number)
         if version is None:
+            earlier = self.versions.live()
+            following = earlier[-1].number + 1 if earlier else 0
+            number = following if number is None else number
+            if number < following:
+                raise ValueError(f"{self.versions.path} is already past version {number}")
             if clear is not None:
                 rows = _union([rows, clear.select(*self.key, F.lit(True).alias("_cleared"))])
-            version = self._publish(rows, number, whole=False)
+            version = self._publish(rows, number=number, first=number, merges=0)
+            self._merge_recent([*earlier, version])
         return _visible(self._scan(version))
 
-    def _publish(self, rows: DataFrame, number: int | None, whole: bool) -> Version:
+    def _merge_recent(self, live: list[Version]) -> None:
+        recent, newest = live[-MERGE_WIDTH:], live[-1]
+        if [version.merges for version in recent] == [newest.merges] * MERGE_WIDTH:
+            span = {"number": newest.number, "first": recent[0].first, "merges": newest.merges + 1}
+            self._merge_recent([*live[:-MERGE_WIDTH], self._publish(self._resolve(recent), **span)])
+
+    def _resolve(self, versions: list[Version]) -> DataFrame:
+        """Each key's rows from the newest version that mentions it. Only upserted keys are aggregated."""
+        parts = [self._scan(version).withColumn("_version", F.lit(version.number)) for version in versions]
+        rows = _union(parts)
+        if len(parts) > 1:
+            newest = _union(parts[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            older = _union(parts[:-1]).join(newest, self.key, "left").where("nvl(_newest = _version, true)")
+            rows = _union([older, parts[-1]]).select(*rows.columns)
+        return rows.drop("_version")
+
+    def _publish(self, rows: DataFrame, **details) -> Version:
         arranged, folders = rows, []
         if self.split_by:
             # Rebalancing gathers each folder's rows, but spreads an oversized folder over several tasks.
@@ -146,7 +170,7 @@ class Table:
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*folders, *self.sort_by)
         writer = arranged.write.partitionBy(*folders)
-        return self.versions.publish(writer.parquet, number, whole, rows.schema.jsonValue())
+        return self.versions.publish(writer.parquet, schema=rows.schema.jsonValue(), **details)
 
     def _scan(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))

@@ -4,18 +4,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.functions.calendar import SLOT, calendar_fields
 from loadloom.operators.baseline import attach_baseline, seasonal_profile
 from loadloom.operators.relational import split_by_time
-from loadloom.operators.timeline import join_facts
 from loadloom.operators.versions import latest_versions
 from loadloom.plans.current import LOAD_KEY, known_loads
 from loadloom.plans.ingest.load_files import revisions
 from loadloom.session import side_by_side
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.load_files import classify_lines, rejected_text
+from loadloom.sources.scratch import materialize
 from loadloom.sources.table import Table
+from loadloom.sources.text_files import locate_lines, number_lines
 from loadloom.streaming.job import CurrentRecords, StreamJob
 
 ALERTS_AFTER = datetime(2020, 12, 31, 22, 30, tzinfo=UTC)
@@ -37,7 +39,7 @@ class SeasonalProfile(StreamJob):
         changes = self.loads.upsert(batch.select(*LOAD_KEY, "load_id", "load_mw"), number)
         fields, key = calendar_fields("date_utc"), self.profile.key
         touched = changes.withColumns(fields)
-        loads = join_facts(self.loads.around(changes).withColumns(fields), touched.select(*key), key, "left_semi")
+        loads = self.loads.around(changes).withColumns(fields).join(touched.select(*key), key, "left_semi")
         withdrawn = touched.where(F.col("load_mw").isNull())
         self.profile.upsert(seasonal_profile(loads, ["series"], "load_mw"), clear=withdrawn, number=number)
 
@@ -92,7 +94,7 @@ class LoadFileIngest(StreamJob):
             revisions(classified).withColumn("file_id", F.col("revision.file_id")), [*LOAD_KEY, "file_id"], "revision"
         ).select(*LOAD_KEY, "load_mw", "revision", F.lit(1).alias("n_files"))
         if self.loads.exists():
-            offers = offers.unionByName(join_facts(self.loads.read(), offers, LOAD_KEY, "left_semi"))
+            offers = offers.unionByName(self.loads.read().join(offers, LOAD_KEY, "left_semi"))
         merged = offers.groupBy(*LOAD_KEY).agg(
             F.max_by("load_mw", "revision").alias("load_mw"),
             F.max("revision").alias("revision"),
@@ -104,6 +106,16 @@ class LoadFileIngest(StreamJob):
             lambda: self.quarantine.upsert(rejected_text(classified), number=number),
         )
 
+    def watch_csv(self, inbox: str, **trigger) -> StreamingQuery:
+        """Follow a folder of CSV files, whose names start with their `file_id`, such as `1042-march.csv`."""
+        arrivals = self.spark.readStream.text(inbox, lineSep="\n", pathGlobFilter="[0-9]*.csv")
+
+        def as_lines(batch: DataFrame) -> DataFrame:
+            file_id = F.regexp_extract("path", r"/(\d+)[^/]*$", 1).cast("bigint")
+            return materialize(number_lines(batch).withColumn("file_id", file_id).drop("path"))
+
+        return self.start(locate_lines(arrivals), as_lines, **trigger)
+
     def result(self) -> DataFrame:
         return self.loads.read().select("series", "date_utc", "load_mw", "revision.file_id", "n_files")
 

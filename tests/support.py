@@ -1,16 +1,22 @@
 """Helpers that the tests share."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from loadloom.sources.files import Location
+from loadloom.statements import statement
+
 TOLERANCE = 1e-8
 
 
@@ -33,6 +39,35 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_table(name: str, folder: str) -> pa.Table:
+    """What the SQL statement of that name returns on a folder of tables."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(statement(name)).to_arrow_table()
+
+
+def stated(name: str, folder: str) -> pd.DataFrame:
+    return stated_table(name, folder).to_pandas()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(table: str, number: int | None = None) -> Iterator[None]:
+    """Stop a job when it has written the files of a version of a table, but not yet committed them."""
+    move_to = Location.move_to
+    commit = f"/{table}/_commits/" + ("" if number is None else f"{number:012d}")
+
+    def interrupted(source: Location, target: Location) -> None:
+        if commit in str(target):
+            raise Stopped(table)
+        move_to(source, target)
+
+    with patch.object(Location, "move_to", interrupted):
+        yield
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, ordered by their columns from left to right, with instants in UTC."""
     chosen = frame.select(*columns) if columns else frame
