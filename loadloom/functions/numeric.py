@@ -17,6 +17,11 @@ def fill_missing(value: Column | str, fallback: Column | str) -> Column:
     return F.coalesce(nan_to_null(value), fallback)
 
 
+def position_in_range(value: Column, low: Column, high: Column) -> Column:
+    """0 at the low end and 1 at the high end; null if the two are the same."""
+    return F.try_divide(value - low, high - low)
+
+
 def residual(value: Column, baseline: Column) -> Column:
     """What the baseline leaves unexplained; this is what the models learn."""
     return value - baseline

@@ -45,7 +45,8 @@ def cluster_vectors(
     if count:
         # MLlib's seeding depends on how the rows are laid out, so the layout is derived from the data.
         arranged = points.repartition(math.ceil(count / _POINTS_PER_TASK), key).sortWithinPartitions(key)
-        model = KMeans(featuresCol=vector, k=clusters, seed=seed, maxIter=100).fit(arranged.select(array_to_vector(F.col(vector)).alias(vector)))
+        features = arranged.select(array_to_vector(F.col(vector)).alias("features"))
+        model = KMeans(k=clusters, seed=seed, maxIter=100).fit(features)
         centers = [center.tolist() for center in model.clusterCenters()]
     # MLlib may stop short of a fixed point or leave a cluster empty. Lloyd's steps go on until neither holds.
     while centers:

@@ -59,9 +59,9 @@ def _apply_models(
     dealt = rows.join(long_series, "series", "left").select(
         *rows.columns, F.pmod(F.xxhash64("date_utc"), shards).alias("_shard")
     )
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     copies = models.join(long_series, "series", "left").select(
-        "series", "candidate", "feature_names", "scalers", "layers",
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard"),
+        "series", "candidate", "feature_names", "scalers", "layers", every_shard
     )
     return cogroup(dealt, copies, ["series", "_shard"]).applyInArrow(run, schema)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.ordered import with_nearest_known
-from loadloom.operators.skew import task_row_limit
+from loadloom.operators.skew import TASK_ROWS, task_row_limit
 from loadloom.operators.timeline import attach_target, sort_by_time
 from loadloom.sources.scratch import materialize
 
@@ -44,12 +44,12 @@ def fill_tracks(
     """
     total, longest = tracks.agg(F.sum("length"), F.max("length")).fillna(1).first()
     divided = longest > task_row_limit(tracks.sparkSession, total)
-    size, labels = BLOCK_ROWS if divided else longest, [*keys, *carry]
+    size, labels = BLOCK_ROWS if divided else TASK_ROWS, [*keys, *carry]
 
     # Two empty rows fence in each block of positions, so that blocks without readings get covered too.
-    fences = tracks.selectExpr(*labels, "length", f"explode(sequence(0, (length - 1) div {size})) AS _block").selectExpr(
-        *labels, "_block", f"explode(array(_block * {size}, least((_block + 1) * {size}, length) + 1)) AS pos"
-    )
+    blocks = tracks.selectExpr(*labels, "length", f"explode(sequence(0, (length - 1) div {size})) AS _block")
+    posts = f"array(_block * {size}, least((_block + 1) * {size}, length) + 1)"
+    fences = blocks.selectExpr(*labels, "_block", f"explode({posts}) AS pos")
     known = readings.selectExpr(*labels, f"(pos - 1) div {size} AS _block", "pos", *columns)
     rows = known.unionByName(fences, allowMissingColumns=True)
 

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.numeric import CONSTANT_SPREAD
+from loadloom.functions.numeric import CONSTANT_SPREAD, position_in_range
+from loadloom.operators.skew import join_summary
 
 
 def minmax_scale(frame: DataFrame, keys: Sequence[str], column: str, scaled: str) -> DataFrame:
     """Add a column scaled to run from 0 to 1 within each key; null where the key has only one value."""
     ranges = frame.groupBy(*keys).agg(F.min(column).alias("_low"), F.max(column).alias("_high"))
-    value = F.try_divide(F.col(column) - F.col("_low"), F.col("_high") - F.col("_low"))
-    return frame.join(ranges, list(keys), "left").withColumn(scaled, value).drop("_low", "_high")
+    value = position_in_range(F.col(column), F.col("_low"), F.col("_high"))
+    return join_summary(frame, ranges, keys).withColumn(scaled, value).drop("_low", "_high")
 
 
 def scale_of(value: Column | str) -> Column:

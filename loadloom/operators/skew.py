@@ -1,4 +1,4 @@
-"""Telling the keys that one task can take whole from those that have to be divided."""
+"""Keeping a key that holds a large share of all rows from ending up in one task."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -42,3 +42,14 @@ def split_heavy_keys(frame: DataFrame, keys: Sequence[str]) -> list[KeyGroup]:
         KeyGroup(ordinary, frame.join(heavy, keys, "left_anti"), heavy=False),
         KeyGroup(heavy, frame.join(heavy, keys, "left_semi"), heavy=True),
     ]
+
+
+def join_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join an aggregate with one row per key onto rows, of which a key may have very many.
+
+    Spark splits a skewed join only if both sides come straight out of a shuffle, which an aggregate on
+    the join key does not. Null-safe equality has it shuffle the summary again, and lets null be a key.
+    """
+    renamed = summary.withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    matches = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
+    return frame.join(renamed, matches, "left").drop(*(f"_of_{key}" for key in keys))

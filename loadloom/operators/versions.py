@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from loadloom.sources.scratch import materialize
+
 
 def latest_versions(records: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
     """One row per key: the record with the highest id, taken whole. A null id loses to any other.
@@ -27,7 +29,7 @@ def set_aside_versions(records: DataFrame, key: Sequence[str], record_id: str) -
 
     A "superseded" record lost to a higher id; a "repeated" one won but came more than once.
     """
-    contested = (
+    contested = materialize(
         records.groupBy(*key)
         .agg(F.count("*").alias("_rows"), F.max(record_id).alias("_winner"))
         .where(F.col("_rows") > 1)
@@ -55,7 +57,7 @@ def newer_versions(records: DataFrame, stored: DataFrame, key: Sequence[str], re
     stored_id = F.col("replaces")[record_id]
     return (
         latest_versions(records, key, record_id)
-        .join(old.hint("merge"), list(key), "left")
+        .join(old, list(key), "left")
         .where(stored_id.isNull() | (F.col(record_id) > stored_id))
     )
 

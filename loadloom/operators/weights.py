@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.operators.skew import join_summary
+
 
 def join_group_total(frame: DataFrame, group: str, value: str, total: str) -> DataFrame:
     """Add each group's sum of a value. Unlike a window, this never gathers a group in one task."""
-    return frame.join(frame.groupBy(group).agg(F.sum(value).alias(total)), group)
+    return join_summary(frame, frame.groupBy(group).agg(F.sum(value).alias(total)), [group])
 
 
 def share_of_group(frame: DataFrame, group: str, value: str, total: str, share: str) -> DataFrame:

@@ -10,8 +10,9 @@ from loadloom.operators.baseline import with_baseline
 from loadloom.operators.relational import filter_from_date, project_columns
 from loadloom.operators.skew import KeyGroup, split_heavy_keys
 from loadloom.operators.timeline import append_horizon, join_day_calendar, sort_by_time
-from loadloom.operators.versions import latest_versions
+from loadloom.operators.versions import latest_versions, set_aside_versions
 from loadloom.sources.inputs import Inputs
+from loadloom.sources.table import Table
 
 # The instant comes first because Spark sorts fastest by a leading number.
 READING_KEY = ["date_utc", "numer_sta"]
@@ -50,6 +51,18 @@ def known_loads(inputs: Inputs) -> DataFrame:
     return current_loads(inputs).where(F.col("load_mw").isNotNull()).withColumns(calendar_fields("date_utc"))
 
 
+def set_aside_reports(inputs: Inputs, folder: str) -> None:
+    """Write the repeated and superseded station reports to `set_aside_reports`."""
+    rows = set_aside_versions(weather_reports(inputs), READING_KEY, "obs_id")
+    Table(inputs.spark, f"{folder}/set_aside_reports").overwrite(rows)
+
+
+def set_aside_loads(inputs: Inputs, folder: str) -> None:
+    """Write the repeated and superseded load records to `set_aside_loads`."""
+    rows = set_aside_versions(load_records(inputs), LOAD_KEY, "load_id")
+    Table(inputs.spark, f"{folder}/set_aside_loads").overwrite(rows)
+
+
 def _instants(inputs: Inputs, group: KeyGroup) -> DataFrame:
     rows = append_horizon(group.rows, group.keys, inputs["forecast_horizon"], "date_utc")
     # One shuffle by series serves every later step for an ordinary series. A heavy one is never gathered.

@@ -6,25 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import CYCLES, SLOT, calendar_fields, cyclic_encode, season_flag, weekend_flags
+from loadloom.functions.numeric import position_in_range
 from loadloom.operators.baseline import with_baseline
 from loadloom.operators.quality import flag_complete_rows
-from loadloom.operators.relational import cast_columns
 from loadloom.operators.scaling import minmax_scale
-from loadloom.operators.timeline import attach_target
-from loadloom.operators.versions import set_aside_versions
-from loadloom.plans.current import (
-    LOAD_KEY,
-    READING_KEY,
-    load_records,
-    series_instants,
-    weather_reports,
-    with_school_holidays,
-)
+from loadloom.plans.current import series_instants, set_aside_loads, set_aside_reports, with_school_holidays
 from loadloom.plans.weather.panel import Panel, Scope
 from loadloom.session import side_by_side
 from loadloom.settings import CYCLIC_FEATURES, DAY_FLAGS, HOLIDAY_FLAGS, METRO_FEATURES, TARGET, Settings
 from loadloom.sources.inputs import Inputs, read_settings
-from loadloom.sources.scratch import materialize, output_folder
+from loadloom.sources.scratch import materialize, output_folder, scratch_scope
 from loadloom.sources.table import Table
 
 
@@ -33,48 +24,38 @@ class Features:
     """The feature rows of many series, and which columns count for each.
 
     Attributes:
-        rows: One row per series and instant. A column that a series does not have is null throughout.
-        manifest: One row per series, with its `length`, `nom_reg`, kept `measures`, ordered
-            `feature_names`, and whether it `is_mapped` to one station.
+        rows: One row per series and instant. A column that a series does not have is null throughout,
+            and a row `is_complete` if none of its series' own features is null.
+        manifest: The manifest of the weather `Panel`, with each series' ordered `feature_names`.
     """
 
     settings: Settings
     rows: DataFrame
     manifest: DataFrame
 
-    def table_columns(self) -> "Features":
-        """The columns of the regional and metro feature tables together."""
-        names = dict.fromkeys(table_columns(self.settings, metro=True) + table_columns(self.settings, metro=False))
-        return replace(self, rows=self.rows.select("series", "date_utc", *names))
-
-    def model_columns(self) -> "Features":
-        """Only the columns that models see."""
-        return replace(self, rows=self.rows.select("series", "date_utc", *self.settings.features, TARGET))
-
     def materialized(self) -> "Features":
-        """The model columns computed once, for a job that reads them several times."""
-        return replace(self, rows=materialize(self.model_columns().rows))
+        """The columns that models see, computed once for a job that reads them several times."""
+        needed = self.rows.select("series", "date_utc", "is_complete", *self.settings.features, TARGET)
+        return replace(self, rows=materialize(needed))
 
     def matrix(self) -> DataFrame:
-        """Features as numbers, for the complete rows of history and all rows after it.
-
-        Rows carry `feature_names`, `is_history` and `is_complete` (none of the series' features is null).
-        """
-        names = self.settings.features
-        listed = self.manifest.select("series", "feature_names")
-        rows = flag_complete_rows(self.model_columns().rows, listed, ["series"], "feature_names", names)
+        """Features as numbers, for the complete rows of history (`is_history`) and all rows after it."""
+        numbers = (f"double({name}) AS {name}" for name in self.settings.features)
         return (
-            cast_columns(rows, dict.fromkeys(names, "double"))
-            .withColumn("is_history", F.col("date_utc") <= F.lit(self.settings.cutoff))
-            .where(~F.col("is_history") | (F.col("is_complete") & F.col(TARGET).isNotNull()))
+            self.rows.withColumn("is_history", F.col("date_utc") <= F.lit(self.settings.cutoff))
+            .where(f"NOT is_history OR (is_complete AND {TARGET} IS NOT NULL)")
+            .selectExpr("series", "date_utc", "is_history", *numbers, TARGET)
         )
 
 
 class FeatureStore:
-    """Stored `Features`: the tables `features` and `feature_manifest`. The manifest is committed last."""
+    """Stored `Features`: the tables `features` and `feature_manifest`. The manifest is committed last.
+
+    With `split`, each series is written to a folder of its own, in time order. That suits tools that
+    open one series at a time, but makes for many small files when there are very many series.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings, split: bool = False):
-        """With `split`, each series is written to a folder of its own, in time order."""
         layout = {"split_by": "series", "sort_by": ["date_utc"]} if split else {}
         self.settings = settings
         self.rows = Table(spark, f"{folder}/features", key=["series"], **layout)
@@ -102,12 +83,6 @@ def with_calendar(rows: DataFrame, inputs: Inputs) -> DataFrame:
     return with_school_holidays(rows.withColumns(calendar_fields("date_utc")).withColumns(cyclic | flags), inputs)
 
 
-def with_scaled_year(rows: DataFrame) -> DataFrame:
-    """Add `year_scaled`, which runs from 0 in a series' first year to 1 in its last."""
-    dated = rows.withColumn("utc_year", calendar_fields("date_utc")["utc_year"])
-    return minmax_scale(dated, ["series"], "utc_year", "year_scaled")
-
-
 def timeline_targets(settings: Settings) -> list[str]:
     """The columns that `features_of` needs on a panel's timeline."""
     return ["load_mw"] if settings.zero_fill else ["baseline", TARGET]
@@ -128,58 +103,68 @@ def _zero_filled(rows: DataFrame, panel: Panel) -> DataFrame:
 def features_of(panel: Panel, inputs: Inputs) -> Features:
     """Put weather, calendar and targets together, given a panel with the `timeline_targets`."""
     settings = inputs.settings
-    rows = attach_target(panel.series_weather(), with_scaled_year(panel.timeline), ["series"])
-    if settings.zero_fill:
-        rows = _zero_filled(rows, panel)
     shared = [name for name in settings.features if name not in (*settings.measures, *METRO_FEATURES)]
     feature_names = F.concat(
         F.array_intersect("measures", F.lit(list(settings.weather_measures))),
         F.when(F.col("is_mapped"), F.lit(list(METRO_FEATURES))).otherwise(F.array()),
         F.lit(shared),
     )
-    return Features(settings, with_calendar(rows, inputs), panel.manifest.withColumn("feature_names", feature_names))
+    manifest = panel.manifest.withColumn("feature_names", feature_names)
+
+    rows = panel.on_timeline(panel.series_weather())
+    rows = with_calendar(_zero_filled(rows, panel) if settings.zero_fill else rows, inputs)
+    rows = flag_complete_rows(rows, manifest, ["series"], "feature_names", settings.features)
+    year_scaled = position_in_range(F.col("utc_year"), F.col("first_year"), F.col("last_year")).alias("year_scaled")
+    extras = (*settings.site_measures, "utc_year", year_scaled, "is_complete")
+    return Features(settings, rows.select("series", "date_utc", "pos", *extras, *settings.features, TARGET), manifest)
 
 
 def build_features(inputs: Inputs, scope: Scope = "all") -> Features:
     """The features of the regions that have readings, of the metros that have a station, or of all."""
+    inputs.check("school_holidays")
     return features_of(Panel.build(inputs, scope, timeline_targets(inputs.settings)), inputs)
 
 
+def prepare_features(inputs: Inputs, folder: str) -> FeatureStore:
+    """Build the features of all series and store them for training and forecasting."""
+    store = FeatureStore(inputs.spark, folder, inputs.settings)
+    with scratch_scope(inputs.spark):
+        store.overwrite(build_features(inputs))
+    return store
+
+
 def table_columns(settings: Settings, metro: bool) -> list[str]:
-    """The value columns of a region's or a metro's feature table, the target last."""
+    """The value columns of a region's or a metro's published feature table, the target last."""
     own, year = (METRO_FEATURES, "utc_year") if metro else ((), "year_scaled")
     return [*settings.measures, *own, *HOLIDAY_FLAGS, *CYCLIC_FEATURES, year, *DAY_FLAGS, "baseline", TARGET]
 
 
-def prepare_features(inputs: Inputs, folder: str) -> FeatureStore:
-    """Build the features of all series and store them for training and forecasting."""
-    store = FeatureStore(inputs.spark, folder, inputs.settings)
-    store.overwrite(build_features(inputs).table_columns())
-    return store
+def _feature_table(inputs: Inputs, scope: Scope) -> Features:
+    features = build_features(inputs, scope)
+    columns = table_columns(inputs.settings, metro=scope == "metros")
+    return replace(features, rows=features.rows.select("series", "date_utc", *columns))
 
 
-def _build_and_store(inputs: Inputs, folder: str, metro: bool) -> DataFrame:
-    spark, settings = inputs.spark, inputs.settings
-    reports = set_aside_versions(weather_reports(inputs), READING_KEY, "obs_id")
-    loads = set_aside_versions(load_records(inputs), LOAD_KEY, "load_id")
-    features = build_features(inputs, "metros" if metro else "regions")
-    table = replace(features, rows=features.rows.select("series", "date_utc", *table_columns(settings, metro)))
-    stored, *_ = side_by_side(
-        spark,
-        lambda: FeatureStore(spark, folder, settings, split=True).overwrite(table),
-        lambda: Table(spark, f"{folder}/set_aside_reports").overwrite(reports),
-        lambda: Table(spark, f"{folder}/set_aside_loads").overwrite(loads),
-    )
+def _publish_feature_table(inputs: Inputs, scope: Scope, output_dir: str | None) -> DataFrame:
+    spark = inputs.spark
+    folder = f"{output_folder(spark, output_dir)}/{scope}"
+    with scratch_scope(spark):
+        stored, *_ = side_by_side(
+            spark,
+            lambda: FeatureStore(spark, folder, inputs.settings, split=True).overwrite(_feature_table(inputs, scope)),
+            lambda: set_aside_reports(inputs, folder),
+            lambda: set_aside_loads(inputs, folder),
+        )
     return stored.rows
 
 
 def build_regional_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each region's feature table from its population-weighted weather, the calendar and its load.
 
-    Load is never filled, weighted or zeroed. Under `regions`, this writes the features split by series,
-    each series' kept measures, and the repeated and superseded input rows.
+    Under `regions`, this writes the features split by series, each series' kept measures, and the
+    repeated and superseded input rows.
     """
-    return _build_and_store(Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/regions", False)
+    return _publish_feature_table(Inputs(spark, data_dir), "regions", output_dir)
 
 
 def build_metro_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -187,19 +172,19 @@ def build_metro_features(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Rows without weather stay. Writes the same tables as `build_regional_features`, under `metros`.
     """
-    return _build_and_store(Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/metros", True)
+    return _publish_feature_table(Inputs(spark, data_dir), "metros", output_dir)
 
 
 def zero_filled_regional_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the regional features with `Settings.zero_fill`, to compare with tables that were made that way."""
     settings = replace(read_settings(spark, data_dir), zero_fill=True)
-    rows = build_features(Inputs(spark, data_dir, settings), "regions").rows
-    return rows.select("series", "date_utc", *table_columns(settings, metro=False))
+    return _feature_table(Inputs(spark, data_dir, settings), "regions").rows
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the calendar, cyclic, weekend, winter and school holiday features of every series, in UTC."""
     inputs = Inputs(spark, data_dir)
-    rows = with_calendar(with_scaled_year(materialize(series_instants(inputs).drop("load_mw"))), inputs)
-    fields = ("utc_year", "utc_month", *SLOT)
-    return rows.select("series", "date_utc", *fields, *CYCLIC_FEATURES, *DAY_FLAGS, "year_scaled", *HOLIDAY_FLAGS)
+    rows = with_calendar(materialize(series_instants(inputs).drop("load_mw")), inputs)
+    derived = (*CYCLIC_FEATURES, *DAY_FLAGS, "year_scaled", *HOLIDAY_FLAGS)
+    scaled = minmax_scale(rows, ["series"], "utc_year", "year_scaled")
+    return scaled.select("series", "date_utc", "utc_year", "utc_month", *SLOT, *derived)

@@ -56,7 +56,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     features = build_features(Inputs(spark, data_dir))
     vector = assemble_features(features.settings.features, "feature_names").alias("features")
     label = F.col(TARGET).alias("label")
-    return features.matrix().select("series", "date_utc", "is_history", "feature_names", vector, label)
+    rows = features.matrix().join(features.manifest.select("series", "feature_names"), "series")
+    return rows.select("series", "date_utc", "is_history", "feature_names", vector, label)
 
 
 def fit_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +72,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn history and horizon into z-scores under the history's scalers, and the label back into MW."""
     data = Dataset.build(Inputs(spark, data_dir))
     names = data.features.settings.features
-    return standardize(data.features.matrix(), data.scalers, ["series"], [*names, TARGET]).select(
+    rows = data.features.matrix().join(data.features.manifest.select("series", "feature_names"), "series")
+    return standardize(rows, data.scalers, ["series"], [*names, TARGET]).select(
         "series",
         "date_utc",
         "is_history",

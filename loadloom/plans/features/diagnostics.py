@@ -1,10 +1,9 @@
 """What the features say before any model is trained."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.numeric import CONSTANT_SPREAD
-from loadloom.operators.relational import stack
 from loadloom.operators.scaling import scale_of
 from loadloom.plans.features.build import build_features
 from loadloom.plans.features.dataset import history_and_horizon
@@ -16,15 +15,18 @@ from loadloom.sources.scratch import materialize
 RANGE_SLACK = 1e-6
 
 
-def _per_feature(rows: DataFrame, summaries: dict[str, dict]) -> DataFrame:
-    """Aggregate all features of a series in one pass, and only then spread them over rows."""
+def _summarize(rows: DataFrame, summaries: dict[str, dict[str, Column]]) -> DataFrame:
+    """One row per series, with `n_rows` and a struct of aggregates for each feature, in a single pass."""
     packed = (
         F.struct(*(value.alias(field) for field, value in summary.items())).alias(name)
         for name, summary in summaries.items()
     )
-    unpacked = {name: {field: F.col(name)[field] for field in summary} for name, summary in summaries.items()}
-    totals = rows.groupBy("series").agg(F.count("*").alias("n_rows"), *packed)
-    return totals.select("series", "n_rows", stack("feature_name", unpacked))
+    return rows.groupBy("series").agg(F.count("*").alias("n_rows"), *packed)
+
+
+def _by_feature(summarized: DataFrame) -> DataFrame:
+    long = summarized.unpivot(["series", "n_rows"], None, "feature_name", "summary")
+    return long.select("series", "feature_name", "n_rows", "summary.*")
 
 
 def horizon_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,26 +37,26 @@ def horizon_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     features = build_features(Inputs(spark, data_dir)).materialized()
     names = features.settings.features
     history, horizon = history_and_horizon(features)
-    summaries = {
-        name: {"low": F.min(name), "high": F.max(name), "center": F.avg(name), "scale": scale_of(name)}
-        for name in names
-    }
-    seen = materialize(_per_feature(history, summaries).where(F.col("center").isNotNull()))
-    values = horizon.unpivot(["series", "date_utc"], list(names), "feature_name", "value")
-    value = F.col("value")
-    outside = (F.col("low") - value > RANGE_SLACK) | (value - F.col("high") > RANGE_SLACK)
-    counts = (
-        values.join(seen, ["series", "feature_name"])
-        .groupBy("series", "feature_name")
-        .agg(
-            F.count(value).alias("n_present"),
-            F.count_if(value.isNull()).alias("n_missing"),
-            F.count_if(outside).alias("n_outside"),
-            F.avg((value - F.col("center")) / F.col("scale")).alias("mean_shift"),
-        )
+    past, ahead = {}, {}
+    for name in names:
+        value, bounds = F.col(name), F.col("seen")[name]
+        past[name] = {"low": F.min(value), "high": F.max(value), "center": F.avg(value), "scale": scale_of(value)}
+        ahead[name] = {
+            "n_present": F.count(value),
+            "n_missing": F.count("*") - F.count(value),
+            "n_outside": F.count_if(F.greatest(bounds.low - value, value - bounds.high) > RANGE_SLACK),
+            "mean": F.avg(value),
+        }
+    seen = materialize(_summarize(history, past))
+    compared = _summarize(horizon.join(seen.select("series", F.struct(*names).alias("seen")), "series"), ahead)
+    counts = ["n_present", "n_missing", "n_outside"]
+    return (
+        _by_feature(seen)
+        .where(F.col("center").isNotNull())
+        .join(_by_feature(compared), ["series", "feature_name"], "left")
+        .selectExpr("series", "feature_name", *counts, "(mean - center) / scale AS mean_shift")
+        .fillna(0, counts)
     )
-    every_feature = seen.select("series", "feature_name").join(counts, ["series", "feature_name"], "left")
-    return every_feature.fillna(0, ["n_present", "n_missing", "n_outside"])
 
 
 def feature_residual_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +71,11 @@ def feature_residual_correlation(spark: SparkSession, data_dir: str) -> DataFram
         }
         for name in features.settings.features
     }
-    spread, target_spread = (F.when(F.col(name) >= CONSTANT_SPREAD, F.col(name)) for name in ("spread", "target_spread"))
+    spread, target_spread = (
+        F.when(deviation >= CONSTANT_SPREAD, deviation) for deviation in (F.col("spread"), F.col("target_spread"))
+    )
     return (
-        _per_feature(history, summaries)
+        _by_feature(_summarize(history, summaries))
         .where(F.col("spread").isNotNull())
         .select(
             "series",

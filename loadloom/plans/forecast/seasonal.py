@@ -55,9 +55,8 @@ def approx_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         _horizon_baselines(inputs)
         .where(F.col("baseline").isNotNull())
         .join(errors, ["series", "utc_hour"])
-        .selectExpr(
-            "series", "date_utc", "baseline", "n_errors", "baseline + band[0] AS lower_mw", "baseline + band[1] AS upper_mw"
-        )
+        .withColumns({"lower_mw": F.expr("baseline + band[0]"), "upper_mw": F.expr("baseline + band[1]")})
+        .select("series", "date_utc", "baseline", "n_errors", "lower_mw", "upper_mw")
     )
 
 

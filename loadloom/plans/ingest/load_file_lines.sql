@@ -12,8 +12,9 @@ WITH trimmed AS (
 )
 SELECT
     file_id, line_no, fields, header,
-    CASE WHEN regexp_full_match(fields[1], '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-](0\d|1[0-8]):[0-5]\d)?')
-        THEN try_cast(fields[1] || if(length(fields[1]) = 19, 'Z', '') AS TIMESTAMPTZ) END AS date_utc,
+    CASE WHEN regexp_full_match(
+        fields[1], '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-](0\d|1[0-8]):[0-5]\d)?'
+    ) THEN try_cast(fields[1] || if(length(fields[1]) = 19, 'Z', '') AS TIMESTAMPTZ) END AS date_utc,
     CASE
         WHEN line_no = 0 THEN 'header'
         WHEN text = '' THEN 'blank'

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.timestamps import strip_timezone
+from loadloom.operators.skew import join_summary
 from loadloom.operators.versions import newer_versions
 from loadloom.plans.current import LOAD_KEY, current_loads
 from loadloom.session import side_by_side
@@ -66,7 +67,7 @@ def audit_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     originals = files.groupBy("fingerprint").agg(F.min("file_id").alias("original"))
-    audited = files.join(originals, "fingerprint").withColumn("copy_of", F.nullif("original", "file_id"))
+    audited = join_summary(files, originals, ["fingerprint"]).withColumn("copy_of", F.nullif("original", "file_id"))
     return audited.drop("fingerprint", "original")
 
 

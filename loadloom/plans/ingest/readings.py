@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.operators.relational import stack
-from loadloom.operators.versions import set_aside_versions
-from loadloom.plans.current import READING_KEY, current_readings, weather_reports
+from loadloom.plans.current import current_readings, set_aside_reports
 from loadloom.plans.weather.population import join_weights, population_weights
 from loadloom.session import side_by_side
 from loadloom.sources.inputs import Inputs
@@ -31,11 +30,10 @@ def ingest_weather_readings(spark: SparkSession, data_dir: str, output_dir: str
     weighted = join_weights(current_readings(inputs), materialize(population_weights(inputs)))
     identity = ("numer_sta", "date_utc", "obs_id", "code_dep", "nom_reg")
     readings = weighted.select(*identity, *inputs.settings.measures, "mois_de_l_annee", "ratio")
-    set_aside = set_aside_versions(weather_reports(inputs), READING_KEY, "obs_id")
     stored, _ = side_by_side(
         spark,
         lambda: Table(spark, f"{folder}/readings", split_by="nom_reg").overwrite(readings),
-        lambda: Table(spark, f"{folder}/set_aside_reports").overwrite(set_aside),
+        lambda: set_aside_reports(inputs, folder),
     )
     return stored
 

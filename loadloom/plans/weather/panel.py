@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.functions.timestamps import utc_date
 from loadloom.operators.interpolate import fill_tracks
 from loadloom.operators.quality import null_profile, prune_sparse_columns
 from loadloom.operators.relational import filter_in_list
@@ -32,6 +33,31 @@ def metro_inputs(inputs: Inputs) -> Inputs:
     return inputs.replacing(load_history=filter_in_list(inputs["load_history"], "series", metros))
 
 
+def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The manifest, along with a metro's `numer_sta` and the number of `bundles` for a region's stations."""
+    settings, year = inputs.settings, F.year(utc_date("date_utc"))
+    series = (
+        timeline.where("pos IN (1, length)")
+        .groupBy("series", "length")
+        .agg(F.min(year).alias("first_year"), F.max(year).alias("last_year"))
+    )
+    if scope == "regions":
+        placed = series.selectExpr("*", "series AS nom_reg", "string(NULL) AS numer_sta")
+    else:
+        mapping = inputs["metro_stations"].withColumnRenamed("metro", "series")
+        placed = series.join(mapping, "series", "left").withColumn("nom_reg", F.coalesce("nom_reg", "series"))
+    return (
+        placed.join(null_profile(readings, "nom_reg", settings.measures, settings.max_missing_pct), "nom_reg", "left")
+        .where("numer_sta IS NOT NULL OR measures IS NOT NULL")
+        .selectExpr(
+            *placed.columns,
+            "coalesce(measures, array()) AS measures",
+            "numer_sta IS NOT NULL AS is_mapped",
+            f"ceil(profile[0].n_readings / {BUNDLE_READINGS}) AS bundles",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Panel:
     """The stored tables that the weather of every series is computed from.
@@ -39,8 +65,8 @@ class Panel:
     Attributes:
         readings: The current readings that lie in a region, with their population `ratio`.
         timeline: The numbered instants of every series.
-        manifest: One row per series that gets weather: its `length`, its `nom_reg`, the `measures` kept
-            there, and whether it `is_mapped` to one station.
+        manifest: One row per series that gets weather: its `length`, `first_year` and `last_year`, its
+            `nom_reg`, the `measures` kept there, and whether it `is_mapped` to one station.
         tracks: The manifest with one row for each station, `numer_sta`, that a series takes weather from.
             Each has a number, `track`, which is cheaper to sort by than two names, and a `bundle`.
     """
@@ -54,9 +80,12 @@ class Panel:
     @classmethod
     def build(cls, inputs: Inputs, scope: Scope, targets: Sequence[str] = ()) -> "Panel":
         """Resolve both feeds. `targets` are the columns that `timelines` is to add."""
+        mapping = [] if scope == "regions" else ["metro_stations"]
+        inputs.check("weather_obs", "load_history", "forecast_horizon", "departments", "covered_departments", *mapping)
 
         def weighted_readings() -> DataFrame:
-            return materialize(join_weights(regional_readings(inputs), materialize(population_weights(inputs))).drop("obs_id", "code_dep"))
+            weights = materialize(population_weights(inputs))
+            return materialize(join_weights(regional_readings(inputs), weights).drop("obs_id", "code_dep"))
 
         def timeline() -> DataFrame:
             return materialize(timelines(metro_inputs(inputs) if scope == "metros" else inputs, *targets))
@@ -66,24 +95,14 @@ class Panel:
     @classmethod
     def of(cls, inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame) -> "Panel":
         """Work out which stations and measures serve which series, given stored readings and timelines."""
-        settings = inputs.settings
-        series = timeline.where(F.col("pos") == 1)
-        if scope == "regions":
-            series = series.selectExpr("series", "length", "series AS nom_reg", "string(NULL) AS numer_sta")
-        else:
-            series = series.join(inputs["metro_stations"].withColumnRenamed("metro", "series"), "series", "left")
-            series = series.selectExpr("series", "length", "coalesce(nom_reg, series) AS nom_reg", "numer_sta")
-        kept = null_profile(readings, "nom_reg", settings.measures, settings.max_missing_pct)
-        served = series.join(kept, "nom_reg", "left").where("numer_sta IS NOT NULL OR measures IS NOT NULL")
-        stations = readings.selectExpr("nom_reg AS region", "numer_sta AS station").distinct()
-        about = ("series", "length", "nom_reg", "coalesce(measures, array()) AS measures", "numer_sta IS NOT NULL AS is_mapped")
-        tracks = served.join(stations, F.expr("region = if(numer_sta IS NULL, nom_reg, NULL)"), "left").selectExpr(
-            *about,
-            "coalesce(numer_sta, station) AS numer_sta",
-            "monotonically_increasing_id() AS track",
-            f"xxhash64(series, pmod(xxhash64(station), ceil(profile[0].n_readings / {BUNDLE_READINGS}))) AS bundle",
+        served, stations = materialize_all(
+            _served_series(inputs, scope, readings, timeline), readings.select("nom_reg", "numer_sta").distinct()
         )
-        return cls(settings, readings, timeline, *materialize_all(served.selectExpr(*about), tracks))
+        regional = served.where("NOT is_mapped").drop("numer_sta").join(stations, "nom_reg")
+        bundle = F.xxhash64("series", F.pmod(F.xxhash64("numer_sta"), "bundles"))
+        numbers = {"track": F.monotonically_increasing_id(), "bundle": bundle}
+        tracks = materialize(regional.unionByName(served.where("is_mapped")).withColumns(numbers))
+        return cls(inputs.settings, readings, timeline, served.drop("numer_sta", "bundles"), tracks)
 
     def station_grid(self) -> DataFrame:
         """Every track at every position of its series. A region's gaps are all filled, a metro's short ones."""

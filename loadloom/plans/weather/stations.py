@@ -78,8 +78,10 @@ def best_stations_per_region(spark: SparkSession, data_dir: str, top: int = 3, m
     inputs = Inputs(spark, data_dir)
     readings = regional_readings(inputs).where(F.col("temp_c").isNotNull())
     loads = known_loads(inputs).selectExpr("series AS nom_reg", "date_utc", "load_mw")
-    # Unlike `corr`, this gives null rather than an error when one side is constant.
-    correlation = F.try_divide(F.covar_pop("temp_c", "load_mw"), F.stddev_pop("temp_c") * F.stddev_pop("load_mw"))
+    both_vary = (F.min("temp_c") < F.max("temp_c")) & (F.min("load_mw") < F.max("load_mw"))
+    spreads = F.when(both_vary, F.stddev_pop("temp_c") * F.stddev_pop("load_mw"))
+    # Spark's own `corr` would fail on a station where one side is constant.
+    correlation = F.try_divide(F.covar_pop("temp_c", "load_mw"), spreads)
     ranking = Window.partitionBy("nom_reg").orderBy(F.round("correlation", 9), "numer_sta")
     return (
         readings.join(loads, ["date_utc", "nom_reg"])

@@ -1,12 +1,13 @@
 """The raw input tables and their declared schemas."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from loadloom.functions.numeric import nan_to_null
-from loadloom.session import tune
+from loadloom.session import side_by_side, tune
 from loadloom.settings import Settings
 from loadloom.sources.files import Location
 
@@ -116,6 +117,11 @@ class Inputs:
             self._tables[name] = scan_parquet(self.spark, f"{self.folder}/{name}.parquet", declared)
         return self._tables[name]
 
+    def check(self, *names: str) -> "Inputs":
+        """Open tables now, so that a wrong schema stops a long job before it has done any work."""
+        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names))
+        return self
+
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, with frames standing in for some of the tables."""
         return Inputs(self.spark, self.folder, self.settings, {**self._tables, **tables})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.functions.names import folder_label
+from loadloom.operators.skew import join_summary
 from loadloom.sources.files import Location
 
 # This many upserts are merged into one version, as are this many such merges, and so on. A read then
@@ -156,8 +157,10 @@ class Table:
         rows = _union(parts)
         if len(parts) > 1:
             newest = _union(parts[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            older = _union(parts[:-1]).join(newest, self.key, "left").where("nvl(_newest = _version, true)")
-            rows = _union([older, parts[-1]]).select(*rows.columns)
+            older = _union(parts[:-1])
+            # A lone key column names a group of any size. A longer key is joined so that filters pass through.
+            older = older.join(newest, self.key, "left") if self.key[1:] else join_summary(older, newest, self.key)
+            rows = _union([older.where("nvl(_newest = _version, true)"), parts[-1]]).select(*rows.columns)
         return rows.drop("_version")
 
     def _publish(self, rows: DataFrame, **details) -> Version:

@@ -55,7 +55,7 @@ class LoadAlerts(StreamJob):
         self.after = after
         self.loads = CurrentRecords(inputs, f"{self.folder}/loads", LOAD_KEY, "load_id")
         self.alerts = Table(self.spark, f"{self.folder}/alerts", key=LOAD_KEY)
-        # The baseline is stored with the alerts, so that a restarted job judges by the same one.
+        # The baseline is stored with the alerts, so that a restarted job compares with the same one.
         self.baseline = Table(self.spark, f"{self.folder}/baseline")
         if not self.baseline.exists():
             settled, _ = split_by_time(known_loads(inputs), "date_utc", after)

@@ -47,13 +47,15 @@ def test_calendar_fields_agree_with_python(spark):
     instants += [at("2021-01-03 23:59:59.999999"), at("2018-12-31"), at("1969-12-31 23:59:59.5")]
     fields = evaluate(spark, lambda x: F.array(*calendar_fields(x).values(), iso_year(x)), instants, "timestamp")
     assert fields == [
-        [t.year, t.month, t.isocalendar().week, t.isoweekday(), t.hour, t.minute, t.isocalendar().year] for t in instants
+        [t.year, t.month, t.isocalendar().week, t.isoweekday(), t.hour, t.minute, t.isocalendar().year]
+        for t in instants
     ]
 
 
 def test_truncation_and_wall_clock_are_in_utc(spark):
     instants = [at("2021-05-01 01:30:07.123456"), at("1969-12-31 23:00")]
-    assert evaluate(spark, lambda x: truncate_time(x, DAY), instants, "timestamp") == [at("2021-05-01"), at("1969-12-31")]
+    days = evaluate(spark, lambda x: truncate_time(x, DAY), instants, "timestamp")
+    assert days == [at("2021-05-01"), at("1969-12-31")]
     assert evaluate(spark, strip_timezone, instants, "timestamp")[0] == datetime(2021, 5, 1, 1, 30, 7, 123456)
 
 
@@ -84,7 +86,8 @@ def test_recomposing_undoes_the_residual(spark):
 
 
 def test_the_metro_marker_is_case_sensitive(spark):
-    assert evaluate(spark, series_level, ["Ker Métropole", "métropole", "Metropole"], "string") == ["metro", "region", "region"]
+    names = ["Ker Métropole", "métropole", "Metropole"]
+    assert evaluate(spark, series_level, names, "string") == ["metro", "region", "region"]
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -93,7 +96,7 @@ def test_any_name_survives_as_a_file_name(spark, names):
     names = [*names, "", "~", "..", "_a", "a/b", "100%25", "a+b c", "é" * 400]
     stems = evaluate(spark, encode_file_stem, names, "string")
     assert evaluate(spark, decode_file_stem, stems, "string") == names
-    assert all(0 < len(part) <= 200 and part.isascii() and part[0] not in "._" for stem in stems for part in stem.split("/"))
+    assert all(0 < len(part) <= 200 and part.isascii() and part[0] not in "._" for part in "/".join(stems).split("/"))
 
 
 def test_folder_labels_tell_similar_names_apart(spark):

@@ -13,7 +13,12 @@ from loadloom.plans.features.build import FeatureStore, build_features, build_re
 from loadloom.plans.features.refresh import refresh_changed_series
 from loadloom.plans.forecast.end_to_end import forecast_end_to_end
 from loadloom.plans.forecast.predict import publish_forecast_file
-from loadloom.plans.ingest.load_files import ingest_wide_load_files, merge_load_files, start_load_table, upsert_load_corrections
+from loadloom.plans.ingest.load_files import (
+    ingest_wide_load_files,
+    merge_load_files,
+    start_load_table,
+    upsert_load_corrections,
+)
 from loadloom.plans.ingest.readings import ingest_weather_readings, quarantine_impossible_readings
 from loadloom.settings import Settings
 from loadloom.sources.inputs import Inputs
@@ -34,7 +39,8 @@ def test_every_report_is_either_kept_or_set_aside(spark, awkward, tmp_path):
         readings = ingest_weather_readings(spark, awkward, tmp_path)
     set_aside = Table(spark, tmp_path / "set_aside_reports").read().agg(F.sum("n_rows")).first()[0]
     assert readings.count() + set_aside == Inputs(spark, awkward)["weather_obs"].count()
-    assert len(list(tmp_path.glob("readings/v000001*/nom_reg_folder=*"))) == readings.select("nom_reg").distinct().count()
+    folders = list(tmp_path.glob("readings/v000001*/nom_reg_folder=*"))
+    assert len(folders) == readings.select("nom_reg").distinct().count()
 
 
 def test_only_the_impossible_values_are_taken_out(spark, awkward, tmp_path):
@@ -86,7 +92,8 @@ def test_a_refresh_equals_a_full_build_and_rewrites_only_touched_series(spark, t
         {**report, "obs_id": 10_000, "numer_sta": "900", "nom_reg": "Partie", "received_at": at("2022-01-01")},
         {**report, "obs_id": 10_001, "numer_sta": "900", "nom_reg": "Venue", "received_at": late},
     ]
-    tables["load_history"] += [{**load, "load_id": 10_000 + n, "series": name} for n, name in enumerate(["Partie", "Venue"])]
+    for load_id, series in ((10_000, "Partie"), (10_001, "Venue")):
+        tables["load_history"].append({**load, "load_id": load_id, "series": series})
     folder, store = write_tables(tmp_path / "tables", tables), FeatureStore(spark, tmp_path, Settings())
 
     with stopping_before_commit("feature_manifest", number=1), pytest.raises(Stopped):
@@ -96,7 +103,7 @@ def test_a_refresh_equals_a_full_build_and_rewrites_only_touched_series(spark, t
     touched = {NORTH: False, TWIN: False, MUTE: False, SOUTH: True, BOTH: True, CITY: True, "Venue": True}
     assert dict(rows_of(summary, "series", "touched")) == touched
     assert len(list(tmp_path.glob("features/v000002*/series_folder=*"))) == len({SOUTH, BOTH, CITY, "Venue", "Partie"})
-    full = build_features(Inputs(spark, folder)).table_columns()
+    full = build_features(Inputs(spark, folder))
     assert_same_rows(store.rows.read(), full.rows)
     assert_same_rows(store.manifest.read(), full.manifest)
 

@@ -6,7 +6,15 @@ import random
 import numpy as np
 import pytest
 
-from loadloom.models.network import as_arrays, count_batches, initial_layers, loss_and_gradients, predict, train
+from loadloom.models.network import (
+    TRAINABLE,
+    as_arrays,
+    count_batches,
+    initial_layers,
+    loss_and_gradients,
+    predict,
+    train,
+)
 from tests.world import random_network
 
 
@@ -17,7 +25,7 @@ def examples(count: int, seed: int = 0):
 
 def test_a_fresh_network_has_the_stated_shape_and_start():
     layers = initial_layers(14, (512, 256, 128, 64), np.random.default_rng(0))
-    trainable = sum(layer[part].size for layer in layers for part in ("weight", "bias", "gamma", "beta") if part in layer)
+    trainable = sum(layer[part].size for layer in layers for part in TRAINABLE if part in layer)
     assert trainable == 174_977 + 512 * 14
     assert np.abs(layers[1]["weight"]).max() == pytest.approx(np.sqrt(6 / 512), rel=1e-3)
     assert all(np.all(layer["bias"] == np.float32(0.01)) for layer in layers)

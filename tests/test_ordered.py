@@ -19,7 +19,7 @@ _ = None
 
 
 def filled(spark, tracks: list[list], limit=None) -> list[list]:
-    known = [(key, pos, float(x)) for key, track in enumerate(tracks) for pos, x in enumerate(track, 1) if x is not None]
+    known = [(key, pos, float(x)) for key, xs in enumerate(tracks) for pos, x in enumerate(xs, 1) if x is not None]
     readings = spark.createDataFrame(known, "key int, pos bigint, x double")
     lengths = spark.createDataFrame([(key, len(track)) for key, track in enumerate(tracks)], "key int, length bigint")
     rows = rows_of(fill_tracks(readings, lengths, ["key"], ["x"], limit), "key", "pos", "x")
@@ -104,7 +104,8 @@ def test_the_horizon_is_appended_once_to_every_key(spark):
     history = spark.createDataFrame([("a", first, 1.0)], "key string, ts timestamp, x double")
     keys = spark.createDataFrame([("a",), ("b",)], "key string")
     horizon = spark.createDataFrame([(second,), (second,)], "ts timestamp")
-    assert rows_of(append_horizon(history, keys, horizon, "ts")) == [("a", first, 1), ("a", second, _), ("b", second, _)]
+    extended = append_horizon(history, keys, horizon, "ts")
+    assert rows_of(extended) == [("a", first, 1), ("a", second, _), ("b", second, _)]
 
 
 def test_only_exact_instants_are_aligned(spark):

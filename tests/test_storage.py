@@ -1,7 +1,6 @@
 """Input schemas, settings, scratch space and stored tables."""
 
 import random
-from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -35,7 +34,7 @@ def test_a_missing_or_mistyped_column_stops_the_job(spark, tmp_path):
 def test_settings_are_read_from_the_input_folder(spark, tmp_path):
     assert Inputs(spark, str(tmp_path)).settings == Settings.from_json(Settings().to_json()) == Settings()
     (tmp_path / "settings.json").write_text('{"cutoff": "2020-01-01T01:00:00+01:00", "weather_measures": ["t"]}')
-    assert Inputs(spark, str(tmp_path)).settings == replace(Settings(), cutoff=at("2020-01-01"), weather_measures=("t",))
+    assert Inputs(spark, str(tmp_path)).settings == Settings(cutoff=at("2020-01-01"), weather_measures=("t",))
 
 
 @pytest.mark.parametrize("text", ['{"cutoff": "2020-01-01"}', '{"weather_measures": ["a b"]}'])

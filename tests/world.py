@@ -115,11 +115,12 @@ def _weather(rng: random.Random) -> list[dict]:
             )
     changes = [{"temp_c": None}, {"humidity": 140.0}, {"pressure_hpa": 12.0}, {"nom_reg": BOTH}, {"nom_reg": None}, {}]
     for report in rng.sample(reports, 90):
-        delay = timedelta(days=rng.choice([-200, 1, 300]))
-        reports.append({**report, **rng.choice(changes), "obs_id": next(ids), "received_at": report["received_at"] + delay})
+        arrival = report["received_at"] + timedelta(days=rng.choice([-200, 1, 300]))
+        reports.append({**report, **rng.choice(changes), "obs_id": next(ids), "received_at": arrival})
     moved = next(report for report in reports if report["numer_sta"] == "004")
     reports.append({**moved, "obs_id": next(ids), "nom_reg": None, "received_at": at("2022-12-01")})
-    return rng.sample(reports + reports[::17] + reports[::51], len(reports + reports[::17] + reports[::51]))
+    reports += reports[::17] + reports[::51]
+    return rng.sample(reports, len(reports))
 
 
 def _loads(rng: random.Random) -> list[dict]:
@@ -130,18 +131,20 @@ def _loads(rng: random.Random) -> list[dict]:
             if rng.random() < 0.98:
                 value = rng.choices([load, None, NAN, 0, -load, 9 * load], [930, 30, 20, 5, 5, 10])[0]
                 arrival = instant + timedelta(minutes=rng.randint(0, 50))
-                records.append(dict(load_id=next(ids), series=series, date_utc=instant, load_mw=value, received_at=arrival))
+                record = {"series": series, "date_utc": instant, "load_mw": value, "received_at": arrival}
+                records.append({"load_id": next(ids), **record})
     for record in rng.sample(records, 200):
         arrival = min(record["received_at"] + timedelta(days=rng.choice([-400, 1, 400])), at("2022-11-30"))
         records.append({**record, "load_id": next(ids), "load_mw": rng.choice([None, 500]), "received_at": arrival})
     records.append({**records[0], "load_id": next(ids), "load_mw": 123.5, "received_at": at("2023-02-01")})
     records.append({**records[0], "load_id": next(ids), "series": "métropole vide", "load_mw": None})
-    return rng.sample(records + records[::23], len(records + records[::23]))
+    records += records[::23]
+    return rng.sample(records, len(records))
 
 
 def _load_files() -> list[tuple]:
     first = [
-        '﻿date,"Nord, ""Haut""/Bas + 100%",Sans Météo,Inconnue,Sans Météo\r',
+        '\ufeffdate,"Nord, ""Haut""/Bas + 100%",Sans Météo,Inconnue,Sans Météo\r',
         "2021-10-31 02:30:00+02:00,1,2.50,-3,4\r",
         '"2021-10-31T02:30:00+01:00",NA,,"7",8',
         '2019-01-01 00:00:00,"812,5",1e3, 5,12.',
@@ -155,7 +158,8 @@ def _load_files() -> list[tuple]:
         "2021-01-01 00:00:00,1,2,3",
         '2021-01-01 00:00:00,"1,2,3,4',
     ]
-    files = {7: first, 3: first, 9: ["date,Sans Météo", "2021-10-31 00:30:00,NA", "2021-10-31 01:30:00,9"], 11: ["date"]}
+    later = ["date,Sans Météo", "2021-10-31 00:30:00,NA", "2021-10-31 01:30:00,9"]
+    files = {7: first, 3: first, 9: later, 11: ["date"]}
     lines = [(file_id, no, "relevé.csv", text) for file_id, texts in files.items() for no, text in enumerate(texts)]
     return [*lines, (5, 1, "sans entête.csv", "2021-01-01 00:00:00,1")]
 
@@ -218,7 +222,7 @@ def awkward_tables() -> dict[str, list]:
             ("Métropole Sans Charge", NORTH, "001"),
         ],
         "saved_models": _saved_models(rng),
-        "school_holidays": [(day, day.year == 2019, day.day % 2 == 0, None if day.day == 30 else False) for day in days],
+        "school_holidays": [(d, d.year == 2019, d.day % 2 == 0, None if d.day == 30 else False) for d in days],
         "forecast_horizon": [(instant,) for instant in HORIZON + HORIZON[-2:]],
         "forecast_template": [
             (10, "2022-01-04 03:00:00+01:00", 'à revoir, voir "annexe"'),
