@@ -1,7 +1,6 @@
 """Ridge regression per series, from sums of products that are added up before any shuffle."""
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _gram_matrices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per series, `n_rows` and the flattened matrix `gram` of the sums of products of any two columns."""
+    # A group per matrix row keeps the aggregate narrow enough for Spark to compile it as one loop.
+    products = F.expr(f"array({', '.join(f'coalesce(sum(_factor * {name}), 0)' for name in columns)})")
+    in_order = F.sort_array(F.collect_list(F.struct("_row", "products")))
+    return (
+        rows.select("series", *columns, F.posexplode(F.array(*columns)).alias("_row", "_factor"))
+        .groupBy("series", "_row")
+        .agg(F.count("*").alias("n_rows"), products.alias("products"))
+        .groupBy("series", "n_rows")
+        .agg(F.flatten(in_order.products).alias("gram"))
+    )
+
+
 def fit_ridge(rows: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0) -> DataFrame:
     """Minimize each series' squared error plus `penalty` times its squared coefficients, without intercept.
 
@@ -16,21 +29,15 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], label: str, penalty: flo
         Per series `n_rows`, `coefficients` in the order of `features`, and `train_mse` without the
         penalty. A feature that is null throughout a series gets 0.
     """
-    columns = [*features, label]
-    products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(columns, 2))
-    sums = rows.groupBy("series").agg(F.count("*").alias("n_rows"), F.expr(f"array({products})").alias("sums"))
+    size = len(features) + 1
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper, lower = np.triu_indices(len(columns))
         for batch in batches:
-            gram = np.empty((batch.num_rows, len(columns), len(columns)))
-            triangles = batch["sums"].flatten().to_numpy().reshape(batch.num_rows, upper.size)
-            gram[:, upper, lower] = gram[:, lower, upper] = triangles
-            damped = gram[:, :-1, :-1] + penalty * np.eye(len(features))
-            weights = np.linalg.solve(damped, gram[:, :-1, -1:])[:, :, 0]
+            gram = batch["gram"].flatten().to_numpy().reshape(batch.num_rows, size, size)
+            weights = np.linalg.solve(gram[:, :-1, :-1] + penalty * np.eye(size - 1), gram[:, :-1, -1:])[:, :, 0]
             squares = gram[:, -1, -1] - np.vecdot(weights, gram[:, :-1, -1] + penalty * weights)
-            mse = np.maximum(squares, 0) / batch["n_rows"].to_numpy()
-            fit = {"coefficients": list(weights), "train_mse": mse}
+            fit = {"coefficients": list(weights), "train_mse": np.maximum(squares, 0) / batch["n_rows"].to_numpy()}
             yield pa.record_batch({"series": batch["series"], "n_rows": batch["n_rows"], **fit})
 
-    return sums.mapInArrow(solve, "series string, n_rows bigint, coefficients array<double>, train_mse double")
+    schema = "series string, n_rows bigint, coefficients array<double>, train_mse double"
+    return _gram_matrices(rows, [*features, label]).mapInArrow(solve, schema)

@@ -53,9 +53,10 @@ def fill_tracks(
     known = readings.selectExpr(*labels, f"(pos - 1) div {size} AS _block", "pos", *columns)
     rows = known.unionByName(fences, allowMissingColumns=True)
 
+    # Distances are taken as doubles, which spares an overflow check on every value of the grid.
     lines, values = [], []
     for name in columns:
-        start, start_at = f"coalesce({name}, {name}_before)", f"if({name} IS NULL, {name}_before_at, pos)"
+        start, start_at = f"coalesce({name}, {name}_before)", f"double(if({name} IS NULL, {name}_before_at, pos))"
         slope = f"({name}_after - {start}) / ({name}_after_at - {start_at})"
         lines += [f"coalesce({start}, {name}_after) AS {name}", f"{start_at} AS {name}_at", f"{slope} AS {name}_slope"]
         on_line = f"{name} + coalesce({name}_slope * (pos - {name}_at), 0)"
@@ -65,7 +66,8 @@ def fill_tracks(
         with_nearest_known(rows, keys, "pos", F.col("_block") if divided else None, ["pos", *columns], shuffle_by)
         .selectExpr(*labels, *reach, *lines)
         .where("_first <= _last")
-        .select("*", F.lit(limit).cast("int").alias("_limit"), F.explode(F.sequence("_first", "_last")).alias("pos"))
+        .withColumn("_limit", F.lit(limit).cast("double"))
+        .withColumn("pos", F.explode(F.sequence("_first", "_last")))
         .selectExpr(*labels, "pos", "pos = _origin AS observed", *values)
     )
 

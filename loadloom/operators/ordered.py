@@ -39,6 +39,14 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], blo
     return counted.withColumnsRenamed({"running": "pos", "total": "length"})
 
 
+def _nearest(value: str, side: str, partition: Sequence[str], order: str) -> str:
+    """SQL for the nearest non-null value on one side. `first` over the following rows would be quadratic."""
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
+    if side == "after":
+        return f"lead({value}) IGNORE NULLS OVER ({window})"
+    return f"last({value}) IGNORE NULLS OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
 def with_nearest_known(
     frame: DataFrame,
     keys: Sequence[str],
@@ -54,17 +62,14 @@ def with_nearest_known(
     keys, so that keys that a later step aggregates together end up in the same task.
     """
     group = list(keys) if block is None else [*keys, "_block"]
-    within = f"IGNORE NULLS OVER (PARTITION BY {', '.join(group)} ORDER BY {at})"
-    across = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY _block)"
     local, edges, carried, nearest = [], [], [], []
     for column in columns:
         known_at = f"if({column} IS NULL, NULL, {at})"
-        for side, step, edge in (("before", "lag", "max"), ("after", "lead", "min")):
-            value, place = f"{column}_{side}", f"{column}_{side}_at"
-            local += [f"{step}({column}) {within} AS {value}", f"{step}({known_at}) {within} AS {place}"]
-            edges += [f"{edge}_by({column}, {known_at}) AS {value}", f"{edge}({known_at}) AS {place}"]
-            for name in (value, place):
-                carried.append(f"{step}({name}) {across} AS _{name}")
+        for side, edge in (("before", "max_by"), ("after", "min_by")):
+            for name, source in ((f"{column}_{side}", column), (f"{column}_{side}_at", known_at)):
+                local.append(f"{_nearest(source, side, group, at)} AS {name}")
+                edges.append(f"{edge}({source}, {known_at}) AS {name}")
+                carried.append(f"{_nearest(name, side, keys, '_block')} AS _{name}")
                 nearest.append(f"coalesce({name}, _{name}) AS {name}")
     if block is None:
         return frame.repartition(*(shuffle_by or keys)).selectExpr("*", *local)

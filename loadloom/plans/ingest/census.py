@@ -1,18 +1,14 @@
-"""Exchanging population figures as census CSV files."""
-
-from functools import partial
+"""Taking in the population figures of the census."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.session import side_by_side
-from loadloom.sources.census_csv import read_census_csv, write_census_csv
-from loadloom.sources.inputs import Inputs, table_schema
-from loadloom.sources.scratch import materialize_all, output_folder
-from loadloom.sources.table import VersionedFolder
+from loadloom.sources.census_csv import read_census_csv
+from loadloom.sources.inputs import table_schema
+from loadloom.sources.scratch import materialize_all
 
 
 def census_areas(spark: SparkSession, departments_csv: str, regions_csv: str) -> DataFrame:
-    """Read the department and region files into one table of areas."""
+    """Read the department and region files into one table of areas, with codes as text."""
     # Reading every column now makes a wrong header stop this job rather than a later one.
     departments, regions = materialize_all(
         read_census_csv(spark, departments_csv, table_schema("departments")),
@@ -22,14 +18,3 @@ def census_areas(spark: SparkSession, departments_csv: str, regions_csv: str) ->
     return departments.selectExpr(
         "'department' AS area_level", "coddep AS area_code", "dep AS area_name", *shared
     ).unionByName(regions.selectExpr("'region' AS area_level", "codreg AS area_code", "reg AS area_name", *shared))
-
-
-def ingest_census_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish both population tables in the census dialect, and return the areas read from those files."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-
-    def export(name: str) -> str:
-        target = VersionedFolder(spark, f"{folder}/{name}_csv")
-        return target.locate(target.publish(partial(write_census_csv, inputs[name])))
-
-    return census_areas(spark, *side_by_side(spark, partial(export, "departments"), partial(export, "region_census")))

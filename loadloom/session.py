@@ -15,8 +15,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Files from pandas hold nanosecond timestamps, which Spark would otherwise refuse to open.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Join by hash rather than by sorting wherever the measured partitions are small enough for it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Meter and station data compress to a few bytes per row. So a small file can be too large to

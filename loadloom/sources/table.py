@@ -34,6 +34,7 @@ class Version(NamedTuple):
     first: int = 0
     merges: int | None = None
     schema: dict | None = None
+    key: Sequence[str] = ()
 
 
 def _commit_name(number: int, merges: int | None) -> str:
@@ -91,7 +92,7 @@ class Table:
     key may name one row, such as a series and instant, or many, such as a whole series.
 
     Args:
-        key: The columns that upserts match on. They must not be null.
+        key: The columns that upserts match on. They must not be null. A reader need not name them.
         split_by: A text column; each of its values gets a folder of its own.
         sort_by: Columns to sort each file by, so that filters on them skip row groups.
     """
@@ -132,6 +133,8 @@ class Table:
             number: A version number, such as that of a micro-batch. If it is committed already,
                 nothing is written and the rows of that earlier write are returned.
         """
+        if not self.key:
+            raise ValueError(f"{self.versions.path} has no key to upsert on")
         version = None if number is None else self.versions.get(number)
         if version is None:
             earlier = self.versions.live()
@@ -156,10 +159,11 @@ class Table:
         parts = [self._scan(version).withColumn("_version", F.lit(version.number)) for version in versions]
         rows = _union(parts)
         if len(parts) > 1:
-            newest = _union(parts[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            key = list(versions[-1].key)
+            newest = _union(parts[1:]).groupBy(*key).agg(F.max("_version").alias("_newest"))
             older = _union(parts[:-1])
             # A lone key column names a group of any size. A longer key is joined so that filters pass through.
-            older = older.join(newest, self.key, "left") if self.key[1:] else join_summary(older, newest, self.key)
+            older = join_summary(older, newest, key) if len(key) == 1 else older.join(newest, key, "left")
             rows = _union([older.where("nvl(_newest = _version, true)"), parts[-1]]).select(*rows.columns)
         return rows.drop("_version")
 
@@ -173,7 +177,7 @@ class Table:
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*folders, *self.sort_by)
         writer = arranged.write.partitionBy(*folders)
-        return self.versions.publish(writer.parquet, schema=rows.schema.jsonValue(), **details)
+        return self.versions.publish(writer.parquet, schema=rows.schema.jsonValue(), key=self.key, **details)
 
     def _scan(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))

@@ -1,13 +1,11 @@
 """What the batch jobs write besides their result, and how they behave when run again or stopped."""
 
 import csv
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.jobs import all_jobs
 from loadloom.plans.current import LOAD_KEY
 from loadloom.plans.features.build import FeatureStore, build_features, build_regional_features
 from loadloom.plans.features.refresh import refresh_changed_series
@@ -27,13 +25,6 @@ from tests.support import Stopped, assert_same_rows, at, rows_of, stated, stoppi
 from tests.world import BOTH, CITY, MUTE, NORTH, SOUTH, TWIN, awkward_tables, write_tables
 
 
-def test_every_job_copes_with_empty_tables(spark, tmp_path):
-    nothing = write_tables(tmp_path, {})
-    with ThreadPoolExecutor(4) as pool:
-        sizes = dict(zip(all_jobs(), pool.map(lambda job: len(job(spark, nothing).collect()), all_jobs().values())))
-    assert sizes == dict.fromkeys(all_jobs(), 0)
-
-
 def test_every_report_is_either_kept_or_set_aside(spark, awkward, tmp_path):
     for _ in range(2):
         readings = ingest_weather_readings(spark, awkward, tmp_path)

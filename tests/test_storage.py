@@ -70,7 +70,7 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_an_overwrite_everything(spark,
     table.overwrite(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
     before = table.read()
     table.upsert(pairs(spark, ("a", 5), ("d", 6)), clear=pairs(spark, ("a", 0), ("c", 0)))
-    assert rows_of(table.read()) == [("a", 5), ("b", 3), ("d", 6)]
+    assert rows_of(Table(spark, tmp_path).read()) == [("a", 5), ("b", 3), ("d", 6)]
     table.overwrite(pairs(spark, ("z", 9)))
     assert rows_of(table.read()) == [("z", 9)]
     assert before.count() == 4 and len(table.versions.obsolete()) == 2
