@@ -47,8 +47,9 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """write the forecast file from the stored features and models"""
-    template = Inputs(spark, options.data)["forecast_template"]
-    print(publish_forecast(template, forecast_from_store(_features(spark, options), options.output), options.output))
+    inputs = Inputs(spark, options.data).check("forecast_template")
+    forecast = forecast_from_store(_features(spark, options), options.output)
+    print(publish_forecast(inputs["forecast_template"], forecast, options.output, inputs.settings.date_title))
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -132,7 +132,7 @@ def train(
         The trained layers, and each epoch's unweighted mean of its batches' losses.
     """
     net = as_arrays(layers, np.float32)
-    inputs, labels = inputs.astype(np.float32), labels.astype(np.float32)
+    examples, labels = np.ascontiguousarray(inputs.T, np.float32), labels.astype(np.float32)
     moving = [(depth, name) for depth in range(len(net) - 1) for name in ("weight", "gamma", "beta")]
     moving += [(len(net) - 1, "weight"), (len(net) - 1, "bias")]
     # The layers become views of one vector, so that a step of Adam is a handful of array operations.
@@ -148,7 +148,7 @@ def train(
         if batch == 0:
             order = rng.permutation(labels.size)
         rows = order[batch * batch_size : (batch + 1) * batch_size]
-        losses[epoch, batch], parts = loss_and_gradients(net, inputs.take(rows, 1), labels[rows], dropout, rng)
+        losses[epoch, batch], parts = loss_and_gradients(net, examples.take(rows, 0).T, labels[rows], dropout, rng)
         gradient = np.concatenate([parts[depth][name].ravel() for depth, name in moving])
         velocity += (1 - first) * (gradient - velocity)
         energy += (1 - second) * (gradient * gradient - energy)

@@ -15,11 +15,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadloom.models.network import predict
+from loadloom.operators.relational import cogroup
 from loadloom.operators.skew import TASK_ROWS
 from loadloom.settings import TARGET
 from loadloom.sources.scratch import materialize
 
 
+def unpack_models(models: pa.Table) -> list[dict]:
+    """Stored models as dicts. Their layers are views of the Arrow data, not one Python float per weight."""
+    unpacked = models.drop_columns("layers").to_pylist()
+    for model, layers in zip(unpacked, models["layers"], strict=True):
+        model["layers"] = [
+            {name: part.values.to_numpy() for name, part in layer.items() if part.is_valid}
+            for layer in layers.values or []
+        ]
+    return unpacked
+
+
 def standardized(rows: pa.Table, model: dict, names: Sequence[str]) -> np.ndarray:
     """The named columns as z-scores under the model's scalers, one per matrix row; NaN for null."""
     scalers = dict(model["scalers"])
@@ -29,9 +41,20 @@ def standardized(rows: pa.Table, model: dict, names: Sequence[str]) -> np.ndarra
     return scores
 
 
-def cogroup(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
-    """Pair up the groups of two frames. Naming one side's columns anew lets the two share an ancestor."""
-    return rows.groupBy(*keys).cogroup(models.toDF(*models.columns).groupBy(*keys))
+def _shard(rows: DataFrame, models: DataFrame, shard_rows: int) -> PandasCogroupedOps:
+    """Group each series' rows with its models, in groups of no more than about `shard_rows` rows."""
+    models = models.select("series", "candidate", "feature_names", "scalers", "layers")
+    sizes = rows.groupBy("series").agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
+    long_series = sizes.where(F.col("_shards") > 1)
+    if long_series.isEmpty():
+        return cogroup(rows, models, ["series"])
+    long_series, shards = materialize(long_series), F.coalesce("_shards", F.lit(1))
+    # Whole rows are hashed, because a model that is shared by many series has many rows per instant.
+    own_shard = F.pmod(F.xxhash64(*rows.columns), shards).alias("_shard")
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
+    dealt = rows.join(long_series, "series", "left").select(*rows.columns, own_shard)
+    copies = models.join(long_series, "series", "left").select(*models.columns, every_shard)
+    return cogroup(dealt, copies, ["series", "_shard"])
 
 
 def _apply_models(
@@ -46,24 +69,14 @@ def _apply_models(
     arrow_schema = to_arrow_schema(schema)
 
     def run(shard: pa.Table, matches: pa.Table) -> pa.Table:
-        results = [kernel(shard, model) for model in matches.to_pylist()] if shard.num_rows else []
+        results = [kernel(shard, model) for model in unpack_models(matches)] if shard.num_rows else []
         if keep_unmatched and not results:
             blank = pa.nulls(shard.num_rows)
             results = [{name: shard[name] if name in shard.column_names else blank for name in schema.names}]
         tables = [pa.table(columns).select(schema.names).cast(arrow_schema) for columns in results]
         return pa.concat_tables(tables or [arrow_schema.empty_table()])
 
-    sizes = rows.groupBy("series").agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
-    long_series = materialize(sizes.where(F.col("_shards") > 1))
-    shards = F.coalesce("_shards", F.lit(1))
-    dealt = rows.join(long_series, "series", "left").select(
-        *rows.columns, F.pmod(F.xxhash64("date_utc"), shards).alias("_shard")
-    )
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
-    copies = models.join(long_series, "series", "left").select(
-        "series", "candidate", "feature_names", "scalers", "layers", every_shard
-    )
-    return cogroup(dealt, copies, ["series", "_shard"]).applyInArrow(run, schema)
+    return _shard(rows, models, shard_rows).applyInArrow(run, schema)
 
 
 def score_series_models(

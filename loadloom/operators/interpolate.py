@@ -34,7 +34,7 @@ def fill_tracks(
 
     Args:
         readings: At most one row per key and `pos`, a position from 1 to the track's length.
-        tracks: One row per key, with its `length`. It is read twice.
+        tracks: Every key at least once, with its `length`. It is read twice.
         limit: A number, or an expression over keys and carried columns that is null for no limit.
         carry: Columns of both frames that are constant along a track and wanted in the result.
         shuffle_by: A subset of the keys; tracks that agree on it are filled by the same task.
@@ -47,7 +47,8 @@ def fill_tracks(
     size, labels = BLOCK_ROWS if divided else TASK_ROWS, [*keys, *carry]
 
     # Two empty rows fence in each block of positions, so that blocks without readings get covered too.
-    blocks = tracks.selectExpr(*labels, "length", f"explode(sequence(0, (length - 1) div {size})) AS _block")
+    every_block = f"explode(sequence(0, (length - 1) div {size})) AS _block"
+    blocks = tracks.select(*labels, "length").distinct().selectExpr("*", every_block)
     posts = f"array(_block * {size}, least((_block + 1) * {size}, length) + 1)"
     fences = blocks.selectExpr(*labels, "_block", f"explode({posts}) AS pos")
     known = readings.selectExpr(*labels, f"(pos - 1) div {size} AS _block", "pos", *columns)

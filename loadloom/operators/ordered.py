@@ -72,7 +72,7 @@ def with_nearest_known(
                 carried.append(f"{_nearest(name, side, keys, '_block')} AS _{name}")
                 nearest.append(f"coalesce({name}, _{name}) AS {name}")
     if block is None:
-        return frame.repartition(*(shuffle_by or keys)).selectExpr("*", *local)
+        return (frame.repartition(*shuffle_by) if shuffle_by else frame).selectExpr("*", *local)
 
     # With a block that cannot be null, both sides of the join below get the same plan and share a shuffle.
     rows = frame.withColumn("_block", F.coalesce(block, F.lit(0))).repartition(*(shuffle_by or keys), "_block")

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.operators.relational import join_null_safe
+
 
 def null_profile(frame: DataFrame, group: str, columns: Sequence[str], max_missing_pct: int) -> DataFrame:
     """Count each group's missing values.
@@ -17,35 +19,26 @@ def null_profile(frame: DataFrame, group: str, columns: Sequence[str], max_missi
         One row per group. `profile` has one entry per column, with its counts and whether it is `kept`,
         that is, missing from at most `max_missing_pct` percent of the rows. `measures` names the kept.
     """
-    entries = []
-    for name in columns:
-        rows, missing = F.count("*"), F.count("*") - F.count(name)
-        entries.append(
-            F.struct(
-                F.lit(name).alias("measure"),
-                rows.alias("n_readings"),
-                missing.alias("n_missing"),
-                (missing * 100 <= rows * max_missing_pct).alias("kept"),
-            )
-        )
-    profiles = frame.groupBy(group).agg(F.array(*entries).alias("profile"))
-    return profiles.withColumn("measures", F.filter("profile", lambda entry: entry.kept).measure)
-
-
-def _join_flags(
-    frame: DataFrame, manifest: DataFrame, on: Sequence[str], listed: str, columns: Sequence[str]
-) -> DataFrame:
-    """Join the manifest, searching its list once per group rather than once per row."""
-    flags = (f"array_contains({listed}, '{name}') AS _has_{name}" for name in columns)
-    return frame.join(manifest.selectExpr("*", *flags), list(on))
+    entries = (
+        f"struct('{name}' AS measure, count(*) AS n_readings, count(*) - count({name}) AS n_missing,"
+        f" (count(*) - count({name})) * 100 <= count(*) * {max_missing_pct} AS kept)"
+        for name in columns
+    )
+    profiles = frame.groupBy(group).agg(F.expr(f"array({', '.join(entries)}) AS profile"))
+    return profiles.selectExpr("*", "filter(profile, entry -> entry.kept).measure AS measures")
+
+
+def _with_flags(manifest: DataFrame, listed: str, columns: Sequence[str]) -> DataFrame:
+    """Search the manifest's list before the join, once per group rather than once per row."""
+    return manifest.selectExpr("*", *(f"array_contains({listed}, '{name}') AS _has_{name}" for name in columns))
 
 
 def prune_sparse_columns(
     frame: DataFrame, manifest: DataFrame, on: Sequence[str], listed: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Join the manifest and blank out the columns that are not in its `listed` array."""
+    """Join the manifest, whose keys may be null, and blank out the columns that are not in its `listed` array."""
     blanked = {name: F.expr(f"if(_has_{name}, {name}, NULL)") for name in columns}
-    joined = _join_flags(frame, manifest, on, listed, columns)
+    joined = join_null_safe(frame, _with_flags(manifest, listed, columns), on)
     return joined.withColumns(blanked).drop(*(f"_has_{name}" for name in columns))
 
 
@@ -57,5 +50,5 @@ def flag_complete_rows(
     A plain `dropna` would instead remove every row of a group that has given up a column.
     """
     complete = " AND ".join(f"({name} IS NOT NULL OR NOT _has_{name})" for name in columns)
-    joined = _join_flags(frame, manifest, on, listed, columns)
+    joined = frame.join(_with_flags(manifest, listed, columns), list(on))
     return joined.withColumn("is_complete", F.expr(complete)).drop(*(f"_has_{name}" for name in columns))

@@ -1,10 +1,11 @@
-"""Checked projections, filters and reshaping."""
+"""Checked projections, filters, joins and reshaping."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import DataType, NumericType
 
 
@@ -63,6 +64,18 @@ def split_by_time(frame: DataFrame, ts: str, cutoff: datetime | date) -> tuple[D
     return frame.where(F.col(ts) <= F.lit(cutoff)), frame.where(F.col(ts) > F.lit(cutoff))
 
 
+def join_null_safe(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join in which a null key matches a null key."""
+    renamed = other.withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    matches = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
+    return frame.join(renamed, matches, how).drop(*(f"_of_{key}" for key in keys))
+
+
+def cogroup(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Pair up the groups of two frames. Naming one side's columns anew lets the two share an ancestor."""
+    return frame.groupBy(*keys).cogroup(other.toDF(*other.columns).groupBy(*keys))
+
+
 def unpivot_series(wide: DataFrame, ids: Sequence[str], value: str) -> DataFrame:
     """Turn every column but the ids into rows of `series` and `value`, keeping missing values."""
     columns = [_named(name).cast("double").alias(name) for name in wide.columns if name not in ids]

@@ -1,11 +1,13 @@
 """Keeping a key that holds a large share of all rows from ending up in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.operators.relational import join_null_safe
 from loadloom.sources.scratch import materialize
 
 # The most rows of one key that a task is given: seven years of half hours, or some 20 MB of features.
@@ -21,11 +23,15 @@ class KeyGroup(NamedTuple):
     rows: DataFrame
     heavy: bool
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows of ordinary keys by key, once for all later steps. Heavy keys are never gathered."""
+        return rows if self.heavy else rows.repartition(*self.keys.columns)
+
 
 def task_row_limit(spark: SparkSession, total_rows: int) -> int:
-    """The size from which a key would hold up a stage: one core's fair share of the rows, within bounds."""
+    """The size from which a key holds up a stage for longer than the extra shuffles of dividing it would."""
     fair_share = total_rows // spark.sparkContext.defaultParallelism
-    return min(TASK_ROWS, max(fair_share, _NOT_WORTH_DIVIDING))
+    return min(TASK_ROWS, max(2 * fair_share, _NOT_WORTH_DIVIDING))
 
 
 def split_heavy_keys(frame: DataFrame, keys: Sequence[str]) -> list[KeyGroup]:
@@ -44,12 +50,15 @@ def split_heavy_keys(frame: DataFrame, keys: Sequence[str]) -> list[KeyGroup]:
     ]
 
 
+def per_key_group(frame: DataFrame, keys: Sequence[str], compute: Callable[[KeyGroup], DataFrame]) -> DataFrame:
+    """Compute a result for the ordinary keys and for the heavy ones, and put the two together."""
+    return reduce(DataFrame.union, map(compute, split_heavy_keys(frame, keys)))
+
+
 def join_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join an aggregate with one row per key onto rows, of which a key may have very many.
 
     Spark splits a skewed join only if both sides come straight out of a shuffle, which an aggregate on
     the join key does not. Null-safe equality has it shuffle the summary again, and lets null be a key.
     """
-    renamed = summary.withColumnsRenamed({key: f"_of_{key}" for key in keys})
-    matches = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-    return frame.join(renamed, matches, "left").drop(*(f"_of_{key}" for key in keys))
+    return join_null_safe(frame, summary, keys, "left")

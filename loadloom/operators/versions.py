@@ -24,28 +24,25 @@ def latest_versions(records: DataFrame, key: Sequence[str], record_id: str) -> D
     return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def _contested_versions(records: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
+    """The distinct records of the keys that have several rows, with their `count` and the key's `_winner`.
+
+    Such keys are rare, so they are found on the key columns alone before whole records are grouped.
+    """
+    keys = records.groupBy(*key).agg(F.count("*").alias("_rows"), F.max(record_id).alias("_winner"))
+    contested = materialize(keys.where(F.col("_rows") > 1))
+    return records.join(contested, list(key)).groupBy(*records.columns, "_winner").count()
+
+
 def set_aside_versions(records: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
     """The records that `latest_versions` leaves out, with a `reason` and the number of such rows.
 
     A "superseded" record lost to a higher id; a "repeated" one won but came more than once.
     """
-    contested = materialize(
-        records.groupBy(*key)
-        .agg(F.count("*").alias("_rows"), F.max(record_id).alias("_winner"))
-        .where(F.col("_rows") > 1)
-    )
     won = F.col(record_id) == F.col("_winner")
-    return (
-        records.join(contested, list(key))
-        .groupBy(*records.columns, "_winner")
-        .count()
-        .select(
-            *records.columns,
-            F.when(won, "repeated").otherwise("superseded").alias("reason"),
-            (F.col("count") - won.cast("int")).alias("n_rows"),
-        )
-        .where(F.col("n_rows") > 0)
-    )
+    reason = F.when(won, "repeated").otherwise("superseded").alias("reason")
+    n_rows = (F.col("count") - won.cast("int")).alias("n_rows")
+    return _contested_versions(records, key, record_id).select(*records.columns, reason, n_rows).where("n_rows > 0")
 
 
 def newer_versions(records: DataFrame, stored: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
@@ -64,7 +61,7 @@ def newer_versions(records: DataFrame, stored: DataFrame, key: Sequence[str], re
 
 def repeated_keys(records: DataFrame, key: Sequence[str], record_id: str, values: Sequence[str]) -> DataFrame:
     """The keys with several rows: how many rows and ids, which id wins, and whether the values differ."""
-    versions = records.groupBy(*key, record_id, *values).count()
+    versions = _contested_versions(records.select(*key, record_id, *values), key, record_id)
     differs = [
         ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in values
     ]

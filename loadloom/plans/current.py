@@ -1,14 +1,12 @@
 """The current state of the two feeds, once corrections and redeliveries are resolved."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import calendar_fields
 from loadloom.operators.baseline import with_baseline
 from loadloom.operators.relational import filter_from_date, project_columns
-from loadloom.operators.skew import KeyGroup, split_heavy_keys
+from loadloom.operators.skew import KeyGroup, per_key_group
 from loadloom.operators.timeline import append_horizon, join_day_calendar, sort_by_time
 from loadloom.operators.versions import latest_versions, set_aside_versions
 from loadloom.sources.inputs import Inputs
@@ -65,8 +63,7 @@ def set_aside_loads(inputs: Inputs, folder: str) -> None:
 
 def _instants(inputs: Inputs, group: KeyGroup) -> DataFrame:
     rows = append_horizon(group.rows, group.keys, inputs["forecast_horizon"], "date_utc")
-    # One shuffle by series serves every later step for an ordinary series. A heavy one is never gathered.
-    return latest_versions(rows if group.heavy else rows.repartition("series"), LOAD_KEY, "load_id").drop("load_id")
+    return latest_versions(group.gather(rows), LOAD_KEY, "load_id").drop("load_id")
 
 
 def series_instants(inputs: Inputs) -> DataFrame:
@@ -81,12 +78,13 @@ def timelines(inputs: Inputs, *columns: str) -> DataFrame:
     Args:
         columns: Which of `load_mw`, `baseline` and `residual` to compute along the way.
     """
-    parts = []
-    for group in split_heavy_keys(load_records(inputs), ["series"]):
+
+    def of_group(group: KeyGroup) -> DataFrame:
         numbered = sort_by_time(_instants(inputs, group), ["series"], "date_utc", divide=group.heavy)
         rows = with_baseline(numbered.withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
-        parts.append(rows.select("series", "date_utc", "pos", "length", *columns))
-    return reduce(DataFrame.union, parts)
+        return rows.select("series", "date_utc", "pos", "length", *columns)
+
+    return per_key_group(load_records(inputs), ["series"], of_group)
 
 
 def with_school_holidays(rows: DataFrame, inputs: Inputs) -> DataFrame:

@@ -113,7 +113,8 @@ def features_of(panel: Panel, inputs: Inputs) -> Features:
 
     rows = panel.on_timeline(panel.series_weather())
     rows = with_calendar(_zero_filled(rows, panel) if settings.zero_fill else rows, inputs)
-    rows = flag_complete_rows(rows, manifest, ["series"], "feature_names", settings.features)
+    can_be_missing = [name for name in settings.features if name not in CYCLIC_FEATURES + DAY_FLAGS]
+    rows = flag_complete_rows(rows, manifest, ["series"], "feature_names", can_be_missing)
     year_scaled = position_in_range(F.col("utc_year"), F.col("first_year"), F.col("last_year")).alias("year_scaled")
     extras = (*settings.site_measures, "utc_year", year_scaled, "is_complete")
     return Features(settings, rows.select("series", "date_utc", "pos", *extras, *settings.features, TARGET), manifest)

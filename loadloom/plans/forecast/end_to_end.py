@@ -44,7 +44,7 @@ def forecast_end_to_end(
         if not forecast.exists():
             forecast_from_store(features, folder)
         if not Location(spark, f"{folder}/{FORECAST_FILE}").exists():
-            publish_forecast(template, forecast.read(), folder)
+            publish_forecast(template, forecast.read(), folder, inputs.settings.date_title)
     return forecast.read().selectExpr(
         "series_level", "series", "date_utc", "baseline", "forecast_mw IS NOT NULL AS has_forecast", "forecast_mw"
     )

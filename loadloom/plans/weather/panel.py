@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.timestamps import utc_date
 from loadloom.operators.interpolate import fill_tracks
 from loadloom.operators.quality import null_profile, prune_sparse_columns
-from loadloom.operators.relational import filter_in_list
+from loadloom.operators.relational import filter_in_list, join_null_safe
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.operators.weights import weighted_rollup
 from loadloom.plans.current import regional_readings, timelines
@@ -25,6 +25,8 @@ Scope = Literal["regions", "metros", "all"]
 # A region's stations are filled together in bundles of about this many readings. Most of the weighted sum
 # is then done before any shuffle, while a region with very many stations is still spread out.
 BUNDLE_READINGS = 16_384
+# Where a reading was taken. A station can change its department, and with that its weight.
+SITE = ["nom_reg", "numer_sta", "code_dep"]
 
 
 def metro_inputs(inputs: Inputs) -> Inputs:
@@ -58,59 +60,73 @@ def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline:
     )
 
 
+def _link_sites(served: DataFrame, sites: DataFrame) -> DataFrame:
+    """Pair each region with all of its sites and each metro with those of its station, in one equi-join."""
+    offers = sites.withColumn("assigned", F.explode(F.array(F.lit(None), "numer_sta")))
+    return (
+        join_null_safe(served.withColumnRenamed("numer_sta", "assigned"), offers, ["nom_reg", "assigned"], "left")
+        .withColumn("numer_sta", F.coalesce("numer_sta", "assigned"))
+        .selectExpr(
+            *SITE,
+            "ratio",
+            "series",
+            "length",
+            "measures",
+            "is_mapped",
+            "xxhash64(series, numer_sta) AS track",
+            "xxhash64(series, pmod(xxhash64(numer_sta), bundles)) AS bundle",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Panel:
     """The stored tables that the weather of every series is computed from.
 
     Attributes:
-        readings: The current readings that lie in a region, with their population `ratio`.
+        readings: The current readings that lie in a region.
         timeline: The numbered instants of every series.
         manifest: One row per series that gets weather: its `length`, `first_year` and `last_year`, its
             `nom_reg`, the `measures` kept there, and whether it `is_mapped` to one station.
-        tracks: The manifest with one row for each station, `numer_sta`, that a series takes weather from.
-            Each has a number, `track`, which is cheaper to sort by than two names, and a `bundle`.
+        links: One row per series and `SITE` that it takes weather from, with the site's population `ratio`.
+            The hashes `bundle` and `track` stand for series and station, and are cheaper to sort by.
     """
 
     settings: Settings
     readings: DataFrame
     timeline: DataFrame
     manifest: DataFrame
-    tracks: DataFrame
+    links: DataFrame
 
     @classmethod
     def build(cls, inputs: Inputs, scope: Scope, targets: Sequence[str] = ()) -> "Panel":
         """Resolve both feeds. `targets` are the columns that `timelines` is to add."""
         mapping = [] if scope == "regions" else ["metro_stations"]
         inputs.check("weather_obs", "load_history", "forecast_horizon", "departments", "covered_departments", *mapping)
-
-        def weighted_readings() -> DataFrame:
-            weights = materialize(population_weights(inputs))
-            return materialize(join_weights(regional_readings(inputs), weights).drop("obs_id", "code_dep"))
-
-        def timeline() -> DataFrame:
-            return materialize(timelines(metro_inputs(inputs) if scope == "metros" else inputs, *targets))
-
-        return cls.of(inputs, scope, *side_by_side(inputs.spark, weighted_readings, timeline))
+        stored = side_by_side(
+            inputs.spark,
+            lambda: materialize(regional_readings(inputs).drop("obs_id")),
+            lambda: materialize(timelines(metro_inputs(inputs) if scope == "metros" else inputs, *targets)),
+            lambda: materialize(population_weights(inputs)),
+        )
+        return cls.of(inputs, scope, *stored)
 
     @classmethod
-    def of(cls, inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame) -> "Panel":
-        """Work out which stations and measures serve which series, given stored readings and timelines."""
-        served, stations = materialize_all(
-            _served_series(inputs, scope, readings, timeline), readings.select("nom_reg", "numer_sta").distinct()
+    def of(cls, inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame, weights: DataFrame) -> "Panel":
+        """Work out which stations and measures serve which series, from tables that are stored already."""
+        served, sites = materialize_all(
+            _served_series(inputs, scope, readings, timeline), join_weights(readings.select(*SITE).distinct(), weights)
         )
-        regional = served.where("NOT is_mapped").drop("numer_sta").join(stations, "nom_reg")
-        bundle = F.xxhash64("series", F.pmod(F.xxhash64("numer_sta"), "bundles"))
-        numbers = {"track": F.monotonically_increasing_id(), "bundle": bundle}
-        tracks = materialize(regional.unionByName(served.where("is_mapped")).withColumns(numbers))
-        return cls(inputs.settings, readings, timeline, served.drop("numer_sta", "bundles"), tracks)
+        manifest = served.drop("numer_sta", "bundles")
+        return cls(inputs.settings, readings, timeline, manifest, materialize(_link_sites(served, sites)))
 
     def station_grid(self) -> DataFrame:
-        """Every track at every position of its series. A region's gaps are all filled, a metro's short ones."""
+        """Every station at every position of its series. A region's gaps are all filled, a metro's short ones."""
         measures = self.settings.measures
-        readings = prune_sparse_columns(self.readings, self.tracks, ["nom_reg", "numer_sta"], "measures", measures)
+        readings = prune_sparse_columns(self.readings, self.links, SITE, "measures", measures)
         return fill_tracks(
             align_observations(readings, self.timeline, ["series"], "date_utc"),
-            self.tracks,
+            self.links,
             keys=["track", "bundle"],
             columns=[*measures, *METRO_FEATURES],
             limit=F.when(F.col("is_mapped"), self.settings.fill_limit),

@@ -18,7 +18,7 @@ TARGET = "residual"
 
 @dataclass(frozen=True)
 class Settings:
-    """How raw tables become features.
+    """How raw tables become features and forecasts.
 
     Attributes:
         cutoff: The last instant of history. Later instants are forecast.
@@ -29,6 +29,7 @@ class Settings:
         holidays_from: The first day for which the school holiday calendar is trusted.
         zero_fill: Treat a region's load like its weather: multiply it by the station weights, and let
             every missing sum be 0. This biases the baseline low and only serves to match older results.
+        date_title: If given, the forecast file keeps only the date of each template row, under this title.
     """
 
     cutoff: datetime = datetime(2021, 12, 31, 22, 30, tzinfo=UTC)
@@ -38,6 +39,7 @@ class Settings:
     fill_limit: int = 10
     holidays_from: date = date(2017, 2, 13)
     zero_fill: bool = False
+    date_title: str | None = None
 
     def __post_init__(self):
         if self.cutoff.tzinfo is None:

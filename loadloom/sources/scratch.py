@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loadloom.session import side_by_side
 from loadloom.sources.files import Location
@@ -56,12 +56,16 @@ def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[No
         Location(spark, own_folder).remove()
 
 
+def scratch_writer(frame: DataFrame) -> DataFrameWriter:
+    """A Parquet writer for short-lived files. Dictionaries of numbers would take almost half of its time."""
+    texts = {f"parquet.enable.dictionary#{name}": True for name, kind in frame.dtypes if kind == "string"}
+    return frame.write.option("parquet.enable.dictionary", False).options(**texts)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return a scan of the result."""
     path = scratch_path(frame.sparkSession)
-    # Trying to build dictionaries of numbers would take almost half of the time of the write.
-    texts = {f"parquet.enable.dictionary#{name}": True for name, kind in frame.dtypes if kind == "string"}
-    frame.write.option("parquet.enable.dictionary", False).options(**texts).parquet(path)
+    scratch_writer(frame).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -27,6 +27,7 @@ class Version(NamedTuple):
     """One committed write, which takes the place of the versions from `first` up to its own `number`.
 
     `merges` is 0 for an upsert, counts up as upserts are merged, and is None for a whole new content.
+    `new_flag` is that of `Table.upsert`.
     """
 
     number: int
@@ -35,6 +36,7 @@ class Version(NamedTuple):
     merges: int | None = None
     schema: dict | None = None
     key: Sequence[str] = ()
+    new_flag: str | None = None
 
 
 def _commit_name(number: int, merges: int | None) -> str:
@@ -125,13 +127,17 @@ class Table:
         """Replace the whole table and return the rows as stored."""
         return self._scan(self._publish(rows))
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, number: int | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, clear: DataFrame | None = None, number: int | None = None, new_flag: str | None = None
+    ) -> DataFrame:
         """Replace the stored rows that share a key with `rows`, and return `rows` as stored.
 
         Args:
             clear: Keys whose stored rows go away even if `rows` has none for them.
             number: A version number, such as that of a micro-batch. If it is committed already,
                 nothing is written and the rows of that earlier write are returned.
+            new_flag: A boolean column, not stored, that is true where the key is known not to be in the
+                table. Readers match only the other rows against older ones, which mostly spares a shuffle.
         """
         if not self.key:
             raise ValueError(f"{self.versions.path} has no key to upsert on")
@@ -144,7 +150,7 @@ class Table:
                 raise ValueError(f"{self.versions.path} is already past version {number}")
             if clear is not None:
                 rows = _union([rows, clear.select(*self.key, F.lit(True).alias("_cleared"))])
-            version = self._publish(rows, number=number, first=number, merges=0)
+            version = self._publish(rows, new_flag, number=number, first=number, merges=0)
             self._merge_recent([*earlier, version])
         return _visible(self._scan(version))
 
@@ -155,33 +161,43 @@ class Table:
             self._merge_recent([*live[:-MERGE_WIDTH], self._publish(self._resolve(recent), **span)])
 
     def _resolve(self, versions: list[Version]) -> DataFrame:
-        """Each key's rows from the newest version that mentions it. Only upserted keys are aggregated."""
+        """Each key's rows from the newest version that mentions it. Only replacing keys are aggregated."""
         parts = [self._scan(version).withColumn("_version", F.lit(version.number)) for version in versions]
         rows = _union(parts)
-        if len(parts) > 1:
+        replacing = [part for part in map(self._replacing, versions[1:]) if part is not None]
+        if replacing:
             key = list(versions[-1].key)
-            newest = _union(parts[1:]).groupBy(*key).agg(F.max("_version").alias("_newest"))
+            newest = _union(replacing).groupBy(*key).agg(F.max("_version").alias("_newest"))
             older = _union(parts[:-1])
             # A lone key column names a group of any size. A longer key is joined so that filters pass through.
             older = join_summary(older, newest, key) if len(key) == 1 else older.join(newest, key, "left")
-            rows = _union([older.where("nvl(_newest = _version, true)"), parts[-1]]).select(*rows.columns)
+            rows = _union([older.where("nvl(_newest <= _version, true)"), parts[-1]]).select(*rows.columns)
         return rows.drop("_version")
 
-    def _publish(self, rows: DataFrame, **details) -> Version:
+    def _replacing(self, version: Version) -> DataFrame | None:
+        """The rows of a version that can hide older ones, if it has any."""
+        subfolder = f"/{version.new_flag}=false" if version.new_flag else ""
+        if subfolder and not Location(self.spark, self.versions.locate(version) + subfolder).exists():
+            return None
+        return self._scan(version, subfolder).withColumn("_version", F.lit(version.number))
+
+    def _publish(self, rows: DataFrame, new_flag: str | None = None, **details) -> Version:
         arranged, folders = rows, []
+        if new_flag:
+            arranged, rows, folders = rows.fillna(False, [new_flag]), rows.drop(new_flag), [new_flag]
         if self.split_by:
             # Rebalancing gathers each folder's rows, but spreads an oversized folder over several tasks.
-            folders = [f"{self.split_by}_folder"]
-            arranged = rows.withColumn(folders[0], folder_label(F.col(self.split_by)))
-            arranged = arranged.hint("rebalance", folders[0])
+            folders.append(f"{self.split_by}_folder")
+            arranged = arranged.withColumn(folders[-1], folder_label(F.col(self.split_by)))
+            arranged = arranged.hint("rebalance", folders[-1])
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*folders, *self.sort_by)
-        writer = arranged.write.partitionBy(*folders)
-        return self.versions.publish(writer.parquet, schema=rows.schema.jsonValue(), key=self.key, **details)
+        details |= {"schema": rows.schema.jsonValue(), "key": self.key, "new_flag": new_flag}
+        return self.versions.publish(arranged.write.partitionBy(*folders).parquet, **details)
 
-    def _scan(self, version: Version) -> DataFrame:
+    def _scan(self, version: Version, subfolder: str = "") -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(self.versions.locate(version), recursiveFileLookup=True)
+        return reader.parquet(self.versions.locate(version) + subfolder, recursiveFileLookup=True)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

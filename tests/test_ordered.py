@@ -59,6 +59,13 @@ def test_a_long_track_is_filled_across_empty_blocks(spark, limit):
     assert filled(spark, tracks, limit) == [filled_by_pandas(track, limit) for track in tracks]
 
 
+@pytest.mark.parametrize("length", [9, 5 * BLOCK_ROWS])
+def test_a_track_that_is_listed_twice_is_filled_once(spark, length):
+    readings = spark.createDataFrame([(1, 3, 2.0)], "key int, pos bigint, x double")
+    tracks = spark.createDataFrame([(1, length)] * 2, "key int, length bigint")
+    assert rows_of(fill_tracks(readings, tracks, ["key"], ["x"]), "pos", "x") == [(n + 1, 2) for n in range(length)]
+
+
 def test_filling_goes_by_position_and_column_by_column(spark):
     rows = [("a", at("2021-01-01", step), x, y) for step, x, y in [(6, 6.0, _), (0, 0.0, _), (1, _, 2.0)]]
     frame = spark.createDataFrame(rows, "key string, ts timestamp, x double, y double")

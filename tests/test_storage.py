@@ -76,6 +76,21 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_an_overwrite_everything(spark,
     assert before.count() == 4 and len(table.versions.obsolete()) == 2
 
 
+def test_rows_flagged_as_new_are_read_without_a_join_and_can_be_replaced_later(spark, tmp_path):
+    table = Table(spark, tmp_path, key=["key"])
+
+    def upsert(new: str, *rows, **options):
+        table.upsert(pairs(spark, *rows).withColumn("new", F.col("key").isin(*new)), new_flag="new", **options)
+
+    upsert("ab", ("a", 1), ("b", 1))
+    upsert("c", ("c", 2))
+    assert "Join" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
+    upsert("d", ("c", 3), ("d", 3), clear=pairs(spark, ("a", 0), ("b", 0)))
+    upsert("a", ("a", 4))
+    upsert("e", ("e", 5))
+    assert rows_of(Table(spark, tmp_path).read()) == [("a", 4), ("c", 3), ("d", 3), ("e", 5)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path, key=["key"])
     broken = pairs(spark, ("a", 2), ("b", 0)).withColumn("x", (1 / F.col("x")).cast("int"))
