@@ -1,7 +1,8 @@
 """Linear gap filling by row position.
 
 Only the readings are sorted and shuffled. Each becomes a line segment that is expanded to the rows it
-covers, so the dense grid exists only inside the stage that consumes it.
+covers, so the dense grid exists only inside the stage that consumes it. A track that is too long for one
+task is cut into blocks, and each block gets a copy of the nearest values that lie beyond its ends.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.operators.ordered import with_nearest_known
-from loadloom.operators.skew import TASK_ROWS, task_row_limit
+from loadloom.operators.ordered import nearest_beyond_blocks, with_nearest_known
+from loadloom.operators.skew import task_row_limit
 from loadloom.operators.timeline import attach_target, sort_by_time
 from loadloom.sources.scratch import materialize
 
-BLOCK_ROWS = 4096
+
+def _fences(tracks: DataFrame, labels: Sequence[str], block_rows: int) -> DataFrame:
+    """An empty row just before and just after each block, so that one without readings is covered too."""
+    every_block = f"explode(sequence(0, (length - 1) div {block_rows})) AS _block"
+    ends = f"explode(array(_block * {block_rows}, least((_block + 1) * {block_rows}, length) + 1)) AS pos"
+    return tracks.select(*labels, "length").distinct().selectExpr("*", every_block).selectExpr(*labels, "_block", ends)
+
+
+def _outer_values(rows: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each block and column, the nearest value on either side of the block, as an extra row of it."""
+    copies = []
+    for name in columns:
+        for side in ("before", "after"):
+            values = (f"double({f'{name}_{side}' if other == name else 'NULL'}) AS {other}" for other in columns)
+            copies.append(f"struct({name}_{side}_at AS pos, {', '.join(values)})")
+    beyond = nearest_beyond_blocks(rows, labels, "pos", columns)
+    return beyond.selectExpr(*labels, "_block", f"inline(array({', '.join(copies)}))").where("pos IS NOT NULL")
+
+
+def _expand(neighbours: DataFrame, labels: Sequence[str], columns: Sequence[str], block_rows: int) -> DataFrame:
+    """Turn each row into the positions of its block up to the next row, with their values on the line."""
+    lines, values = [], []
+    for name in columns:
+        # Distances are taken as doubles, which spares an overflow check on every value of the grid.
+        start, start_at = f"coalesce({name}, {name}_before)", f"double(if({name} IS NULL, {name}_before_at, pos))"
+        slope = f"({name}_after - {start}) / ({name}_after_at - {start_at})"
+        lines += [f"coalesce({start}, {name}_after) AS {name}", f"{start_at} AS {name}_at", f"{slope} AS {name}_slope"]
+        on_line = f"{name} + coalesce({name}_slope * (pos - {name}_at), 0)"
+        values.append(f"if(_limit IS NULL OR pos - {name}_at <= _limit, {on_line}, NULL) AS {name}")
+    first = f"greatest(pos, _block * {block_rows} + 1) AS _first"
+    last = f"least(nvl(pos_after, 0) - 1, (_block + 1) * {block_rows}) AS _last"
+    return (
+        neighbours.selectExpr(*labels, "_limit", "pos AS _origin", first, last, *lines)
+        .where("_first <= _last")
+        .selectExpr("*", "explode(sequence(_first, _last)) AS pos")
+        .selectExpr(*labels, "pos", "pos = _origin AS observed", *values)
+    )
 
 
 def fill_tracks(
@@ -25,6 +62,7 @@ def fill_tracks(
     limit: Column | int | None = None,
     carry: Sequence[str] = (),
     shuffle_by: Sequence[str] | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Expand sparse readings to one row per track and position, with gaps filled on straight lines.
 
@@ -34,43 +72,27 @@ def fill_tracks(
 
     Args:
         readings: At most one row per key and `pos`, a position from 1 to the track's length.
-        tracks: Every key at least once, with its `length`. It is read twice.
+        tracks: Every key at least once, with its `length`. It is read several times.
         limit: A number, or an expression over keys and carried columns that is null for no limit.
         carry: Columns of both frames that are constant along a track and wanted in the result.
         shuffle_by: A subset of the keys; tracks that agree on it are filled by the same task.
+        block_rows: The most positions of one track that a task fills; by default from the size of the data.
 
     Returns:
         Keys, carried columns, `pos`, `observed` (whether there was a reading) and the filled columns.
     """
     total, longest = tracks.agg(F.sum("length"), F.max("length")).fillna(1).first()
-    divided = longest > task_row_limit(tracks.sparkSession, total)
-    size, labels = BLOCK_ROWS if divided else TASK_ROWS, [*keys, *carry]
-
-    # Two empty rows fence in each block of positions, so that blocks without readings get covered too.
-    every_block = f"explode(sequence(0, (length - 1) div {size})) AS _block"
-    blocks = tracks.select(*labels, "length").distinct().selectExpr("*", every_block)
-    posts = f"array(_block * {size}, least((_block + 1) * {size}, length) + 1)"
-    fences = blocks.selectExpr(*labels, "_block", f"explode({posts}) AS pos")
-    known = readings.selectExpr(*labels, f"(pos - 1) div {size} AS _block", "pos", *columns)
-    rows = known.unionByName(fences, allowMissingColumns=True)
-
-    # Distances are taken as doubles, which spares an overflow check on every value of the grid.
-    lines, values = [], []
-    for name in columns:
-        start, start_at = f"coalesce({name}, {name}_before)", f"double(if({name} IS NULL, {name}_before_at, pos))"
-        slope = f"({name}_after - {start}) / ({name}_after_at - {start_at})"
-        lines += [f"coalesce({start}, {name}_after) AS {name}", f"{start_at} AS {name}_at", f"{slope} AS {name}_slope"]
-        on_line = f"{name} + coalesce({name}_slope * (pos - {name}_at), 0)"
-        values.append(f"if(_limit IS NULL OR pos - {name}_at <= _limit, {on_line}, NULL) AS {name}")
-    reach = ("pos AS _origin", f"greatest(pos, _block * {size} + 1) AS _first", "pos_after - 1 AS _last")
-    return (
-        with_nearest_known(rows, keys, "pos", F.col("_block") if divided else None, ["pos", *columns], shuffle_by)
-        .selectExpr(*labels, *reach, *lines)
-        .where("_first <= _last")
-        .withColumn("_limit", F.lit(limit).cast("double"))
-        .withColumn("pos", F.explode(F.sequence("_first", "_last")))
-        .selectExpr(*labels, "pos", "pos = _origin AS observed", *values)
-    )
+    block_rows = block_rows or task_row_limit(tracks.sparkSession, total)
+    labels = [*keys, *carry]
+    known = readings.selectExpr(*labels, f"(pos - 1) div {block_rows} AS _block", "pos", *columns)
+    rows, block = known.unionByName(_fences(tracks, labels, block_rows), allowMissingColumns=True), []
+    if longest > block_rows:
+        long_tracks = materialize(tracks.where(F.col("length") > block_rows).select(*keys).distinct())
+        outer = _outer_values(rows.join(long_tracks, list(keys), "left_semi"), labels, columns)
+        rows, block = rows.unionByName(materialize(outer)), ["_block"]
+    gathered = rows.repartition(*(shuffle_by or keys), *block)
+    neighbours = with_nearest_known(gathered, [*keys, *block], "pos", None, ["pos", *columns])
+    return _expand(neighbours.withColumn("_limit", F.lit(limit).cast("double")), labels, columns, block_rows)
 
 
 def interpolate(

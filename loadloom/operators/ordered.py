@@ -6,11 +6,14 @@ work: results do not depend on it. A caller that has checked that all keys are s
 gets a plain window. Keys must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A good block size for rows that are numbered already.
+BLOCK_ROWS = 4096
+
 
 def running_total(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, amount: Column
@@ -47,34 +50,40 @@ def _nearest(value: str, side: str, partition: Sequence[str], order: str) -> str
     return f"last({value}) IGNORE NULLS OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
+def _neighbours(at: str, columns: Sequence[str]) -> Iterator[tuple[str, str, str, str]]:
+    """Each column to add: its name and side, SQL for what it takes from a row, and SQL for that row's place."""
+    for column in columns:
+        known_at = f"if({column} IS NULL, NULL, {at})"
+        for side in ("before", "after"):
+            yield f"{column}_{side}", side, column, known_at
+            yield f"{column}_{side}_at", side, known_at, known_at
+
+
+def nearest_beyond_blocks(rows: DataFrame, keys: Sequence[str], at: str, columns: Sequence[str]) -> DataFrame:
+    """One row per key and `_block`, with the columns of `with_nearest_known` taken from the other blocks."""
+    edges, carried = [], []
+    for name, side, source, known_at in _neighbours(at, columns):
+        edges.append(F.expr(f"{'max_by' if side == 'before' else 'min_by'}({source}, {known_at}) AS {name}"))
+        carried.append(f"{_nearest(name, side, keys, '_block')} AS {name}")
+    return rows.groupBy(*keys, "_block").agg(*edges).selectExpr(*keys, "_block", *carried)
+
+
 def with_nearest_known(
-    frame: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    block: Column | None,
-    columns: Sequence[str],
-    shuffle_by: Sequence[str] | None = None,
+    frame: DataFrame, keys: Sequence[str], at: str, block: Column | None, columns: Sequence[str]
 ) -> DataFrame:
     """Give every row the nearest non-null value of each column on either side of it, however far.
 
     For a column `x` this adds `x_before` and `x_after`, and their places `x_before_at` and `x_after_at`.
-    A row is not its own neighbour. `at` must be unique within a key. `shuffle_by` may name a subset of the
-    keys, so that keys that a later step aggregates together end up in the same task.
+    A row is not its own neighbour. Within a key, no two values of a column may have the same `at`.
     """
     group = list(keys) if block is None else [*keys, "_block"]
-    local, edges, carried, nearest = [], [], [], []
-    for column in columns:
-        known_at = f"if({column} IS NULL, NULL, {at})"
-        for side, edge in (("before", "max_by"), ("after", "min_by")):
-            for name, source in ((f"{column}_{side}", column), (f"{column}_{side}_at", known_at)):
-                local.append(f"{_nearest(source, side, group, at)} AS {name}")
-                edges.append(f"{edge}({source}, {known_at}) AS {name}")
-                carried.append(f"{_nearest(name, side, keys, '_block')} AS _{name}")
-                nearest.append(f"coalesce({name}, _{name}) AS {name}")
+    local = {name: _nearest(source, side, group, at) for name, side, source, _ in _neighbours(at, columns)}
+    in_group = ["*", *(f"{value} AS {name}" for name, value in local.items())]
     if block is None:
-        return (frame.repartition(*shuffle_by) if shuffle_by else frame).selectExpr("*", *local)
+        return frame.selectExpr(*in_group)
 
     # With a block that cannot be null, both sides of the join below get the same plan and share a shuffle.
-    rows = frame.withColumn("_block", F.coalesce(block, F.lit(0))).repartition(*(shuffle_by or keys), "_block")
-    beyond_block = rows.groupBy(*group).agg(*map(F.expr, edges)).selectExpr(*group, *carried)
-    return rows.selectExpr("*", *local).join(beyond_block, group).selectExpr(*frame.columns, *nearest)
+    rows = frame.withColumn("_block", F.coalesce(block, F.lit(0))).repartition(*group)
+    beyond = nearest_beyond_blocks(rows, keys, at, columns).withColumnsRenamed({name: f"_{name}" for name in local})
+    nearest = (f"coalesce({name}, _{name}) AS {name}" for name in local)
+    return rows.selectExpr(*in_group).join(beyond, group).selectExpr(*frame.columns, *nearest)

@@ -1,15 +1,19 @@
 """Loads that are missing or implausible, and so distort baselines and models."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.calendar import SLOT
+from loadloom.functions.calendar import SLOT, calendar_fields
 from loadloom.functions.numeric import CONSTANT_SPREAD
-from loadloom.functions.timestamps import WEEK, time_block
+from loadloom.functions.timestamps import DAY, WEEK, micros, time_block
 from loadloom.operators.baseline import with_baseline
 from loadloom.operators.ordered import with_nearest_known
 from loadloom.operators.quantiles import exact_median
-from loadloom.plans.current import current_loads, known_loads
+from loadloom.operators.skew import KeyGroup, per_key_group
+from loadloom.operators.versions import latest_versions
+from loadloom.plans.current import LOAD_KEY, known_loads, load_records
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.scratch import materialize
 
@@ -17,11 +21,22 @@ from loadloom.sources.scratch import materialize
 NORMAL_MAD = 0.6745
 
 
+def _loads_with_neighbours(inputs: Inputs, column: str) -> DataFrame:
+    """Current loads with their baseline, and the nearest known `load_mw` or `residual` on either side."""
+
+    def of_group(series: KeyGroup) -> DataFrame:
+        loads = latest_versions(series.gather(series.rows), LOAD_KEY, "load_id")
+        rows = with_baseline(loads.withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
+        block = time_block("date_utc", WEEK) if series.heavy else None
+        return with_nearest_known(rows, ["series"], "date_utc", block, [column])
+
+    return per_key_group(load_records(inputs), ["series"], of_group)
+
+
 def load_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run of consecutive rows without a load, with the loads on either side of it."""
-    loads = current_loads(Inputs(spark, data_dir)).drop("load_id")
     return (
-        with_nearest_known(loads, ["series"], "date_utc", time_block("date_utc", WEEK), ["load_mw"])
+        _loads_with_neighbours(Inputs(spark, data_dir), "load_mw")
         .where(F.col("load_mw").isNull())
         .groupBy("series", "load_mw_before_at")
         .agg(
@@ -35,6 +50,24 @@ def load_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_load_gaps(spark: SparkSession, data_dir: str, max_gap: timedelta = DAY) -> DataFrame:
+    """Estimate each missing load, so that energy reports need not leave meter outages out.
+
+    A straight line would cut through the daily peak. So the estimate is the baseline, "bridged" to the
+    loads on either side by interpolating their residuals if those are at most `max_gap` apart.
+    """
+    at, start, end = (F.unix_micros(name) for name in ("date_utc", "residual_before_at", "residual_after_at"))
+    before, after = F.col("residual_before"), F.col("residual_after")
+    bridge = F.when(end - start <= micros(max_gap), before + (after - before) * ((at - start) / (end - start)))
+    method = F.when(F.col("baseline").isNull(), "none").when(bridge.isNull(), "baseline").otherwise("bridged")
+    estimate = F.col("baseline") + F.coalesce(bridge, F.lit(0.0))
+    return (
+        _loads_with_neighbours(Inputs(spark, data_dir), "residual")
+        .where(F.col("load_mw").isNull())
+        .select("series", "date_utc", estimate.alias("estimate_mw"), method.alias("method"))
+    )
+
+
 def load_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
     """Flag loads far from their seasonal norm, such as meter spikes and dropouts.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.calendar import calendar_fields, season_flag
+from loadloom.functions.calendar import SLOT, calendar_fields, season_flag
+from loadloom.functions.numeric import CONSTANT_SPREAD
 from loadloom.models.robust_line import fit_robust_lines
 from loadloom.plans.weather.panel import regional_weather
 from loadloom.sources.inputs import Inputs
@@ -92,3 +93,31 @@ def fit_heating_thresholds(pairs: DataFrame) -> DataFrame:
 def heating_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the temperature below which each region starts heating, and the load per colder degree."""
     return fit_heating_thresholds(temperature_load_pairs(Inputs(spark, data_dir)))
+
+
+def weather_normalized_load(spark: SparkSession, data_dir: str, threshold_c: float = 15.0) -> DataFrame:
+    """Restate each region's yearly mean load for normal weather, to tell real growth from a cold year.
+
+    Load and degrees below the threshold are both taken as departures from their slot's mean over the
+    years. Regressing one on the other gives `mw_per_degree` free of season and time of day.
+    """
+    pairs = temperature_load_pairs(Inputs(spark, data_dir)).withColumns(calendar_fields("date_utc"))
+    slot, region = Window.partitionBy(*SLOT, "nom_reg"), Window.partitionBy("nom_reg")
+    values = {"cold": F.greatest(threshold_c - F.col("temp_c"), F.lit(0.0)), "load": F.col("load_mw")}
+    years = (
+        pairs.withColumns({f"extra_{name}": value - F.avg(value).over(slot) for name, value in values.items()})
+        .groupBy("nom_reg", "utc_year")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.avg("load_mw").alias("mean_mw"),
+            F.avg("extra_cold").alias("extra_cold_c"),
+            F.expr("sum(extra_cold * extra_cold) AS sxx"),
+            F.expr("sum(extra_cold * extra_load) AS sxy"),
+        )
+    )
+    sxx, sxy = F.sum("sxx").over(region), F.sum("sxy").over(region)
+    return (
+        years.withColumn("mw_per_degree", F.when(sxx > CONSTANT_SPREAD, sxy / sxx))
+        .withColumn("normalized_mw", F.expr("mean_mw - coalesce(mw_per_degree, 0) * extra_cold_c"))
+        .drop("sxx", "sxy")
+    )

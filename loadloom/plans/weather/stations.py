@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.timestamps import is_on_grid
-from loadloom.operators.interpolate import BLOCK_ROWS
-from loadloom.operators.ordered import with_nearest_known
+from loadloom.functions.timestamps import is_on_grid, utc_date
+from loadloom.operators.ordered import BLOCK_ROWS, with_nearest_known
+from loadloom.operators.skew import join_summary
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.plans.current import known_loads, regional_readings, series_instants, timelines
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.scratch import materialize, materialize_all
 
+_ROUNDING_SLACK_C = 1e-6
+
 
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of a region's timeline, longer than the fill limit, without a station's temperature.
@@ -92,3 +94,26 @@ def best_stations_per_region(spark: SparkSession, data_dir: str, top: int = 3, m
         .where(F.col("station_rank") <= top)
         .select("nom_reg", "station_rank", "numer_sta", "n_pairs", "correlation")
     )
+
+
+def station_temperature_bias(spark: SparkSession, data_dir: str, far_c: float = 10.0) -> DataFrame:
+    """Compare each station, year by year, with the mean of its region's other stations at the same instants.
+
+    A `bias_c` that moves between years points to a drifting or relocated sensor. `n_far` counts readings
+    that are off by more than `far_c`, which a range check cannot catch. At least two others must report.
+    """
+    readings = regional_readings(Inputs(spark, data_dir)).select("nom_reg", "numer_sta", "date_utc", "temp_c")
+    readings, moment = materialize(readings.dropna()), ["date_utc", "nom_reg"]
+    together = readings.groupBy(*moment).agg(F.count("*").alias("n"), F.sum("temp_c").alias("total"))
+    offset = F.expr("temp_c - (total - temp_c) / (n - 1)")
+    return (
+        join_summary(readings, together, moment)
+        .where(F.col("n") >= 3)
+        .groupBy("nom_reg", "numer_sta", F.year(utc_date("date_utc")).alias("utc_year"))
+        .agg(
+            F.count("*").alias("n_compared"),
+            F.avg(offset).alias("bias_c"),
+            F.stddev_pop(offset).alias("spread_c"),
+            F.count_if(F.abs(offset) > far_c + _ROUNDING_SLACK_C).alias("n_far"),
+        )
+    )

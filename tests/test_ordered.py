@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadloom.operators.interpolate import BLOCK_ROWS, fill_tracks, interpolate
-from loadloom.operators.ordered import running_total, with_nearest_known
+from loadloom.operators.interpolate import fill_tracks, interpolate
+from loadloom.operators.ordered import BLOCK_ROWS, running_total, with_nearest_known
 from loadloom.operators.skew import split_heavy_keys
 from loadloom.operators.timeline import align_observations, append_horizon, sort_by_time
 from tests.support import assert_same_rows, at, rows_of
@@ -18,11 +18,11 @@ from tests.support import assert_same_rows, at, rows_of
 _ = None
 
 
-def filled(spark, tracks: list[list], limit=None) -> list[list]:
+def filled(spark, tracks: list[list], limit=None, **options) -> list[list]:
     known = [(key, pos, float(x)) for key, xs in enumerate(tracks) for pos, x in enumerate(xs, 1) if x is not None]
     readings = spark.createDataFrame(known, "key int, pos bigint, x double")
     lengths = spark.createDataFrame([(key, len(track)) for key, track in enumerate(tracks)], "key int, length bigint")
-    rows = rows_of(fill_tracks(readings, lengths, ["key"], ["x"], limit), "key", "pos", "x")
+    rows = rows_of(fill_tracks(readings, lengths, ["key"], ["x"], limit, **options), "key", "pos", "x")
     return [[x for owner, _, x in rows if owner == key] for key in range(len(tracks))]
 
 
@@ -46,8 +46,10 @@ def test_a_limit_fills_only_the_first_rows_after_a_value(spark):
     st.lists(st.lists(st.none() | st.none() | st.integers(-50, 50), min_size=5, max_size=40), min_size=1, max_size=15),
     st.none() | st.integers(1, 4),
 )
-def test_filling_agrees_with_pandas(spark, tracks, limit):
-    assert filled(spark, tracks, limit) == [filled_by_pandas(track, limit) for track in tracks]
+def test_filling_agrees_with_pandas_whole_and_in_blocks(spark, tracks, limit):
+    expected = [filled_by_pandas(track, limit) for track in tracks]
+    assert filled(spark, tracks, limit) == expected
+    assert filled(spark, tracks, limit, block_rows=3) == expected
 
 
 @pytest.mark.parametrize("limit", [None, 10])
@@ -56,7 +58,7 @@ def test_a_long_track_is_filled_across_empty_blocks(spark, limit):
     for pos in (BLOCK_ROWS + 1, 2 * BLOCK_ROWS - 3, 4 * BLOCK_ROWS, 4 * BLOCK_ROWS + 1, 6 * BLOCK_ROWS - 2):
         long[pos - 1] = pos % 97
     tracks = [long, [_, 3, _, 5], [_] * BLOCK_ROWS]
-    assert filled(spark, tracks, limit) == [filled_by_pandas(track, limit) for track in tracks]
+    assert filled(spark, tracks, limit, block_rows=BLOCK_ROWS) == [filled_by_pandas(track, limit) for track in tracks]
 
 
 @pytest.mark.parametrize("length", [9, 5 * BLOCK_ROWS])
