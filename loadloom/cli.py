@@ -2,12 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
-from dataclasses import fields
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import date, datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import SparkSession
 
-from loadloom.jobs import all_jobs
+from loadloom.jobs import STREAM_JOBS, all_jobs
 from loadloom.models.store import Recipe
 from loadloom.plans.features.build import FeatureStore, prepare_features
 from loadloom.plans.forecast.end_to_end import forecast_end_to_end, forecast_from_store
@@ -18,6 +22,7 @@ from loadloom.session import create_session
 from loadloom.sources.inputs import Inputs, read_settings
 from loadloom.sources.scratch import scratch_scope
 from loadloom.sources.table import Table
+from loadloom.streaming.loads import LoadFileIngest
 
 
 def _recipe(options: argparse.Namespace) -> Recipe:
@@ -28,6 +33,37 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> FeatureStore:
     return FeatureStore(spark, options.output, read_settings(spark, options.data))
 
 
+def _parse_like(default, text: str):
+    """Read a command-line value as the type of a parameter's default."""
+    match default:
+        case Recipe():
+            return replace(default, **json.loads(text))
+        case datetime():
+            return pd.to_datetime(text, utc=True).to_pydatetime()
+        case date():
+            return date.fromisoformat(text)
+        case timedelta():
+            return pd.Timedelta(text).to_pytimedelta()
+        case tuple():
+            return tuple(_parse_like(default[0], json.dumps(element)) for element in json.loads(text))
+    return type(default)(text)
+
+
+def job_defaults(job: Callable) -> dict:
+    """The parameters that `--set` can change, with their defaults."""
+    parameters = inspect.signature(job).parameters
+    return {name: parameters[name].default for name in parameters if name not in ("spark", "data_dir", "output_dir")}
+
+
+def job_arguments(job: Callable, assignments: Sequence[str]) -> dict:
+    """Turn `name=value` texts into a job's keyword arguments."""
+    defaults, texts = job_defaults(job), dict(assignment.partition("=")[::2] for assignment in assignments)
+    unknown = sorted(set(texts) - set(defaults))
+    if unknown:
+        raise ValueError(f"{job.__name__} has no parameters {unknown}; it takes {list(defaults)}")
+    return {name: _parse_like(defaults[name], text) for name, text in texts.items()}
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """turn the published open data files into a folder of input tables"""
     files = PublishedFiles(*(getattr(options, field.name) for field in fields(PublishedFiles)))
@@ -61,40 +97,67 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """run one job and store what it returns under results/<job>"""
     job = all_jobs()[options.job]
-    extra = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
-    Table(spark, f"{options.output}/results/{options.job}").overwrite(job(spark, options.data, **extra)).show()
+    arguments = job_arguments(job, options.set)
+    if "output_dir" in inspect.signature(job).parameters:
+        arguments["output_dir"] = options.output
+    Table(spark, f"{options.output}/results/{options.job}").overwrite(job(spark, options.data, **arguments)).show()
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """keep a streaming job's tables up to date from the files that arrive in a folder"""
+    job = STREAM_JOBS[options.job](Inputs(spark, options.data), options.output)
+    watch = job.watch_csv if isinstance(job, LoadFileIngest) else job.watch
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    watch(options.inbox, **trigger).awaitTermination()
+
+
+def _list_jobs() -> None:
+    for name, job in all_jobs().items():
+        parameters = "".join(f" [{parameter}]" for parameter in job_defaults(job))
+        print(f"{name}: {job.__doc__.splitlines()[0]}{parameters}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("jobs", help="list the jobs that `run` accepts").set_defaults(action=None)
-    for action in (_import, _prepare, _train, _predict, _forecast, _run):
+    commands.add_parser("jobs", help="list the jobs that `run` accepts, and their parameters").set_defaults(action=None)
+
+    def add_command(action: Callable, writes: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--data", required=True, help="folder of input tables")
-        if action is _import:
-            for field in fields(PublishedFiles):
-                command.add_argument(f"--{field.name}", required=True, metavar="FILE")
-        else:
+        if writes:
             command.add_argument("--output", required=True, help="folder for everything that is written")
-        if action in (_train, _forecast):
-            command.add_argument("--hidden", type=int, nargs="+", default=Recipe.hidden, metavar="WIDTH")
-            command.add_argument("--rate", type=float, default=Recipe.rate)
-            command.add_argument("--epochs", type=int, default=Recipe.epochs)
-            command.add_argument("--seed", type=int, default=Recipe.seed)
-        if action is _run:
-            command.add_argument("job", choices=all_jobs(), metavar="JOB")
+        return command
+
+    importer = add_command(_import, writes=False)
+    for field in fields(PublishedFiles):
+        importer.add_argument(f"--{field.name}", required=True, metavar="FILE")
+
+    _, train, _, forecast, run, watch = map(add_command, (_prepare, _train, _predict, _forecast, _run, _watch))
+    for command in (train, forecast):
+        command.add_argument("--hidden", type=int, nargs="+", default=Recipe.hidden, metavar="WIDTH")
+        command.add_argument("--rate", type=float, default=Recipe.rate)
+        command.add_argument("--epochs", type=int, default=Recipe.epochs)
+        command.add_argument("--seed", type=int, default=Recipe.seed)
+
+    run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+
+    watch.add_argument("job", choices=STREAM_JOBS, metavar="JOB")
+    watch.add_argument("--inbox", required=True, help="folder of arriving Parquet files, or CSV for load files")
+    watch.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"; without it, catch up and stop')
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.action is None:
-        for name, job in all_jobs().items():
-            print(f"{name}: {job.__doc__.splitlines()[0]}")
+        _list_jobs()
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = create_session(options.master)
     with scratch_scope(spark):
         options.action(spark, options)

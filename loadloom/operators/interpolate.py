@@ -20,7 +20,7 @@ def _fences(tracks: DataFrame, labels: Sequence[str], block_rows: int) -> DataFr
     """An empty row just before and just after each block, so that one without readings is covered too."""
     every_block = f"explode(sequence(0, (length - 1) div {block_rows})) AS _block"
     ends = f"explode(array(_block * {block_rows}, least((_block + 1) * {block_rows}, length) + 1)) AS pos"
-    return tracks.select(*labels, "length").distinct().selectExpr("*", every_block).selectExpr(*labels, "_block", ends)
+    return tracks.select(*labels, "length").distinct().selectExpr("*", every_block).selectExpr("*", ends)
 
 
 def _outer_values(rows: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -71,7 +71,7 @@ def fill_tracks(
     value are filled and none before the first: a limit of 2 gives `_ 10 12 14 _ 18 18 18 _`.
 
     Args:
-        readings: At most one row per key and `pos`, a position from 1 to the track's length.
+        readings: At most one row per key and `pos`, a position from 1 to the track's `length`.
         tracks: Every key at least once, with its `length`. It is read several times.
         limit: A number, or an expression over keys and carried columns that is null for no limit.
         carry: Columns of both frames that are constant along a track and wanted in the result.
@@ -84,12 +84,11 @@ def fill_tracks(
     total, longest = tracks.agg(F.sum("length"), F.max("length")).fillna(1).first()
     block_rows = block_rows or task_row_limit(tracks.sparkSession, total)
     labels = [*keys, *carry]
-    known = readings.selectExpr(*labels, f"(pos - 1) div {block_rows} AS _block", "pos", *columns)
+    known = readings.selectExpr(*labels, "length", f"(pos - 1) div {block_rows} AS _block", "pos", *columns)
     rows, block = known.unionByName(_fences(tracks, labels, block_rows), allowMissingColumns=True), []
     if longest > block_rows:
-        long_tracks = materialize(tracks.where(F.col("length") > block_rows).select(*keys).distinct())
-        outer = _outer_values(rows.join(long_tracks, list(keys), "left_semi"), labels, columns)
-        rows, block = rows.unionByName(materialize(outer)), ["_block"]
+        outer = _outer_values(rows.where(F.col("length") > block_rows), labels, columns)
+        rows, block = rows.unionByName(outer, allowMissingColumns=True), ["_block"]
     gathered = rows.repartition(*(shuffle_by or keys), *block)
     neighbours = with_nearest_known(gathered, [*keys, *block], "pos", None, ["pos", *columns])
     return _expand(neighbours.withColumn("_limit", F.lit(limit).cast("double")), labels, columns, block_rows)

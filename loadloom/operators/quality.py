@@ -52,3 +52,12 @@ def flag_complete_rows(
     complete = " AND ".join(f"({name} IS NOT NULL OR NOT _has_{name})" for name in columns)
     joined = frame.join(_with_flags(manifest, listed, columns), list(on))
     return joined.withColumn("is_complete", F.expr(complete)).drop(*(f"_has_{name}" for name in columns))
+
+
+def assemble_features(
+    frame: DataFrame, manifest: DataFrame, on: Sequence[str], listed: str, columns: Sequence[str]
+) -> DataFrame:
+    """Join the manifest's `listed` array and add `features`: the listed ones of `columns`, nulls included."""
+    parts = ", ".join(f"if(_has_{name}, array(double({name})), array())" for name in columns)
+    joined = frame.join(_with_flags(manifest.select(*on, listed), listed, columns), list(on))
+    return joined.selectExpr(*frame.columns, listed, f"concat({parts}) AS features")

@@ -1,4 +1,4 @@
-"""Scaling per key, and assembling each key's own feature vector."""
+"""Scaling per key."""
 
 from collections.abc import Sequence
 
@@ -50,9 +50,3 @@ def standardize(frame: DataFrame, scalers: DataFrame, keys: Sequence[str], colum
 def unstandardize(score: Column, column: str) -> Column:
     """In a result of `standardize`, turn a z-score back into the units of a column."""
     return score * F.col(f"{column}_scale") + F.col(f"{column}_center")
-
-
-def assemble_features(columns: Sequence[str], listed: str) -> Column:
-    """An array of those columns that the row's `listed` array names, in that order, nulls included."""
-    cases = " ".join(f"WHEN '{name}' THEN double({name})" for name in columns)
-    return F.expr(f"transform({listed}, _name -> CASE _name {cases} END)")

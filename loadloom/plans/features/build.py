@@ -11,7 +11,7 @@ from loadloom.operators.baseline import with_baseline
 from loadloom.operators.quality import flag_complete_rows
 from loadloom.operators.scaling import minmax_scale
 from loadloom.plans.current import series_instants, set_aside_loads, set_aside_reports, with_school_holidays
-from loadloom.plans.weather.panel import Panel, Scope
+from loadloom.plans.weather.panel import Panel, Scope, panel_tables
 from loadloom.session import side_by_side
 from loadloom.settings import CYCLIC_FEATURES, DAY_FLAGS, HOLIDAY_FLAGS, METRO_FEATURES, TARGET, Settings
 from loadloom.sources.inputs import Inputs, read_settings
@@ -120,9 +120,14 @@ def features_of(panel: Panel, inputs: Inputs) -> Features:
     return Features(settings, rows.select("series", "date_utc", "pos", *extras, *settings.features, TARGET), manifest)
 
 
+def feature_tables(scope: Scope = "all") -> list[str]:
+    """The input tables that features are built from."""
+    return [*panel_tables(scope), "school_holidays"]
+
+
 def build_features(inputs: Inputs, scope: Scope = "all") -> Features:
     """The features of the regions that have readings, of the metros that have a station, or of all."""
-    inputs.check("school_holidays")
+    inputs.check(*feature_tables(scope))
     return features_of(Panel.build(inputs, scope, timeline_targets(inputs.settings)), inputs)
 
 
@@ -147,7 +152,7 @@ def _feature_table(inputs: Inputs, scope: Scope) -> Features:
 
 
 def _publish_feature_table(inputs: Inputs, scope: Scope, output_dir: str | None) -> DataFrame:
-    spark = inputs.spark
+    spark = inputs.check(*feature_tables(scope)).spark
     folder = f"{output_folder(spark, output_dir)}/{scope}"
     with scratch_scope(spark):
         stored, *_ = side_by_side(

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.operators.holdout import split_holdout
+from loadloom.operators.quality import assemble_features
 from loadloom.operators.relational import split_by_time
-from loadloom.operators.scaling import assemble_features, fit_standard_scalers, standardize, unstandardize
+from loadloom.operators.scaling import fit_standard_scalers, standardize, unstandardize
 from loadloom.plans.features.build import Features, build_features
 from loadloom.settings import TARGET
 from loadloom.sources.inputs import Inputs
-from loadloom.sources.scratch import materialize, output_folder
+from loadloom.sources.scratch import materialize, output_folder, scratch_scope
 from loadloom.sources.table import Table
 
 
@@ -48,36 +49,38 @@ class Dataset:
         return cls.of(build_features(inputs).materialized())
 
 
+def _with_vectors(rows: DataFrame, features: Features) -> DataFrame:
+    return assemble_features(rows, features.manifest, ["series"], "feature_names", features.settings.features)
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each series' own ordered feature vector and its label.
 
     Incomplete history rows are left out. Every horizon row stays, with nulls where values are missing.
     """
     features = build_features(Inputs(spark, data_dir))
-    vector = assemble_features(features.settings.features, "feature_names").alias("features")
-    label = F.col(TARGET).alias("label")
-    rows = features.matrix().join(features.manifest.select("series", "feature_names"), "series")
-    return rows.select("series", "date_utc", "is_history", "feature_names", vector, label)
+    rows = _with_vectors(features.matrix(), features)
+    return rows.select("series", "date_utc", "is_history", "feature_names", "features", F.col(TARGET).alias("label"))
 
 
 def fit_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the center and scale of each series' features and target on its history. Writes `scalers`."""
-    fitted = history_scalers(build_features(Inputs(spark, data_dir)))
-    scalers = fitted.select("series", F.explode("scalers").alias("column_name", "scaler"), "n_rows")
     table = Table(spark, f"{output_folder(spark, output_dir)}/scalers")
-    return table.overwrite(scalers.select("series", "column_name", "n_rows", "scaler.*"))
+    with scratch_scope(spark):
+        fitted = history_scalers(build_features(Inputs(spark, data_dir)))
+        scalers = fitted.select("series", F.explode("scalers").alias("column_name", "scaler"), "n_rows")
+        return table.overwrite(scalers.select("series", "column_name", "n_rows", "scaler.*"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn history and horizon into z-scores under the history's scalers, and the label back into MW."""
     data = Dataset.build(Inputs(spark, data_dir))
-    names = data.features.settings.features
-    rows = data.features.matrix().join(data.features.manifest.select("series", "feature_names"), "series")
-    return standardize(rows, data.scalers, ["series"], [*names, TARGET]).select(
+    scores = standardize(data.features.matrix(), data.scalers, ["series"], [*data.features.settings.features, TARGET])
+    return _with_vectors(scores, data.features).select(
         "series",
         "date_utc",
         "is_history",
-        assemble_features(names, "feature_names").alias("scaled_features"),
+        F.col("features").alias("scaled_features"),
         F.col(TARGET).alias("scaled_label"),
         unstandardize(F.col(TARGET), TARGET).alias("restored_label"),
     )

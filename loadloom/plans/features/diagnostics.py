@@ -1,5 +1,7 @@
 """What the features say before any model is trained."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +15,16 @@ from loadloom.sources.scratch import materialize
 
 # How far a value may lie beyond the range of the history before it counts as outside.
 RANGE_SLACK = 1e-6
+_KEY = ["feature", "series"]
 
 
-def _summarize(rows: DataFrame, summaries: dict[str, dict[str, Column]]) -> DataFrame:
-    """One row per series, with `n_rows` and a struct of aggregates for each feature, in a single pass."""
-    packed = (
-        F.struct(*(value.alias(field) for field, value in summary.items())).alias(name)
-        for name, summary in summaries.items()
-    )
-    return rows.groupBy("series").agg(F.count("*").alias("n_rows"), *packed)
+def _by_feature(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per `feature`, by number, and `value`. An aggregate over all at once is too wide to be compiled."""
+    return rows.select("series", TARGET, F.posexplode(F.array(*names)).alias("feature", "value"))
 
 
-def _by_feature(summarized: DataFrame) -> DataFrame:
-    long = summarized.unpivot(["series", "n_rows"], None, "feature_name", "summary")
-    return long.select("series", "feature_name", "n_rows", "summary.*")
+def _feature_name(names: Sequence[str]) -> Column:
+    return F.lit(list(names))[F.col("feature")].alias("feature_name")
 
 
 def horizon_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,53 +33,41 @@ def horizon_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     `mean_shift` is the distance between the horizon's mean and the history's, in standard deviations.
     """
     features = build_features(Inputs(spark, data_dir)).materialized()
-    names = features.settings.features
-    history, horizon = history_and_horizon(features)
-    past, ahead = {}, {}
-    for name in names:
-        value, bounds = F.col(name), F.col("seen")[name]
-        past[name] = {"low": F.min(value), "high": F.max(value), "center": F.avg(value), "scale": scale_of(value)}
-        ahead[name] = {
-            "n_present": F.count(value),
-            "n_missing": F.count("*") - F.count(value),
-            "n_outside": F.count_if(F.greatest(bounds.low - value, value - bounds.high) > RANGE_SLACK),
-            "mean": F.avg(value),
-        }
-    seen = materialize(_summarize(history, past))
-    compared = _summarize(horizon.join(seen.select("series", F.struct(*names).alias("seen")), "series"), ahead)
-    counts = ["n_present", "n_missing", "n_outside"]
-    return (
-        _by_feature(seen)
-        .where(F.col("center").isNotNull())
-        .join(_by_feature(compared), ["series", "feature_name"], "left")
-        .selectExpr("series", "feature_name", *counts, "(mean - center) / scale AS mean_shift")
-        .fillna(0, counts)
-    )
+    names, value = features.settings.features, F.col("value")
+    history, horizon = (_by_feature(rows, names) for rows in history_and_horizon(features))
+    extent = F.min(value).alias("low"), F.max(value).alias("high")
+    scaler = F.avg(value).alias("center"), scale_of(value).alias("scale")
+    seen = materialize(history.where(value.isNotNull()).groupBy(*_KEY).agg(*extent, *scaler))
+
+    beyond_range = F.greatest(F.col("low") - value, value - F.col("high"))
+    counts = {
+        "n_present": F.count(value),
+        "n_missing": F.count_if(value.isNull()),
+        "n_outside": F.count_if(beyond_range > RANGE_SLACK),
+    }
+    shift = F.avg((value - F.col("center")) / F.col("scale")).alias("mean_shift")
+    compared = horizon.join(seen, _KEY).groupBy(*_KEY).agg(*(n.alias(name) for name, n in counts.items()), shift)
+    report = seen.join(compared, _KEY, "left").fillna(0, list(counts))
+    return report.select("series", _feature_name(names), *counts, "mean_shift")
 
 
 def feature_residual_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each series' residual each feature explains alone: correlation, and MW per unit."""
     features = build_features(Inputs(spark, data_dir))
+    names = features.settings.features
     history, _ = history_and_horizon(features)
-    summaries = {
-        name: {
-            "spread": F.stddev_pop(name),
-            "target_spread": F.stddev_pop(TARGET),
-            "covariance": F.covar_pop(name, TARGET),
-        }
-        for name in features.settings.features
-    }
     spread, target_spread = (
-        F.when(deviation >= CONSTANT_SPREAD, deviation) for deviation in (F.col("spread"), F.col("target_spread"))
+        F.when(F.stddev_pop(name) >= CONSTANT_SPREAD, F.stddev_pop(name)) for name in ("value", TARGET)
     )
+    covariance = F.covar_pop("value", TARGET)
     return (
-        _by_feature(_summarize(history, summaries))
-        .where(F.col("spread").isNotNull())
-        .select(
-            "series",
-            "feature_name",
-            "n_rows",
-            (F.col("covariance") / (spread * target_spread)).alias("correlation"),
-            (F.col("covariance") / (spread * spread)).alias("slope"),
+        _by_feature(history, names)
+        .where(F.col("value").isNotNull())
+        .groupBy(*_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            (covariance / (spread * target_spread)).alias("correlation"),
+            (covariance / (spread * spread)).alias("slope"),
         )
+        .select("series", _feature_name(names), "n_rows", "correlation", "slope")
     )

@@ -8,13 +8,13 @@ from loadloom.functions.names import is_metro
 from loadloom.models.store import COMPACT, Recipe, model_store
 from loadloom.operators.versions import latest_versions
 from loadloom.plans.current import READING_KEY, current_loads
-from loadloom.plans.features.build import FeatureStore, prepare_features
+from loadloom.plans.features.build import FeatureStore, feature_tables, prepare_features
 from loadloom.plans.features.dataset import history_and_horizon
 from loadloom.plans.forecast.predict import FORECAST_FILE, publish_forecast, write_forecast
 from loadloom.plans.training.networks import train_from_features
-from loadloom.sources.files import Location
 from loadloom.sources.inputs import Inputs
-from loadloom.sources.scratch import output_folder, scratch_scope
+from loadloom.sources.scratch import output_folder
+from loadloom.sources.stages import Stages
 from loadloom.sources.table import Table
 
 
@@ -29,22 +29,27 @@ def forecast_end_to_end(
 ) -> DataFrame:
     """Go from the raw tables to `features`, `models`, the `forecast` table and `forecast.csv`.
 
-    An output folder stands for one run. Each stage reads only what the stage before it has committed
-    there, and is skipped if its own result is committed, so a stopped run is resumed by starting it again.
+    Each stage reads only what the one before it has committed to the output folder. It is skipped if it has
+    finished there on the same input. So a stopped run is resumed by starting it again, a new recipe
+    reuses the features, and new data redoes everything that depends on it.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    template = inputs["forecast_template"]
-    features = FeatureStore(spark, folder, inputs.settings)
+    settings, template = inputs.settings, inputs["forecast_template"]
+    features = FeatureStore(spark, folder, settings)
     models, forecast = model_store(spark, f"{folder}/models"), Table(spark, f"{folder}/forecast")
-    with scratch_scope(spark):
-        if not features.exists():
-            prepare_features(inputs, folder)
-        if not models.exists():
-            train_from_features(features, folder, recipe)
-        if not forecast.exists():
-            forecast_from_store(features, folder)
-        if not Location(spark, f"{folder}/{FORECAST_FILE}").exists():
-            publish_forecast(template, forecast.read(), folder, inputs.settings.date_title)
+    raw = [inputs.path(name) for name in feature_tables()]
+    prepared, trained, predicted = (table.versions.commits_path for table in (features.manifest, models, forecast))
+
+    stages = Stages(spark, folder)
+    stages.run("prepare", lambda: prepare_features(inputs, folder), raw, [prepared], settings)
+    stages.run("train", lambda: train_from_features(features, folder, recipe), [prepared], [trained], recipe)
+    stages.run("predict", lambda: forecast_from_store(features, folder), [prepared, trained], [predicted])
+    stages.run(
+        "publish",
+        lambda: publish_forecast(template, forecast.read(), folder, settings.date_title),
+        reads=[predicted, inputs.path("forecast_template")],
+        writes=[f"{folder}/{FORECAST_FILE}"],
+    )
     return forecast.read().selectExpr(
         "series_level", "series", "date_utc", "baseline", "forecast_mw IS NOT NULL AS has_forecast", "forecast_mw"
     )

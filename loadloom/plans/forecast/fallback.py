@@ -7,7 +7,7 @@ from loadloom.functions.calendar import calendar_fields
 from loadloom.operators.baseline import seasonal_profile
 from loadloom.operators.relational import split_by_time
 from loadloom.plans.current import LOAD_KEY
-from loadloom.plans.features.build import features_of
+from loadloom.plans.features.build import feature_tables, features_of
 from loadloom.plans.features.dataset import Dataset
 from loadloom.plans.forecast.predict import forecast_rows, national_forecast, with_levels
 from loadloom.plans.training.saved import usable_models
@@ -28,7 +28,7 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str, output_dir: str |
     The saved network comes first, then the baseline, then the mean load at that time of any week.
     Series without weather are included. Writes `fallback_forecast`.
     """
-    inputs = Inputs(spark, data_dir).check("school_holidays", "saved_models")
+    inputs = Inputs(spark, data_dir).check("saved_models", *feature_tables())
     panel = Panel.build(inputs, "all", ["load_mw", "baseline", TARGET])
     data = Dataset.of(features_of(panel, inputs).materialized())
     modelled = forecast_rows(data.horizon, usable_models(inputs["saved_models"], data.scalers))

@@ -29,6 +29,12 @@ BUNDLE_READINGS = 16_384
 SITE = ["nom_reg", "numer_sta", "code_dep"]
 
 
+def panel_tables(scope: Scope) -> list[str]:
+    """The input tables that a panel is built from."""
+    mapping = [] if scope == "regions" else ["metro_stations"]
+    return ["weather_obs", "load_history", "forecast_horizon", "departments", "covered_departments", *mapping]
+
+
 def metro_inputs(inputs: Inputs) -> Inputs:
     """The inputs with the load of only those series that are mapped to a station."""
     metros = inputs["metro_stations"].withColumnRenamed("metro", "series")
@@ -101,8 +107,7 @@ class Panel:
     @classmethod
     def build(cls, inputs: Inputs, scope: Scope, targets: Sequence[str] = ()) -> "Panel":
         """Resolve both feeds. `targets` are the columns that `timelines` is to add."""
-        mapping = [] if scope == "regions" else ["metro_stations"]
-        inputs.check("weather_obs", "load_history", "forecast_horizon", "departments", "covered_departments", *mapping)
+        inputs.check(*panel_tables(scope))
         stored = side_by_side(
             inputs.spark,
             lambda: materialize(regional_readings(inputs).drop("obs_id")),

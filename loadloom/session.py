@@ -54,6 +54,6 @@ def create_session(master: str | None = None, config: Mapping[str, str] | None =
 
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at once, so that the tail of one Spark job does not idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -27,6 +27,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def signature(self) -> tuple[int, int, int] | None:
+        """Bytes, number of files and, for a file, its time: a cheap way to notice that a path was rewritten."""
+        if not self.exists():
+            return None
+        content, status = self._fs.getContentSummary(self._path), self._fs.getFileStatus(self._path)
+        # Object stores make up the time of a folder anew on every call.
+        return content.getLength(), content.getFileCount(), status.getModificationTime() if status.isFile() else 0
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -114,12 +114,15 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             declared = table_schema(name, self.settings)
-            self._tables[name] = scan_parquet(self.spark, f"{self.folder}/{name}.parquet", declared)
+            self._tables[name] = scan_parquet(self.spark, self.path(name), declared)
         return self._tables[name]
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def check(self, *names: str) -> "Inputs":
         """Open tables now, so that a wrong schema stops a long job before it has done any work."""
-        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names))
+        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names if name not in self._tables))
         return self
 
     def replacing(self, **tables: DataFrame) -> "Inputs":

@@ -5,6 +5,7 @@ previous result until then, half-written folders are ignored, and nothing is eve
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -18,6 +19,8 @@ from loadloom.functions.names import folder_label
 from loadloom.operators.skew import join_summary
 from loadloom.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 # This many upserts are merged into one version, as are this many such merges, and so on. A read then
 # opens few versions and a row is rewritten few times, however long a stream runs.
 MERGE_WIDTH = 8
@@ -49,7 +52,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._root = Location(spark, self.path)
-        self._commits = self._root / "_commits"
+        self.commits_path = f"{self.path}/_commits"
+        self._commits = Location(spark, self.commits_path)
 
     def live(self) -> list[Version]:
         """The versions that make up the current content, oldest first."""
@@ -81,6 +85,7 @@ class VersionedFolder:
         pending = self._commits / f"{version.folder}.pending"
         pending.create_text(json.dumps(version._asdict()))
         pending.move_to(self._commits / _commit_name(number, version.merges))
+        log.info("committed %s", self.locate(version))
         return version
 
     def _load(self, name: str) -> Version:

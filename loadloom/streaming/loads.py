@@ -28,6 +28,8 @@ _ALERT_SLACK_MW = 1e-6
 class SeasonalProfile(StreamJob):
     """The seasonal profile. A changed slot is averaged anew from the current loads, so nothing drifts."""
 
+    source = "load_history"
+
     def __init__(self, inputs: Inputs, folder: str | None = None):
         super().__init__(inputs, folder)
         # Stored by week of the year, the loads of one slot lie together across all years.
@@ -50,6 +52,8 @@ class SeasonalProfile(StreamJob):
 class LoadAlerts(StreamJob):
     """The loads after a given instant that are far from a baseline fixed on the loads up to it."""
 
+    source = "load_history"
+
     def __init__(self, inputs: Inputs, folder: str | None = None, after: datetime = ALERTS_AFTER):
         super().__init__(inputs, folder)
         self.after = after
@@ -80,6 +84,8 @@ class LoadAlerts(StreamJob):
 class LoadFileIngest(StreamJob):
     """The latest delivered load per series and instant, from batches that hold the lines of whole files."""
 
+    source = "load_files"
+
     def __init__(self, inputs: Inputs, folder: str | None = None):
         super().__init__(inputs, folder)
         self.loads = Table(self.spark, f"{self.folder}/delivered_loads", key=LOAD_KEY)

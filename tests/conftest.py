@@ -10,6 +10,8 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Not UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",

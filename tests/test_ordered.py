@@ -19,8 +19,8 @@ _ = None
 
 
 def filled(spark, tracks: list[list], limit=None, **options) -> list[list]:
-    known = [(key, pos, float(x)) for key, xs in enumerate(tracks) for pos, x in enumerate(xs, 1) if x is not None]
-    readings = spark.createDataFrame(known, "key int, pos bigint, x double")
+    known = [(k, len(xs), pos, float(x)) for k, xs in enumerate(tracks) for pos, x in enumerate(xs, 1) if x is not None]
+    readings = spark.createDataFrame(known, "key int, length bigint, pos bigint, x double")
     lengths = spark.createDataFrame([(key, len(track)) for key, track in enumerate(tracks)], "key int, length bigint")
     rows = rows_of(fill_tracks(readings, lengths, ["key"], ["x"], limit, **options), "key", "pos", "x")
     return [[x for owner, _, x in rows if owner == key] for key in range(len(tracks))]
@@ -63,7 +63,7 @@ def test_a_long_track_is_filled_across_empty_blocks(spark, limit):
 
 @pytest.mark.parametrize("length", [9, 5 * BLOCK_ROWS])
 def test_a_track_that_is_listed_twice_is_filled_once(spark, length):
-    readings = spark.createDataFrame([(1, 3, 2.0)], "key int, pos bigint, x double")
+    readings = spark.createDataFrame([(1, length, 3, 2.0)], "key int, length bigint, pos bigint, x double")
     tracks = spark.createDataFrame([(1, length)] * 2, "key int, length bigint")
     assert rows_of(fill_tracks(readings, tracks, ["key"], ["x"]), "pos", "x") == [(n + 1, 2) for n in range(length)]
 

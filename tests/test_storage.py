@@ -14,6 +14,7 @@ from loadloom.settings import Settings
 from loadloom.sources import table as table_module
 from loadloom.sources.inputs import Inputs, SchemaError
 from loadloom.sources.scratch import materialize, scratch_path, scratch_scope
+from loadloom.sources.stages import Stages
 from loadloom.sources.table import Table
 from tests.support import at, rows_of
 from tests.world import write_tables
@@ -130,3 +131,22 @@ def test_a_split_table_has_a_folder_per_value_and_gives_the_values_back(spark, t
     assert rows_of(table.overwrite(pairs(spark, *rows))) == rows
     assert len(list(tmp_path.glob("v*/key_folder=*"))) == len(rows)
     assert rows_of(table.overwrite(pairs(spark))) == []
+
+
+def test_a_stage_runs_again_only_when_its_input_parameters_or_output_changed(spark, tmp_path):
+    source, target, runs = tmp_path / "source", tmp_path / "target", []
+
+    def step():
+        runs.append(source.read_text())
+        target.write_text("".join(runs))
+
+    def runs_with(parameter) -> bool:
+        before = len(runs)
+        Stages(spark, str(tmp_path)).run("copy", step, [str(source)], [str(target)], parameter)
+        return len(runs) > before
+
+    source.write_text("a")
+    assert [runs_with(parameter) for parameter in (1, 1, 2, 1, 1)] == [True, False, True, True, False]
+    for changed in (source, target):
+        changed.write_text("bb")
+        assert [runs_with(1), runs_with(1)] == [True, False]
