@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.ordered import nearest_beyond_blocks, with_nearest_known
-from loadloom.operators.skew import task_row_limit
+from loadloom.operators.skew import per_key_group, task_row_limit
 from loadloom.operators.timeline import attach_target, sort_by_time
 from loadloom.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def _fences(tracks: DataFrame, labels: Sequence[str], block_rows: int) -> DataFr
     """An empty row just before and just after each block, so that one without readings is covered too."""
     every_block = f"explode(sequence(0, (length - 1) div {block_rows})) AS _block"
     ends = f"explode(array(_block * {block_rows}, least((_block + 1) * {block_rows}, length) + 1)) AS pos"
-    return tracks.select(*labels, "length").distinct().selectExpr("*", every_block).selectExpr("*", ends)
+    return tracks.selectExpr(*labels, "length", every_block).selectExpr("*", ends)
 
 
 def _outer_values(rows: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -98,6 +98,6 @@ def interpolate(
     frame: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str], limit: int | None = None
 ) -> DataFrame:
     """Fill the nulls of a frame with one row per key and instant, by the rules of `fill_tracks`."""
-    rows = materialize(sort_by_time(frame, keys, ts))
+    rows = materialize(per_key_group(frame, keys, lambda group: sort_by_time(group.rows, keys, ts, group.heavy)))
     filled = fill_tracks(rows.dropna("all", subset=columns), rows.where(F.col("pos") == 1), keys, columns, limit)
     return attach_target(filled, rows.drop(*columns), keys).select(*frame.columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.timestamps import WEEK, time_block, utc_date
+from loadloom.functions.timestamps import DAY, WEEK, time_block, utc_date
 from loadloom.operators.ordered import number_rows
 
 
@@ -44,14 +44,16 @@ def append_horizon(history: DataFrame, keys: DataFrame, horizon: DataFrame, ts:
 def sort_by_time(frame: DataFrame, keys: Sequence[str], ts: str, divide: bool = True) -> DataFrame:
     """Record each key's time order in the data: `pos` runs from 1 to the key's `length`.
 
-    Keys are divided by week, unless the caller knows that all of them are small.
+    Keys are divided by day, unless the caller knows that all of them are small.
     """
-    return number_rows(frame, keys, [ts], time_block(ts, WEEK) if divide else None)
+    return number_rows(frame, keys, [ts], time_block(ts, DAY) if divide else None)
 
 
-def align_observations(readings: DataFrame, timeline: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Give each reading the `pos` of its exact instant on its key's timeline; others are discarded."""
-    return readings.join(timeline.select(*keys, ts, "pos"), [ts, *keys])
+def align_observations(
+    readings: DataFrame, timeline: DataFrame, keys: Sequence[str], ts: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Give each reading the `pos` and `carry` columns of its exact instant on the timeline; others are discarded."""
+    return readings.join(timeline.select(*keys, ts, "pos", *carry), [ts, *keys])
 
 
 def attach_target(rows: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import SLOT, calendar_fields
 from loadloom.functions.numeric import CONSTANT_SPREAD
-from loadloom.functions.timestamps import DAY, WEEK, micros, time_block
+from loadloom.functions.timestamps import DAY, micros, time_block
 from loadloom.operators.baseline import with_baseline
 from loadloom.operators.ordered import with_nearest_known
 from loadloom.operators.quantiles import exact_median
@@ -27,7 +27,7 @@ def _loads_with_neighbours(inputs: Inputs, column: str) -> DataFrame:
     def of_group(series: KeyGroup) -> DataFrame:
         loads = latest_versions(series.gather(series.rows), LOAD_KEY, "load_id")
         rows = with_baseline(loads.withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
-        block = time_block("date_utc", WEEK) if series.heavy else None
+        block = time_block("date_utc", DAY) if series.heavy else None
         return with_nearest_known(rows, ["series"], "date_utc", block, [column])
 
     return per_key_group(load_records(inputs), ["series"], of_group)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.timestamps import utc_date
 from loadloom.operators.interpolate import fill_tracks
 from loadloom.operators.quality import null_profile, prune_sparse_columns
-from loadloom.operators.relational import filter_in_list, join_null_safe
+from loadloom.operators.relational import filter_in_list
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.operators.weights import weighted_rollup
 from loadloom.plans.current import regional_readings, timelines
@@ -27,6 +27,8 @@ Scope = Literal["regions", "metros", "all"]
 BUNDLE_READINGS = 16_384
 # Where a reading was taken. A station can change its department, and with that its weight.
 SITE = ["nom_reg", "numer_sta", "code_dep"]
+# Where a series takes its weather from: a whole region or, if it is mapped, one assigned station there.
+SOURCE = ["nom_reg", "is_mapped", "assigned"]
 
 
 def panel_tables(scope: Scope) -> list[str]:
@@ -42,7 +44,7 @@ def metro_inputs(inputs: Inputs) -> Inputs:
 
 
 def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame) -> DataFrame:
-    """The manifest, along with a metro's `numer_sta` and the number of `bundles` for a region's stations."""
+    """The manifest, along with each series' `SOURCE` and the number of `bundles` for its region's stations."""
     settings, year = inputs.settings, F.year(utc_date("date_utc"))
     series = (
         timeline.where("pos IN (1, length)")
@@ -58,30 +60,28 @@ def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline:
         placed.join(null_profile(readings, "nom_reg", settings.measures, settings.max_missing_pct), "nom_reg", "left")
         .where("numer_sta IS NOT NULL OR measures IS NOT NULL")
         .selectExpr(
-            *placed.columns,
+            "nom_reg",
+            *series.columns,
             "coalesce(measures, array()) AS measures",
             "numer_sta IS NOT NULL AS is_mapped",
+            "coalesce(numer_sta, '') AS assigned",
             f"ceil(profile[0].n_readings / {BUNDLE_READINGS}) AS bundles",
         )
     )
 
 
-def _link_sites(served: DataFrame, sites: DataFrame) -> DataFrame:
-    """Pair each region with all of its sites and each metro with those of its station, in one equi-join."""
-    offers = sites.withColumn("assigned", F.explode(F.array(F.lit(None), "numer_sta")))
-    return (
-        join_null_safe(served.withColumnRenamed("numer_sta", "assigned"), offers, ["nom_reg", "assigned"], "left")
-        .withColumn("numer_sta", F.coalesce("numer_sta", "assigned"))
-        .selectExpr(
-            *SITE,
-            "ratio",
-            "series",
-            "length",
-            "measures",
-            "is_mapped",
-            "xxhash64(series, numer_sta) AS track",
-            "xxhash64(series, pmod(xxhash64(numer_sta), bundles)) AS bundle",
-        )
+def _offers_and_tracks(served: DataFrame, sites: DataFrame) -> list[DataFrame]:
+    """Every site is offered to its region and to the metros of its station, if there are any such series."""
+    offered = sites.selectExpr("*", "stack(2, false, '', true, numer_sta) AS (is_mapped, assigned)")
+    sources = served.select(*SOURCE, "measures", "bundles").distinct()
+    stations = offered.select(*SOURCE, "numer_sta").distinct()
+    return materialize_all(offered.join(sources, SOURCE), served.join(stations, SOURCE, "left"))
+
+
+def _with_track_keys(rows: DataFrame) -> DataFrame:
+    """Add the hashes `bundle` and `track`, which stand for series and station and are cheaper to sort by."""
+    return rows.selectExpr(
+        "*", "xxhash64(series, numer_sta) AS track", "xxhash64(series, pmod(xxhash64(numer_sta), bundles)) AS bundle"
     )
 
 
@@ -92,17 +92,17 @@ class Panel:
     Attributes:
         readings: The current readings that lie in a region.
         timeline: The numbered instants of every series.
-        manifest: One row per series that gets weather: its `length`, `first_year` and `last_year`, its
-            `nom_reg`, the `measures` kept there, and whether it `is_mapped` to one station.
-        links: One row per series and `SITE` that it takes weather from, with the site's population `ratio`.
-            The hashes `bundle` and `track` stand for series and station, and are cheaper to sort by.
+        served: One row per series that gets weather, with its `SOURCE`.
+        offers: One row per `SITE` and source that uses it, with the site's population `ratio`.
+        tracks: One row per series and station that it takes weather from.
     """
 
     settings: Settings
     readings: DataFrame
     timeline: DataFrame
-    manifest: DataFrame
-    links: DataFrame
+    served: DataFrame
+    offers: DataFrame
+    tracks: DataFrame
 
     @classmethod
     def build(cls, inputs: Inputs, scope: Scope, targets: Sequence[str] = ()) -> "Panel":
@@ -122,16 +122,25 @@ class Panel:
         served, sites = materialize_all(
             _served_series(inputs, scope, readings, timeline), join_weights(readings.select(*SITE).distinct(), weights)
         )
-        manifest = served.drop("numer_sta", "bundles")
-        return cls(inputs.settings, readings, timeline, manifest, materialize(_link_sites(served, sites)))
+        return cls(inputs.settings, readings, timeline, served, *_offers_and_tracks(served, sites))
+
+    @property
+    def manifest(self) -> DataFrame:
+        """Per series: `length`, `first_year`, `last_year`, `nom_reg`, the `measures` kept there, and `is_mapped`."""
+        return self.served.drop("assigned", "bundles")
 
     def station_grid(self) -> DataFrame:
-        """Every station at every position of its series. A region's gaps are all filled, a metro's short ones."""
+        """Every station at every position of its series. A region's gaps are all filled, a metro's short ones.
+
+        A reading meets series only in the join on its instant. So a busy station that many metros share
+        yields no more rows than their timelines have.
+        """
         measures = self.settings.measures
-        readings = prune_sparse_columns(self.readings, self.links, SITE, "measures", measures)
+        readings = prune_sparse_columns(self.readings, self.offers, SITE, "measures", measures)
+        instants = self.timeline.join(self.served.select("series", *SOURCE), "series")
         return fill_tracks(
-            align_observations(readings, self.timeline, ["series"], "date_utc"),
-            self.links,
+            _with_track_keys(align_observations(readings, instants, SOURCE, "date_utc", ["series", "length"])),
+            _with_track_keys(self.tracks),
             keys=["track", "bundle"],
             columns=[*measures, *METRO_FEATURES],
             limit=F.when(F.col("is_mapped"), self.settings.fill_limit),

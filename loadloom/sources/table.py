@@ -46,6 +46,10 @@ def _commit_name(number: int, merges: int | None) -> str:
     return f"{number:012d}-{merges or 0:02d}.json"
 
 
+def _number_in(name: str) -> int:
+    return int(name.removeprefix("v").partition("-")[0])
+
+
 class VersionedFolder:
     """A folder whose content is published in numbered versions by one writer at a time."""
 
@@ -59,7 +63,7 @@ class VersionedFolder:
         """The versions that make up the current content, oldest first."""
         versions = []
         for name in reversed(self._commits.names("*.json")):
-            if not versions or int(name.partition("-")[0]) < versions[0].first:
+            if not versions or _number_in(name) < versions[0].first:
                 versions.insert(0, self._load(name))
         return versions
 
@@ -72,9 +76,12 @@ class VersionedFolder:
         return f"{self.path}/{version.folder}"
 
     def obsolete(self) -> list[str]:
-        """The subfolders that the current content does not use, for a retention job to act on."""
-        needed = {version.folder for version in self.live()}
-        return [f"{self.path}/{name}" for name in self._root.names("v*") if name not in needed]
+        """The subfolders that a retention job may remove, once no reader of an older content is left."""
+        return self._outdated(self.path, "v[0-9]*-*", lambda version: version.folder)
+
+    def obsolete_commits(self) -> list[str]:
+        """Likewise the commit files. Every read lists them, so a stream should not let them pile up."""
+        return self._outdated(self.commits_path, "*.json", lambda version: _commit_name(version.number, version.merges))
 
     def publish(self, write: Callable[[str], None], number: int | None = None, **details) -> Version:
         """Let `write` fill a new subfolder, then commit it. By default it replaces all that came before."""
@@ -88,6 +95,13 @@ class VersionedFolder:
         log.info("committed %s", self.locate(version))
         return version
 
+    def _outdated(self, folder: str, pattern: str, name_of: Callable[[Version], str]) -> list[str]:
+        """Everything from the newest number on stays: a write may be under way, or a batch be repeated."""
+        live = self.live()
+        needed, newest = set(map(name_of, live)), live[-1].number if live else 0
+        names = Location(self._root.spark, folder).names(pattern)
+        return [f"{folder}/{name}" for name in names if name not in needed and _number_in(name) < newest]
+
     def _load(self, name: str) -> Version:
         return Version(**json.loads((self._commits / name).read_text()))
 

@@ -88,7 +88,7 @@ class LoadFileIngest(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str | None = None):
         super().__init__(inputs, folder)
-        self.loads = Table(self.spark, f"{self.folder}/delivered_loads", key=LOAD_KEY)
+        self.loads = Table(self.spark, f"{self.folder}/delivered_loads", key=LOAD_KEY, sort_by=["date_utc"])
         self.quarantine = Table(self.spark, f"{self.folder}/quarantine", key=["file_id"])
         self.files = Table(self.spark, f"{self.folder}/files", key=["file_id"])
 
@@ -100,7 +100,8 @@ class LoadFileIngest(StreamJob):
             revisions(classified).withColumn("file_id", F.col("revision.file_id")), [*LOAD_KEY, "file_id"], "revision"
         ).select(*LOAD_KEY, "load_mw", "revision", F.lit(1).alias("n_files"))
         if self.loads.exists():
-            offers = offers.unionByName(self.loads.read().join(offers, LOAD_KEY, "left_semi"))
+            offers = materialize(offers)
+            offers = offers.unionByName(self._stored_rivals(offers))
         merged = offers.groupBy(*LOAD_KEY).agg(
             F.max_by("load_mw", "revision").alias("load_mw"),
             F.max("revision").alias("revision"),
@@ -112,6 +113,12 @@ class LoadFileIngest(StreamJob):
             lambda: self.quarantine.upsert(rejected_text(classified), number=number),
         )
 
+    def _stored_rivals(self, offers: DataFrame) -> DataFrame:
+        """The stored rows with the keys of the offers. Only the offers' span of time is read."""
+        span = offers.agg(F.unix_micros(F.min("date_utc")), F.unix_micros(F.max("date_utc"))).first()
+        in_span = F.col("date_utc").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        return self.loads.read().where(in_span).join(offers, LOAD_KEY, "left_semi")
+
     def watch_csv(self, inbox: str, **trigger) -> StreamingQuery:
         """Follow a folder of CSV files, whose names start with their `file_id`, such as `1042-march.csv`."""
         arrivals = self.spark.readStream.text(inbox, lineSep="\n", pathGlobFilter="[0-9]*.csv")

@@ -18,6 +18,13 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows(node) -> int:
+    """The largest number of rows that any step of a plan has put out."""
+    counter, children = node.metrics().get("numOutputRows"), node.children()
+    below = (most_rows(children.apply(index)) for index in range(children.size()))
+    return max([counter.get().value() if counter.isDefined() else 0, *below])
+
+
 @pytest.fixture
 def plans(monkeypatch, setting) -> list[str]:
     """Collects the plan of every Parquet write, in a session where nothing is small enough to broadcast."""
@@ -46,6 +53,8 @@ def test_every_job_copes_with_empty_tables_and_plans_nothing_that_cannot_scale(s
         assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
         for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
             assert "partial_" in source
+    # Nothing is held on executors, where it would be lost with them.
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
 def test_features_are_built_in_the_jvm_from_only_the_columns_they_need(spark, awkward, plans):
@@ -68,6 +77,20 @@ def test_a_dominant_series_and_station_are_divided_and_give_the_same_features(sp
         assert re.search(rf"hashpartitioning\({key}#\w+, _block", "".join(plans))
 
 
+def test_a_busy_station_is_not_paired_with_every_metro_that_shares_it(spark, tmp_path, setting):
+    metros, place = [f"Métropole {n}" for n in range(100)], {"numer_sta": "001", "nom_reg": NORTH}
+    times = [dict.fromkeys(("date_utc", "received_at"), at("2021-01-01", step)) for step in range(3000)]
+    tables = {
+        "weather_obs": [{"obs_id": n, "temp_c": n, **place, **time} for n, time in enumerate(times)],
+        "load_history": [{"load_id": n, "series": metro, **times[n]} for n, metro in enumerate(metros)],
+        "metro_stations": [{"metro": metro, **place} for metro in metros],
+    }
+    setting("spark.sql.adaptive.enabled", "false")
+    weather = all_jobs()["metro_station_weather"](spark, write_tables(tmp_path, tables))
+    assert {row.metro: row.temp_c for row in weather.collect()} == {metro: n for n, metro in enumerate(metros)}
+    assert most_rows(weather._jdf.queryExecution().executedPlan()) == len(times)
+
+
 def test_spark_splits_the_join_of_a_dominant_key_with_its_summary(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -125,6 +125,16 @@ def test_many_upserts_are_merged_without_changing_the_content(spark, tmp_path, m
     assert [(version.first, version.number) for version in table.versions.live()] == [(0, 0), (1, 9), (10, 10)]
 
 
+def test_retention_spares_the_last_batch_and_a_write_under_way(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MERGE_WIDTH", 2)
+    table = Table(spark, tmp_path, key=["key"])
+    for number in (1, 2):
+        table.upsert(pairs(spark, ("a", number)), number=number)
+    (tmp_path / "v000003-00000000").mkdir()
+    outdated = table.versions.obsolete() + table.versions.obsolete_commits()
+    assert [Path(path).name for path in outdated] == [table.versions.get(1).folder, "000000000001-00.json"]
+
+
 def test_a_split_table_has_a_folder_per_value_and_gives_the_values_back(spark, tmp_path):
     rows = [(None, 0), ("", 1), ("007", 2), ("a/b=%c", 3), ("é" * 300, 4)]
     table = Table(spark, tmp_path, split_by="key")
