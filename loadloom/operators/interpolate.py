@@ -81,13 +81,13 @@ def fill_tracks(
     Returns:
         Keys, carried columns, `pos`, `observed` (whether there was a reading) and the filled columns.
     """
-    total, longest = tracks.agg(F.sum("length"), F.max("length")).fillna(1).first()
-    block_rows = block_rows or task_row_limit(tracks.sparkSession, total)
-    labels = [*keys, *carry]
+    if block_rows is None:
+        block_rows = task_row_limit(tracks.sparkSession, tracks.agg(F.sum("length")).first()[0] or 0)
+    labels, too_long = [*keys, *carry], F.col("length") > block_rows
     known = readings.selectExpr(*labels, "length", f"(pos - 1) div {block_rows} AS _block", "pos", *columns)
     rows, block = known.unionByName(_fences(tracks, labels, block_rows), allowMissingColumns=True), []
-    if longest > block_rows:
-        outer = _outer_values(rows.where(F.col("length") > block_rows), labels, columns)
+    if not tracks.where(too_long).isEmpty():
+        outer = _outer_values(rows.where(too_long), labels, columns)
         rows, block = rows.unionByName(outer, allowMissingColumns=True), ["_block"]
     gathered = rows.repartition(*(shuffle_by or keys), *block)
     neighbours = with_nearest_known(gathered, [*keys, *block], "pos", None, ["pos", *columns])

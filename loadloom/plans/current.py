@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import calendar_fields
 from loadloom.operators.baseline import with_baseline
-from loadloom.operators.relational import filter_from_date, project_columns
+from loadloom.operators.relational import filter_from_date, filter_in_list, project_columns
 from loadloom.operators.skew import KeyGroup, per_key_group
 from loadloom.operators.timeline import append_horizon, join_day_calendar, sort_by_time
 from loadloom.operators.versions import latest_versions, set_aside_versions
@@ -72,14 +72,18 @@ def series_instants(inputs: Inputs) -> DataFrame:
     return _instants(inputs, KeyGroup(records.select("series").distinct(), records, heavy=True))
 
 
-def timelines(inputs: Inputs, *columns: str) -> DataFrame:
+def timelines(inputs: Inputs, *columns: str, only: DataFrame | None = None) -> DataFrame:
     """The instants of every series, numbered in time by `pos` up to the series' `length`.
 
     Args:
         columns: Which of `load_mw`, `baseline` and `residual` to compute along the way.
+        only: The `series` that are wanted, if not all.
     """
 
     def of_group(group: KeyGroup) -> DataFrame:
+        if only is not None:
+            keys, records = (filter_in_list(part, "series", only) for part in (group.keys, group.rows))
+            group = KeyGroup(keys, records, group.heavy)
         numbered = sort_by_time(_instants(inputs, group), ["series"], "date_utc", divide=group.heavy)
         rows = with_baseline(numbered.withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
         return rows.select("series", "date_utc", "pos", "length", *columns)

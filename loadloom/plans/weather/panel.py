@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.timestamps import utc_date
 from loadloom.operators.interpolate import fill_tracks
 from loadloom.operators.quality import null_profile, prune_sparse_columns
-from loadloom.operators.relational import filter_in_list
+from loadloom.operators.skew import task_row_limit
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.operators.weights import weighted_rollup
 from loadloom.plans.current import regional_readings, timelines
@@ -37,10 +37,9 @@ def panel_tables(scope: Scope) -> list[str]:
     return ["weather_obs", "load_history", "forecast_horizon", "departments", "covered_departments", *mapping]
 
 
-def metro_inputs(inputs: Inputs) -> Inputs:
-    """The inputs with the load of only those series that are mapped to a station."""
-    metros = inputs["metro_stations"].withColumnRenamed("metro", "series")
-    return inputs.replacing(load_history=filter_in_list(inputs["load_history"], "series", metros))
+def mapped_series(inputs: Inputs) -> DataFrame:
+    """The `series` that take their weather from one station, with that station and its region."""
+    return inputs["metro_stations"].withColumnRenamed("metro", "series")
 
 
 def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -54,8 +53,8 @@ def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline:
     if scope == "regions":
         placed = series.selectExpr("*", "series AS nom_reg", "string(NULL) AS numer_sta")
     else:
-        mapping = inputs["metro_stations"].withColumnRenamed("metro", "series")
-        placed = series.join(mapping, "series", "left").withColumn("nom_reg", F.coalesce("nom_reg", "series"))
+        mapped = series.join(mapped_series(inputs), "series", "left")
+        placed = mapped.withColumn("nom_reg", F.coalesce("nom_reg", "series"))
     return (
         placed.join(null_profile(readings, "nom_reg", settings.measures, settings.max_missing_pct), "nom_reg", "left")
         .where("numer_sta IS NOT NULL OR measures IS NOT NULL")
@@ -95,6 +94,7 @@ class Panel:
         served: One row per series that gets weather, with its `SOURCE`.
         offers: One row per `SITE` and source that uses it, with the site's population `ratio`.
         tracks: One row per series and station that it takes weather from.
+        block_rows: The most positions of a track that one task is to fill.
     """
 
     settings: Settings
@@ -103,15 +103,17 @@ class Panel:
     served: DataFrame
     offers: DataFrame
     tracks: DataFrame
+    block_rows: int
 
     @classmethod
     def build(cls, inputs: Inputs, scope: Scope, targets: Sequence[str] = ()) -> "Panel":
         """Resolve both feeds. `targets` are the columns that `timelines` is to add."""
         inputs.check(*panel_tables(scope))
+        wanted = mapped_series(inputs) if scope == "metros" else None
         stored = side_by_side(
             inputs.spark,
             lambda: materialize(regional_readings(inputs).drop("obs_id")),
-            lambda: materialize(timelines(metro_inputs(inputs) if scope == "metros" else inputs, *targets)),
+            lambda: materialize(timelines(inputs, *targets, only=wanted)),
             lambda: materialize(population_weights(inputs)),
         )
         return cls.of(inputs, scope, *stored)
@@ -119,10 +121,13 @@ class Panel:
     @classmethod
     def of(cls, inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame, weights: DataFrame) -> "Panel":
         """Work out which stations and measures serve which series, from tables that are stored already."""
-        served, sites = materialize_all(
-            _served_series(inputs, scope, readings, timeline), join_weights(readings.select(*SITE).distinct(), weights)
+        served, sites, block_rows = side_by_side(
+            inputs.spark,
+            lambda: materialize(_served_series(inputs, scope, readings, timeline)),
+            lambda: materialize(join_weights(readings.select(*SITE).distinct(), weights)),
+            lambda: task_row_limit(inputs.spark, readings.count()),
         )
-        return cls(inputs.settings, readings, timeline, served, *_offers_and_tracks(served, sites))
+        return cls(inputs.settings, readings, timeline, served, *_offers_and_tracks(served, sites), block_rows)
 
     @property
     def manifest(self) -> DataFrame:
@@ -146,6 +151,7 @@ class Panel:
             limit=F.when(F.col("is_mapped"), self.settings.fill_limit),
             carry=["series", "numer_sta", "is_mapped"],
             shuffle_by=["bundle"],
+            block_rows=self.block_rows,
         )
 
     def series_weather(self, renormalize: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -147,12 +147,17 @@ class Table:
         return self._scan(self._publish(rows))
 
     def upsert(
-        self, rows: DataFrame, clear: DataFrame | None = None, number: int | None = None, new_flag: str | None = None
+        self,
+        rows: DataFrame,
+        clear: DataFrame | Column | None = None,
+        number: int | None = None,
+        new_flag: str | None = None,
     ) -> DataFrame:
         """Replace the stored rows that share a key with `rows`, and return `rows` as stored.
 
         Args:
-            clear: Keys whose stored rows go away even if `rows` has none for them.
+            clear: Keys whose stored rows go away even if `rows` has none for them, or a condition
+                for those of `rows` that are only to remove what is stored.
             number: A version number, such as that of a micro-batch. If it is committed already,
                 nothing is written and the rows of that earlier write are returned.
             new_flag: A boolean column, not stored, that is true where the key is known not to be in the
@@ -167,7 +172,9 @@ class Table:
             number = following if number is None else number
             if number < following:
                 raise ValueError(f"{self.versions.path} is already past version {number}")
-            if clear is not None:
+            if isinstance(clear, Column):
+                rows = rows.withColumn("_cleared", F.when(clear, True))
+            elif clear is not None:
                 rows = _union([rows, clear.select(*self.key, F.lit(True).alias("_cleared"))])
             version = self._publish(rows, new_flag, number=number, first=number, merges=0)
             self._merge_recent([*earlier, version])

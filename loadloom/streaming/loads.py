@@ -32,18 +32,22 @@ class SeasonalProfile(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str | None = None):
         super().__init__(inputs, folder)
-        # Stored by week of the year, the loads of one slot lie together across all years.
-        week = calendar_fields("date_utc")["iso_week"]
-        self.loads = CurrentRecords(inputs, f"{self.folder}/loads", LOAD_KEY, "load_id", period=week)
+        # Stored by week and weekday, the loads of one slot lie together across all years.
+        fields = calendar_fields("date_utc")
+        day = fields["iso_week"] * 7 + fields["iso_weekday"]
+        self.loads = CurrentRecords(inputs, f"{self.folder}/loads", LOAD_KEY, "load_id", period=day)
         self.profile = Table(self.spark, f"{self.folder}/profile", key=["series", *SLOT])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         changes = self.loads.upsert(batch.select(*LOAD_KEY, "load_id", "load_mw"), number)
-        fields, key = calendar_fields("date_utc"), self.profile.key
-        touched = changes.withColumns(fields)
-        loads = self.loads.around(changes).withColumns(fields).join(touched.select(*key), key, "left_semi")
-        withdrawn = touched.where(F.col("load_mw").isNull())
-        self.profile.upsert(seasonal_profile(loads, ["series"], "load_mw"), clear=withdrawn, number=number)
+        slots = (
+            self.loads.around(changes)
+            .withColumns(calendar_fields("date_utc"))
+            .groupBy(*self.profile.key)
+            .agg(F.count("load_mw").alias("n_loads"), F.avg("load_mw").alias("baseline"), F.max("batch").alias("batch"))
+        )
+        changed = slots.where(F.col("batch") == number).drop("batch")
+        self.profile.upsert(changed, clear=F.col("n_loads") == 0, number=number)
 
     def result(self) -> DataFrame:
         return self.profile.read()

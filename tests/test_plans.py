@@ -91,6 +91,13 @@ def test_a_busy_station_is_not_paired_with_every_metro_that_shares_it(spark, tmp
     assert most_rows(weather._jdf.queryExecution().executedPlan()) == len(times)
 
 
+def test_a_result_can_be_computed_again_after_all_shuffle_output_is_lost(spark, awkward):
+    matrix, environment = feature_matrix(spark, awkward), spark._jvm.org.apache.spark.SparkEnv.get()
+    before = matrix.toArrow()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(matrix, before)
+
+
 def test_spark_splits_the_join_of_a_dominant_key_with_its_summary(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
