@@ -71,7 +71,8 @@ def fill_tracks(
     value are filled and none before the first: a limit of 2 gives `_ 10 12 14 _ 18 18 18 _`.
 
     Args:
-        readings: At most one row per key and `pos`, a position from 1 to the track's `length`.
+        readings: At most one row per key and `pos`, a position from 1 to the track's length. They carry
+            that `length`, or an upper bound on it, so that those of long tracks can be read on their own.
         tracks: Every key at least once, with its `length`. It is read several times.
         limit: A number, or an expression over keys and carried columns that is null for no limit.
         carry: Columns of both frames that are constant along a track and wanted in the result.

@@ -43,7 +43,9 @@ def zero_filled_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     The zeros, those of the horizon included, pull the baseline down. The forecast does not use this
     target; it serves to compare with results that were produced that way.
     """
-    rows = regional_weather(Inputs(spark, data_dir), renormalize=False, targets=["load_mw"])
+    inputs = Inputs(spark, data_dir)
+    # Only the weights matter here, so any one measure will do.
+    rows = regional_weather(inputs.measuring(inputs.settings.measures[0]), renormalize=False, targets=["load_mw"])
     weighted = fill_missing(F.col("load_mw") * F.col("weight_sum"), F.lit(0.0))
     rows = rows.withColumns({"weighted_load": weighted, **calendar_fields("date_utc")})
     targets = with_baseline(rows, ["nom_reg"], "weighted_load")

@@ -18,7 +18,7 @@ RMSE_TIE_MW = 1e-6
 
 def temperature_load_pairs(inputs: Inputs) -> DataFrame:
     """Each region's mean temperature and its load, at the instants that have both."""
-    rows = regional_weather(inputs, renormalize=True, targets=["load_mw"])
+    rows = regional_weather(inputs.measuring("temp_c"), renormalize=True, targets=["load_mw"])
     return rows.select("nom_reg", "date_utc", "temp_c", "load_mw").dropna()
 
 

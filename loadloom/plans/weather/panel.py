@@ -42,6 +42,13 @@ def mapped_series(inputs: Inputs) -> DataFrame:
     return inputs["metro_stations"].withColumnRenamed("metro", "series")
 
 
+def series_in_scope(inputs: Inputs, scope: Scope) -> DataFrame | None:
+    """The only `series` that can get weather in a scope, or None if any can."""
+    if scope == "regions":
+        return materialize(inputs["weather_obs"].selectExpr("nom_reg AS series").distinct())
+    return mapped_series(inputs) if scope == "metros" else None
+
+
 def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame) -> DataFrame:
     """The manifest, along with each series' `SOURCE` and the number of `bundles` for its region's stations."""
     settings, year = inputs.settings, F.year(utc_date("date_utc"))
@@ -72,7 +79,7 @@ def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline:
 def _offers_and_tracks(served: DataFrame, sites: DataFrame) -> list[DataFrame]:
     """Every site is offered to its region and to the metros of its station, if there are any such series."""
     offered = sites.selectExpr("*", "stack(2, false, '', true, numer_sta) AS (is_mapped, assigned)")
-    sources = served.select(*SOURCE, "measures", "bundles").distinct()
+    sources = served.groupBy(*SOURCE, "measures", "bundles").agg(F.max("length").alias("length"))
     stations = offered.select(*SOURCE, "numer_sta").distinct()
     return materialize_all(offered.join(sources, SOURCE), served.join(stations, SOURCE, "left"))
 
@@ -92,7 +99,8 @@ class Panel:
         readings: The current readings that lie in a region.
         timeline: The numbered instants of every series.
         served: One row per series that gets weather, with its `SOURCE`.
-        offers: One row per `SITE` and source that uses it, with the site's population `ratio`.
+        offers: One row per `SITE` and source that uses it, with the site's population `ratio` and the
+            `length` of the source's longest series.
         tracks: One row per series and station that it takes weather from.
         block_rows: The most positions of a track that one task is to fill.
     """
@@ -109,11 +117,10 @@ class Panel:
     def build(cls, inputs: Inputs, scope: Scope, targets: Sequence[str] = ()) -> "Panel":
         """Resolve both feeds. `targets` are the columns that `timelines` is to add."""
         inputs.check(*panel_tables(scope))
-        wanted = mapped_series(inputs) if scope == "metros" else None
         stored = side_by_side(
             inputs.spark,
             lambda: materialize(regional_readings(inputs).drop("obs_id")),
-            lambda: materialize(timelines(inputs, *targets, only=wanted)),
+            lambda: materialize(timelines(inputs, *targets, only=series_in_scope(inputs, scope))),
             lambda: materialize(population_weights(inputs)),
         )
         return cls.of(inputs, scope, *stored)
@@ -144,7 +151,7 @@ class Panel:
         readings = prune_sparse_columns(self.readings, self.offers, SITE, "measures", measures)
         instants = self.timeline.join(self.served.select("series", *SOURCE), "series")
         return fill_tracks(
-            _with_track_keys(align_observations(readings, instants, SOURCE, "date_utc", ["series", "length"])),
+            _with_track_keys(align_observations(readings, instants, SOURCE, "date_utc", ["series"])),
             _with_track_keys(self.tracks),
             keys=["track", "bundle"],
             columns=[*measures, *METRO_FEATURES],

@@ -8,6 +8,7 @@ from loadloom.operators.ordered import BLOCK_ROWS, with_nearest_known
 from loadloom.operators.skew import join_summary
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.plans.current import known_loads, regional_readings, series_instants, timelines
+from loadloom.plans.weather.panel import series_in_scope
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.scratch import materialize, materialize_all
 
@@ -24,7 +25,7 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     track = ["series", "numer_sta"]
     readings, timeline = materialize_all(
         regional_readings(inputs).selectExpr("nom_reg AS series", "numer_sta", "date_utc", "temp_c"),
-        timelines(inputs),
+        timelines(inputs, only=series_in_scope(inputs, "regions")),
     )
     heard = align_observations(readings.where(F.col("temp_c").isNotNull()), timeline, ["series"], "date_utc")
     # A mark just past the end of each track closes its last gap.

@@ -1,6 +1,7 @@
 """The raw input tables and their declared schemas."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +119,7 @@ class Inputs:
         return self._tables[name]
 
     def path(self, name: str) -> str:
+        """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
     def check(self, *names: str) -> "Inputs":
@@ -128,3 +130,9 @@ class Inputs:
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, with frames standing in for some of the tables."""
         return Inputs(self.spark, self.folder, self.settings, {**self._tables, **tables})
+
+    def measuring(self, *measures: str) -> "Inputs":
+        """The same inputs with only some measures, so that a job does not shuffle and store the others."""
+        reports = self["weather_obs"].drop(*(name for name in self.settings.measures if name not in measures))
+        settings = replace(self.settings, weather_measures=measures, site_measures=())
+        return Inputs(self.spark, self.folder, settings, {**self._tables, "weather_obs": reports})
