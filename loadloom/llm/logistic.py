@@ -9,6 +9,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def log_loss(weights: np.ndarray, features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
+    """The negative log likelihood of the labels, for weights that start with the intercept."""
+    logits = weights[0] + features @ weights[1:]
+    return counts @ (np.logaddexp(0, logits) - labels * logits)
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """The intercept and then one weight per feature, by Newton steps. Each row stands for `counts` examples.
 
@@ -17,8 +23,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, p
     inputs = np.column_stack([np.ones(len(features)), features])
 
     def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return counts @ (np.logaddexp(0, logits) - labels * logits) + penalty * weights @ weights / 2
+        return log_loss(weights, features, labels, counts) + penalty * weights @ weights / 2
 
     weights = np.zeros(inputs.shape[1])
     for _ in range(_MAX_STEPS):

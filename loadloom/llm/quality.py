@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadloom.llm.batches import by_text_size, objects, utf8, word_hashes
 from loadloom.llm.logistic import fit_logistic
 from loadloom.llm.ragged import MIXER, Ragged
-from loadloom.llm.tables import labels_of, lookup, store, texts_of
+from loadloom.llm.tables import draw_sample, labels_of, lookup, store, texts_of
 
 # The kinds of ASCII characters whose shares of a text are features.
 CHARACTER_KINDS = (
@@ -67,9 +67,7 @@ def _sigmoid(logit: Column) -> Column:
 
 def _fit_evidence(labelled: DataFrame, max_rows: int) -> tuple[Column, float]:
     """The log likelihood ratio of good to bad as an expression over `features`, and the log odds of the labels."""
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
-    likely = labelled.where(draw <= (1 << 32) * 2 * max_rows / max(labelled.count(), 1))
-    sample = likely.orderBy(draw, "doc_id", "features").limit(max_rows).select("features", "label").toArrow()
+    sample = draw_sample(labelled.select("doc_id", "features", "label"), "doc_id", max_rows)
     features = sample["features"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, FEATURES)
     good = objects(sample["label"].combine_chunks())
     log_odds = math.log((good.sum() + 1) / ((~good).sum() + 1))
@@ -114,7 +112,7 @@ def classify_quality(
     both kinds no text has evidence, and without any labels every document with words is kept.
 
     Args:
-        max_training_rows: The classifier is fitted on this many labelled rows, chosen by hash. Sites count all rows.
+        max_training_rows: The most labelled rows, chosen by hash, to fit the classifier on. Sites count all rows.
     """
     sited = texts_of(docs, F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path"))
     measured = sited.mapInArrow(_measure, "doc_id long, host long, path long, n_words long, features array<float>")

@@ -10,6 +10,7 @@ from loadloom.llm.jaccard import jaccard_groups
 from loadloom.llm.quality import classify_quality
 from loadloom.llm.suffix_tree import score_texts
 from loadloom.llm.token_counts import count_tokens
+from loadloom.llm.toxicity import score_toxicity
 from loadloom.llm.url_filter import ALLOW, BLOCK, filter_urls
 from loadloom.llm.vocabulary import tokenizer_path
 from loadloom.session import tune
@@ -24,6 +25,7 @@ URL_RULES = {
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 512
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,6 +58,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Deduplicator(spark, f"{data_dir}/documents.parquet").catch_up().decisions().drop("locator")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, keeping the labels of a third of them back to measure the scores by."""
+    held_out = in_fold(3, 1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Count every document's tokens, and flag those that do not fit in a context of `CONTEXT_TOKENS`."""
     docs = read_table(spark, data_dir, "documents")

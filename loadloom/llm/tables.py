@@ -3,6 +3,8 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,19 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def draw_sample(rows: DataFrame, key: str, budget: int, weight: Column | int = 1) -> pa.Table:
+    """Rows chosen by a hash of `key` that together weigh at most `budget`, the same ones under any partitioning.
+
+    A row that alone would take more than an eighth of the budget is not drawn.
+    """
+    draws = 1 << 52
+    light = rows.withColumns({"_weight": F.lit(weight).cast("long"), "_draw": F.pmod(F.xxhash64(key), F.lit(draws))})
+    light = light.where(F.col("_weight") <= max(budget // 8, 1))
+    total = light.agg(F.sum("_weight")).first()[0] or 1
+    drawn = light.where(F.col("_draw") < draws * budget / total).distinct().toArrow().sort_by("_draw")
+    return drawn.filter(pc.less_equal(pc.cumulative_sum(drawn["_weight"]), budget)).select(rows.columns)
+
+
 def count_floor(table: DataFrame, column: str, max_rows: int) -> int:
     """The lowest power of two that at most `max_rows` of a column's positive counts reach.
 
