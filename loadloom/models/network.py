@@ -1,4 +1,4 @@
-"""The arithmetic of the residual network, for one bounded shard of rows.
+"""The arithmetic of the residual network, for the rows of one series.
 
 A network is a list of layers in their stored form (see `LAYERS_TYPE`). Every layer but the last is
 linear, batch-normalized and leaky-rectified. Matrices have one row per unit and one column per example,

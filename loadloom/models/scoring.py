@@ -41,6 +41,13 @@ def standardized(rows: pa.Table, model: dict, names: Sequence[str]) -> np.ndarra
     return scores
 
 
+def squared_error(rows: pa.Table, model: dict) -> float:
+    """The sum of the model's squared errors over complete rows, as z-scores."""
+    scores = standardized(rows, model, [*model["feature_names"], TARGET])
+    errors = predict(model["layers"], scores[:-1]) - scores[-1]
+    return errors @ errors
+
+
 def _shard(rows: DataFrame, models: DataFrame, shard_rows: int) -> PandasCogroupedOps:
     """Group each series' rows with its models, in groups of no more than about `shard_rows` rows."""
     models = models.select("series", "candidate", "feature_names", "scalers", "layers")
@@ -49,7 +56,7 @@ def _shard(rows: DataFrame, models: DataFrame, shard_rows: int) -> PandasCogroup
     if long_series.isEmpty():
         return cogroup(rows, models, ["series"])
     long_series, shards = materialize(long_series), F.coalesce("_shards", F.lit(1))
-    # Whole rows are hashed, because a model that is shared by many series has many rows per instant.
+    # Whole rows are hashed, because under several scenarios a series has many rows per instant.
     own_shard = F.pmod(F.xxhash64(*rows.columns), shards).alias("_shard")
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     dealt = rows.join(long_series, "series", "left").select(*rows.columns, own_shard)
@@ -103,9 +110,7 @@ def model_errors(rows: DataFrame, models: DataFrame, shard_rows: int = TASK_ROWS
     """Per series and candidate, the mean squared error `mse` over `n_rows` complete rows, as z-scores."""
 
     def kernel(shard: pa.Table, model: dict) -> dict:
-        scores = standardized(shard, model, [*model["feature_names"], TARGET])
-        errors = predict(model["layers"], scores[:-1]) - scores[-1]
-        totals = {"n_rows": errors.size, "squares": errors @ errors}
+        totals = {"n_rows": shard.num_rows, "squares": squared_error(shard, model)}
         return {name: [value] for name, value in (model | totals).items() if name in schema.names}
 
     schema = StructType.fromDDL("series string, candidate int, n_rows bigint, squares double")
