@@ -15,10 +15,12 @@ from loadloom.jobs import STREAM_JOBS, all_jobs
 from loadloom.models.store import Recipe
 from loadloom.plans.features.build import FeatureStore, prepare_features
 from loadloom.plans.forecast.end_to_end import forecast_end_to_end, forecast_from_store
+from loadloom.plans.forecast.from_folder import forecast_from_csv_folder, train_from_csv_folder
 from loadloom.plans.forecast.predict import FORECAST_FILE, publish_forecast
 from loadloom.plans.ingest.open_data import PublishedFiles, import_open_data
 from loadloom.plans.training.networks import train_from_features
 from loadloom.session import create_session
+from loadloom.sources.forecast_csv import Template
 from loadloom.sources.inputs import Inputs, read_settings
 from loadloom.sources.scratch import scratch_scope
 from loadloom.sources.table import Table
@@ -66,8 +68,9 @@ def job_arguments(job: Callable, assignments: Sequence[str]) -> dict:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """turn the published open data files into a folder of input tables"""
-    files = PublishedFiles(*(getattr(options, field.name) for field in fields(PublishedFiles)))
-    print(import_open_data(spark, files, options.data).to_json())
+    given = {field.name: path for field in fields(PublishedFiles) if (path := getattr(options, field.name))}
+    inputs = import_open_data(spark, PublishedFiles.within(spark, options.published, **given), options.data)
+    print(inputs.settings.to_json())
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,15 +80,23 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """fit and store one model per series on the stored features"""
-    models = train_from_features(_features(spark, options), options.output, _recipe(options))
+    if options.csv:
+        cutoff = read_settings(spark, options.data).cutoff
+        models = train_from_csv_folder(spark, options.csv, options.output, _recipe(options), cutoff)
+    else:
+        models = train_from_features(_features(spark, options), options.output, _recipe(options))
     models.select("series", "n_train", "n_holdout", "holdout_mse").show(truncate=False)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """write the forecast file from the stored features and models"""
-    inputs = Inputs(spark, options.data).check("forecast_template")
-    forecast = forecast_from_store(_features(spark, options), options.output)
-    print(publish_forecast(inputs["forecast_template"], forecast, options.output, inputs.settings.date_title))
+    inputs = Inputs(spark, options.data)
+    template = Template.read(spark, *options.template) if options.template else Template.of_inputs(inputs)
+    if options.csv:
+        forecast = forecast_from_csv_folder(spark, options.csv, options.output, inputs.settings.cutoff)
+    else:
+        forecast = forecast_from_store(_features(spark, options), options.output)
+    print(publish_forecast(template, forecast, options.output))
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,10 +143,14 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     importer = add_command(_import, writes=False)
+    importer.add_argument("--published", default=".", metavar="FOLDER", help="holds weather.parquet, history.csv, ...")
     for field in fields(PublishedFiles):
-        importer.add_argument(f"--{field.name}", required=True, metavar="FILE")
+        importer.add_argument(f"--{field.name}", metavar="FILE", help="if it lies elsewhere")
 
-    _, train, _, forecast, run, watch = map(add_command, (_prepare, _train, _predict, _forecast, _run, _watch))
+    _, train, predict, forecast, run, watch = map(add_command, (_prepare, _train, _predict, _forecast, _run, _watch))
+    for command in (train, predict):
+        command.add_argument("--csv", metavar="FOLDER", help="take the features from one CSV per series instead")
+    predict.add_argument("--template", nargs=2, metavar=("FILE", "DATE_COLUMN"), help="a CSV to fill a copy of")
     for command in (train, forecast):
         command.add_argument("--hidden", type=int, nargs="+", default=Recipe.hidden, metavar="WIDTH")
         command.add_argument("--rate", type=float, default=Recipe.rate)

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from loadloom.settings import FORECAST_PREFIX, METRO_MARKER
 
-# File systems allow 255 bytes per path element. The rest is left for suffixes.
-_MAX_ELEMENT = 200
+# Entries with this in their name are left behind by notebooks, and are never series.
+NOTEBOOK_CHECKPOINTS = ".ipynb_checkpoints"
+# Hadoop's paths cannot hold a colon.
+_ESCAPES = {"/": "%2F", ":": "%3A", "\0": "%00", NOTEBOOK_CHECKPOINTS: f"%2E{NOTEBOOK_CHECKPOINTS[1:]}"}
+# File systems allow 255 bytes per name, suffix included, and a character takes up to four.
+_MAX_STEM_BYTES, _SHORTENED_CHARS = 251, 50
 
 
 def is_metro(series: Column, marker: str = METRO_MARKER) -> Column:
@@ -29,27 +33,34 @@ def series_labels(series: Column) -> dict[str, Column]:
     return {"is_metro": is_metro(series), "pred_column": forecast_column(series)}
 
 
+def _escape(name: Column) -> Column:
+    escaped = F.regexp_replace(name, "%(?=25|2E|2F|3A|00|~)", "%25")
+    for text, code in _ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(text), F.lit(code))
+    return escaped
+
+
 def encode_file_stem(name: Column) -> Column:
-    """Spell any name as a relative ASCII path without dots, which `decode_file_stem` turns back.
+    """Spell a name as a file name, escaping only what one cannot hold or what would be misread.
 
-    Underscores and dots are escaped because Spark hides files that start with one. A name too long
-    for one path element goes on in subfolders.
+    A name that is too long for any file system is cut and marked with a hash. It keeps the word that marks a metro.
     """
-    stem = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
-    for character in "._*":
-        stem = F.replace(stem, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return F.when(name == "", "~").otherwise(F.regexp_replace(stem, f"(.{{{_MAX_ELEMENT}}})(?=.)", "$1/"))
+    stem, marker = _escape(name), F.when(is_metro(name), f" {METRO_MARKER}").otherwise("")
+    shortened = F.concat(F.left(stem, F.lit(_SHORTENED_CHARS)), marker, F.lit("%~"), F.md5(name))
+    return F.when(F.octet_length(stem) > _MAX_STEM_BYTES, shortened).otherwise(stem)
 
 
-def percent_decode(text: Column) -> Column:
-    """Undo `%XX` escapes, leaving plus signs and stray percent signs as they are."""
-    escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def is_shortened(stem: Column) -> Column:
+    """Whether a stem is only the start of a name, which must then be stored elsewhere."""
+    return stem.rlike(r"%~[0-9a-f]{32}\z")
 
 
 def decode_file_stem(stem: Column) -> Column:
-    """The name that `encode_file_stem` spelled. A name that was written out plainly comes back too."""
-    return F.when(stem == "~", "").otherwise(percent_decode(F.replace(stem, F.lit("/"))))
+    """The name that `encode_file_stem` spelled in full. A stem that it would not have written is taken as it is."""
+    name = stem
+    for text, code in (_ESCAPES | {"%": "%25"}).items():
+        name = F.replace(name, F.lit(code), F.lit(text))
+    return F.when(_escape(name) == stem, name).otherwise(stem)
 
 
 def folder_label(name: Column) -> Column:

@@ -73,6 +73,7 @@ def fill_tracks(
     Args:
         readings: At most one row per key and `pos`, a position from 1 to the track's length. They carry
             that `length`, or an upper bound on it, so that those of long tracks can be read on their own.
+            A reading before position 1 is not put out, but anchors the line that leads from it.
         tracks: Every key at least once, with its `length`. It is read several times.
         limit: A number, or an expression over keys and carried columns that is null for no limit.
         carry: Columns of both frames that are constant along a track and wanted in the result.
@@ -85,7 +86,7 @@ def fill_tracks(
     if block_rows is None:
         block_rows = task_row_limit(tracks.sparkSession, tracks.agg(F.sum("length")).first()[0] or 0)
     labels, too_long = [*keys, *carry], F.col("length") > block_rows
-    known = readings.selectExpr(*labels, "length", f"(pos - 1) div {block_rows} AS _block", "pos", *columns)
+    known = readings.selectExpr(*labels, "length", f"greatest(pos - 1, 0) div {block_rows} AS _block", "pos", *columns)
     rows, block = known.unionByName(_fences(tracks, labels, block_rows), allowMissingColumns=True), []
     if not tracks.where(too_long).isEmpty():
         outer = _outer_values(rows.where(too_long), labels, columns)

@@ -12,6 +12,30 @@ from pyspark.sql import functions as F
 from loadloom.operators.relational import join_null_safe
 
 
+def count_known(frame: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """One row per group, with its `n_readings` and, under each column's name, how many of them have a value."""
+    return frame.groupBy(group).agg(F.count("*").alias("n_readings"), *(F.count(name).alias(name) for name in columns))
+
+
+def add_counts(counts: DataFrame, others: DataFrame) -> DataFrame:
+    """Add up two results of `count_known`."""
+    group, *columns = counts.columns
+    both = counts.union(others.select(*counts.columns))
+    return both.groupBy(group).agg(*(F.sum(name).alias(name) for name in columns))
+
+
+def judge_counts(counts: DataFrame, max_missing_pct: int) -> DataFrame:
+    """Turn a result of `count_known` into that of `null_profile`."""
+    group, _, *columns = counts.columns
+    entries = (
+        f"struct('{name}' AS measure, n_readings, n_readings - {name} AS n_missing,"
+        f" (n_readings - {name}) * 100 <= n_readings * {max_missing_pct} AS kept)"
+        for name in columns
+    )
+    profiles = counts.selectExpr(group, f"array({', '.join(entries)}) AS profile")
+    return profiles.selectExpr("*", "filter(profile, entry -> entry.kept).measure AS measures")
+
+
 def null_profile(frame: DataFrame, group: str, columns: Sequence[str], max_missing_pct: int) -> DataFrame:
     """Count each group's missing values.
 
@@ -19,13 +43,7 @@ def null_profile(frame: DataFrame, group: str, columns: Sequence[str], max_missi
         One row per group. `profile` has one entry per column, with its counts and whether it is `kept`,
         that is, missing from at most `max_missing_pct` percent of the rows. `measures` names the kept.
     """
-    entries = (
-        f"struct('{name}' AS measure, count(*) AS n_readings, count(*) - count({name}) AS n_missing,"
-        f" (count(*) - count({name})) * 100 <= count(*) * {max_missing_pct} AS kept)"
-        for name in columns
-    )
-    profiles = frame.groupBy(group).agg(F.expr(f"array({', '.join(entries)}) AS profile"))
-    return profiles.selectExpr("*", "filter(profile, entry -> entry.kept).measure AS measures")
+    return judge_counts(count_known(frame, group, columns), max_missing_pct)
 
 
 def _with_flags(manifest: DataFrame, listed: str, columns: Sequence[str]) -> DataFrame:
@@ -42,22 +60,16 @@ def prune_sparse_columns(
     return joined.withColumns(blanked).drop(*(f"_has_{name}" for name in columns))
 
 
-def flag_complete_rows(
+def assemble_features(
     frame: DataFrame, manifest: DataFrame, on: Sequence[str], listed: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Join the manifest and add `is_complete`: none of the columns in its `listed` array is null.
+    """Join the manifest and add `features`, those of `columns` that are in its `listed` array, nulls included.
 
-    A plain `dropna` would instead remove every row of a group that has given up a column.
+    A row `is_complete` if none of them is null. A plain `dropna` would instead remove every row of a group that
+    has given up a column.
     """
+    parts = ", ".join(f"if(_has_{name}, array(double({name})), array())" for name in columns)
     complete = " AND ".join(f"({name} IS NOT NULL OR NOT _has_{name})" for name in columns)
     joined = frame.join(_with_flags(manifest, listed, columns), list(on))
-    return joined.withColumn("is_complete", F.expr(complete)).drop(*(f"_has_{name}" for name in columns))
-
-
-def assemble_features(
-    frame: DataFrame, manifest: DataFrame, on: Sequence[str], listed: str, columns: Sequence[str]
-) -> DataFrame:
-    """Join the manifest's `listed` array and add `features`: the listed ones of `columns`, nulls included."""
-    parts = ", ".join(f"if(_has_{name}, array(double({name})), array())" for name in columns)
-    joined = frame.join(_with_flags(manifest.select(*on, listed), listed, columns), list(on))
-    return joined.selectExpr(*frame.columns, listed, f"concat({parts}) AS features")
+    added = {"features": F.expr(f"concat({parts})"), "is_complete": F.expr(complete)}
+    return joined.withColumns(added).drop(*(f"_has_{name}" for name in columns))

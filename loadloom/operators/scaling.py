@@ -16,10 +16,13 @@ def minmax_scale(frame: DataFrame, keys: Sequence[str], column: str, scaled: str
     return join_summary(frame, ranges, keys).withColumn(scaled, value).drop("_low", "_high")
 
 
+def _as_scale(spread: Column) -> Column:
+    return F.when(spread < CONSTANT_SPREAD, 1.0).otherwise(spread)
+
+
 def scale_of(value: Column | str) -> Column:
     """Aggregate: the population standard deviation, or 1 for a constant column."""
-    spread = F.stddev_pop(value)
-    return F.when(spread < CONSTANT_SPREAD, 1.0).otherwise(spread)
+    return _as_scale(F.stddev_pop(value))
 
 
 def fit_standard_scalers(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -37,6 +40,26 @@ def fit_standard_scalers(frame: DataFrame, keys: Sequence[str], columns: Sequenc
     return fitted.withColumn("scalers", F.map_filter("scalers", lambda _, scaler: scaler.center.isNotNull()))
 
 
+def column_moments(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key, with `moments`: each column's `name`, and its values' count `n`, `mean` and `variance`."""
+    moments = (
+        f"struct('{name}' AS name, double(count({name})) AS n, avg({name}) AS mean, var_pop({name}) AS variance)"
+        for name in columns
+    )
+    return frame.groupBy(*keys).agg(F.expr(f"array({', '.join(moments)}) AS moments"))
+
+
+def scalers_from_moments(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `scalers` of two parts of a table together, from the `column_moments` of each (Chan et al., 1979)."""
+    n, mean, total = F.col("n"), F.col("mean"), F.sum("n")
+    between = F.min(n) * F.max(n) * ((F.max(mean) - F.min(mean)) / total) ** 2
+    spread = F.sqrt(F.sum(n * F.col("variance")) / total + between)
+    scaler = F.struct((F.sum(n * mean) / total).alias("center"), _as_scale(spread).alias("scale"))
+    columns = first.unionByName(second).select(*keys, F.inline("moments")).where(n > 0).groupBy(*keys, "name")
+    entries = F.collect_list(F.struct("name", "scaler"))
+    return columns.agg(scaler.alias("scaler")).groupBy(*keys).agg(F.map_from_entries(entries).alias("scalers"))
+
+
 def standardize(frame: DataFrame, scalers: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace columns by their z-scores, unclipped. Rows of a key without scalers are left out.
 

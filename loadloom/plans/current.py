@@ -21,7 +21,7 @@ DISCARDED = ("code_reg", "latitude", "longitude", "dd", "temps_present", "receiv
 
 def weather_reports(inputs: Inputs) -> DataFrame:
     """Every station report, without the columns that are never used."""
-    return project_columns(inputs["weather_obs"], drop=DISCARDED)
+    return inputs["weather_obs"].drop(*DISCARDED)
 
 
 def load_records(inputs: Inputs) -> DataFrame:

@@ -1,5 +1,6 @@
 """From raw tables to one row of features per series and instant."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.calendar import CYCLES, SLOT, calendar_fields, cyclic_encode, season_flag, weekend_flags
 from loadloom.functions.numeric import position_in_range
 from loadloom.operators.baseline import with_baseline
-from loadloom.operators.quality import flag_complete_rows
+from loadloom.operators.quality import assemble_features
 from loadloom.operators.scaling import minmax_scale
 from loadloom.plans.current import series_instants, set_aside_loads, set_aside_reports, with_school_holidays
 from loadloom.plans.weather.panel import Panel, Scope, panel_tables
@@ -38,13 +39,13 @@ class Features:
         needed = self.rows.select("series", "date_utc", "is_complete", *self.settings.features, TARGET)
         return replace(self, rows=materialize(needed))
 
-    def matrix(self) -> DataFrame:
+    def matrix(self, *carried: str) -> DataFrame:
         """Features as numbers, for the complete rows of history (`is_history`) and all rows after it."""
         numbers = (f"double({name}) AS {name}" for name in self.settings.features)
         return (
             self.rows.withColumn("is_history", F.col("date_utc") <= F.lit(self.settings.cutoff))
             .where(f"NOT is_history OR (is_complete AND {TARGET} IS NOT NULL)")
-            .selectExpr("series", "date_utc", "is_history", *numbers, TARGET)
+            .selectExpr("series", "date_utc", "is_history", *numbers, TARGET, *carried)
         )
 
 
@@ -100,8 +101,11 @@ def _zero_filled(rows: DataFrame, panel: Panel) -> DataFrame:
     return with_baseline(rows.drop("measures", "is_mapped").repartition(*SLOT, "series"), ["series"], "load_mw")
 
 
-def features_of(panel: Panel, inputs: Inputs) -> Features:
-    """Put weather, calendar and targets together, given a panel with the `timeline_targets`."""
+def features_of(panel: Panel, inputs: Inputs, carry: Sequence[str] = ()) -> Features:
+    """Put weather, calendar and targets together, given a panel with the `timeline_targets`.
+
+    The rows can `carry` columns of the manifest, and `features`, the vector of a series' own features.
+    """
     settings = inputs.settings
     shared = [name for name in settings.features if name not in (*settings.measures, *METRO_FEATURES)]
     feature_names = F.concat(
@@ -113,10 +117,9 @@ def features_of(panel: Panel, inputs: Inputs) -> Features:
 
     rows = panel.on_timeline(panel.series_weather())
     rows = with_calendar(_zero_filled(rows, panel) if settings.zero_fill else rows, inputs)
-    can_be_missing = [name for name in settings.features if name not in CYCLIC_FEATURES + DAY_FLAGS]
-    rows = flag_complete_rows(rows, manifest, ["series"], "feature_names", can_be_missing)
+    rows = assemble_features(rows, manifest, ["series"], "feature_names", settings.features)
     year_scaled = position_in_range(F.col("utc_year"), F.col("first_year"), F.col("last_year")).alias("year_scaled")
-    extras = (*settings.site_measures, "utc_year", year_scaled, "is_complete")
+    extras = (*settings.site_measures, "utc_year", year_scaled, "is_complete", *carry)
     return Features(settings, rows.select("series", "date_utc", "pos", *extras, *settings.features, TARGET), manifest)
 
 
@@ -125,10 +128,10 @@ def feature_tables(scope: Scope = "all") -> list[str]:
     return [*panel_tables(scope), "school_holidays"]
 
 
-def build_features(inputs: Inputs, scope: Scope = "all") -> Features:
+def build_features(inputs: Inputs, scope: Scope = "all", carry: Sequence[str] = ()) -> Features:
     """The features of the regions that have readings, of the metros that have a station, or of all."""
     inputs.check(*feature_tables(scope))
-    return features_of(Panel.build(inputs, scope, timeline_targets(inputs.settings)), inputs)
+    return features_of(Panel.build(inputs, scope, timeline_targets(inputs.settings)), inputs, carry)
 
 
 def prepare_features(inputs: Inputs, folder: str) -> FeatureStore:

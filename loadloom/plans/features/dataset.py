@@ -49,18 +49,14 @@ class Dataset:
         return cls.of(build_features(inputs).materialized())
 
 
-def _with_vectors(rows: DataFrame, features: Features) -> DataFrame:
-    return assemble_features(rows, features.manifest, ["series"], "feature_names", features.settings.features)
-
-
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each series' own ordered feature vector and its label.
 
     Incomplete history rows are left out. Every horizon row stays, with nulls where values are missing.
     """
-    features = build_features(Inputs(spark, data_dir))
-    rows = _with_vectors(features.matrix(), features)
-    return rows.select("series", "date_utc", "is_history", "feature_names", "features", F.col(TARGET).alias("label"))
+    vectors = ("feature_names", "features")
+    rows = build_features(Inputs(spark, data_dir), carry=vectors).matrix(*vectors)
+    return rows.select("series", "date_utc", "is_history", *vectors, F.col(TARGET).alias("label"))
 
 
 def fit_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,8 +71,9 @@ def fit_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn history and horizon into z-scores under the history's scalers, and the label back into MW."""
     data = Dataset.build(Inputs(spark, data_dir))
-    scores = standardize(data.features.matrix(), data.scalers, ["series"], [*data.features.settings.features, TARGET])
-    return _with_vectors(scores, data.features).select(
+    names = data.features.settings.features
+    scores = standardize(data.features.matrix(), data.scalers, ["series"], [*names, TARGET])
+    return assemble_features(scores, data.features.manifest, ["series"], "feature_names", names).select(
         "series",
         "date_utc",
         "is_history",

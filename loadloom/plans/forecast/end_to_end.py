@@ -9,9 +9,9 @@ from loadloom.models.store import COMPACT, Recipe, model_store
 from loadloom.operators.versions import latest_versions
 from loadloom.plans.current import READING_KEY, current_loads
 from loadloom.plans.features.build import FeatureStore, feature_tables, prepare_features
-from loadloom.plans.features.dataset import history_and_horizon
-from loadloom.plans.forecast.predict import FORECAST_FILE, publish_forecast, write_forecast
+from loadloom.plans.forecast.predict import FORECAST_FILE, predict_from_features, publish_forecast
 from loadloom.plans.training.networks import train_from_features
+from loadloom.sources.forecast_csv import Template, template_path
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.scratch import output_folder
 from loadloom.sources.stages import Stages
@@ -19,9 +19,8 @@ from loadloom.sources.table import Table
 
 
 def forecast_from_store(features: FeatureStore, folder: str) -> DataFrame:
-    """Forecast with a run's own `models` and the scalers saved with them. Writes `forecast`."""
-    _, horizon = history_and_horizon(features.read())
-    return write_forecast(horizon, model_store(horizon.sparkSession, f"{folder}/models").read(), folder)
+    """Forecast with a folder's `models`, whichever job wrote them. Writes what `predict_from_features` does."""
+    return predict_from_features(features.read(), model_store(features.rows.spark, f"{folder}/models").read(), folder)
 
 
 def forecast_end_to_end(
@@ -34,7 +33,7 @@ def forecast_end_to_end(
     reuses the features, and new data redoes everything that depends on it.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    settings, template = inputs.settings, inputs["forecast_template"]
+    settings, template = inputs.settings, Template.of_inputs(inputs)
     features = FeatureStore(spark, folder, settings)
     models, forecast = model_store(spark, f"{folder}/models"), Table(spark, f"{folder}/forecast")
     raw = [inputs.path(name) for name in feature_tables()]
@@ -46,8 +45,8 @@ def forecast_end_to_end(
     stages.run("predict", lambda: forecast_from_store(features, folder), [prepared, trained], [predicted])
     stages.run(
         "publish",
-        lambda: publish_forecast(template, forecast.read(), folder, settings.date_title),
-        reads=[predicted, inputs.path("forecast_template")],
+        lambda: publish_forecast(template, forecast.read(), folder),
+        reads=[predicted, template_path(inputs)],
         writes=[f"{folder}/{FORECAST_FILE}"],
     )
     return forecast.read().selectExpr(

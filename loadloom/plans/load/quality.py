@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import SLOT, calendar_fields
 from loadloom.functions.numeric import CONSTANT_SPREAD
-from loadloom.functions.timestamps import DAY, micros, time_block
+from loadloom.functions.timestamps import DAY, HALF_HOUR, micros, time_block
 from loadloom.operators.baseline import with_baseline
 from loadloom.operators.ordered import with_nearest_known
 from loadloom.operators.quantiles import exact_median
@@ -21,13 +21,26 @@ from loadloom.sources.scratch import materialize
 NORMAL_MAD = 0.6745
 
 
-def _loads_with_neighbours(inputs: Inputs, column: str) -> DataFrame:
+def _with_absent_rows(loads: DataFrame, block: Column | None, max_gap: timedelta) -> DataFrame:
+    """Add a row without a load for each half hour between two rows that are at most `max_gap` apart."""
+    at, following, step = F.unix_micros("date_utc"), F.unix_micros("load_id_after_at"), F.lit(micros(HALF_HOUR))
+    first = at + step - F.pmod(at, step)
+    absent = F.when((first < following) & (following - at <= micros(max_gap)), F.sequence(first, following - 1, step))
+    ticks = F.explode(F.array_prepend(F.coalesce(absent, F.array()), at))
+    rows = with_nearest_known(loads, ["series"], "date_utc", block, ["load_id"]).withColumn("tick", ticks)
+    load = F.when(F.col("tick") == at, F.col("load_mw"))
+    return rows.select("series", F.timestamp_micros("tick").alias("date_utc"), load.alias("load_mw"))
+
+
+def _loads_with_neighbours(inputs: Inputs, column: str, absent_within: timedelta | None = None) -> DataFrame:
     """Current loads with their baseline, and the nearest known `load_mw` or `residual` on either side."""
 
     def of_group(series: KeyGroup) -> DataFrame:
         loads = latest_versions(series.gather(series.rows), LOAD_KEY, "load_id")
-        rows = with_baseline(loads.withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
         block = time_block("date_utc", DAY) if series.heavy else None
+        if absent_within:
+            loads = _with_absent_rows(loads, block, absent_within)
+        rows = with_baseline(loads.withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
         return with_nearest_known(rows, ["series"], "date_utc", block, [column])
 
     return per_key_group(load_records(inputs), ["series"], of_group)
@@ -54,7 +67,8 @@ def fill_load_gaps(spark: SparkSession, data_dir: str, max_gap: timedelta = DAY)
     """Estimate each missing load, so that energy reports need not leave meter outages out.
 
     A straight line would cut through the daily peak. So the estimate is the baseline, "bridged" to the
-    loads on either side by interpolating their residuals if those are at most `max_gap` apart.
+    loads on either side by interpolating their residuals if those are at most `max_gap` apart. A half hour
+    without any row counts as missing too, unless the rows around it are further apart than that.
     """
     at, start, end = (F.unix_micros(name) for name in ("date_utc", "residual_before_at", "residual_after_at"))
     before, after = F.col("residual_before"), F.col("residual_after")
@@ -62,7 +76,7 @@ def fill_load_gaps(spark: SparkSession, data_dir: str, max_gap: timedelta = DAY)
     method = F.when(F.col("baseline").isNull(), "none").when(bridge.isNull(), "baseline").otherwise("bridged")
     estimate = F.col("baseline") + F.coalesce(bridge, F.lit(0.0))
     return (
-        _loads_with_neighbours(Inputs(spark, data_dir), "residual")
+        _loads_with_neighbours(Inputs(spark, data_dir), "residual", absent_within=max_gap)
         .where(F.col("load_mw").isNull())
         .select("series", "date_utc", estimate.alias("estimate_mw"), method.alias("method"))
     )

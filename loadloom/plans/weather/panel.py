@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.timestamps import utc_date
 from loadloom.operators.interpolate import fill_tracks
-from loadloom.operators.quality import null_profile, prune_sparse_columns
+from loadloom.operators.quality import count_known, judge_counts, null_profile, prune_sparse_columns
 from loadloom.operators.skew import task_row_limit
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.operators.weights import weighted_rollup
@@ -49,7 +49,7 @@ def series_in_scope(inputs: Inputs, scope: Scope) -> DataFrame | None:
     return mapped_series(inputs) if scope == "metros" else None
 
 
-def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame) -> DataFrame:
+def _served_series(inputs: Inputs, scope: Scope, counts: DataFrame, timeline: DataFrame) -> DataFrame:
     """The manifest, along with each series' `SOURCE` and the number of `bundles` for its region's stations."""
     settings, year = inputs.settings, F.year(utc_date("date_utc"))
     series = (
@@ -63,7 +63,7 @@ def _served_series(inputs: Inputs, scope: Scope, readings: DataFrame, timeline:
         mapped = series.join(mapped_series(inputs), "series", "left")
         placed = mapped.withColumn("nom_reg", F.coalesce("nom_reg", "series"))
     return (
-        placed.join(null_profile(readings, "nom_reg", settings.measures, settings.max_missing_pct), "nom_reg", "left")
+        placed.join(judge_counts(counts, settings.max_missing_pct), "nom_reg", "left")
         .where("numer_sta IS NOT NULL OR measures IS NOT NULL")
         .selectExpr(
             "nom_reg",
@@ -126,11 +126,24 @@ class Panel:
         return cls.of(inputs, scope, *stored)
 
     @classmethod
-    def of(cls, inputs: Inputs, scope: Scope, readings: DataFrame, timeline: DataFrame, weights: DataFrame) -> "Panel":
-        """Work out which stations and measures serve which series, from tables that are stored already."""
+    def of(
+        cls,
+        inputs: Inputs,
+        scope: Scope,
+        readings: DataFrame,
+        timeline: DataFrame,
+        weights: DataFrame,
+        counts: DataFrame | None = None,
+    ) -> "Panel":
+        """Work out which stations and measures serve which series, from tables that are stored already.
+
+        If the readings are only some of their regions', `counts` must be what `count_known` gives for all of them.
+        """
+        if counts is None:
+            counts = count_known(readings, "nom_reg", inputs.settings.measures)
         served, sites, block_rows = side_by_side(
             inputs.spark,
-            lambda: materialize(_served_series(inputs, scope, readings, timeline)),
+            lambda: materialize(_served_series(inputs, scope, counts, timeline)),
             lambda: materialize(join_weights(readings.select(*SITE).distinct(), weights)),
             lambda: task_row_limit(inputs.spark, readings.count()),
         )
@@ -141,20 +154,24 @@ class Panel:
         """Per series: `length`, `first_year`, `last_year`, `nom_reg`, the `measures` kept there, and `is_mapped`."""
         return self.served.drop("assigned", "bundles")
 
-    def station_grid(self) -> DataFrame:
-        """Every station at every position of its series. A region's gaps are all filled, a metro's short ones.
+    def aligned(self, pruned: bool = True) -> DataFrame:
+        """Each reading at its `pos` in every series that it serves, if `pruned` without the measures given up there.
 
         A reading meets series only in the join on its instant. So a busy station that many metros share
         yields no more rows than their timelines have.
         """
-        measures = self.settings.measures
+        measures = self.settings.measures if pruned else ()
         readings = prune_sparse_columns(self.readings, self.offers, SITE, "measures", measures)
         instants = self.timeline.join(self.served.select("series", *SOURCE), "series")
+        return align_observations(readings, instants, SOURCE, "date_utc", ["series"])
+
+    def station_grid(self) -> DataFrame:
+        """Every station at every position of its series. A region's gaps are all filled, a metro's short ones."""
         return fill_tracks(
-            _with_track_keys(align_observations(readings, instants, SOURCE, "date_utc", ["series"])),
+            _with_track_keys(self.aligned()),
             _with_track_keys(self.tracks),
             keys=["track", "bundle"],
-            columns=[*measures, *METRO_FEATURES],
+            columns=[*self.settings.measures, *METRO_FEATURES],
             limit=F.when(F.col("is_mapped"), self.settings.fill_limit),
             carry=["series", "numer_sta", "is_mapped"],
             shuffle_by=["bundle"],

@@ -29,7 +29,7 @@ class Settings:
         holidays_from: The first day for which the school holiday calendar is trusted.
         zero_fill: Treat a region's load like its weather: multiply it by the station weights, and let
             every missing sum be 0. This biases the baseline low and only serves to match older results.
-        date_title: If given, the forecast file keeps only the date of each template row, under this title.
+        date_title: If given, the template is not a table but a CSV with its dates under this title.
     """
 
     cutoff: datetime = datetime(2021, 12, 31, 22, 30, tzinfo=UTC)

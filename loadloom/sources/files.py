@@ -1,6 +1,8 @@
 """Small file operations on whichever file system the cluster uses."""
 
 import fnmatch
+import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +29,19 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def signature(self) -> tuple[int, int, int] | None:
-        """Bytes, number of files and, for a file, its time: a cheap way to notice that a path was rewritten."""
+    def signature(self) -> str | None:
+        """A digest of the name, length and time of every file here, to notice that a path was rewritten."""
         if not self.exists():
             return None
-        content, status = self._fs.getContentSummary(self._path), self._fs.getFileStatus(self._path)
-        # Object stores make up the time of a folder anew on every call.
-        return content.getLength(), content.getFileCount(), status.getModificationTime() if status.isFile() else 0
+        return hashlib.sha256(repr(sorted(self._files(self._path, ""))).encode()).hexdigest()
+
+    def _files(self, path, prefix: str) -> Iterator[tuple[str, int, int]]:
+        for entry in self._fs.listStatus(path):
+            name = f"{prefix}/{entry.getPath().getName()}"
+            if entry.isDirectory():
+                yield from self._files(entry.getPath(), name)
+            else:
+                yield name, entry.getLen(), entry.getModificationTime()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

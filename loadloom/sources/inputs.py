@@ -29,6 +29,7 @@ SCHEMAS = {
     "load_history": (
         "load_id bigint, series string, date_utc timestamp_ltz, load_mw double, received_at timestamp_ltz"
     ),
+    "national_load": "date_utc timestamp_ltz, load_mw double",
     "load_files": "file_id bigint, line_no int, file_name string, line_text string",
     "departments": f"codreg string, reg string, coddep string, dep string, {_CENSUS_COUNTS}",
     "region_census": f"codreg string, reg string, {_CENSUS_COUNTS}",
@@ -127,12 +128,11 @@ class Inputs:
         side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names if name not in self._tables))
         return self
 
-    def replacing(self, **tables: DataFrame) -> "Inputs":
-        """The same inputs, with frames standing in for some of the tables."""
-        return Inputs(self.spark, self.folder, self.settings, {**self._tables, **tables})
+    def replacing(self, settings: Settings | None = None, **tables: DataFrame) -> "Inputs":
+        """The same inputs, with other settings or with frames standing in for some of the tables."""
+        return Inputs(self.spark, self.folder, settings or self.settings, {**self._tables, **tables})
 
     def measuring(self, *measures: str) -> "Inputs":
         """The same inputs with only some measures, so that a job does not shuffle and store the others."""
         reports = self["weather_obs"].drop(*(name for name in self.settings.measures if name not in measures))
-        settings = replace(self.settings, weather_measures=measures, site_measures=())
-        return Inputs(self.spark, self.folder, settings, {**self._tables, "weather_obs": reports})
+        return self.replacing(replace(self.settings, weather_measures=measures, site_measures=()), weather_obs=reports)

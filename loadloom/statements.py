@@ -1,7 +1,8 @@
 """The SQL statements that lie beside the jobs.
 
 Each `.sql` file says in plain DuckDB SQL what the job of the same name returns, with no regard for
-scale, and the tests hold the job to it. A file may select from others that its `-- uses:` line names.
+scale, and the tests hold the job to it. A file may select from others that its `-- uses:` line names,
+and a `-- replacing:` line lets one of those stand in for a step further down.
 """
 
 import re
@@ -19,16 +20,23 @@ def statement_names() -> list[str]:
     return list(_files())
 
 
-def _steps(name: str) -> dict[str, str]:
+def _steps(path: Path) -> dict[str, str]:
     """A statement's text by its name, after the texts of everything that it uses."""
-    text, steps = _files()[name].read_text(encoding="utf-8"), {}
+    text, steps = path.read_text(encoding="utf-8"), {}
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):
-            steps |= _steps(used)
-    return steps | {name: text}
+            steps |= _steps(_files()[used])
+    for step, stand_in in re.findall(r"^-- replacing: (\w+) by (\w+)$", text, re.MULTILINE):
+        steps[step] = f"SELECT * FROM {stand_in}\n"
+    return steps | {path.stem: text}
+
+
+def with_steps(path: Path) -> str:
+    """The statement in a file as one self-contained query over views that are named like the input tables."""
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(path).items())
+    return f"WITH {steps}\nSELECT * FROM {path.stem}"
 
 
 def statement(name: str) -> str:
-    """One self-contained query over views that are named like the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """The same for the statement of one of the library's jobs or steps."""
+    return with_steps(_files()[name])

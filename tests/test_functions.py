@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import calendar_fields, cyclic_encode, iso_year, season_flag
 from loadloom.functions.csv_text import quote_field, split_fields
-from loadloom.functions.names import decode_file_stem, encode_file_stem, folder_label, series_level
+from loadloom.functions.names import decode_file_stem, encode_file_stem, folder_label, is_shortened, series_level
 from loadloom.functions.numeric import fill_missing, recompose_forecast, residual
 from loadloom.functions.timestamps import DAY, local_day_minutes, parse_timestamp, strip_timezone, truncate_time
 from tests.support import at
@@ -93,10 +93,12 @@ def test_the_metro_marker_is_case_sensitive(spark):
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.text(max_size=150), max_size=20))
 def test_any_name_survives_as_a_file_name(spark, names):
-    names = [*names, "", "~", "..", "_a", "a/b", "100%25", "a+b c", "é" * 400]
+    names = [*names, "", "..", "_a", "a/b:c", "100%25", "%/", "%2Eipynb_checkpoints", "a.ipynb_checkpoints", "é" * 400]
     stems = evaluate(spark, encode_file_stem, names, "string")
-    assert evaluate(spark, decode_file_stem, stems, "string") == names
-    assert all(0 < len(part) <= 200 and part.isascii() and part[0] not in "._" for part in "/".join(stems).split("/"))
+    decoded, shortened = (evaluate(spark, read, stems, "string") for read in (decode_file_stem, is_shortened))
+    assert all(cut or back == name for name, back, cut in zip(names, decoded, shortened)) and not any(shortened[-9:-1])
+    assert len(set(stems)) == len(set(names))
+    assert all(len(f"{stem}.csv".encode()) <= 255 and not {"/", ":", "\0"} & set(stem) for stem in stems)
 
 
 def test_folder_labels_tell_similar_names_apart(spark):

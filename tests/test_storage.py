@@ -1,5 +1,6 @@
 """Input schemas, settings, scratch space and stored tables."""
 
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -160,3 +161,14 @@ def test_a_stage_runs_again_only_when_its_input_parameters_or_output_changed(spa
     for changed in (source, target):
         changed.write_text("bb")
         assert [runs_with(1), runs_with(1)] == [True, False]
+
+
+def test_a_change_of_the_same_size_inside_a_folder_runs_the_stage_again(spark, tmp_path):
+    part, runs = tmp_path / "loads/year=2021/part", []
+    part.parent.mkdir(parents=True)
+    for load in ("100", "900"):
+        part.write_text(load)
+        os.utime(part, (0, int(load)))
+        for _ in range(2):
+            Stages(spark, str(tmp_path)).run("read", lambda: runs.append(part.read_text()), [f"{tmp_path}/loads"], [])
+    assert runs == ["100", "900"]
