@@ -21,6 +21,8 @@ RUNTIME_DEFAULTS = {
     # broadcast, and is worth splitting.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A stream's tables have a folder per period. Listing some tens of them is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Adaptive plans number their stages differently from run to run. Without the number in the class
     # name, a repeated plan, such as that of each micro-batch, reuses its compiled code.
     "spark.sql.codegen.useIdInClassName": "false",

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loadloom.functions.names import folder_label
 from loadloom.operators.skew import join_summary
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 # This many upserts are merged into one version, as are this many such merges, and so on. A read then
 # opens few versions and a row is rewritten few times, however long a stream runs.
 MERGE_WIDTH = 8
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
 
 
 class Version(NamedTuple):
@@ -40,6 +41,7 @@ class Version(NamedTuple):
     schema: dict | None = None
     key: Sequence[str] = ()
     new_flag: str | None = None
+    split_by: str | None = None
 
 
 def _commit_name(number: int, merges: int | None) -> str:
@@ -114,8 +116,8 @@ class Table:
 
     Args:
         key: The columns that upserts match on. They must not be null. A reader need not name them.
-        split_by: A text column; each of its values gets a folder of its own.
-        sort_by: Columns to sort each file by, so that filters on them skip row groups.
+        split_by: A column each of whose values gets a folder of its own, which a filter on it opens alone.
+        sort_by: Columns to sort each file by, so that filters on them skip most of it.
     """
 
     def __init__(
@@ -208,22 +210,34 @@ class Table:
         return self._scan(version, subfolder).withColumn("_version", F.lit(version.number))
 
     def _publish(self, rows: DataFrame, new_flag: str | None = None, **details) -> Version:
-        arranged, folders = rows, []
+        arranged, folders, options = rows, [], {}
         if new_flag:
             arranged, rows, folders = rows.fillna(False, [new_flag]), rows.drop(new_flag), [new_flag]
         if self.split_by:
             # Rebalancing gathers each folder's rows, but spreads an oversized folder over several tasks.
-            folders.append(f"{self.split_by}_folder")
-            arranged = arranged.withColumn(folders[-1], folder_label(F.col(self.split_by)))
-            arranged = arranged.hint("rebalance", folders[-1])
+            labels = _labels(rows.schema, self.split_by)
+            folders += labels or [self.split_by]
+            arranged = arranged.withColumns(labels).hint("rebalance", folders[-1])
         if self.sort_by:
-            arranged = arranged.sortWithinPartitions(*folders, *self.sort_by)
-        details |= {"schema": rows.schema.jsonValue(), "key": self.key, "new_flag": new_flag}
-        return self.versions.publish(arranged.write.partitionBy(*folders).parquet, **details)
+            arranged, options = arranged.sortWithinPartitions(*folders, *self.sort_by), _SMALL_PAGES
+        details |= {"schema": rows.schema.jsonValue(), "key": self.key, "new_flag": new_flag, "split_by": self.split_by}
+        return self.versions.publish(arranged.write.options(**options).partitionBy(*folders).parquet, **details)
 
     def _scan(self, version: Version, subfolder: str = "") -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(self.versions.locate(version) + subfolder, recursiveFileLookup=True)
+        schema, root = StructType.fromJson(version.schema), self.versions.locate(version)
+        labels = _labels(schema, version.split_by)
+        reader = self.spark.read.schema(StructType([*schema, *(StructField(name, StringType()) for name in labels)]))
+        rows = reader.option("basePath", root).parquet(root + subfolder)
+        # This holds for every row. Saying so lets Spark turn a filter on the text into one on its folder.
+        for name, label in labels.items():
+            rows = rows.where(F.col(name) == label)
+        return rows.select(*schema.names)
+
+
+def _labels(schema: StructType, split_by: str | None) -> dict[str, Column]:
+    """A number names its folder itself, but a text needs a label that is safe in a path."""
+    is_text = split_by and schema[split_by].dataType == StringType()
+    return {f"{split_by}_folder": folder_label(F.col(split_by))} if is_text else {}
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.functions.calendar import SLOT, calendar_fields
-from loadloom.operators.baseline import attach_baseline, seasonal_profile
+from loadloom.operators.baseline import seasonal_profile
 from loadloom.operators.relational import split_by_time
 from loadloom.operators.versions import latest_versions
 from loadloom.plans.current import LOAD_KEY, known_loads
@@ -18,7 +18,7 @@ from loadloom.sources.load_files import classify_lines, rejected_text
 from loadloom.sources.scratch import materialize
 from loadloom.sources.table import Table
 from loadloom.sources.text_files import locate_lines, number_lines
-from loadloom.streaming.job import CurrentRecords, StreamJob
+from loadloom.streaming.job import BATCH_BYTES, CurrentRecords, StreamJob, near
 
 ALERTS_AFTER = datetime(2020, 12, 31, 22, 30, tzinfo=UTC)
 ALERT_SHARE = 0.25
@@ -32,16 +32,16 @@ class SeasonalProfile(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str | None = None):
         super().__init__(inputs, folder)
-        # Stored by week and weekday, the loads of one slot lie together across all years.
-        fields = calendar_fields("date_utc")
-        day = fields["iso_week"] * 7 + fields["iso_weekday"]
-        self.loads = CurrentRecords(inputs, f"{self.folder}/loads", LOAD_KEY, "load_id", period=day)
+        # Stored by week of the year, the loads of one slot lie together across all years.
+        week = calendar_fields("date_utc")["iso_week"]
+        self.loads = CurrentRecords(inputs, f"{self.folder}/loads", LOAD_KEY, "load_id", period=week)
         self.profile = Table(self.spark, f"{self.folder}/profile", key=["series", *SLOT])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         changes = self.loads.upsert(batch.select(*LOAD_KEY, "load_id", "load_mw"), number)
         slots = (
             self.loads.around(changes)
+            .join(changes.select("period", "series").distinct(), ["period", "series"], "left_semi")
             .withColumns(calendar_fields("date_utc"))
             .groupBy(*self.profile.key)
             .agg(F.count("load_mw").alias("n_loads"), F.avg("load_mw").alias("baseline"), F.max("batch").alias("batch"))
@@ -64,7 +64,7 @@ class LoadAlerts(StreamJob):
         self.loads = CurrentRecords(inputs, f"{self.folder}/loads", LOAD_KEY, "load_id")
         self.alerts = Table(self.spark, f"{self.folder}/alerts", key=LOAD_KEY)
         # The baseline is stored with the alerts, so that a restarted job compares with the same one.
-        self.baseline = Table(self.spark, f"{self.folder}/baseline")
+        self.baseline = Table(self.spark, f"{self.folder}/baseline", split_by="iso_week", sort_by=["series"])
         if not self.baseline.exists():
             settled, _ = split_by_time(known_loads(inputs), "date_utc", after)
             self.baseline.overwrite(seasonal_profile(settled, ["series"], "load_mw"))
@@ -73,8 +73,9 @@ class LoadAlerts(StreamJob):
         _, later = split_by_time(batch.select(*LOAD_KEY, "load_id", "load_mw"), "date_utc", self.after)
         changes = self.loads.upsert(later, number, remember=["load_id"])
         excess = F.col("load_mw") - F.col("baseline")
+        slotted = changes.withColumns(calendar_fields("date_utc"))
         alerts = (
-            attach_baseline(changes.withColumns(calendar_fields("date_utc")), self.baseline.read(), ["series"])
+            slotted.join(near(self.baseline.read(), slotted, "iso_week", "series"), [*SLOT, "series"])
             .where(F.abs(excess) > ALERT_SHARE * F.abs("baseline") + _ALERT_SLACK_MW)
             .withColumn("direction", F.when(excess > 0, "high").otherwise("low"))
             .select("series", "date_utc", "load_id", "load_mw", "baseline", "direction")
@@ -124,11 +125,13 @@ class LoadFileIngest(StreamJob):
         return self.loads.read().where(in_span).join(offers, LOAD_KEY, "left_semi")
 
     def watch_csv(self, inbox: str, **trigger) -> StreamingQuery:
-        """Follow a folder of CSV files, whose names start with their `file_id`, such as `1042-march.csv`."""
-        arrivals = self.spark.readStream.text(inbox, lineSep="\n", pathGlobFilter="[0-9]*.csv")
+        """Follow a folder of CSV files, whose names must start with their `file_id`, such as `1042-march.csv`."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+        arrivals = reader.text(inbox, lineSep="\n", pathGlobFilter="*.csv")
 
         def as_lines(batch: DataFrame) -> DataFrame:
-            file_id = F.regexp_extract("path", r"/(\d+)[^/]*$", 1).cast("bigint")
+            number = F.regexp_extract("path", r"/(\d+)[^/]*$", 1).try_cast("bigint")
+            file_id = F.coalesce(number, F.raise_error(F.concat(F.lit("no file id in the name of "), "path")))
             return materialize(number_lines(batch).withColumn("file_id", file_id).drop("path"))
 
         return self.start(locate_lines(arrivals), as_lines, **trigger)

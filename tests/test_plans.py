@@ -10,6 +10,7 @@ from loadloom.jobs import all_jobs
 from loadloom.operators.ordered import with_nearest_known
 from loadloom.operators.scaling import minmax_scale
 from loadloom.plans.features.dataset import feature_matrix
+from loadloom.sources.table import Table
 from tests.support import assert_same_rows, at, stated_table
 from tests.world import NORTH, awkward_tables, write_tables
 
@@ -62,6 +63,15 @@ def test_features_are_built_in_the_jvm_from_only_the_columns_they_need(spark, aw
     assert not re.search("Python|Arrow|Pandas|temps_present|received_at", "".join(plans))
 
 
+@pytest.mark.parametrize(("column", "condition"), [("series", "series = 'Zone/3'"), ("period", "period = 3")])
+def test_a_filter_on_a_split_table_opens_one_folder(spark, tmp_path, column, condition):
+    rows = spark.range(50).selectExpr("id", "concat('Zone/', id % 5) AS series", "id % 5 AS period")
+    Table(spark, tmp_path, split_by=column).overwrite(rows)
+    found = Table(spark, tmp_path).read().where(condition)
+    assert len(found.collect()) == most_rows(found._jdf.queryExecution().executedPlan()) == 10
+    assert re.search(rf"PartitionFilters: \[[^\]]*\({column}\w*#\w+ = ", plan_of(found))
+
+
 def test_a_dominant_series_and_station_are_divided_and_give_the_same_features(spark, tmp_path, plans):
     tables = awkward_tables()
     for step in range(20_000):

@@ -8,12 +8,12 @@ from loadloom.sources.inputs import Inputs
 from loadloom.streaming.forecast import ForecastRefresh
 from loadloom.streaming.loads import LoadAlerts, LoadFileIngest, SeasonalProfile
 from loadloom.streaming.weather import MetroGapFill, RegionalWindows, StationSessions, StationStates
-from tests.support import assert_same_rows, at, rows_of, stated_table, stopping_before_commit
+from tests.support import Stopped, assert_same_rows, at, rows_of, stated_table, stopping_before_commit
 from tests.world import NORTH, SOUTH, awkward_tables, write_tables
 
 # Each job with its source, its statement, and the table that it commits last in a batch.
 JOBS = {
-    StationStates: ("weather_obs", "stream_weather_upsert", "station_weeks"),
+    StationStates: ("weather_obs", "stream_weather_upsert", "station_periods"),
     RegionalWindows: ("weather_obs", "stream_regional_weather", "regional_windows"),
     StationSessions: ("weather_obs", "stream_station_sessions", "sessions"),
     MetroGapFill: ("weather_obs", "stream_metro_gap_fill", "metro_temperature"),
@@ -64,6 +64,7 @@ def test_the_result_is_right_after_every_single_report(spark, tmp_path, job):
         [report(9001, at("2022-01-04", 3), temp_c=-5.0)],
         [report(9002, at("2022-01-04", 25), temp_c=30.0)],
         [report(9003, at("2022-01-04", 25), temp_c=30.0, nom_reg=SOUTH)],
+        [report(9004, at("2019-12-31", 94), temp_c=-9.0), report(9005, at("2021-12-31 22:00"))],
     ]
     for number, rows in enumerate(batches, start=1):
         running.apply(batch_of(spark, tmp_path / f"batch{number}", "weather_obs", rows), number)
@@ -71,6 +72,18 @@ def test_the_result_is_right_after_every_single_report(spark, tmp_path, job):
         assert_same_rows(running.result(), stated_table(JOBS[job][1], write_tables(tmp_path / f"seen{number}", tables)))
 
 
+def test_a_long_stream_with_a_stop_survives_the_merging_of_its_versions(spark, awkward, tmp_path):
+    inputs, lot = Inputs(spark, awkward), F.pmod(F.xxhash64("load_id"), F.lit(18)) + 1
+    for number in range(1, 19):
+        batch = inputs["load_history"].where(lot == number)
+        if number == 16:
+            with stopping_before_commit("profile"), pytest.raises(Stopped):
+                SeasonalProfile(inputs, tmp_path).apply(batch, number)
+        (job := SeasonalProfile(inputs, tmp_path)).apply(batch, number)
+    assert len(job.profile.versions.live()) == len(job.loads.table.versions.live()) == 4
+    assert_same_rows(job.result(), stated_table("stream_seasonal_baseline", awkward))
+
+
 def test_a_late_report_joins_two_sessions(spark, awkward, tmp_path):
     job, start = StationSessions(Inputs(spark, awkward), tmp_path), "2021-01-01"
     job.apply(batch_of(spark, tmp_path / "1", "weather_obs", [report(1, at(start)), report(2, at(start, 20))]), 1)
