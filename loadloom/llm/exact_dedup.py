@@ -27,6 +27,8 @@ _STATE_SETTINGS = {
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 
 
