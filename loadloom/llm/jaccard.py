@@ -11,6 +11,7 @@
 Shingles are compared by hashes of at least 52 bits. Two in a document of 20,000 words coincide once in 20 million.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -34,8 +35,9 @@ _COMMON_TOKEN = 1 << (_HASH_BITS + _WORD_BITS)
 _MIN_REPEATS, _MAX_COMMON = 8, 1_000_000
 _NO_HUB = np.iinfo(np.int64).max
 _TILE = ("hub", "low", "high")
-_BYTES_PER_SET = 512
-_SHINGLED_AT_ONCE = 4 << 20
+_TEXT_KEY = ["doc_id", "text_hash"]
+_OVERHEAD_PER_SET, _SETS_WORTH_A_BLOCK = 64, 100
+_SHINGLED_AT_ONCE = 500_000
 
 
 def _shorten(hashes: np.ndarray) -> np.ndarray:
@@ -105,6 +107,7 @@ def _sign(shingler: _Shingler, threshold: Threshold, batches: Iterator[pa.Record
                 "text_hash": batch["text_hash"],
                 "digest": pa.array([xxhash.xxh3_128_digest(row) for row in sets], pa.binary()),
                 "size": sets.lengths,
+                "witnesses": threshold.witnesses(threshold.smallest_partner(sets.lengths)),
                 "rare": prefixes.where(prefixes.values < _COMMON_TOKEN).to_arrow(),
                 "common": common.to_arrow(),
                 "hubs": shingler.hubs_of(common).to_arrow(),
@@ -113,36 +116,59 @@ def _sign(shingler: _Shingler, threshold: Threshold, batches: Iterator[pa.Record
 
 
 _SIGNATURE = (
-    "doc_id long, text_hash long, digest binary, size long, rare array<long>, common array<long>, hubs array<long>"
+    "doc_id long, text_hash long, digest binary, size long, witnesses long,"
+    " rare array<long>, common array<long>, hubs array<long>"
 )
 
 
-def _memberships(signatures: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each `doc_id` that a `hub` needs, with the tokens of its prefix that the hub has `owned`.
+def _shared_tokens(signatures: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each prefix `token` that another prefix may have too, with its `hub` if a pair could begin with it.
 
-    The list of a common token is never gathered, since its hub is known. The list of a rare one is short, and is
-    dropped unless two of its sets have sizes within each other's reach.
+    The list of a common token is never gathered, since its hub is known. The list of a rare one is short, and needs
+    no hub unless two of its sets have sizes within each other's reach.
     """
-    entries = signatures.select("doc_id", "size", F.posexplode("rare").alias("position", "token"))
+    entries = signatures.select("doc_id", "size", "witnesses", F.posexplode("rare").alias("position", "token"))
     size, same = F.col("size"), Window.partitionBy("token")
     reach = F.expr(f"(size - position) * {threshold.part + threshold.whole} DIV {threshold.part} - size")
     listed, pair_fits = F.count("*").over(same), F.max(size).over(same) <= F.min(reach).over(same)
-    useful = (listed > 1) & (pair_fits | (listed > 2) & (F.min(size).over(same) <= reach))
-    hub = F.when(useful, F.min("doc_id").over(same))
-    rare = entries.repartition("token").select("doc_id", "token", hub.alias("hub"))
-    common = signatures.select("doc_id", F.inline(F.arrays_zip("common", "hubs")))
-    return rare.dropna().union(common).groupBy("hub", "doc_id").agg(F.collect_set("token").alias("owned"))
+    hub = F.when(pair_fits | (listed > 2) & (F.min(size).over(same) <= reach), F.min("doc_id").over(same))
+    rare = entries.repartition("token").select("doc_id", "witnesses", "token", hub.alias("hub"), listed.alias("listed"))
+    common = signatures.select("doc_id", "witnesses", F.inline(F.arrays_zip("common", "hubs")))
+    return rare.where("listed > 1").drop("listed").union(common)
+
+
+def _memberships(signatures: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each set that a `hub` needs, with the tokens of its prefix that the hub has `owned`.
+
+    A set that shares fewer prefix tokens than a similar one would witness shares them by chance, and goes nowhere.
+    """
+    shared = _shared_tokens(signatures, threshold).repartition("doc_id").groupBy("doc_id", "hub")
+    by_hub = shared.agg(F.collect_set("token").alias("owned"), F.min("witnesses").alias("witnesses"))
+    plausible = F.sum(F.size("owned")).over(Window.partitionBy("doc_id")) >= F.col("witnesses")
+    members = by_hub.select("doc_id", F.when(plausible, F.col("hub")).alias("hub"), "owned").dropna()
+    return members.join(signatures.select(*_TEXT_KEY, "digest", "size", "copies"), "doc_id")
+
 
+def _tiles(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each hub's texts into blocks, and each block into one tile with every block, itself included.
 
-def _tiles(members: DataFrame, texts: DataFrame, tile_bytes: int) -> DataFrame:
-    """Deal each hub's texts into blocks, and each block into one tile with every block, itself included."""
-    weighed = members.join(texts.select("doc_id", "weight"), "doc_id").groupBy("hub")
-    large = weighed.agg(F.ceil(F.sum("weight") / tile_bytes).alias("blocks")).where("blocks > 1")
-    placed = members.join(lookup(large), "hub", "left").fillna(1, "blocks").join(texts, "doc_id")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-    placed = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-    return placed.drop("blocks", "facing").repartition(*_TILE).sortWithinPartitions(*_TILE, "size")
+    A crowded hub gets more blocks than memory asks for, until it has about a tile for every partition.
+    """
+    spread = math.isqrt(2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    to_fit = F.ceil(F.sum(F.col("size") + _OVERHEAD_PER_SET) / block_shingles)
+    to_share = F.least(F.ceil(F.count("*") / _SETS_WORTH_A_BLOCK), F.lit(spread))
+    hubs = members.groupBy("hub").agg(F.when(F.count("*") > 1, F.greatest(to_fit, to_share)).alias("blocks"))
+    placed = members.join(lookup(hubs.dropna()), "hub")
+    fetched = texts.join(lookup(placed.select(*_TEXT_KEY).distinct()), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+    return (
+        placed.join(fetched, _TEXT_KEY)
+        .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .drop("text_hash", "blocks", "facing")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "size")
+    )
 
 
 def _forest(join: SetJoin, ids: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,12 +187,12 @@ def _join_tiles(
     shingler: _Shingler, threshold: Threshold, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch, first in whole_groups(batches, *_TILE):
-        ids, copies, blocks, low, high, weights = (
-            batch[name].to_numpy() for name in ("doc_id", "copies", "block", "low", "high", "weight")
+        ids, copies, blocks, low, high, sizes = (
+            batch[name].to_numpy() for name in ("doc_id", "copies", "block", "low", "high", "size")
         )
         owned = Ragged(batch["owned"].values.to_numpy(), batch["owned"].offsets.to_numpy())
         bounds, roots, links = np.append(np.flatnonzero(first), len(batch)), ids.copy(), np.zeros_like(ids)
-        for some in slices(np.add.reduceat(weights, bounds[:-1]), _SHINGLED_AT_ONCE):
+        for some in slices(np.add.reduceat(sizes, bounds[:-1]), _SHINGLED_AT_ONCE):
             offset = bounds[some.start]
             sets = shingler.sets(batch["text"][offset : bounds[some.stop]])
             for start, stop in zip(bounds[some], bounds[1:][some]):
@@ -179,7 +205,9 @@ def _join_tiles(
         yield forest.filter(links > 0)
 
 
-def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, tile_bytes: int = 2 << 20) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, width: int = 5, similarity: float = 0.8, block_shingles: int = 500_000
+) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `n_links` of every document.
 
     A document's set is its distinct runs of `width` words, or its whole text as one shingle if that is shorter.
@@ -191,7 +219,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, til
     component. Repeated rows are copies like any others, and different texts under one id share their component.
 
     Args:
-        tile_bytes: About how much text a block of a large hub holds. It does not affect the result.
+        block_shingles: About the most shingles in a block of a large hub. It does not affect the result.
     """
     if width < 1:
         raise ValueError("a shingle has at least one word")
@@ -207,10 +235,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, til
     representatives = single.union(rows.where("doc_id = first").dropDuplicates(["digest"]))
 
     members = store(_memberships(representatives, threshold))
-    needed = representatives.join(members, "doc_id", "semi").select("doc_id", "text_hash", "digest", "size", "copies")
-    fetched = texts.join(lookup(needed), ["doc_id", "text_hash"]).drop("text_hash").dropDuplicates(["digest"])
-    fetched = store(fetched.withColumn("weight", F.octet_length("text") + F.lit(_BYTES_PER_SET).cast("long")))
-    tiles, schema = _tiles(members, fetched, tile_bytes), "digest binary, doc_id long, root long, links long"
+    tiles, schema = _tiles(members, texts, block_shingles), "digest binary, doc_id long, root long, links long"
     forests = store(tiles.mapInArrow(partial(_join_tiles, shingler, threshold), schema))
 
     links = lookup(forests.groupBy("digest").agg(F.sum("links").alias("links")))

@@ -34,9 +34,14 @@ class Threshold:
         """The fewest tokens that similar sets of two sizes share."""
         return -(-(size + other_size) * self.part // (self.part + self.whole))
 
+    def witnesses(self, size):
+        """How many of the tokens that a set shares with a similar one its prefix is sure to hold."""
+        return np.minimum(size, 2 + size // 64)
+
     def prefixes(self, sets: Ragged) -> Ragged:
-        """The first tokens of each ordered set, of which it shares one with every similar set."""
-        lengths = np.minimum(sets.lengths - self.smallest_partner(sets.lengths) + 1, sets.lengths)
+        """The first tokens of each ordered set: as many as a similar set may lack, and the witnesses."""
+        sizes = sets.lengths
+        lengths = np.minimum(sizes - self.smallest_partner(sizes) + self.witnesses(sizes), sizes)
         return Ragged(sets.values[spans(sets.bounds[:-1], lengths)], bounds_of(lengths))
 
 

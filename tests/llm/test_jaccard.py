@@ -55,8 +55,8 @@ def test_two_owners_of_tokens_find_every_pair_exactly_once(sets, similarity):
     assert sorted(found) == [(left, right) for left, right in pairs if similar(sets[left], sets[right], similarity)]
 
 
-@pytest.mark.parametrize("width, similarity, tile_bytes", [(5, 0.8, 2 << 20), (4, 0.85, 9000), (1, 0.7, 40_000)])
-def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, similarity, tile_bytes):
+@pytest.mark.parametrize("width, similarity, block_shingles", [(5, 0.8, 500_000), (4, 0.85, 1200), (1, 0.7, 5000)])
+def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, similarity, block_shingles):
     draw, chain, boilerplate = random.Random(width), prose("chain", 300).split(), prose("boilerplate", 50)
     texts = [
         *(edited(prose("large group", 120), number % 6, draw) for number in range(120)),
@@ -67,7 +67,7 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, similarit
     ]
     draw.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (None, "a b"), (-5, "b a"), (-5, "a b c"), (7, prose("large group", 121))]
-    groups = jaccard_groups(documents(spark, rows), width, similarity, tile_bytes)
+    groups = jaccard_groups(documents(spark, rows), width, similarity, block_shingles)
     assert in_order(groups.collect()) == all_pairs_join(rows, width, similarity)
 
 
