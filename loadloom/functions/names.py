@@ -67,3 +67,8 @@ def folder_label(name: Column) -> Column:
     """A short, recognizable and safe partition value for a name that may be null, empty or very long."""
     readable = F.regexp_replace(F.coalesce(name, F.lit("none")), "[^A-Za-z0-9]+", "-")
     return F.concat_ws("-", F.left(readable, F.lit(40)), F.hex(F.xxhash64(name)))
+
+
+def is_label_of(label: Column, name: Column) -> Column:
+    """Whether a `folder_label` is that of a name, judged by its hash alone, which is cheap."""
+    return F.substring_index(label, "-", -1) == F.hex(F.xxhash64(name))

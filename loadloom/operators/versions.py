@@ -24,25 +24,29 @@ def latest_versions(records: DataFrame, key: Sequence[str], record_id: str) -> D
     return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def _contested_versions(records: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
-    """The distinct records of the keys that have several rows, with their `count` and the key's `_winner`.
-
-    Such keys are rare, so they are found on the key columns alone before whole records are grouped.
-    """
+def _contested_keys(records: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
+    """The keys that have several rows, each with its `_winner`. They are rare, and found on the key columns alone."""
     keys = records.groupBy(*key).agg(F.count("*").alias("_rows"), F.max(record_id).alias("_winner"))
-    contested = materialize(keys.where(F.col("_rows") > 1))
+    return materialize(keys.where(F.col("_rows") > 1))
+
+
+def _versions_of(records: DataFrame, contested: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct records of contested keys, with their `count` and the key's `_winner`."""
     return records.join(contested, list(key)).groupBy(*records.columns, "_winner").count()
 
 
-def set_aside_versions(records: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
-    """The records that `latest_versions` leaves out, with a `reason` and the number of such rows.
+def split_versions(records: DataFrame, key: Sequence[str], record_id: str) -> tuple[DataFrame, DataFrame]:
+    """What `latest_versions` gives, and the records that it leaves out, from one grouping of the keys.
 
-    A "superseded" record lost to a higher id; a "repeated" one won but came more than once.
+    Those come with a `reason` and the number of such rows. A "superseded" record lost to a higher id; a "repeated"
+    one won but came more than once. Whole records are grouped only where a key has several.
     """
-    won = F.col(record_id) == F.col("_winner")
+    contested = _contested_keys(records, key, record_id)
+    versions, won = materialize(_versions_of(records, contested, key)), F.col(record_id) == F.col("_winner")
+    winners = versions.where(won).select(*records.columns).unionByName(records.join(contested, list(key), "left_anti"))
     reason = F.when(won, "repeated").otherwise("superseded").alias("reason")
     n_rows = (F.col("count") - won.cast("int")).alias("n_rows")
-    return _contested_versions(records, key, record_id).select(*records.columns, reason, n_rows).where("n_rows > 0")
+    return winners, versions.select(*records.columns, reason, n_rows).where("n_rows > 0")
 
 
 def newer_versions(records: DataFrame, stored: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
@@ -61,7 +65,7 @@ def newer_versions(records: DataFrame, stored: DataFrame, key: Sequence[str], re
 
 def repeated_keys(records: DataFrame, key: Sequence[str], record_id: str, values: Sequence[str]) -> DataFrame:
     """The keys with several rows: how many rows and ids, which id wins, and whether the values differ."""
-    versions = _contested_versions(records.select(*key, record_id, *values), key, record_id)
+    versions = _versions_of(records.select(*key, record_id, *values), _contested_keys(records, key, record_id), key)
     differs = [
         ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in values
     ]

@@ -8,7 +8,7 @@ from loadloom.operators.baseline import with_baseline
 from loadloom.operators.relational import filter_from_date, filter_in_list, project_columns
 from loadloom.operators.skew import KeyGroup, per_key_group
 from loadloom.operators.timeline import append_horizon, join_day_calendar, sort_by_time
-from loadloom.operators.versions import latest_versions, set_aside_versions
+from loadloom.operators.versions import latest_versions, split_versions
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.table import Table
 
@@ -49,16 +49,17 @@ def known_loads(inputs: Inputs) -> DataFrame:
     return current_loads(inputs).where(F.col("load_mw").isNotNull()).withColumns(calendar_fields("date_utc"))
 
 
-def set_aside_reports(inputs: Inputs, folder: str) -> None:
-    """Write the repeated and superseded station reports to `set_aside_reports`."""
-    rows = set_aside_versions(weather_reports(inputs), READING_KEY, "obs_id")
-    Table(inputs.spark, f"{folder}/set_aside_reports").overwrite(rows)
+def resolve_reports(inputs: Inputs, folder: str) -> DataFrame:
+    """The current readings. The repeated and superseded reports are written to `set_aside_reports`."""
+    readings, others = split_versions(weather_reports(inputs), READING_KEY, "obs_id")
+    Table(inputs.spark, f"{folder}/set_aside_reports").overwrite(others)
+    return readings
 
 
 def set_aside_loads(inputs: Inputs, folder: str) -> None:
     """Write the repeated and superseded load records to `set_aside_loads`."""
-    rows = set_aside_versions(load_records(inputs), LOAD_KEY, "load_id")
-    Table(inputs.spark, f"{folder}/set_aside_loads").overwrite(rows)
+    _, others = split_versions(load_records(inputs), LOAD_KEY, "load_id")
+    Table(inputs.spark, f"{folder}/set_aside_loads").overwrite(others)
 
 
 def _instants(inputs: Inputs, group: KeyGroup) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from loadloom.functions.numeric import position_in_range
 from loadloom.operators.baseline import with_baseline
 from loadloom.operators.quality import assemble_features
 from loadloom.operators.scaling import minmax_scale
-from loadloom.plans.current import series_instants, set_aside_loads, set_aside_reports, with_school_holidays
+from loadloom.plans.current import resolve_reports, series_instants, set_aside_loads, with_school_holidays
 from loadloom.plans.weather.panel import Panel, Scope, panel_tables
 from loadloom.session import side_by_side
 from loadloom.settings import CYCLIC_FEATURES, DAY_FLAGS, HOLIDAY_FLAGS, METRO_FEATURES, TARGET, Settings
@@ -148,8 +149,8 @@ def table_columns(settings: Settings, metro: bool) -> list[str]:
     return [*settings.measures, *own, *HOLIDAY_FLAGS, *CYCLIC_FEATURES, year, *DAY_FLAGS, "baseline", TARGET]
 
 
-def _feature_table(inputs: Inputs, scope: Scope) -> Features:
-    features = build_features(inputs, scope)
+def _feature_table(inputs: Inputs, scope: Scope, **options) -> Features:
+    features = features_of(Panel.build(inputs, scope, timeline_targets(inputs.settings), **options), inputs)
     columns = table_columns(inputs.settings, metro=scope == "metros")
     return replace(features, rows=features.rows.select("series", "date_utc", *columns))
 
@@ -157,11 +158,11 @@ def _feature_table(inputs: Inputs, scope: Scope) -> Features:
 def _publish_feature_table(inputs: Inputs, scope: Scope, output_dir: str | None) -> DataFrame:
     spark = inputs.check(*feature_tables(scope)).spark
     folder = f"{output_folder(spark, output_dir)}/{scope}"
+    store, resolve = FeatureStore(spark, folder, inputs.settings, split=True), partial(resolve_reports, folder=folder)
     with scratch_scope(spark):
-        stored, *_ = side_by_side(
+        stored, _ = side_by_side(
             spark,
-            lambda: FeatureStore(spark, folder, inputs.settings, split=True).overwrite(_feature_table(inputs, scope)),
-            lambda: set_aside_reports(inputs, folder),
+            lambda: store.overwrite(_feature_table(inputs, scope, resolve=resolve)),
             lambda: set_aside_loads(inputs, folder),
         )
     return stored.rows

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.operators.relational import stack
-from loadloom.plans.current import current_readings, set_aside_reports
+from loadloom.plans.current import current_readings, resolve_reports
 from loadloom.plans.weather.population import join_weights, population_weights
 from loadloom.session import side_by_side
 from loadloom.sources.inputs import Inputs
@@ -27,15 +27,12 @@ def ingest_weather_readings(spark: SparkSession, data_dir: str, output_dir: str
     Writes `readings`, and the repeated and superseded reports to `set_aside_reports`.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    weighted = join_weights(current_readings(inputs), materialize(population_weights(inputs)))
-    identity = ("numer_sta", "date_utc", "obs_id", "code_dep", "nom_reg")
-    readings = weighted.select(*identity, *inputs.settings.measures, "mois_de_l_annee", "ratio")
-    stored, _ = side_by_side(
-        spark,
-        lambda: Table(spark, f"{folder}/readings", split_by="nom_reg").overwrite(readings),
-        lambda: set_aside_reports(inputs, folder),
+    readings, weights = side_by_side(
+        spark, lambda: resolve_reports(inputs, folder), lambda: materialize(population_weights(inputs))
     )
-    return stored
+    identity = ("numer_sta", "date_utc", "obs_id", "code_dep", "nom_reg")
+    weighted = join_weights(readings, weights).select(*identity, *inputs.settings.measures, "mois_de_l_annee", "ratio")
+    return Table(spark, f"{folder}/readings", split_by="nom_reg").overwrite(weighted)
 
 
 def quarantine_impossible_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

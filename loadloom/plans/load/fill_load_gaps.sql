@@ -13,7 +13,8 @@ WITH steps AS (
     FROM (SELECT *, date_utc AT TIME ZONE 'UTC' AS utc FROM instants)
 ), walk AS (
     SELECT
-        *, epoch_us(date_utc) AS now, if(load_mw IS NULL, NULL, {'moment': now, 'residual': load_mw - baseline}) AS known
+        *, epoch_us(date_utc) AS now,
+        if(load_mw IS NULL, NULL, {'moment': now, 'residual': load_mw - baseline}) AS known
     FROM baselines
 ), gaps AS (
     SELECT *, lag(known IGNORE NULLS) OVER track AS a, lead(known IGNORE NULLS) OVER track AS b

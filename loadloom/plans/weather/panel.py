@@ -1,6 +1,6 @@
 """Weather on the timeline of each series: all stations of a region, or the one station of a metro."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -13,7 +13,7 @@ from loadloom.operators.quality import count_known, judge_counts, null_profile,
 from loadloom.operators.skew import task_row_limit
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.operators.weights import weighted_rollup
-from loadloom.plans.current import regional_readings, timelines
+from loadloom.plans.current import current_readings, regional_readings, timelines
 from loadloom.plans.weather.population import join_weights, population_weights
 from loadloom.session import side_by_side
 from loadloom.settings import METRO_FEATURES, Settings
@@ -114,12 +114,18 @@ class Panel:
     block_rows: int
 
     @classmethod
-    def build(cls, inputs: Inputs, scope: Scope, targets: Sequence[str] = ()) -> "Panel":
-        """Resolve both feeds. `targets` are the columns that `timelines` is to add."""
+    def build(
+        cls,
+        inputs: Inputs,
+        scope: Scope,
+        targets: Sequence[str] = (),
+        resolve: Callable[[Inputs], DataFrame] = current_readings,
+    ) -> "Panel":
+        """Resolve both feeds, the reports with `resolve`. `targets` are the columns that `timelines` is to add."""
         inputs.check(*panel_tables(scope))
         stored = side_by_side(
             inputs.spark,
-            lambda: materialize(regional_readings(inputs).drop("obs_id")),
+            lambda: materialize(resolve(inputs).dropna(subset="nom_reg").drop("obs_id")),
             lambda: materialize(timelines(inputs, *targets, only=series_in_scope(inputs, scope))),
             lambda: materialize(population_weights(inputs)),
         )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loadloom.functions.names import folder_label
+from loadloom.functions.names import folder_label, is_label_of
 from loadloom.operators.skew import join_summary
 from loadloom.sources.files import Location
 
@@ -229,8 +229,8 @@ class Table:
         reader = self.spark.read.schema(StructType([*schema, *(StructField(name, StringType()) for name in labels)]))
         rows = reader.option("basePath", root).parquet(root + subfolder)
         # This holds for every row. Saying so lets Spark turn a filter on the text into one on its folder.
-        for name, label in labels.items():
-            rows = rows.where(F.col(name) == label)
+        for label in labels:
+            rows = rows.where(is_label_of(F.col(label), F.col(version.split_by)))
         return rows.select(*schema.names)
 
 

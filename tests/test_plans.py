@@ -69,7 +69,7 @@ def test_a_filter_on_a_split_table_opens_one_folder(spark, tmp_path, column, con
     Table(spark, tmp_path, split_by=column).overwrite(rows)
     found = Table(spark, tmp_path).read().where(condition)
     assert len(found.collect()) == most_rows(found._jdf.queryExecution().executedPlan()) == 10
-    assert re.search(rf"PartitionFilters: \[[^\]]*\({column}\w*#\w+ = ", plan_of(found))
+    assert re.search(rf"PartitionFilters: \[[^\]]*{column}\w*#[^\]]* = ", plan_of(found))
 
 
 def test_a_dominant_series_and_station_are_divided_and_give_the_same_features(spark, tmp_path, plans):
