@@ -9,8 +9,9 @@ import xxhash
 
 from loadloom.llm.ragged import Ragged, bounds_of, run_starts, slices
 
-# Working arrays take some tens of bytes per byte of text.
-BATCH_BYTES = 4 << 20
+# Working arrays take some tens of bytes per byte of text. Counting takes more at once, since more then repeats.
+BATCH_BYTES = 1 << 20
+COUNTING_BYTES = 5 << 20
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

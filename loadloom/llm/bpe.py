@@ -1,10 +1,12 @@
 """BPE encoding that reuses the work on text that documents share, and decoding.
 
-A rolling hash cuts texts into chunks by their content, so a shared passage is cut alike wherever it stands, and a
-task encodes each distinct chunk once. A cut may fall inside a token. So the text on both sides of each join is
-encoded again as one, and where the ids disagree the two sides are fused, which puts their outer joins in doubt.
-This goes on until every join agrees. The ids are then those of the whole text, because a sequence of tokens is the
-BPE encoding exactly if each two neighbours are (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
+A rolling hash cuts texts into chunks by their content, so a shared passage is cut alike wherever it stands. The
+chunks that the corpus shares most are encoded once for all tasks, and any other once by each task that meets it.
+
+A cut may fall inside a token. So the text on both sides of each join is encoded again as one, and where the ids
+disagree the two sides are fused, which puts their outer joins in doubt. This goes on until every join agrees. The
+ids are then those of the whole text, because a sequence of tokens is the BPE encoding exactly if each two
+neighbours are (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
 """
 
 import os
@@ -20,21 +22,48 @@ from tokenizers import Tokenizer
 
 from loadloom.llm.batches import by_text_size, cut, objects, utf8
 from loadloom.llm.ragged import Ragged, bounds_of, rolling_hash, run_starts
-from loadloom.llm.tables import texts_of
+from loadloom.llm.tables import count_floor, lookup, store, texts_of
 from loadloom.llm.vocabulary import Memo, encode_in_pieces, read_definition, word_breaks, word_by_word
 
 _HASH_WINDOW = 8
 # Splitting a text looks a few characters ahead. A chunk is longer than that, so only its neighbours affect it.
 _MIN_CHUNK_BYTES = 16
-_WORDS_AT_ONCE = 4096
+# A shorter piece is encoded in less time than it takes to count it.
+_MIN_SHARED_BYTES = 64
+_WORDS_AT_ONCE = 512
+_REMEMBERED_BYTES = 8 << 20
+
 
+class Chunker:
+    """Cuts where the hash of the preceding bytes is small, about every `chunk_bytes`."""
+
+    def __init__(self, definition: str, chunk_bytes: int):
+        specials = Tokenizer.from_str(definition).get_added_tokens_decoder().values()
+        self.min_bytes = max([_MIN_CHUNK_BYTES, *(len(token.content.encode()) for token in specials)])
+        self.chunk_bytes = chunk_bytes
 
-def content_cuts(data: np.ndarray, chunk_bytes: int, min_bytes: int) -> np.ndarray:
-    """The character boundaries at which the hash of the preceding bytes is small, at least `min_bytes` apart."""
-    hashes = rolling_hash(data[:-1].astype(np.uint32), _HASH_WINDOW)
-    cuts = np.flatnonzero(hashes <= 0xFFFFFFFF // chunk_bytes) + _HASH_WINDOW
-    cuts = cuts[data[cuts] & 0xC0 != 0x80]
-    return cuts[np.diff(cuts, prepend=-min_bytes) >= min_bytes]
+    def cuts(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of all pieces of some UTF-8 texts, and those joins among them that lie inside a word.
+
+        The broken words at the ends of a chunk are pieces apart from its body, which a repair then leaves alone.
+        """
+        data, breaks = texts.values, word_breaks(texts)
+        hashes = rolling_hash(data[:-1].astype(np.uint32), _HASH_WINDOW)
+        joins = np.flatnonzero(hashes <= 0xFFFFFFFF // self.chunk_bytes) + _HASH_WINDOW
+        joins = joins[data[joins] & 0xC0 != 0x80]
+        joins = joins[np.diff(joins, prepend=-self.min_bytes) >= self.min_bytes]
+        before, after = breaks[np.searchsorted(breaks, joins, "right") - 1], breaks[np.searchsorted(breaks, joins)]
+        cuts = np.sort(np.concatenate([texts.bounds, joins, before, after]))
+        return cuts[run_starts(cuts)], joins[before != after]
+
+    def bodies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The `doc_id` and `text` of every piece that is worth sharing."""
+        for batch in by_text_size(batches):
+            texts = utf8(batch["text"])
+            cuts, _ = self.cuts(texts)
+            pieces = np.flatnonzero(np.diff(cuts) >= _MIN_SHARED_BYTES)
+            owners = batch["doc_id"].take(np.searchsorted(texts.bounds, cuts[pieces], "right") - 1)
+            yield pa.record_batch({"doc_id": owners, "text": cut(texts.values, cuts).take(pieces).cast(pa.string())})
 
 
 def _rows_differ(left: Ragged, right: Ragged) -> np.ndarray:
@@ -45,28 +74,29 @@ def _rows_differ(left: Ragged, right: Ragged) -> np.ndarray:
     return differ
 
 
+def _library_ids(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+    words, parts = objects(words).tolist(), []
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        encodings = tokenizer.encode_batch_fast(words[start : start + _WORDS_AT_ONCE], add_special_tokens=False)
+        parts.append(Ragged.of_lists([encoding.ids for encoding in encodings]))
+    values, lengths = zip(*((part.values, part.lengths) for part in parts))
+    return Ragged(np.concatenate(values), bounds_of(np.concatenate(lengths)))
+
+
 class ChunkCodec:
-    """One task's tokenizer, with the chunks that it has encoded so far."""
+    """One task's tokenizer, with the `shared` chunks of the corpus and those that it has encoded so far."""
 
-    def __init__(self, definition: str, chunk_bytes: int = 256):
+    def __init__(self, definition: str, shared: pa.Table | None = None):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        specials = self.tokenizer.get_added_tokens_decoder().values()
-        self.min_bytes = max([_MIN_CHUNK_BYTES, *(len(token.content.encode()) for token in specials)])
-        self.chunk_bytes = chunk_bytes
-        self.chunks = Memo(word_by_word(partial(_library_ids, self.tokenizer)))
+        self.chunks = Memo(word_by_word(partial(_library_ids, self.tokenizer)), shared, _REMEMBERED_BYTES)
 
-    def encode(self, strings: pa.Array) -> Ragged:
+    def encode(self, strings: pa.Array, chunker: Chunker) -> Ragged:
         texts = utf8(strings)
-        breaks, joins = word_breaks(texts), content_cuts(texts.values, self.chunk_bytes, self.min_bytes)
-        # The broken words at the ends of a chunk are kept apart from its body, which a repair then leaves alone.
-        before, after = breaks[np.searchsorted(breaks, joins, "right") - 1], breaks[np.searchsorted(breaks, joins)]
-        cuts = np.sort(np.concatenate([texts.bounds, joins, before, after]))
-        cuts = self._repair(texts.values, cuts[run_starts(cuts)], joins[before != after])
-        return encode_in_pieces(texts, cuts, self.chunks)
+        return encode_in_pieces(texts, self._repair(texts.values, *chunker.cuts(texts)), self.chunks)
 
     def decode(self, ids: Ragged) -> pa.Array:
         ids = ids.where((ids.values >= 0) & (ids.values < len(self._tokens)))
@@ -84,26 +114,43 @@ class ChunkCodec:
         """The cuts that remain once no join changes the ids of the two pieces that meet there."""
         doubtful = joins
         while len(doubtful):
-            pieces, at = cut(data, cuts), np.searchsorted(cuts, doubtful)
-            sides = utf8(pieces.take(np.column_stack([at - 1, at]).ravel()))
-            pairs = Ragged(sides.values, sides.bounds[::2].copy())
-            apart, together = (encode_in_pieces(pairs, bounds, self.chunks) for bounds in (sides.bounds, pairs.bounds))
-            wrong = at[_rows_differ(apart, together)]
+            at = np.searchsorted(cuts, doubtful)
+            sides = cut(data, cuts).take(np.column_stack([at - 1, at]).ravel())
+            spelled = utf8(sides)
+            ids = self.chunks(pa.concat_arrays([sides, cut(spelled.values, spelled.bounds[::2].copy())]))
+            apart, together = ids.bounds[: len(sides) + 1 : 2], ids.bounds[len(sides) :]
+            wrong = at[_rows_differ(Ragged(ids.values, apart), Ragged(ids.values, together))]
             outer = np.setdiff1d(cuts[np.concatenate([wrong - 1, wrong + 1])], cuts[wrong])
             cuts, doubtful = np.delete(cuts, wrong), np.intersect1d(outer, joins)
         return cuts
 
 
-def _library_ids(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
-    ids = []
-    for start in range(0, len(words), _WORDS_AT_ONCE):
-        some = objects(words[start : start + _WORDS_AT_ONCE]).tolist()
-        ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-    return Ragged.of_lists(ids)
+def encode_shared_chunks(texts: DataFrame, definition: str, chunker: Chunker, max_bytes: int) -> pa.Table:
+    """The `text` and `ids` of the chunks that repeat most in a corpus, at most `max_bytes` of them.
+
+    Chunks are counted by their hashes. Only one document per chosen chunk is then cut again, to get its text.
+    """
 
+    def chunks_of(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(chunker.bodies, "doc_id long, text string").withColumn("key", F.xxhash64("text"))
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, decoded: bool = False, chunk_bytes: int = 256) -> DataFrame:
-    """`doc_id` and the token `ids` of every document, without a shuffle.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = ChunkCodec(definition)
+        for batch in batches:
+            yield batch.append_column("ids", codec.chunks(batch["text"].cast(pa.large_string())).to_arrow())
+
+    summary = F.count("*").alias("count"), F.max(F.octet_length("text")).alias("size"), F.min("doc_id").alias("doc_id")
+    repeated = store(chunks_of(texts).groupBy("key").agg(*summary).where("count > 1"))
+    chosen = lookup(repeated.where(F.col("count") >= count_floor(repeated, "count", max_bytes, F.col("size"))))
+    spelled = chunks_of(texts.join(chosen, "doc_id", "semi")).join(chosen, "key", "semi").select("text").distinct()
+    one_task_per_core = spelled.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    return one_task_per_core.mapInArrow(encode, "text string, ids array<int>").toArrow()
+
+
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, decoded: bool = False, chunk_bytes: int = 256, shared_bytes: int = 4 << 20
+) -> DataFrame:
+    """`doc_id` and the token `ids` of every document. No document is shuffled.
 
     Nothing is added, truncated or padded, and the string of a special token gives that token. A null or empty text
     has no ids. Every row gives one row, whether or not its id is null or repeated.
@@ -111,17 +158,21 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decoded: bool = False
     Args:
         decoded: Add a column of this name, with what `decode_documents` would make of the ids.
         chunk_bytes: The mean length of a chunk. It does not affect the result.
+        shared_bytes: How much of the most shared text is encoded beforehand, which does not affect the result
+            either. For a corpus that shares little, 0 spares the scans that look for it.
     """
-    definition = read_definition(tokenizer_file)
+    texts, definition = texts_of(docs), read_definition(tokenizer_file)
+    chunker = Chunker(definition, chunk_bytes)
+    shared = encode_shared_chunks(texts, definition, chunker, shared_bytes) if shared_bytes else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ChunkCodec(definition, chunk_bytes)
+        codec = ChunkCodec(definition, shared)
         for batch in by_text_size(batches):
-            ids = codec.encode(batch["text"])
+            ids = codec.encode(batch["text"], chunker)
             columns = {"doc_id": batch["doc_id"], "ids": ids.to_arrow()}
             yield pa.record_batch(columns | ({"decoded": codec.decode(ids)} if decoded else {}))
 
-    return texts_of(docs).mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -134,8 +185,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChunkCodec(definition)
         for batch in batches:
-            ids = Ragged(batch["ids"].flatten().to_numpy(), bounds_of(batch["ids"].value_lengths().to_numpy()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(ids)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(Ragged.of_arrow(batch["ids"]))})
 
     ids = F.array_compact(F.coalesce(F.col("ids").cast("array<long>"), F.array()))
     return encoded.select(F.col("doc_id").cast("long"), ids.alias("ids")).mapInArrow(decode, "doc_id long, text string")

@@ -22,8 +22,7 @@ from loadloom.llm.tables import lookup, store, texts_of
 
 _SPACE = ord(" ")
 _MATCH_COLUMNS = ("doc_id", "item_id", "start", "end", "edits")
-# These keep the working arrays within the processor's cache.
-_SCAN_BYTES = 1 << 20
+# These bound the working arrays, however repetitive texts and passages are.
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 4096
 
@@ -170,7 +169,7 @@ def _cut_items(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _scan(block: pa.Table, tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index, items = _PassageIndex(block["passage"].to_pylist(), tolerance), block["item_id"].combine_chunks()
-    for batch in by_text_size(batches, _SCAN_BYTES):
+    for batch in by_text_size(batches):
         folded = _Folded(objects(batch["text"]), index.step)
         found = [(*folded.locate(*span), passage, edits) for edits, passage, *span in index.search(folded.symbols)]
         if found:

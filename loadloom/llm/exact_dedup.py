@@ -25,7 +25,7 @@ _STATE_SETTINGS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STATE}.rocksdb.maxMemoryUsageMB": "64",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise every partition's store reserves megabytes of disk, however little it holds.
     f"{_STATE}.rocksdb.allowFAllocate": "false",
@@ -83,7 +83,7 @@ class Deduplicator:
         return cls(spark, source, **options)
 
     def start(self, batch_bytes: int = 256 << 30, **trigger) -> StreamingQuery:
-        """Start the stream, in batches of at most `batch_bytes` of files."""
+        """Start the stream, in batches of at most `batch_bytes` of files. Without a trigger it only catches up."""
         arrivals = self.spark.readStream.schema(self._scan().schema).option("maxBytesPerTrigger", batch_bytes)
         folder, name = posixpath.split(self.source.rstrip("/"))
         # As a pattern, the path may also be one file. Both branches read one shuffle, so texts are hashed once.
@@ -92,7 +92,9 @@ class Deduplicator:
         state = digests.agg(*_group_summary(), F.min(F.struct("arrived", "locator"))["locator"].alias("witness"))
         changes = rows.unionByName(state.where("group_size > 1"), allowMissingColumns=True)
         writer = changes.writeStream.outputMode("update").foreachBatch(self._record)
-        with session_defaults(self.spark, _STATE_SETTINGS):
+        # A stream that only catches up has no use for stores that stay open after their batch.
+        closing = {} if trigger else {f"{_STATE}.unloadOnCommit": "true"}
+        with session_defaults(self.spark, _STATE_SETTINGS | closing):
             return writer.trigger(**trigger or {"availableNow": True}).start(checkpointLocation=f"{self.folder}/state")
 
     def catch_up(self) -> "Deduplicator":

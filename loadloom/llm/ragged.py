@@ -58,6 +58,10 @@ class Ragged:
     def of_lists(cls, lists: Sequence[Sequence[int]]) -> "Ragged":
         return cls(np.fromiter(chain.from_iterable(lists), np.int32), bounds_of(np.fromiter(map(len, lists), int)))
 
+    @classmethod
+    def of_arrow(cls, lists: pa.ListArray) -> "Ragged":
+        return cls(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+
     def __len__(self) -> int:
         return len(self.lengths)
 

@@ -20,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.batches import by_text_size, objects, whole_groups, word_hashes
+from loadloom.llm.batches import COUNTING_BYTES, by_text_size, objects, whole_groups, word_hashes
 from loadloom.llm.ragged import MIXER, Ragged, bounds_of
 from loadloom.llm.tables import count_floor, store, texts_of
 
 _END = np.uint64(1)
 # The weights that a context's own counts may get against its parent's distribution.
 WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97])
-_COUNTING_BYTES = 8 << 20
 
 
 def _tokens(texts: pa.Array) -> Ragged:
@@ -50,7 +49,7 @@ def _frequent_contexts(max_depth: int, share: float, batches: Iterator[pa.Record
         keys = {"context": contexts.view(np.int64), "parent": parents.view(np.int64)}
         return pa.record_batch({"depth": np.full(len(counts), depth), **keys, "count": counts})
 
-    for batch in by_text_size(batches):
+    for batch in by_text_size(batches, COUNTING_BYTES):
         tokens = _tokens(batch["text"])
         places, parents = np.arange(len(tokens.values)), np.zeros_like(tokens.values)
         yield rows(0, parents[:1], parents[:1], np.array([len(places)]))
@@ -107,7 +106,7 @@ class _Tree:
 
 
 def _count_followers(tree: _Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, _COUNTING_BYTES):
+    for batch in by_text_size(batches, COUNTING_BYTES):
         tokens = _tokens(batch["text"])
         word_codes, words = pd.factorize(tokens.values.view(np.int64))
         codes, pairs = pd.factorize(word_codes * tree.size + tree.locate(tokens))
@@ -255,7 +254,7 @@ def score_texts(
     )
     partly = texts.mapInArrow(partial(_score_common, tree, common), schema)
     partly = store(partly.withColumn("row", F.monotonically_increasing_id()))
-    priced = partly.select("row", F.inline("rest")).join(rare.hint("shuffle_hash"), ["word", "node"]).groupBy("row")
+    priced = partly.select("row", F.inline("rest")).join(rare, ["word", "node"]).groupBy("row")
     rest = priced.agg(
         F.count_if("known").alias("rest_known"), F.sum("base").alias("rest_base"), F.sum("tree").alias("rest_tree")
     )

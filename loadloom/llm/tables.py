@@ -13,10 +13,17 @@ from loadloom.sources.scratch import scratch_path
 
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_HASHED_ROW = 48
+_ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """`doc_id` and `text`, with null as the empty text and U+FFFD in place of bytes that are not UTF-8."""
+    """`doc_id` and `text`, with null as the empty text and U+FFFD in place of bytes that are not UTF-8.
+
+    Tasks work on a few megabytes at a time. Unless the session's owner has chosen a size, Spark is told to send
+    them no more, since both it and the task would hold a larger batch outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_BATCH_SIZE, settings.get(_ARROW_BATCH_SIZE, "4m"))
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
@@ -78,14 +85,14 @@ def draw_sample(rows: DataFrame, key: str, budget: int, weight: Column | int = 1
     return drawn.filter(pc.less_equal(pc.cumulative_sum(drawn["_weight"]), budget)).select(rows.columns)
 
 
-def count_floor(table: DataFrame, column: str, max_rows: int) -> int:
-    """The lowest power of two that at most `max_rows` of a column's positive counts reach.
+def count_floor(table: DataFrame, column: str, budget: int, weight: Column | int = 1) -> int:
+    """The lowest power of two such that the rows whose positive count reaches it weigh at most `budget`.
 
-    Unlike a sort with a limit, this does not gather `max_rows` rows from every partition in one place.
+    Unlike a sort with a limit, this does not gather a budget's worth of rows from every partition in one place.
     """
-    levels = table.groupBy(F.length(F.bin(column)).alias("bits")).count().collect()
-    for bits, rows in sorted(levels, reverse=True):
-        max_rows -= rows
-        if max_rows < 0:
+    levels = table.groupBy(F.length(F.bin(column)).alias("bits")).agg(F.sum(F.lit(weight))).collect()
+    for bits, total in sorted(levels, reverse=True):
+        budget -= total
+        if budget < 0:
             return 1 << bits
     return 1

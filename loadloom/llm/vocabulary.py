@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from loadloom.llm.batches import cut, utf8
+from loadloom.llm.batches import cut, objects, utf8
 from loadloom.llm.ragged import Ragged
 
 Encoder = Callable[[pa.Array], Ragged]
+_BYTES_PER_ENTRY = 110
 
 
 def tokenizer_path(name: str) -> str:
@@ -72,22 +73,28 @@ def word_by_word(encode: Encoder) -> Encoder:
 
 
 class Memo:
-    """An encoder that encodes each distinct string once. It starts afresh when it holds `capacity` bytes."""
+    """An encoder that encodes each distinct string once, and a `text` that is `given` with its `ids` not at all.
 
-    def __init__(self, encode: Encoder, capacity: int = 32 << 20):
-        self._encode = encode
-        self._capacity = capacity
-        self._forget()
+    When it has learned about `capacity` bytes, it falls back to what it was given.
+    """
+
+    def __init__(self, encode: Encoder, given: pa.Table | None = None, capacity: int = 40 << 20):
+        self._encode, self._given, self._capacity = encode, given, capacity
+        self._start_afresh()
 
-    def _forget(self) -> None:
-        self._strings, self._ids = pa.array([], pa.large_string()), Ragged.of_lists([])
+    def _start_afresh(self) -> None:
+        self._rows, self._ids, self._learned = {}, Ragged.of_lists([]), 0
+        if self._given:
+            self._rows = {text: row for row, text in enumerate(self._given["text"].to_numpy())}
+            self._ids = Ragged.of_arrow(self._given["ids"].combine_chunks())
 
     def __call__(self, strings: pa.Array) -> Ragged:
-        if self._strings.nbytes + self._ids.values.nbytes > self._capacity:
-            self._forget()
-        known = len(self._strings)
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            self._strings = coded.dictionary
-            self._ids = self._ids.followed_by(self._encode(self._strings[known:]))
-        return self._ids.take(coded.indices.to_numpy()[known:])
+        if self._learned > self._capacity:
+            self._start_afresh()
+        coded, known = strings.dictionary_encode(), self._rows
+        rows = np.array([known.setdefault(text, len(known)) for text in objects(coded.dictionary)], int)
+        if len(new := coded.dictionary.filter(rows >= len(self._ids))):
+            ids = self._encode(new)
+            self._ids = self._ids.followed_by(ids)
+            self._learned += new.nbytes + ids.values.nbytes + _BYTES_PER_ENTRY * len(new)
+        return self._ids.take(rows[coded.indices.to_numpy()])
