@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm.bpe import encode_documents
+from loadloom.llm.chat import format_chats
 from loadloom.llm.decontamination import flag_contamination
 from loadloom.llm.exact_dedup import Deduplicator
 from loadloom.llm.jaccard import jaccard_groups
@@ -58,6 +59,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Deduplicator(spark, f"{data_dir}/documents.parquet").catch_up().decisions().drop("locator")
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as training text, with the spans that the loss is taken over."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, keeping the labels of a third of them back to measure the scores by."""
     held_out = in_fold(3, 1)

@@ -1,9 +1,12 @@
 import hashlib
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
-from loadloom.llm import queries
+from loadloom.llm import __main__ as command_line
+from loadloom.llm import queries, tables
 from loadloom.llm.vocabulary import tokenizer_path
 from tests.llm.corpus import by_id
 from tests.support import assert_same_rows, stated_table
@@ -36,3 +39,40 @@ def test_token_counts_and_digests_are_those_of_the_library(spark, sample):
         decoded = encoding.decode(ids, skip_special_tokens=False)
         assert counts[doc.doc_id][1:] == (len(doc.text.encode()), n_tokens, n_tokens > 512)
         assert digests[doc.doc_id][1:] == (len(ids), sha256(" ".join(map(str, ids))), sha256(decoded))
+
+
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.exact_duplicates, queries.chat_texts])
+def test_no_python_runs_in_the_tasks_of_the_relational_operators(spark, corpus, query, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(query(spark, corpus)._jdf.queryExecution().toString())
+    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", "".join(plans))
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "create_session", lambda master: spark)
+    command_line.main(["chat_texts", f"--data={sample}", f"--output={tmp_path}/chats"])
+    conversations = queries.read_table(spark, sample, "conversations").select("conv_id").distinct()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/chats").select("conv_id"), conversations)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_contamination,
+        queries.url_verdicts,
+        queries.exact_duplicates,
+        queries.jaccard_components,
+        queries.quality_scores,
+    ],
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, corpus, query, setting, monkeypatch):
+    usual = query(spark, corpus).toArrow()
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(query(spark, corpus), usual)

@@ -2,8 +2,6 @@ import random
 import re
 from itertools import combinations
 
-import pytest
-
 from loadloom.llm.queries import URL_RULES
 from loadloom.llm.url_filter import apply_rules, filter_urls, mine_rules
 from tests.llm.corpus import by_id, in_order, with_clashes
