@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.llm.batches import by_text_size, whole_groups, word_hashes
+from loadloom.llm.batches import COUNTING_BYTES, by_text_size, whole_groups, word_hashes
 from loadloom.llm.components import connected_components
 from loadloom.llm.ragged import Ragged, bounds_of, rolling_hash, run_starts, slices, spans
 from loadloom.llm.set_join import SetJoin, Threshold
@@ -37,7 +37,7 @@ _NO_HUB = np.iinfo(np.int64).max
 _TILE = ("hub", "low", "high")
 _TEXT_KEY = ["doc_id", "text_hash"]
 _OVERHEAD_PER_SET, _SETS_WORTH_A_BLOCK = 64, 100
-_SHINGLED_AT_ONCE = 500_000
+_SHINGLED_AT_ONCE = 200_000
 
 
 def _shorten(hashes: np.ndarray) -> np.ndarray:
@@ -54,7 +54,7 @@ def _windows(words: Ragged, width: int) -> tuple[np.ndarray, Ragged]:
 
 def _repeats(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words and shingles that occur more than once in a batch, shingles with the first document to have them."""
-    for batch in by_text_size(batches):
+    for batch in by_text_size(batches, COUNTING_BYTES):
         batch = batch.take(np.unique(batch["text"].dictionary_encode().indices, return_index=True)[1])
         words, starts = _windows(word_hashes(batch["text"]), width)
         keys, counts = np.unique(_shorten(words), return_counts=True)
@@ -154,9 +154,10 @@ def _tiles(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFra
 
     A crowded hub gets more blocks than memory asks for, until it has about a tile for every partition.
     """
-    spread = math.isqrt(2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_turn = F.expr(f"int(pmod(hash(hub) + high * (high + 1) DIV 2 + low, {partitions}))")
     to_fit = F.ceil(F.sum(F.col("size") + _OVERHEAD_PER_SET) / block_shingles)
-    to_share = F.least(F.ceil(F.count("*") / _SETS_WORTH_A_BLOCK), F.lit(spread))
+    to_share = F.least(F.ceil(F.count("*") / _SETS_WORTH_A_BLOCK), F.lit(math.isqrt(2 * partitions)))
     hubs = members.groupBy("hub").agg(F.when(F.count("*") > 1, F.greatest(to_fit, to_share)).alias("blocks"))
     placed = members.join(lookup(hubs.dropna()), "hub")
     fetched = texts.join(lookup(placed.select(*_TEXT_KEY).distinct()), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
@@ -166,7 +167,7 @@ def _tiles(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFra
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
         .drop("text_hash", "blocks", "facing")
-        .repartition(*_TILE)
+        .repartitionById(partitions, in_turn)
         .sortWithinPartitions(*_TILE, "size")
     )
 

@@ -36,7 +36,7 @@ class Threshold:
 
     def witnesses(self, size):
         """How many of the tokens that a set shares with a similar one its prefix is sure to hold."""
-        return np.minimum(size, 2 + size // 64)
+        return np.minimum(size, 2 + size // 14)
 
     def prefixes(self, sets: Ragged) -> Ragged:
         """The first tokens of each ordered set: as many as a similar set may lack, and the witnesses."""
