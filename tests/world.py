@@ -51,7 +51,7 @@ COLUMNS = {
     },
     "school_holidays": {"date_day": pa.date32(), **dict.fromkeys(HOLIDAY_FLAGS, pa.bool_())},
     "forecast_horizon": {"date_utc": _INSTANT},
-    "forecast_template": {"row_no": _LONG, "date_text": _TEXT, "remark": _TEXT},
+    "forecast_template": {"row_no": _LONG, "date_text": _TEXT, "remark": _TEXT, "pred_france": _REAL},
     "orders": {"o_custkey": _LONG, "o_totalprice": _REAL, "o_orderdate": pa.timestamp("us")},
     "customer": {"c_custkey": _LONG, "c_nationkey": _INT},
     "nation": {"n_nationkey": _INT, "n_regionkey": _INT},
