@@ -9,9 +9,7 @@ ids are then those of the whole text, because a sequence of tokens is the BPE en
 neighbours are (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
 """
 
-import os
 from collections.abc import Iterator
-from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadloom.llm.batches import by_text_size, cut, objects, utf8
-from loadloom.llm.ragged import Ragged, bounds_of, rolling_hash, run_starts
+from loadloom.llm.ragged import Ragged, rolling_hash, run_starts
 from loadloom.llm.tables import count_floor, lookup, store, texts_of
+from loadloom.llm.token_counts import ArrayMerger
 from loadloom.llm.vocabulary import Memo, encode_in_pieces, read_definition, word_breaks, word_by_word
 
 _HASH_WINDOW = 8
@@ -30,8 +29,6 @@ _HASH_WINDOW = 8
 _MIN_CHUNK_BYTES = 16
 # A shorter piece is encoded in less time than it takes to count it.
 _MIN_SHARED_BYTES = 64
-_WORDS_AT_ONCE = 512
-_REMEMBERED_BYTES = 8 << 20
 
 
 class Chunker:
@@ -74,41 +71,16 @@ def _rows_differ(left: Ragged, right: Ragged) -> np.ndarray:
     return differ
 
 
-def _library_ids(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
-    words, parts = objects(words).tolist(), []
-    for start in range(0, len(words), _WORDS_AT_ONCE):
-        encodings = tokenizer.encode_batch_fast(words[start : start + _WORDS_AT_ONCE], add_special_tokens=False)
-        parts.append(Ragged.of_lists([encoding.ids for encoding in encodings]))
-    values, lengths = zip(*((part.values, part.lengths) for part in parts))
-    return Ragged(np.concatenate(values), bounds_of(np.concatenate(lengths)))
+class ChunkEncoder:
+    """One task's encoder, with the `shared` chunks of the corpus and those that it has encoded so far."""
 
+    def __init__(self, merger: ArrayMerger, chunker: Chunker, shared: pa.Table | None = None):
+        self.chunker = chunker
+        self.chunks = Memo(word_by_word(merger), shared)
 
-class ChunkCodec:
-    """One task's tokenizer, with the `shared` chunks of the corpus and those that it has encoded so far."""
-
-    def __init__(self, definition: str, shared: pa.Table | None = None):
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.chunks = Memo(word_by_word(partial(_library_ids, self.tokenizer)), shared, _REMEMBERED_BYTES)
-
-    def encode(self, strings: pa.Array, chunker: Chunker) -> Ragged:
+    def __call__(self, strings: pa.Array) -> Ragged:
         texts = utf8(strings)
-        return encode_in_pieces(texts, self._repair(texts.values, *chunker.cuts(texts)), self.chunks)
-
-    def decode(self, ids: Ragged) -> pa.Array:
-        ids = ids.where((ids.values >= 0) & (ids.values < len(self._tokens)))
-        if self.tokenizer.decoder:
-            texts = [self.tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in ids]
-            return pa.array(texts, pa.string())
-        # Without a decoder, the text is the tokens with spaces between them.
-        return pc.binary_join(pa.LargeListArray.from_arrays(ids.bounds, self._tokens.take(ids.values)), " ")
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        return pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())), pa.string())
+        return encode_in_pieces(texts, self._repair(texts.values, *self.chunker.cuts(texts)), self.chunks)
 
     def _repair(self, data: np.ndarray, cuts: np.ndarray, joins: np.ndarray) -> np.ndarray:
         """The cuts that remain once no join changes the ids of the two pieces that meet there."""
@@ -125,7 +97,24 @@ class ChunkCodec:
         return cuts
 
 
-def encode_shared_chunks(texts: DataFrame, definition: str, chunker: Chunker, max_bytes: int) -> pa.Table:
+class Decoder:
+    """Turns rows of ids into texts, skipping unknown ids."""
+
+    def __init__(self, definition: str):
+        tokenizer = Tokenizer.from_str(definition)
+        self.tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
+        self.speller = tokenizer.decoder
+
+    def __call__(self, ids: Ragged) -> pa.Array:
+        ids = ids.where((ids.values >= 0) & (ids.values < len(self.tokens)))
+        tokens = pa.LargeListArray.from_arrays(ids.bounds, self.tokens.take(ids.values))
+        if self.speller:
+            return pa.array([self.speller.decode(objects(row.values).tolist()) for row in tokens], pa.string())
+        # A tokenizer that does not say how to decode gives its tokens with spaces between them.
+        return pc.binary_join(tokens, " ")
+
+
+def encode_shared_chunks(texts: DataFrame, merger: ArrayMerger, chunker: Chunker, max_bytes: int) -> pa.Table:
     """The `text` and `ids` of the chunks that repeat most in a corpus, at most `max_bytes` of them.
 
     Chunks are counted by their hashes. Only one document per chosen chunk is then cut again, to get its text.
@@ -135,9 +124,9 @@ def encode_shared_chunks(texts: DataFrame, definition: str, chunker: Chunker, ma
         return some.mapInArrow(chunker.bodies, "doc_id long, text string").withColumn("key", F.xxhash64("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ChunkCodec(definition)
-        for batch in batches:
-            yield batch.append_column("ids", codec.chunks(batch["text"].cast(pa.large_string())).to_arrow())
+        encode_chunks = word_by_word(merger)
+        for batch in by_text_size(batches):
+            yield batch.append_column("ids", encode_chunks(batch["text"]).to_arrow())
 
     summary = F.count("*").alias("count"), F.max(F.octet_length("text")).alias("size"), F.min("doc_id").alias("doc_id")
     repeated = store(chunks_of(texts).groupBy("key").agg(*summary).where("count > 1"))
@@ -162,15 +151,15 @@ def encode_documents(
             either. For a corpus that shares little, 0 spares the scans that look for it.
     """
     texts, definition = texts_of(docs), read_definition(tokenizer_file)
-    chunker = Chunker(definition, chunk_bytes)
-    shared = encode_shared_chunks(texts, definition, chunker, shared_bytes) if shared_bytes else None
+    merger, chunker, decode = ArrayMerger(definition), Chunker(definition, chunk_bytes), Decoder(definition)
+    shared = encode_shared_chunks(texts, merger, chunker, shared_bytes) if shared_bytes else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ChunkCodec(definition, shared)
+        encoder = ChunkEncoder(merger, chunker, shared)
         for batch in by_text_size(batches):
-            ids = codec.encode(batch["text"], chunker)
+            ids = encoder(batch["text"])
             columns = {"doc_id": batch["doc_id"], "ids": ids.to_arrow()}
-            yield pa.record_batch(columns | ({"decoded": codec.decode(ids)} if decoded else {}))
+            yield pa.record_batch(columns | ({"decoded": decode(ids)} if decoded else {}))
 
     return texts.mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))
 
@@ -180,12 +169,11 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null and unknown ids are skipped, and a null or empty list gives the empty text. Every row gives one row.
     """
-    definition = read_definition(tokenizer_file)
+    decoder = Decoder(read_definition(tokenizer_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ChunkCodec(definition)
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(Ragged.of_arrow(batch["ids"]))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": decoder(Ragged.of_arrow(batch["ids"]))})
 
     ids = F.array_compact(F.coalesce(F.col("ids").cast("array<long>"), F.array()))
     return encoded.select(F.col("doc_id").cast("long"), ids.alias("ids")).mapInArrow(decode, "doc_id long, text string")

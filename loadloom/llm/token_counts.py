@@ -6,7 +6,7 @@ that occurs in it. A row without a pair left to merge is finished, and its survi
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,11 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from loadloom.llm.batches import by_text_size, objects
+from loadloom.llm.batches import by_text_size, objects, utf8
 from loadloom.llm.ragged import Ragged, bounds_of, run_starts
 from loadloom.llm.tables import texts_of
 from loadloom.llm.vocabulary import read_definition, word_by_word
 
+# Most words are only Latin, Greek or Cyrillic letters. A table spells all of those at once.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]+$"
+
+
+def _code_points(texts: Sequence[str]) -> Ragged:
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.int32)
+    return Ragged(codes, bounds_of(np.fromiter(map(len, texts), int)))
+
 
 class ArrayMerger:
     """The merges of a byte-level BPE tokenizer as arrays. Only normalizing and splitting are left to its library."""
@@ -49,16 +58,19 @@ class ArrayMerger:
         self.pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], dtype=np.int64)
         self.merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int32)
         self.no_rank = len(merges)
+        self.spelling = self._plain_spelling()
 
-    def pre_tokens(self, text: str) -> list[str]:
-        parts = self.special.split(text)
-        if len(parts) == 1:
-            normal = self.normalizer.normalize_str(text) if self.normalizer else text
-            return [piece for piece, _ in self.splitter.pre_tokenize_str(normal)]
-        found = self.pre_tokens(parts[0])
-        for special, rest in zip(parts[1::2], parts[2::2]):
-            found += [self.special_letters[special], *self.pre_tokens(rest)]
-        return found
+    def __call__(self, words: pa.Array) -> Ragged:
+        is_plain = objects(pc.match_substring_regex(words, _PLAIN_WORD)) & (self.spelling is not None)
+        plain = self._spell_plain(words.filter(is_plain)) if is_plain.any() else Ragged.of_lists([])
+        split = list(map(self._pre_tokens, objects(words.filter(~is_plain))))
+        letters = plain.followed_by(_code_points([piece for word in split for piece in word]))
+        symbols, lasts = self.inner_ids[letters.values], letters.bounds[1:] - 1
+        symbols[lasts] = self.final_ids[letters.values[lasts]]
+        merged = self.merge(Ragged(symbols, letters.bounds))
+        pieces_per_word = np.append(np.ones(len(plain), int), np.fromiter(map(len, split), int))
+        plain_first = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return Ragged(merged.values, merged.bounds[bounds_of(pieces_per_word)]).take(plain_first)
 
     def merge(self, rows: Ragged) -> Ragged:
         """The symbols that survive in each of some rows, none of which is empty."""
@@ -83,15 +95,30 @@ class ArrayMerger:
             ranks[changed] = self._ranks(symbols, changed)
         return Ragged(result, rows.bounds).where(result >= 0)
 
-    def __call__(self, words: pa.Array) -> Ragged:
-        split = list(map(self.pre_tokens, objects(words)))
-        pieces = [piece for word in split for piece in word]
-        letters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
-        bounds = bounds_of(np.fromiter(map(len, pieces), int))
-        symbols = self.inner_ids[letters]
-        symbols[bounds[1:] - 1] = self.final_ids[letters[bounds[1:] - 1]]
-        merged = self.merge(Ragged(symbols, bounds))
-        return Ragged(merged.values, merged.bounds[bounds_of(np.fromiter(map(len, split), int))])
+    def _pre_tokens(self, word: str) -> list[str]:
+        first, *parts = self.special.split(word)
+        found = self._split(first)
+        for special, rest in zip(parts[::2], parts[1::2]):
+            found += [self.special_letters[special], *self._split(rest)]
+        return found
+
+    def _split(self, text: str) -> list[str]:
+        normal = self.normalizer.normalize_str(text) if self.normalizer else text
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(normal)]
+
+    def _plain_spelling(self) -> Ragged | None:
+        """How each character of a plain word is spelled, if this tokenizer makes one pre-token of such a word."""
+        spelling = [""] * (ord(_PLAIN_LETTERS[-1]) + 1)
+        for letter in _PLAIN_LETTERS:
+            spelling[ord(letter)] = "".join(self._split(letter))
+        spelling[ord(" ")] = "".join(self._split(" a")).removesuffix("a")
+        probes = _PLAIN_LETTERS, f" {_PLAIN_LETTERS[::-1]}"
+        agrees = all(self._split(word) == [word.translate(spelling)] for word in probes)
+        return _code_points(spelling) if agrees and not any(map(str.isalpha, self.special_ids)) else None
+
+    def _spell_plain(self, words: pa.Array) -> Ragged:
+        spelled = self.spelling.take(_code_points([utf8(words).values.tobytes().decode()]).values)
+        return Ragged(spelled.values, spelled.bounds[bounds_of(pc.utf8_length(words).to_numpy())])
 
     def _ranks(self, symbols: np.ndarray, lefts: np.ndarray) -> np.ndarray:
         found = self.pairs.get_indexer(symbols[lefts].astype(np.int64) << 32 | symbols.take(lefts + 1, mode="clip"))

@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from loadloom.llm.batches import cut, objects, utf8
 from loadloom.llm.ragged import Ragged
 
 Encoder = Callable[[pa.Array], Ragged]
+_GAPS, _MARKS = " \n", ".,;:!?"
 _BYTES_PER_ENTRY = 110
 
 
@@ -30,27 +32,40 @@ def read_definition(path: str) -> str:
     if definition["model"]["type"] != "BPE" or definition["model"].get("dropout"):
         raise ValueError(f"{path} is not a deterministic BPE tokenizer")
     for token in definition["added_tokens"]:
-        if " " in token["content"] or any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized")):
+        flagged = any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
+        if flagged or set(token["content"]) & set(_GAPS + _MARKS):
             raise ValueError(f"{path}: the added token {token['content']!r} depends on the text around it")
 
     def split(*parts: str) -> list[str]:
         return [piece for part in parts for piece, _ in splitter.pre_tokenize_str(part)]
 
-    if splitter is None or split("a b. 1  c") != split("a", " b.", " 1", "  c"):
-        raise ValueError(f"{path} does not split text where a space follows a word")
+    words = ["a", " b", ".", "\nc", " 1", "  d", *(f"{mark}e" for mark in _MARKS)]
+    if splitter is None or split("".join(words)) != split(*words):
+        raise ValueError(f"{path} does not split text at the end of a word")
     return text
 
 
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_IS_GAP, _IS_MARK = _byte_set(_GAPS.encode()), _byte_set(_MARKS.encode())
+_IS_LETTER, _IS_VISIBLE = _byte_set(string.ascii_letters.encode()), _byte_set(range(0x21, 0x7F))
+
+
 def word_breaks(texts: Ragged) -> np.ndarray:
-    """The places in UTF-8 texts that no token crosses: their ends, and wherever a space follows a visible character.
+    """Places in UTF-8 texts that no token crosses: their ends, a gap after something visible, a mark after a letter.
 
-    Only ASCII and two-byte characters are known here to be visible. Missing a break costs time, but changes nothing.
+    Only characters of one or two bytes are known here for what they are. A missed break costs nothing but time.
     """
     data = texts.values
-    spaces = np.flatnonzero(data == ord(" "))
-    last, lead = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
+    places = np.flatnonzero((_IS_GAP | _IS_MARK).take(data))
+    here, last, lead = (data.take(places - back, mode="clip") for back in range(3))
+    after_visible = _IS_VISIBLE[last] | (lead >= 0xC3) & (lead <= 0xDF)
+    # These two bytes spell the letters of Latin-1, but for the signs of multiplication and division.
+    after_letter = _IS_LETTER[last] | (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
     breaks = np.zeros(len(data) + 1, bool)
-    breaks[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    breaks[places] = np.where(_IS_GAP[here], after_visible, after_letter)
     breaks[texts.bounds] = True
     return np.flatnonzero(breaks)
 
@@ -62,8 +77,11 @@ def encode_in_pieces(texts: Ragged, cuts: np.ndarray, encode: Encoder) -> Ragged
 
 
 def word_by_word(encode: Encoder) -> Encoder:
-    """An encoder of whole texts that hands each distinct word to `encode` once."""
-    once = Memo(encode)
+    """An encoder of whole texts that hands each distinct word of a batch to `encode` once."""
+
+    def once(words: pa.Array) -> Ragged:
+        coded = words.dictionary_encode()
+        return encode(coded.dictionary).take(coded.indices.to_numpy())
 
     def encode_texts(strings: pa.Array) -> Ragged:
         texts = utf8(strings)
@@ -78,7 +96,7 @@ class Memo:
     When it has learned about `capacity` bytes, it falls back to what it was given.
     """
 
-    def __init__(self, encode: Encoder, given: pa.Table | None = None, capacity: int = 40 << 20):
+    def __init__(self, encode: Encoder, given: pa.Table | None = None, capacity: int = 24 << 20):
         self._encode, self._given, self._capacity = encode, given, capacity
         self._start_afresh()
 
