@@ -108,7 +108,8 @@ class Deduplicator:
         groups = self._groups.read()
         judged = rows.join(lookup(groups), "digest", "left")
         if not groups.where("collided").isEmpty():
-            mixed = store(self._fetch(judged.where("collided")).withColumn("text_sha256", F.sha2("content", 256)))
+            identity = {"doc_id": F.col("rank.doc_id"), "text_sha256": F.sha2("content", 256)}
+            mixed = store(self._fetch(judged.where("collided")).withColumns(identity))
             regrouped = mixed.join(lookup(mixed.groupBy("content").agg(*_group_summary())), "content")
             judged = judged.where("collided IS NOT TRUE").unionByName(regrouped, allowMissingColumns=True)
         alone = F.isnull("group_size")
