@@ -7,11 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from loadloom.llm.ragged import Ragged, bounds_of, run_starts, slices
+from loadloom.llm.ragged import MIXER, Ragged, run_starts, slices
 
 # Working arrays take some tens of bytes per byte of text. Counting takes more at once, since more then repeats.
 BATCH_BYTES = 1 << 20
 COUNTING_BYTES = 5 << 20
+_LONG_WORD = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -56,11 +58,29 @@ def cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, in place: every bit of a value comes to affect all others."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
+
+
 def word_hashes(texts: pa.Array) -> Ragged:
     """A 64-bit hash of every word. Words lie between ASCII white space, and A to Z count as a to z."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = lists.flatten().dictionary_encode()
-    distinct, codes = words.dictionary.cast(pa.large_binary()), words.indices.to_numpy()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, objects(distinct)), np.uint64)
-    every = Ragged(hashes[codes], bounds_of(lists.value_lengths().to_numpy()))
-    return every.where((pc.binary_length(distinct).to_numpy() > 0)[codes])
+    spaced = utf8(pc.ascii_lower(pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")))
+    data = np.append(spaced.values, np.full(8, ord(" "), np.uint8))
+    edges = np.flatnonzero(np.diff((data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r")), prepend=True))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    # All words take in their next eight bytes at once. The few that are very long are hashed one by one.
+    eights = np.ndarray(len(spaced.values), "<u8", data, strides=(1,))
+    hashes = _scramble(lengths.view(np.uint64) * MIXER ^ eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    for done in range(8, _LONG_WORD, 8):
+        rows = np.flatnonzero(lengths > done)
+        following = eights[starts[rows] + done] & _LOW_BYTES.take(lengths[rows] - done, mode="clip")
+        hashes[rows] = _scramble(hashes[rows] ^ following)
+    for row in np.flatnonzero(lengths > _LONG_WORD):
+        hashes[row] = xxhash.xxh3_64_intdigest(data[starts[row] : starts[row] + lengths[row]])
+    return Ragged(hashes, np.searchsorted(starts, spaced.bounds))
