@@ -22,7 +22,7 @@ from loadloom.llm.batches import by_text_size, cut, objects, utf8
 from loadloom.llm.ragged import Ragged, rolling_hash, run_starts
 from loadloom.llm.tables import count_floor, lookup, store, texts_of
 from loadloom.llm.token_counts import ArrayMerger
-from loadloom.llm.vocabulary import Memo, encode_in_pieces, read_definition, word_breaks, word_by_word
+from loadloom.llm.vocabulary import ENCODING_BYTES, Memo, encode_in_pieces, read_definition, word_breaks, word_by_word
 
 _HASH_WINDOW = 8
 # Splitting a text looks a few characters ahead. A chunk is longer than that, so only its neighbours affect it.
@@ -156,7 +156,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(merger, chunker, shared)
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, ENCODING_BYTES):
             ids = encoder(batch["text"])
             columns = {"doc_id": batch["doc_id"], "ids": ids.to_arrow()}
             yield pa.record_batch(columns | ({"decoded": decode(ids)} if decoded else {}))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from loadloom.llm.batches import by_text_size, objects, utf8
 from loadloom.llm.ragged import Ragged, bounds_of, run_starts
 from loadloom.llm.tables import texts_of
-from loadloom.llm.vocabulary import read_definition, word_by_word
+from loadloom.llm.vocabulary import ENCODING_BYTES, read_definition, word_by_word
 
 # Most words are only Latin, Greek or Cyrillic letters. A table spells all of those at once.
 _PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
@@ -75,7 +75,7 @@ class ArrayMerger:
     def merge(self, rows: Ragged) -> Ragged:
         """The symbols that survive in each of some rows, none of which is empty."""
         result = np.full(len(rows.values), -1, np.int32)
-        symbols, places, lengths = rows.values.copy(), np.arange(len(result)), rows.lengths
+        symbols, places, lengths = rows.values.copy(), np.arange(len(result), dtype=np.int32), rows.lengths
         ranks = self._ranks(symbols, places)
         while len(lengths):
             bounds = bounds_of(lengths)
@@ -83,14 +83,16 @@ class ArrayMerger:
             lowest = np.minimum.reduceat(ranks, bounds[:-1])
             wanted = np.repeat(lowest, lengths)
             stays = wanted < self.no_rank
-            result[places[~stays]] = symbols[~stays]
+            finished = np.flatnonzero(~stays)
+            result[places[finished]] = symbols[finished]
 
             lefts = _every_other_in_runs(np.flatnonzero(stays & (ranks == wanted)))
             symbols[lefts] = self.merged_ids[ranks[lefts]]
             ranks[lefts] = ranks[lefts - 1] = -1
             stays[lefts + 1] = False
-            lengths = np.add.reduceat(stays, bounds[:-1])[lowest < self.no_rank]
-            symbols, places, ranks = symbols[stays], places[stays], ranks[stays]
+            merges = np.bincount(np.searchsorted(bounds[1:], lefts, "right"), minlength=len(lengths))
+            lengths, kept = (lengths - merges)[lowest < self.no_rank], np.flatnonzero(stays)
+            symbols, places, ranks = symbols[kept], places[kept], ranks[kept]
             changed = np.flatnonzero(ranks < 0)
             ranks[changed] = self._ranks(symbols, changed)
         return Ragged(result, rows.bounds).where(result >= 0)
@@ -133,7 +135,7 @@ def _every_other_in_runs(lefts: np.ndarray) -> np.ndarray:
 
 def _count(merger: ArrayMerger, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     surviving = word_by_word(merger)
-    for batch in by_text_size(batches):
+    for batch in by_text_size(batches, ENCODING_BYTES):
         n_bytes, n_tokens = pc.binary_length(batch["text"]).cast(pa.int64()), surviving(batch["text"]).lengths
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 

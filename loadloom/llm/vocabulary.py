@@ -14,6 +14,8 @@ from loadloom.llm.batches import cut, objects, utf8
 from loadloom.llm.ragged import Ragged
 
 Encoder = Callable[[pa.Array], Ragged]
+# More words repeat in a larger batch, but each distinct one takes working memory.
+ENCODING_BYTES = 2_200_000
 _GAPS, _MARKS = " \n", ".,;:!?"
 _BYTES_PER_ENTRY = 110
 
