@@ -6,7 +6,7 @@ parent's, and the root's by adding one. A token is predicted by the longest reta
 Ron, Singer and Tishby, "The power of amnesia" (1996).
 
 Only the tree is held in tasks, since a least share of the corpus bounds its size. The counts of what follows each
-node cover every word, grow with the corpus and stay a table.
+node cover every word, grow with the corpus and stay a table. Words are known by 64-bit hashes.
 """
 
 import math
@@ -155,6 +155,11 @@ def _gains(tree: _Tree, totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -
     yield pa.record_batch({"choice": choices, "node": nodes, "gain": gains[choices, nodes]})
 
 
+def _pair_keys(words: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for a word and a node, which is cheaper to join on than the two."""
+    return (words.view(np.uint64) + nodes.astype(np.uint64) * MIXER).view(np.int64)
+
+
 class _Model(NamedTuple):
     """How many tokens follow each node, and the weight of its own counts: 0 unless the node is retained."""
 
@@ -164,7 +169,7 @@ class _Model(NamedTuple):
     n_words: int
 
     def price(self, followers: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
-        """`word` and `node`, whether the word is `known`, and its log10 probability at the `base` and in the `tree`."""
+        """Each `pair`, whether its word is `known`, and its log10 probability at the `base` and in the `tree`."""
         words, nodes, counts = (followers[name].to_numpy() for name in ("word", "node", "after_0"))
         base = smoothed = (counts + 1) / (self.totals[0] + self.n_words + 1)
         for depth in range(1, self.tree.levels):
@@ -172,7 +177,7 @@ class _Model(NamedTuple):
             own = followers[f"after_{depth}"].to_numpy() / np.maximum(self.totals[suffixes], 1)
             smoothed = smoothed + self.weights[suffixes] * (suffixes >= 0) * (own - smoothed)
         prices = {"known": counts > 0, "base": np.log10(base), "tree": np.log10(smoothed)}
-        return pa.record_batch({"word": words, "node": nodes, **prices})
+        return pa.record_batch({"pair": _pair_keys(words, nodes), **prices})
 
 
 def _test_contexts(tree: _Tree, followers: DataFrame, min_share: float, min_divergence: float) -> _Model:
@@ -195,23 +200,17 @@ def _test_contexts(tree: _Tree, followers: DataFrame, min_share: float, min_dive
 
 
 def _score_common(tree: _Tree, common: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the prices that `common` has for each text, and list the words and nodes that it lacks."""
-
-    def keys(words: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return words.view(np.uint64) + nodes.astype(np.uint64) * MIXER
-
-    index = pd.Index(keys(common["word"].to_numpy(), common["node"].to_numpy()))
+    """Add up the prices that `common` has for each text, and list as `rest` the pairs that it lacks."""
+    index = pd.Index(common["pair"].to_numpy())
     prices = {name: objects(common[name]) for name in ("known", "base", "tree")}
     for batch in by_text_size(batches):
         tokens = _tokens(batch["text"])
-        words, nodes = tokens.values.view(np.int64), tree.locate(tokens)
-        rows = index.get_indexer(keys(words, nodes))
+        pairs = Ragged(_pair_keys(tokens.values, tree.locate(tokens)), tokens.bounds)
+        rows = index.get_indexer(pairs.values)
         found = Ragged(rows, tokens.bounds).where(rows >= 0)
         sums = {name: found.sum(values[found.values]) for name, values in prices.items()}
-        rest = pa.StructArray.from_arrays([words[rows < 0], nodes[rows < 0]], ["word", "node"])
-        rest = pa.ListArray.from_arrays(pa.array(tokens.bounds - found.bounds, pa.int32()), rest)
         own = {"doc_id": batch["doc_id"], "train": batch["train"], "n_tokens": tokens.lengths}
-        yield pa.record_batch({**own, **sums, "rest": rest})
+        yield pa.record_batch({**own, **sums, "rest": pairs.where(rows < 0).to_arrow()})
 
 
 def score_texts(
@@ -244,17 +243,13 @@ def score_texts(
     model = _test_contexts(tree, followers, min_share, min_divergence)
 
     is_common = F.col("seen") >= count_floor(followers, "seen", max_common)
-    common = model.price(followers.where(is_common).drop("seen", "trained", "new_word").toArrow())
-    rare = followers.where(~is_common).mapInArrow(
-        lambda batches: map(model.price, batches), "word long, node int, known boolean, base double, tree double"
-    )
-    schema = (
-        "doc_id long, train boolean, n_tokens long, known long, base double, tree double,"
-        " rest array<struct<word: long, node: int>>"
-    )
+    common, rare = (followers.where(side).drop("seen", "trained", "new_word") for side in (is_common, ~is_common))
+    common = model.price(common.toArrow())
+    rare = rare.mapInArrow(lambda rows: map(model.price, rows), "pair long, known boolean, base double, tree double")
+    schema = "doc_id long, train boolean, n_tokens long, known long, base double, tree double, rest array<long>"
     partly = texts.mapInArrow(partial(_score_common, tree, common), schema)
     partly = store(partly.withColumn("row", F.monotonically_increasing_id()))
-    priced = partly.select("row", F.inline("rest")).join(rare, ["word", "node"]).groupBy("row")
+    priced = partly.select("row", F.explode("rest").alias("pair")).join(rare, "pair").groupBy("row")
     rest = priced.agg(
         F.count_if("known").alias("rest_known"), F.sum("base").alias("rest_base"), F.sum("tree").alias("rest_tree")
     )
