@@ -8,6 +8,9 @@
    the number of links per document leave it, never the pairs.
 5. The forests are merged into components.
 
+Counting links takes every tile of a hub, and tiles grow with the square of its size. Components take fewer: a tree
+of tiles connects the bulk of a hub, and after that only the sets that stayed outside have to meet all others.
+
 Shingles are compared by hashes of at least 52 bits. Two in a document of 20,000 words coincide once in 20 million.
 """
 
@@ -19,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import COUNTING_BYTES, by_text_size, whole_groups, word_hashes
@@ -38,6 +41,7 @@ _TILE = ("hub", "low", "high")
 _TEXT_KEY = ["doc_id", "text_hash"]
 _OVERHEAD_PER_SET, _SETS_WORTH_A_BLOCK = 64, 100
 _SHINGLED_AT_ONCE = 200_000
+_BRANCHES = 16
 
 
 def _shorten(hashes: np.ndarray) -> np.ndarray:
@@ -149,29 +153,6 @@ def _memberships(signatures: DataFrame, threshold: Threshold) -> DataFrame:
     return members.join(signatures.select(*_TEXT_KEY, "digest", "size", "copies"), "doc_id")
 
 
-def _tiles(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each hub's texts into blocks, and each block into one tile with every block, itself included.
-
-    A crowded hub gets more blocks than memory asks for, until it has about a tile for every partition.
-    """
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_turn = F.expr(f"int(pmod(hash(hub) + high * (high + 1) DIV 2 + low, {partitions}))")
-    to_fit = F.ceil(F.sum(F.col("size") + _OVERHEAD_PER_SET) / block_shingles)
-    to_share = F.least(F.ceil(F.count("*") / _SETS_WORTH_A_BLOCK), F.lit(math.isqrt(2 * partitions)))
-    hubs = members.groupBy("hub").agg(F.when(F.count("*") > 1, F.greatest(to_fit, to_share)).alias("blocks"))
-    placed = members.join(lookup(hubs.dropna()), "hub")
-    fetched = texts.join(lookup(placed.select(*_TEXT_KEY).distinct()), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
-    return (
-        placed.join(fetched, _TEXT_KEY)
-        .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .drop("text_hash", "blocks", "facing")
-        .repartitionById(partitions, in_turn)
-        .sortWithinPartitions(*_TILE, "size")
-    )
-
-
 def _forest(join: SetJoin, ids: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smallest id that each set of a tile reaches there, and the documents that it is linked with."""
     trees, links = np.arange(len(ids)), np.zeros(len(ids), int)
@@ -206,8 +187,88 @@ def _join_tiles(
         yield forest.filter(links > 0)
 
 
+def _roots(edges: DataFrame) -> DataFrame:
+    return lookup(connected_components(edges).withColumnRenamed("node", "doc_id"))
+
+
+class _Hubs:
+    """The members of all hubs, dealt into blocks. A tile is two blocks of one hub, or one block with itself."""
+
+    def __init__(
+        self, members: DataFrame, texts: DataFrame, shingler: _Shingler, threshold: Threshold, block_shingles: int
+    ):
+        self.texts, self.block_shingles = texts, block_shingles
+        self.join_tiles = partial(_join_tiles, shingler, threshold)
+        self.partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = F.when(F.count("*") > 1, self._blocks_for(F.count("*"), F.sum("size")))
+        self.members = members.join(lookup(members.groupBy("hub").agg(blocks.alias("blocks")).dropna()), "hub")
+
+    def all_links(self) -> DataFrame:
+        """The forests of all tiles, in which every link is counted once."""
+        return self._forests(self.members, self._one_of("blocks"), self._all_of(F.col("blocks")))
+
+    def components(self, known: DataFrame) -> DataFrame:
+        """The `root` of each linked `doc_id`, given some `known` edges. Links within a hub's bulk are not sought."""
+        # Block 0 is its own parent, so a hub of one block is complete after the tree.
+        parent = f"greatest(block - 1, 0) DIV {_BRANCHES}"
+        children = f"sequence(block * {_BRANCHES} + 1, (block + 1) * {_BRANCHES})"
+        relatives = F.expr(f"filter(array_prepend({children}, {parent}), other -> other < blocks)")
+        tree = self._forests(self.members, self._one_of("blocks"), relatives)
+        roots = _roots(tree.select("doc_id", "root").union(known))
+
+        divided = self.members.where("blocks > 1").join(roots, "doc_id", "left")
+        divided = divided.withColumn("root", F.coalesce("root", "doc_id"))
+        unsettled = lookup(self._with_strays(divided))
+        if unsettled.isEmpty():
+            return roots
+        in_bulk, strays = F.col("root") == F.col("bulk_root"), F.col("stray_blocks")
+        block = F.when(in_bulk, strays + self._one_of("bulk_blocks")).otherwise(self._one_of("stray_blocks"))
+        facing = self._all_of(F.when(in_bulk, strays).otherwise(strays + F.col("bulk_blocks")))
+        rest = self._forests(divided.join(unsettled, "hub"), block, facing)
+        return roots if rest.isEmpty() else _roots(rest.select("doc_id", "root").union(roots))
+
+    def _with_strays(self, members: DataFrame) -> DataFrame:
+        """The hubs that have sets outside their largest component, the bulk, with the blocks for either kind."""
+        parts = members.groupBy("hub", "root").agg(F.count("*").alias("sets"), F.sum("size").alias("size"))
+        bulk = F.max(F.struct("sets", "size", "root"))
+        hubs = parts.groupBy("hub").agg(
+            bulk["root"].alias("bulk_root"),
+            self._blocks_for(bulk["sets"], bulk["size"]).alias("bulk_blocks"),
+            self._blocks_for(F.sum("sets") - bulk["sets"], F.sum("size") - bulk["size"]).alias("stray_blocks"),
+        )
+        return hubs.where("stray_blocks > 0")
+
+    def _blocks_for(self, sets: Column, shingles: Column) -> Column:
+        """Many sets get more blocks than memory asks for, until there is about a tile for every partition."""
+        to_fit = F.ceil((shingles + sets * _OVERHEAD_PER_SET) / self.block_shingles)
+        return F.greatest(to_fit, F.least(F.ceil(sets / _SETS_WORTH_A_BLOCK), F.lit(math.isqrt(2 * self.partitions))))
+
+    @staticmethod
+    def _one_of(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("digest"), blocks)
+
+    @staticmethod
+    def _all_of(blocks: Column) -> Column:
+        return F.sequence(F.lit(0), blocks - 1)
+
+    def _forests(self, members: DataFrame, block: Column, facing: Column) -> DataFrame:
+        """Fetch the members' texts, and join each one's `block` with the blocks that it is `facing`."""
+        in_turn = F.expr(f"int(pmod(hash(hub) + high * (high + 1) DIV 2 + low, {self.partitions}))")
+        fetched = self.texts.join(lookup(members.select(*_TEXT_KEY).distinct()), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+        tiles = (
+            members.join(fetched, _TEXT_KEY)
+            .withColumn("block", block)
+            .withColumn("facing", F.explode(facing))
+            .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+            .select(*_TILE, "block", "doc_id", "digest", "size", "copies", "owned", "text")
+            .repartitionById(self.partitions, in_turn)
+            .sortWithinPartitions(*_TILE, "size")
+        )
+        return store(tiles.mapInArrow(self.join_tiles, "digest binary, doc_id long, root long, links long"))
+
+
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, similarity: float = 0.8, block_shingles: int = 500_000
+    docs: DataFrame, width: int = 5, similarity: float = 0.8, block_shingles: int = 500_000, count_links: bool = True
 ) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `n_links` of every document.
 
@@ -221,6 +282,8 @@ def jaccard_groups(
 
     Args:
         block_shingles: About the most shingles in a block of a large hub. It does not affect the result.
+        count_links: If false, `n_links` is left out. The components are the same, and the work on a large group
+            of near copies grows with its size rather than with the square of that.
     """
     if width < 1:
         raise ValueError("a shingle has at least one word")
@@ -235,20 +298,14 @@ def jaccard_groups(
     single = rows.where(linkable & F.isnull("copies")).fillna(1, "copies")
     representatives = single.union(rows.where("doc_id = first").dropDuplicates(["digest"]))
 
-    members = store(_memberships(representatives, threshold))
-    tiles, schema = _tiles(members, texts, block_shingles), "digest binary, doc_id long, root long, links long"
-    forests = store(tiles.mapInArrow(partial(_join_tiles, shingler, threshold), schema))
+    hubs = _Hubs(store(_memberships(representatives, threshold)), texts, shingler, threshold, block_shingles)
+    copies = rows.where("doc_id > first").select("doc_id", "first")
+    columns = "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
+    if not count_links:
+        return rows.join(hubs.components(copies), "doc_id", "left").select(*columns)
 
+    forests = hubs.all_links()
     links = lookup(forests.groupBy("digest").agg(F.sum("links").alias("links")))
-    edges = forests.select("doc_id", "root").union(rows.where("doc_id > first").select("doc_id", "first"))
-    roots = lookup(connected_components(edges).withColumnRenamed("node", "doc_id"))
-    return (
-        rows.join(links, "digest", "left")
-        .join(roots, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("root", "doc_id").alias("component_id"),
-            F.when(linkable, F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).otherwise(0).alias("n_links"),
-        )
-    )
+    roots = _roots(forests.select("doc_id", "root").union(copies))
+    n_links = F.when(linkable, F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).otherwise(0)
+    return rows.join(links, "digest", "left").join(roots, "doc_id", "left").select(*columns, n_links.alias("n_links"))

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadloom.llm import jaccard
 from loadloom.llm.components import connected_components
 from loadloom.llm.jaccard import jaccard_groups
 from loadloom.llm.ragged import Ragged
@@ -68,7 +69,28 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, similarit
     draw.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (None, "a b"), (-5, "b a"), (-5, "a b c"), (7, prose("large group", 121))]
     groups = jaccard_groups(documents(spark, rows), width, similarity, block_shingles)
-    assert in_order(groups.collect()) == all_pairs_join(rows, width, similarity)
+    expected = all_pairs_join(rows, width, similarity)
+    assert in_order(groups.collect()) == expected
+    components = jaccard_groups(documents(spark, rows), width, similarity, block_shingles, count_links=False)
+    assert in_order(components.collect()) == in_order(row[:3] for row in expected)
+
+
+def test_without_link_counts_the_work_on_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    dealt, join_tiles = spark.sparkContext.accumulator(0), jaccard._join_tiles
+
+    def counted(batch):
+        dealt.add(len(batch))
+        return batch
+
+    def rows_in_tiles(size):
+        dealt.value = 0
+        docs = documents(spark, [f"{prose('notice', 100)} {number}" for number in range(size)])
+        components = jaccard_groups(docs, block_shingles=5000, count_links=False)
+        assert components.groupBy("component_id").count().collect() == [(0, size)]
+        return dealt.value
+
+    monkeypatch.setattr(jaccard, "_join_tiles", lambda *given: join_tiles(*given[:-1], map(counted, given[-1])))
+    assert 0 < rows_in_tiles(3000) < 15 * rows_in_tiles(300)
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
@@ -80,6 +102,8 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 @pytest.mark.parametrize("rows", [[], [(0, None), (1, "")]])
 def test_tables_without_words(spark, rows):
     assert in_order(jaccard_groups(documents(spark, rows)).collect()) == [(doc_id, 0, doc_id, 0) for doc_id, _ in rows]
+    components = jaccard_groups(documents(spark, rows), count_links=False)
+    assert in_order(components.collect()) == [(doc_id, 0, doc_id) for doc_id, _ in rows]
 
 
 def test_components_of_a_long_path_and_a_star(spark):
