@@ -55,7 +55,7 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return parts.withColumn("winner", winner).select(*parts.columns, "winner.*")
 
 
-def _match(baskets: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
+def _match(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Join rows of `tokens` with the rules whose `items` they all have.
 
     The inverted index files each rule under its first item only, which FP-growth makes its rarest. So a
@@ -64,7 +64,7 @@ def _match(baskets: DataFrame, rules: DataFrame, how: str = "inner") -> DataFram
     index = lookup(rules.withColumn("entry", F.col("items")[0]))
     complete = F.size(F.array_except("items", "tokens")) == 0
     probes = baskets.withColumn("token", F.explode_outer("tokens"))
-    return probes.join(index, (F.col("token") == F.col("entry")) & complete, how)
+    return probes.join(index, (F.col("token") == F.col("entry")) & complete)
 
 
 def mine_rules(
@@ -117,15 +117,16 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str], mined: DataFrame | N
     result has the columns of `apply_rules`, with every `verdict` filled in, and the `mined_rule` that blocked a URL
     with its `confidence`. Of several, that is the most confident, then the best supported, then the last by name.
 
-    A URL that no rule fits is allowed, as is a null or malformed one. Null ids are passed on, and rows that are
-    equal in id and URL give one row.
+    A URL that no rule fits is allowed, as is a null or malformed one. Every row gives one row, whether or not its
+    id is null or repeated.
     """
     ruled = apply_rules(pages, rules)
     if mined is None:
         mined = mine_rules(ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked")))
-    baskets = ruled.withColumn("tokens", F.when(F.col("rule").isNull(), url_tokens(F.col("url"))))
+    baskets = ruled.select("url", F.when(F.col("rule").isNull(), url_tokens(F.col("url"))).alias("tokens"))
     ranked = F.struct("confidence", "support", F.sort_array("items").alias("items"))
-    judged = _match(baskets, mined, "left").groupBy(*ruled.columns).agg(F.max(ranked).alias("best"))
+    blocked = lookup(_match(baskets, mined).groupBy("url").agg(F.max(ranked).alias("best")))
+    judged = ruled.join(blocked, "url", "left")
     learned = F.when(F.col("best.items").isNull(), ALLOW).otherwise(BLOCK)
     return judged.withColumn("verdict", F.coalesce("verdict", learned)).select(
         *ruled.columns, F.col("best.items").alias("mined_rule"), "best.confidence"

@@ -34,7 +34,7 @@ def examples(spark, rows):
 def test_the_longest_rule_decides_and_odd_urls_are_allowed(spark):
     rows = [(number, case[0]) for number, case in enumerate(CASES)]
     judged = filter_urls(pages(spark, [*rows, rows[1], (None, CASES[1][0])]), URL_RULES)
-    expected = [*((number, *case) for number, case in enumerate(CASES)), (None, *CASES[1])]
+    expected = [*((number, *case) for number, case in enumerate(CASES)), (1, *CASES[1]), (None, *CASES[1])]
     assert in_order(judged.drop("mined_rule", "confidence").collect()) == in_order(expected)
 
 
@@ -68,6 +68,14 @@ def test_mined_rules_are_the_shortest_frequent_and_confident_combinations(spark)
     assert judged[0].mined_rule == ["host:bets", "host:free"]
 
 
+def test_repeated_rows_that_several_mined_rules_fit_each_give_one_row(spark):
+    rules = [(["host:bets"], 0.5, 0.96), (["path:buy"], 0.1, 0.99)]
+    mined = spark.createDataFrame(rules, "items array<string>, support double, confidence double")
+    rows = [(0, "http://bets.org/buy"), (0, "http://bets.org/buy"), (None, "http://bets.org/buy")]
+    judged = filter_urls(pages(spark, rows), URL_RULES, mined).select("page_id", "verdict", "mined_rule")
+    assert in_order(judged.collect()) == in_order((page_id, "block", ["path:buy"]) for page_id, _ in rows)
+
+
 def test_a_long_shared_prefix_does_not_multiply_the_candidates(spark):
     prefix = "/".join(f"folder{number}" for number in range(40))
     rows = [(f"http://a.test/{prefix}/{'ads' if n % 2 else 'text'}/{n}", n % 2 == 1) for n in range(60)]
