@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id stay, and rows that share an id stay or go together.
     """
-    return without(docs, jaccard_groups(docs).where("doc_id != component_id"))
+    return without(docs, jaccard_groups(docs, count_links=False).where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
