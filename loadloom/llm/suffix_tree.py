@@ -1,30 +1,34 @@
 """Scoring texts with a probabilistic suffix tree over words, learned from the corpus itself.
 
-A node is a context, the words before a token, and its parent is that context without its oldest word. A frequent
+A node is a context, the words before a token, and its parent is that context without its oldest word. A
 context is retained if what follows it diverges from what follows its parent. Its distribution is smoothed with the
 parent's, and the root's by adding one. A token is predicted by the longest retained context that precedes it. See
 Ron, Singer and Tishby, "The power of amnesia" (1996).
 
-Only the tree is held in tasks, since a least share of the corpus bounds its size. The counts of what follows each
-node cover every word, grow with the corpus and stay a table. Words are known by 64-bit hashes.
+Tasks hold only the top of the tree, the contexts that precede a least share of the corpus. The counts of what follows
+those cover every word, grow with the corpus and stay a table. Every other context lies on a branch that leaves the
+top, and is tested and applied where the tokens of that branch are brought together. Words are known by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import COUNTING_BYTES, by_text_size, objects, whole_groups, word_hashes
-from loadloom.llm.ragged import MIXER, Ragged, bounds_of
+from loadloom.llm.ragged import MIXER, Ragged, bounds_of, run_starts
 from loadloom.llm.tables import count_floor, store, texts_of
 
 _END = np.uint64(1)
+# Branches are dealt into buckets of about this many tokens, and a task works on one bucket at a time.
+_BUCKET_TOKENS = 1 << 18
 # The weights that a context's own counts may get against its parent's distribution.
 WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97])
 
@@ -40,7 +44,7 @@ def _lengthen(tokens: Ragged, places: np.ndarray, contexts: np.ndarray, depth: i
     return mixed ^ (mixed >> 32)
 
 
-def _can_lengthen(tokens: Ragged, places: np.ndarray, depth: int) -> np.ndarray:
+def _can_lengthen(tokens: Ragged, places: np.ndarray, depth: int | np.ndarray) -> np.ndarray:
     return tokens.values[places - depth] != _END
 
 
@@ -64,14 +68,14 @@ def _frequent_contexts(max_depth: int, share: float, batches: Iterator[pa.Record
             places, parents = places[goes_on], contexts[goes_on]
 
 
-def _candidate_contexts(training: DataFrame, max_depth: int, min_share: float) -> pa.Table:
+def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> pa.Table:
     """Every context that precedes `min_share` of the tokens, and some that come close: `2 / min_share` per depth.
 
     A batch reports the contexts that have half that share in it. All that goes unreported is then less than half
     the share of the corpus, so whatever has the whole share is still left with half.
     """
     report = partial(_frequent_contexts, max_depth, min_share / 2)
-    counted = training.mapInArrow(report, "depth long, context long, parent long, count long")
+    counted = texts.mapInArrow(report, "depth long, context long, parent long, count long")
     counted = store(counted.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count")))
     n_tokens = counted.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     frequent = counted.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * n_tokens))
@@ -84,7 +88,7 @@ class _Tree:
     def __init__(self, nodes: pa.Table):
         self.keys = pd.Index(np.append(0, nodes["context"]).view(np.uint64))
         self.parents = self.keys.get_indexer(np.append(0, nodes["parent"]).view(np.uint64))
-        depths = np.append(0, nodes["depth"])
+        self.depths = depths = np.append(0, nodes["depth"])
         # The suffixes of each node by length, and -1 beyond its own.
         self.suffixes = np.full((len(depths), depths.max() + 1), -1)
         for node, (parent, depth) in enumerate(zip(self.parents, depths)):
@@ -169,19 +173,37 @@ class _Model(NamedTuple):
     n_words: int
 
     def price(self, followers: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
-        """Each `pair`, whether its word is `known`, and its log10 probability at the `base` and in the `tree`."""
+        """Each `pair`, whether its word is `known`, and its log10 probability at the `base` and in the `tree`.
+
+        `after` is how often the word follows the node in training.
+        """
         words, nodes, counts = (followers[name].to_numpy() for name in ("word", "node", "after_0"))
         base = smoothed = (counts + 1) / (self.totals[0] + self.n_words + 1)
+        after = counts
         for depth in range(1, self.tree.levels):
             suffixes = self.tree.suffixes[nodes, depth]
             own = followers[f"after_{depth}"].to_numpy() / np.maximum(self.totals[suffixes], 1)
             smoothed = smoothed + self.weights[suffixes] * (suffixes >= 0) * (own - smoothed)
-        prices = {"known": counts > 0, "base": np.log10(base), "tree": np.log10(smoothed)}
+            after = np.where(suffixes >= 0, followers[f"after_{depth}"].to_numpy(), after)
+        prices = {"known": counts > 0, "base": np.log10(base), "tree": np.log10(smoothed), "after": after}
         return pa.record_batch({"pair": _pair_keys(words, nodes), **prices})
 
 
-def _test_contexts(tree: _Tree, followers: DataFrame, min_share: float, min_divergence: float) -> _Model:
-    """Retain the contexts that are frequent and diverge from their parents, each with its best weight."""
+class _Criterion(NamedTuple):
+    """What it takes for a context to be retained."""
+
+    min_count: int
+    min_divergence: float
+
+    def weights(self, gains: np.ndarray, totals: np.ndarray, n_tokens: int) -> np.ndarray:
+        """The best weight of each context that is retained, and 0 for the others."""
+        # The gain per token estimates the Kullback-Leibler divergence. The logarithm is the price of a parameter.
+        diverges = gains.max(axis=0) > np.maximum(self.min_divergence * totals, math.log(n_tokens + 1) / 2)
+        return np.where(diverges & (totals >= self.min_count), WEIGHTS[gains.argmax(axis=0)], 0)
+
+
+def _test_contexts(tree: _Tree, followers: DataFrame, criterion: _Criterion) -> _Model:
+    """Retain the contexts at the top of the tree that diverge from their parents."""
     sums = followers.groupBy("node").agg(F.sum("trained"), F.count_if(F.col("new_word") & (F.col("after_0") > 0)))
     nodes, trained, new_words = map(np.asarray, sums.toArrow().columns)
     totals = np.zeros(tree.size, np.int64)
@@ -193,24 +215,113 @@ def _test_contexts(tree: _Tree, followers: DataFrame, min_share: float, min_dive
     choices, nodes, sums = map(np.asarray, parts.groupBy("choice", "node").sum("gain").toArrow().columns)
     gains = np.zeros((len(WEIGHTS), tree.size))
     gains[choices, nodes] = sums
-    # The gain per token estimates the Kullback-Leibler divergence. The logarithm is the price of a parameter.
-    diverges = gains.max(axis=0) > np.maximum(min_divergence * totals, math.log(totals[0] + 1) / 2)
-    retained = diverges & (totals >= min_share * totals[0])
-    return _Model(tree, totals, np.where(retained, WEIGHTS[gains.argmax(axis=0)], 0), int(new_words.sum()))
+    return _Model(tree, totals, criterion.weights(gains, totals, totals[0]), int(new_words.sum()))
 
 
 def _score_common(tree: _Tree, common: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the prices that `common` has for each text, and list as `rest` the pairs that it lacks."""
+    """Add up the prices that `common` has for each text."""
     index = pd.Index(common["pair"].to_numpy())
     prices = {name: objects(common[name]) for name in ("known", "base", "tree")}
     for batch in by_text_size(batches):
         tokens = _tokens(batch["text"])
-        pairs = Ragged(_pair_keys(tokens.values, tree.locate(tokens)), tokens.bounds)
-        rows = index.get_indexer(pairs.values)
+        rows = index.get_indexer(_pair_keys(tokens.values, tree.locate(tokens)))
         found = Ragged(rows, tokens.bounds).where(rows >= 0)
         sums = {name: found.sum(values[found.values]) for name, values in prices.items()}
-        own = {"doc_id": batch["doc_id"], "train": batch["train"], "n_tokens": tokens.lengths}
-        yield pa.record_batch({**own, **sums, "rest": pairs.where(rows < 0).to_arrow()})
+        own = {name: batch[name] for name in ("row", "doc_id", "train")}
+        yield pa.record_batch({**own, "n_tokens": tokens.lengths, **sums})
+
+
+def _list_tokens(
+    tree: _Tree, max_depth: int, pairs: pa.Array, among: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for every token whose pair is `among` the given ones, or else for every other token.
+
+    `older_<n>` are the words by which its context goes beyond its `node`, the latest first, and 0 where it has ended.
+    """
+    index = pd.Index(pairs.to_numpy())
+    for batch in by_text_size(batches):
+        tokens = _tokens(batch["text"])
+        nodes = tree.locate(tokens)
+        keys = _pair_keys(tokens.values, nodes)
+        places = np.flatnonzero((index.get_indexer(keys) >= 0) == among)
+        owners, depths = tokens.owners()[places], tree.depths[nodes[places]].astype(int)
+        columns = {name: batch[name].take(owners) for name in ("row", "train")}
+        columns |= {"pair": keys[places], "node": nodes[places]}
+        goes_on = (depths == 0) | _can_lengthen(tokens, places, depths)
+        for step in range(max_depth):
+            goes_on &= depths + step < max_depth
+            older = tokens.values.take(places - depths - step - 1, mode="wrap") * goes_on
+            columns[f"older_{step}"] = older.view(np.int64)
+            goes_on &= older != _END
+        yield pa.record_batch(columns)
+
+
+class _Branches(NamedTuple):
+    """The contexts below the top of the tree. A branch is a node, one older word, and all that lengthens the two."""
+
+    totals: np.ndarray
+    max_depth: int
+    criterion: _Criterion
+    buckets: int
+
+    @property
+    def record(self) -> np.dtype:
+        own = [("pair", "i8"), ("row", "i8"), ("train", "?"), ("after", "i8"), ("tree", "f8"), ("node", "i4")]
+        return np.dtype(own + [(f"older_{step}", "i8") for step in range(self.max_depth)])
+
+    def deal(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack listed tokens by the `bucket` of their branch, which is far cheaper to shuffle than a row for each."""
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            rows = np.flatnonzero(batch["older_0"].to_numpy() if self.max_depth else [])
+            if not len(rows):
+                continue
+            buckets = _pair_keys(batch["older_0"].to_numpy(), batch["node"].to_numpy()) % self.buckets
+            rows = rows[np.argsort(buckets[rows], kind="stable")]
+            tokens = np.zeros(len(rows), self.record)
+            for name in set(tokens.dtype.names) & set(batch.schema.names):
+                tokens[name] = objects(batch[name])[rows]
+            firsts = np.flatnonzero(run_starts(buckets[rows]))
+            packed = [packer.compress(part.tobytes()) for part in np.split(tokens, firsts[1:])]
+            yield pa.record_batch({"bucket": buckets[rows[firsts]], "tokens": packed})
+
+    def lifts(self, tokens: np.ndarray) -> np.ndarray:
+        """Test every context of some whole branches, and say what they add to each token's log10 probability."""
+        at_top = 10 ** tokens["tree"]
+        smoothed, places = at_top.copy(), np.arange(len(tokens))
+        parents, shorter, parent_totals = tokens["node"], tokens["after"], self.totals
+        for step in range(self.max_depth):
+            older = tokens[f"older_{step}"][places]
+            goes_on = np.flatnonzero((older != 0) & (parent_totals[parents] >= self.criterion.min_count))
+            places, parents, shorter = places[goes_on], parents[goes_on], shorter[goes_on]
+            train, contexts = tokens["train"][places], pd.factorize(_pair_keys(older[goes_on], parents))[0]
+            followers = pd.factorize(pd.factorize(tokens["pair"][places])[0] * len(places) + contexts)[0]
+            totals, own = np.bincount(contexts, train), np.bincount(followers, train)[followers]
+
+            rows = np.flatnonzero(train & (own > 1))
+            ratios = (own[rows] - 1) / (totals[contexts[rows]] - 1)
+            ratios *= (parent_totals[parents[rows]] - 1) / (shorter[rows] - 1)
+            codes, tested = pd.factorize(contexts[rows])
+            gains = np.outer(np.log(1 - WEIGHTS), totals[tested] - np.bincount(codes))
+            gains += [np.bincount(codes, np.log(weight * ratios + 1 - weight)) for weight in WEIGHTS]
+            weights = np.zeros(len(totals))
+            weights[tested] = self.criterion.weights(gains, totals[tested], self.totals[0])
+            smoothed[places] += weights[contexts] * (own / np.maximum(totals, 1)[contexts] - smoothed[places])
+            parents, shorter, parent_totals = contexts, own, totals
+        return np.log10(smoothed / at_top)
+
+    def score(self, common: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The `lift` that each bucket gives to each `row`. Tokens come with their price unless `common` has it."""
+        index, unpacker = pd.Index(common["pair"].to_numpy()), zstandard.ZstdDecompressor()
+        for batch, first in whole_groups(batches, "bucket"):
+            for packed in np.split(objects(batch["tokens"]), np.flatnonzero(first)[1:]):
+                tokens = np.frombuffer(bytearray().join(map(unpacker.decompress, packed)), self.record)
+                found = index.get_indexer(tokens["pair"])
+                for name in ("after", "tree"):
+                    tokens[name][found >= 0] = common[name].to_numpy()[found[found >= 0]]
+                codes, rows = pd.factorize(tokens["row"])
+                lifts = np.bincount(codes, self.lifts(tokens))
+                yield pa.record_batch({"row": rows[lifts != 0], "lift": lifts[lifts != 0]})
 
 
 def score_texts(
@@ -220,6 +331,7 @@ def score_texts(
     min_share: float = 1e-4,
     min_divergence: float = 0.005,
     max_common: int = 1_000_000,
+    min_count: int = 20,
 ) -> DataFrame:
     """Learn from the documents for which `train` is true, and score all of them.
 
@@ -232,33 +344,51 @@ def score_texts(
 
     Args:
         max_depth: The most words in a context.
-        min_share: The least share of the training tokens that a retained context precedes.
+        min_share: Tasks hold the contexts that precede this share of all tokens, so no branch has more than that.
+            It does not affect the result.
         min_divergence: The least divergence of a retained context from its parent, in nats per token.
         max_common: Tasks hold at most this many of the most frequent pairs of context and word. All others are
             joined, and none of those is frequent enough to skew the join. It does not affect the result.
+        min_count: How often a context must occur in training to be tested, at any size of corpus. A few copies of
+            one text make each of its contexts look certain. 2 tests all that could pass.
     """
     texts = texts_of(docs, F.coalesce(F.lit(train), F.lit(False)).alias("train"))
-    tree = _Tree(_candidate_contexts(texts.where("train"), max_depth, min_share))
+    texts = store(texts.withColumn("row", F.monotonically_increasing_id()))
+    tree = _Tree(_candidate_contexts(texts, max_depth, min_share))
     followers = store(_followers(texts, tree))
-    model = _test_contexts(tree, followers, min_share, min_divergence)
+    criterion = _Criterion(min_count, min_divergence)
+    model = _test_contexts(tree, followers, criterion)
 
     is_common = F.col("seen") >= count_floor(followers, "seen", max_common)
     common, rare = (followers.where(side).drop("seen", "trained", "new_word") for side in (is_common, ~is_common))
     common = model.price(common.toArrow())
-    rare = rare.mapInArrow(lambda rows: map(model.price, rows), "pair long, known boolean, base double, tree double")
-    schema = "doc_id long, train boolean, n_tokens long, known long, base double, tree double, rest array<long>"
-    partly = texts.mapInArrow(partial(_score_common, tree, common), schema)
-    partly = store(partly.withColumn("row", F.monotonically_increasing_id()))
-    priced = partly.select("row", F.explode("rest").alias("pair")).join(rare, "pair").groupBy("row")
-    rest = priced.agg(
+    schema = "pair long, known boolean, base double, tree double, after long"
+    rare = rare.mapInArrow(lambda rows: map(model.price, rows), schema)
+    listed = partial(_list_tokens, tree, max_depth, common["pair"])
+    schema = "row long, train boolean, pair long, node int" + "".join(f", older_{n} long" for n in range(max_depth))
+    priced = store(texts.mapInArrow(partial(listed, False), schema).join(rare, "pair"))
+    rest = priced.groupBy("row").agg(
         F.count_if("known").alias("rest_known"), F.sum("base").alias("rest_base"), F.sum("tree").alias("rest_tree")
     )
-    return partly.join(rest, "row", "left").select(
+
+    n_tokens = followers.agg(F.sum("seen")).first()[0] or 0
+    branches = _Branches(model.totals, max_depth, criterion, n_tokens // _BUCKET_TOKENS + 1)
+    schema = "bucket long, tokens binary"
+    dealt = texts.mapInArrow(lambda rows: branches.deal(listed(True, rows)), schema)
+    dealt = dealt.union(priced.drop("known", "base").mapInArrow(branches.deal, schema))
+    score = partial(branches.score, common.select(["pair", "after", "tree"]))
+    lifts = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(score, "row long, lift double")
+    lifts = store(lifts.groupBy("row").agg(F.sum("lift").alias("lift")))
+
+    schema = "row long, doc_id long, train boolean, n_tokens long, known long, base double, tree double"
+    partly = texts.mapInArrow(partial(_score_common, tree, common.drop_columns("after")), schema)
+    joined = partly.join(rest, "row", "left").join(lifts, "row", "left")
+    return joined.select(
         "doc_id",
         (~F.col("train")).alias("held_out"),
         "n_tokens",
         (F.col("known") + F.zeroifnull("rest_known")).alias("n_known"),
         F.lit(int(model.totals[0])).cast("long").alias("train_tokens"),
         (F.col("base") + F.zeroifnull("rest_base")).alias("base_score"),
-        (F.col("tree") + F.zeroifnull("rest_tree")).alias("score"),
+        (F.col("tree") + F.zeroifnull("rest_tree") + F.zeroifnull("lift")).alias("score"),
     )

@@ -18,7 +18,7 @@ def contexts_and_tokens(text, max_depth):
         yield [tuple(tokens[at - depth : at]) for depth in range(min(at, max_depth) + 1)], tokens[at]
 
 
-def scores_from_dictionaries(training, texts, max_depth, min_share):
+def scores_from_dictionaries(training, texts, max_depth, min_count=20):
     counts = defaultdict(Counter)
     for text in training:
         for contexts, token in contexts_and_tokens(text, max_depth):
@@ -33,7 +33,7 @@ def scores_from_dictionaries(training, texts, max_depth, min_share):
             for token, count in counts[context].items()
         )
 
-    for context in (context for context in totals if context and totals[context] >= min_share * totals[()]):
+    for context in (context for context in totals if context and totals[context] >= min_count):
         best, weight = max((gain(context, weight), weight) for weight in WEIGHTS)
         if best > max(0.005 * totals[context], math.log(totals[()] + 1) / 2):
             weights[context] = weight
@@ -59,7 +59,7 @@ def sentences(seed, count=12):
 def test_scores_equal_those_of_a_tree_in_dictionaries(spark, max_common):
     rows = [*((number, sentences(number)) for number in range(300)), *ODD_ROWS]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 5]
-    expected = scores_from_dictionaries(training, [text for _, text in rows], 4, 0.002)
+    expected = scores_from_dictionaries(training, [text for _, text in rows], 4)
     scored = score_texts(documents(spark, rows), F.col("doc_id") % 5 > 0, min_share=0.002, max_common=max_common)
     scored = scored.orderBy(F.asc_nulls_last("doc_id")).collect()
     assert [row[:2] for row in scored] == [(doc_id, doc_id is None or doc_id % 5 == 0) for doc_id, _ in rows]
@@ -73,6 +73,24 @@ def test_a_context_of_three_words_is_used_where_it_matters(spark):
     assert scored[-1].score > scored[-2].score + 1.5
 
 
+@pytest.mark.parametrize("min_share, min_count", [(0.05, 20), (3, 2)])
+def test_a_telling_context_is_used_however_small_its_share(spark, min_share, min_count, monkeypatch):
+    monkeypatch.setattr("loadloom.llm.suffix_tree._BUCKET_TOKENS", 5000)
+    training = [*(sentences(number, 500) for number in range(100)), *["open sesame"] * min_count]
+    rows = [(-2, "open sesame"), (-1, "open north"), *enumerate(training)]
+    scored = by_id(score_texts(documents(spark, rows), F.col("doc_id") >= 0, min_share=min_share, min_count=min_count))
+    expected = scores_from_dictionaries(training, [text for _, text in rows], 4, min_count)
+    assert scored[-2].score > scored[-1].score + 2
+    assert [scored[doc_id][2:] for doc_id, _ in rows] == [pytest.approx(values, rel=1e-9) for values in expected]
+
+
+def test_a_context_is_not_lost_as_the_corpus_grows(spark):
+    training = [*["filler " * 5000] * 100, *["open sesame", "close window"] * 20]
+    rows = [(-2, "open sesame"), (-1, "open window"), *enumerate(training)]
+    scored = by_id(score_texts(documents(spark, rows), F.col("doc_id") >= 0))
+    assert scored[-2].score > scored[-1].score + 2
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, corpus):
     held_out = language_model_scores(spark, corpus).where("held_out")
     assert held_out.agg(F.avg((F.col("score") > F.col("base_score")).cast("int"))).first()[0] > 0.9
