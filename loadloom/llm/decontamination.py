@@ -2,8 +2,9 @@
 
 The q-gram lemma: a text within k edits of a passage of m characters still has m + 1 - q(k + 1) of the passage's
 q-grams, and these lie on k + 1 neighbouring diagonals of the alignment matrix. Counting shared q-grams per band of
-diagonals therefore rules out nearly everything and loses nothing. The bands that remain are aligned. See Rasmussen,
-Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
+diagonals, in a window that slides along the item, therefore rules out nearly everything and loses nothing. The windows
+that remain are aligned. See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over
+a given length" (2006).
 """
 
 import math
@@ -24,7 +25,8 @@ _SPACE = ord(" ")
 _MATCH_COLUMNS = ("doc_id", "item_id", "start", "end", "edits")
 # These bound the working arrays, however repetitive texts and passages are.
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 4096
+_GRAMS_AT_ONCE = 1 << 16
+_PASSAGES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -32,14 +34,14 @@ class Tolerance:
     """What counts as a copy of a benchmark item. Case, punctuation and spacing never matter.
 
     Attributes:
-        passage_chars: A longer item is sought as passages of this length that overlap by half, so any stretch
-            of one and a half times this length gives it away.
+        passage_chars: Every stretch of this length gives an item away, wherever in it the stretch starts. A shorter
+            item is one passage.
         min_chars: A shorter item is not sought, since documents would hold it by chance.
         error_rate: The characters that may be inserted, deleted or replaced, as a share of a passage.
         q: The length of a q-gram.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 70
     min_chars: int = 30
     error_rate: float = 0.08
     q: int = 10
@@ -52,11 +54,10 @@ class Tolerance:
         """The edits that passages may have. Short ones get fewer, so that a q-gram always survives."""
         return np.minimum(np.floor(chars * self.error_rate + 1e-9).astype(int), chars // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        """The folded passages of an item."""
-        text, width = " ".join("".join(map(_fold, item)).split()), self.passage_chars
-        starts = [*range(0, len(text) - width, max(width // 2, 1)), max(len(text) - width, 0)]
-        return [text[start : start + width] for start in starts] if len(text) >= self.min_chars else []
+    def sought(self, item: str) -> str | None:
+        """An item as folded text, unless it is too short."""
+        text = " ".join("".join(map(_fold, item)).split())
+        return text if len(text) >= self.min_chars else None
 
 
 def _fold(character: str) -> str:
@@ -91,31 +92,44 @@ class _Folded:
         return row, max(first - self.starts[row], 0), min(last + 1 - self.starts[row], self.lengths[row])
 
 
-class _PassageIndex:
-    """The q-grams of one block of passages."""
+def _merge_overlaps(found: np.ndarray) -> np.ndarray:
+    """Make one of the rows of (edits, item, start, end) in which an item's spans overlap, with their fewest edits."""
+    if not len(found):
+        return found
+    edits, items, starts, ends = found[np.lexsort((found[:, 2], found[:, 1]))].T
+    apart = items * (ends.max() - starts.min() + 1)
+    firsts = np.flatnonzero(np.append(True, (apart + starts)[1:] >= np.maximum.accumulate(apart + ends)[:-1]))
+    fewest, last = np.minimum.reduceat(edits, firsts), np.maximum.reduceat(ends, firsts)
+    return np.column_stack([fewest, items[firsts], starts[firsts], last])
 
-    def __init__(self, passages: Sequence[str], tolerance: Tolerance):
+
+class _ItemIndex:
+    """The q-grams of one block of whole items."""
+
+    def __init__(self, items: Sequence[str], tolerance: Tolerance):
         self.q = tolerance.q
-        self.lengths = np.fromiter(map(len, passages), int)
+        self.lengths = np.fromiter(map(len, items), int)
         self.starts = bounds_of(self.lengths)[:-1]
-        self.symbols = _code_points("".join(passages))
-        self.budgets = tolerance.edit_budget(self.lengths)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
+        self.symbols = _code_points("".join(items))
+        self.passage_chars = np.minimum(self.lengths, tolerance.passage_chars)
+        self.budgets = tolerance.edit_budget(self.passage_chars)
+        self.needed = self.passage_chars + 1 - self.q * (self.budgets + 1)
         # Bands are two steps wide and start at every step, so each alignment lies wholly within one.
         self.step = int(self.budgets.max()) + 1
 
         counts = self.lengths - self.q + 1
-        grams = rolling_hash(self.symbols, self.q)[spans(self.starts, counts)]
+        self.grams_in_order = rolling_hash(self.symbols, self.q)
+        grams = self.grams_in_order[spans(self.starts, counts)]
         order = np.argsort(grams)
-        self.owners, self.offsets = np.repeat(np.arange(len(passages)), counts)[order], spans(0, counts)[order]
+        self.owners, self.offsets = np.repeat(np.arange(len(items)), counts)[order], spans(0, counts)[order]
         self.grams, self.firsts, self.counts = np.unique(grams[order], return_index=True, return_counts=True)
         self.shift = 32 - min(len(self.grams).bit_length() + 5, 24)
         self.present = np.zeros(1 << (32 - self.shift), bool)
         self.present[self.grams >> self.shift] = True
 
-    def promising_bands(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and first diagonal of every band that has as many shared q-grams as the lemma demands."""
-        grams, width = rolling_hash(symbols, self.q), len(self.lengths)
+    def promising_bands(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The item and first diagonal of every band that has as many shared q-grams as the lemma demands."""
+        width = len(self.lengths)
         places = np.flatnonzero(self.present.take(grams >> self.shift))
         lists = np.searchsorted(self.grams[:-1], grams[places])
         counts = np.where(self.grams[lists] == grams[places], self.counts[lists], 0)
@@ -130,51 +144,62 @@ class _PassageIndex:
         bands = bands[np.bincount(members, shared) >= self.needed[bands % width]]
         return bands % width, bands // width * self.step
 
-    def align(self, symbols: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of (edits, passage, start, end) for the bands whose best alignment is within the budget.
+    def promising_passages(self, grams: np.ndarray, items: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Rows of (item, offset, first diagonal) for the passages along some bands that have enough q-grams alone."""
+        counts = self.lengths[items] - self.q + 1
+        items, offsets, places = np.repeat(items, counts), spans(0, counts), spans(diagonals, counts)
+        wanted = self.grams_in_order[self.starts[items] + offsets]
+        shared = [grams.take(places + across, mode="clip") == wanted for across in range(2 * self.step)]
+        before, chars = bounds_of(np.any(shared, axis=0)), self.passage_chars[items]
+        rows = np.flatnonzero(offsets + chars <= self.lengths[items])
+        rows = rows[before[rows + chars[rows] - self.q + 1] - before[rows] >= self.needed[items[rows]]]
+        return np.column_stack([items[rows], offsets[rows], places[rows]])
+
+    def align(self, symbols: np.ndarray, items: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Rows of (edits, item, start, end) for the passages whose best alignment in their band is within the budget.
 
         A cell holds `edits * width + the diagonal on which its alignment began`, so one minimum finds both.
         """
-        width, lengths = 2 * self.step, self.lengths[passages]
-        across = np.arange(width)[:, None]
+        width, lengths, firsts = np.int32(2 * self.step), self.passage_chars[items], self.starts[items] + offsets
         text = symbols.take(diagonals + np.arange(lengths.max() + width)[:, None], mode="clip")
-        cells = np.repeat(across, len(passages), axis=1)
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(items), axis=1)
         for row in range(lengths.max()):
-            wanted = self.symbols.take(self.starts[passages] + row, mode="clip")
+            wanted = self.symbols.take(firsts + row, mode="clip")
             below = cells + width * (text[row : row + width] != wanted)
             below[:-1] = np.minimum(below[:-1], cells[1:] + width)
-            below = np.minimum.accumulate(below - across * width) + across * width
-            cells = np.where(row < lengths, below, cells)
+            for across in range(1, width):
+                np.minimum(below[across], below[across - 1] + width, out=below[across])
+            np.copyto(cells, below, where=row < lengths)
         edits, began = np.divmod(cells.min(axis=0), width)
-        found = np.column_stack([edits, passages, diagonals + began, diagonals + cells.argmin(axis=0) + lengths])
-        return found[edits <= self.budgets[passages]]
-
-    def search(self, symbols: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Every occurrence as (edits, passage, start, end). Of those that neighbouring bands found, the best."""
-        passages, diagonals = self.promising_bands(symbols)
-        found, taken = [], set()
-        for part in slices(np.ones_like(passages), _BANDS_AT_ONCE):
-            found += self.align(symbols, passages[part], diagonals[part]).tolist()
-        for edits, passage, start, end in sorted(found):
-            if taken.isdisjoint((passage, near) for near in range(start - self.step, start + self.step + 1)):
-                taken.add((passage, start))
-                yield edits, passage, start, end
-
-
-def _cut_items(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.column_stack([edits, items, diagonals + began, diagonals + cells.argmin(axis=0) + lengths])
+        return found[edits <= self.budgets[items]]
+
+    def search(self, symbols: np.ndarray) -> np.ndarray:
+        """Every place that passages of one item cover, as a row of (edits, item, start, end)."""
+        grams, found = rolling_hash(symbols, self.q), [np.zeros((0, 4), int)]
+        items, diagonals = self.promising_bands(grams)
+        for bands in slices(self.lengths[items], _GRAMS_AT_ONCE):
+            passages = self.promising_passages(grams, items[bands], diagonals[bands])
+            for part in slices(np.ones(len(passages), int), _PASSAGES_AT_ONCE):
+                found.append(_merge_overlaps(self.align(symbols, *passages[part].T)))
+        return _merge_overlaps(np.concatenate(found))
+
+
+def _fold_items(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches):
-        passages = pa.array(map(tolerance.passages, objects(batch["text"])), pa.list_(pa.string()))
-        yield pa.record_batch({"item_id": batch["doc_id"], "passages": passages})
+        texts = pa.array(map(tolerance.sought, objects(batch["text"])), pa.string())
+        yield pa.record_batch({"item_id": batch["doc_id"], "text": texts})
 
 
 def _scan(block: pa.Table, tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, items = _PassageIndex(block["passage"].to_pylist(), tolerance), block["item_id"].combine_chunks()
+    index, ids = _ItemIndex(block["text"].to_pylist(), tolerance), block["item_id"].combine_chunks()
     for batch in by_text_size(batches):
-        folded = _Folded(objects(batch["text"]), index.step)
-        found = [(*folded.locate(*span), passage, edits) for edits, passage, *span in index.search(folded.symbols)]
+        # A span reaches less than a step beyond its text, so those of two texts never overlap.
+        folded = _Folded(objects(batch["text"]), 2 * index.step)
+        found = [(*folded.locate(*span), item, edits) for edits, item, *span in index.search(folded.symbols)]
         if found:
-            rows, starts, ends, passages, edits = np.array(found).T
-            columns = [batch["doc_id"].take(rows), items.take(passages), starts, ends, edits]
+            rows, starts, ends, items, edits = np.array(found).T
+            columns = [batch["doc_id"].take(rows), ids.take(items), starts, ends, edits]
             yield pa.record_batch(columns, _MATCH_COLUMNS)
 
 
@@ -184,19 +209,22 @@ def find_passages(
     """One row per place where a document holds a passage of a benchmark item (`item_id`, `text`).
 
     The columns are `doc_id`, `item_id`, the `start` and `end` of the place in code points of the original text,
-    counted from 0, and the `edits` that it takes. Documents are never shuffled: they are scanned once per block of
-    about `block_passages` passages, and a task holds only one block.
+    counted from 0, and the fewest `edits` of its passages. Overlapping passages of an item make one place. Documents
+    are never shuffled: they are scanned once per block of items about as long as `block_passages` passages, and a
+    task holds only one block.
 
     Null, empty and too short texts match nothing. Null ids are passed on. A repeated document gives its rows again,
     a repeated item does not, and items that have the same text are all reported.
     """
     items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    cut = items.mapInArrow(partial(_cut_items, tolerance), "item_id long, passages array<string>")
-    passages = store(cut.select("item_id", F.explode("passages").alias("passage")).distinct())
-    blocks, schema = math.ceil(passages.count() / block_passages), ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
+    items = store(items.mapInArrow(partial(_fold_items, tolerance), "item_id long, text string").distinct())
+    items = items.dropna(subset="text")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = math.ceil(chars / (block_passages * tolerance.passage_chars))
+    schema = ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
     found = [docs.sparkSession.range(0).select(*(F.col("id").alias(name) for name in _MATCH_COLUMNS))]
     for number in range(blocks):
-        block = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == number).toArrow()
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         if len(block):
             found.append(store(texts_of(docs).mapInArrow(partial(_scan, block, tolerance), schema)))
     return reduce(DataFrame.union, found)
