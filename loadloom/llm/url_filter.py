@@ -1,12 +1,13 @@
 """Allowing or blocking URLs by hand-written rules, and by association rules where those say nothing.
 
 Association rules have the form "a URL with all of these tokens is blocked". FP-growth finds the combinations that
-are frequent among blocked examples, and those stay that are also reliable among all examples. Everything here is
-built from Spark's own functions.
+are frequent among blocked examples, and those stay that are also reliable among all examples. URLs with too many
+combinations to list are searched level by level instead. Everything here is built from Spark's own functions.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -58,7 +59,7 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 def _match(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Join rows of `tokens` with the rules whose `items` they all have.
 
-    The inverted index files each rule under its first item only, which FP-growth makes its rarest. So a
+    The inverted index files each rule under its first item only, which mining makes its rarest. So a
     basket meets few rules, and none twice.
     """
     index = lookup(rules.withColumn("entry", F.col("items")[0]))
@@ -67,6 +68,36 @@ def _match(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.join(index, (F.col("token") == F.col("entry")) & complete)
 
 
+def _count_urls(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add to each candidate how many `urls` have its `items`, and the `hits` among them that are blocked."""
+    matched = _match(baskets, candidates).groupBy(*candidates.columns)
+    return matched.agg(F.sum("hits").alias("hits"), F.sum("urls").alias("urls"))
+
+
+def _search_levels(
+    searched: DataFrame, baskets: DataFrame, level: DataFrame, needed: int, confident: Column
+) -> Iterator[DataFrame]:
+    """The shortest rules within the `searched` baskets, grown token by token from a `level` of single ones.
+
+    A combination goes on only if it is frequent, is no rule yet, and needs each of its tokens to exclude some allowed
+    URL. That loses nothing: without a token that excludes none, a rule is shorter and at least as confident.
+    """
+    allowed, tokens = F.col("urls") - F.col("hits"), F.col("tokens")
+    later = F.slice(tokens, F.array_position(tokens, F.element_at("items", -1)).cast("int") + 1, F.size(tokens))
+    while not (searched.isEmpty() or level.isEmpty()):
+        held = _match(searched, level.select("items")).select("items", F.explode(later).alias("next"))
+        longer = held.select(F.array_append("items", F.col("next")).alias("items")).distinct()
+        subsets = F.transform("items", lambda item: F.array_remove("items", item))
+        shorter = level.select(F.col("items").alias("subset"), allowed.alias("allowed"))
+        backed = longer.withColumn("subset", F.explode(subsets)).join(shorter, "subset").groupBy("items")
+        backed = backed.agg(F.count("*").alias("subsets"), F.min("allowed").alias("fewest"))
+        counted = _count_urls(baskets, backed.where(F.col("subsets") == F.size("items")))
+        useful = (F.col("hits") >= needed) & (allowed < F.col("fewest"))
+        counted = store(counted.where(useful).select("items", "hits", "urls"))
+        yield counted.where(confident)
+        level = counted.where(~confident)
+
+
 def mine_rules(
     examples: DataFrame, min_support: float = 0.01, min_confidence: float = 0.95, min_urls: int = 5, max_items: int = 8
 ) -> DataFrame:
@@ -78,8 +109,8 @@ def mine_rules(
 
     Args:
         min_urls: The fewest blocked URLs that a rule rests on, however few examples there are.
-        max_items: A URL proposes combinations of this many of its tokens, the most telling ones. This bounds the
-            candidates by `2 ** max_items / min_support`, even if most URLs share a long prefix.
+        max_items: FP-growth lists every frequent combination, so it takes the URLs with at most this many frequent
+            tokens. The others are searched level by level, over all their tokens. It does not affect the result.
     """
     distinct = examples.select("url", F.col("blocked").cast("boolean").cast("long")).dropna().distinct()
     labelled = store(distinct.withColumn("tokens", url_tokens(F.col("url"))))
@@ -89,22 +120,30 @@ def mine_rules(
         return labelled.limit(0).selectExpr("tokens AS items", "0d AS support", "0d AS confidence")
 
     uses = labelled.select("url", "blocked", F.explode("tokens").alias("token"))
-    frequent = uses.groupBy("token").agg(F.sum("blocked").alias("hits"), F.avg("blocked").alias("risk"))
-    uses = uses.join(lookup(frequent.where(F.col("hits") >= needed)), "token")
-    by_risk = F.sort_array(F.collect_list(F.struct("risk", "token")), asc=False)["token"]
-    baskets = store(uses.groupBy("url", "blocked").agg(by_risk.alias("tokens")).drop("url"))
-
-    proposals = baskets.where("blocked = 1").select(F.slice("tokens", 1, max_items).alias("items"))
+    frequent = uses.groupBy("token").agg(F.sum("blocked").alias("hits"), F.count("*").alias("urls"))
+    frequent = store(frequent.where(F.col("hits") >= needed))
+    singles = frequent.select(F.array("token").alias("items"), "hits", "urls")
+    confidence = F.col("hits") / F.col("urls")
+    confident = confidence >= min_confidence
+
+    # A token that is a rule alone is in no other shortest rule.
+    uses = uses.join(lookup(frequent.where(~confident)), "token")
+    rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
+    each = store(uses.groupBy("url", "blocked").agg(rarest_first.alias("tokens")).drop("url"))
+    baskets = store(each.groupBy("tokens").agg(F.sum("blocked").alias("hits"), F.count("*").alias("urls")))
+
+    # A rule either lies within some long blocked basket, or has all of its support among the short ones.
+    is_long = F.size("tokens") > max_items
+    long_ones = baskets.where(is_long & (F.col("hits") > 0))
+    found = [singles, *_search_levels(long_ones, baskets, singles.where(~confident), needed, confident)]
+    proposals = each.where(~is_long & (F.col("blocked") == 1)).select(F.col("tokens").alias("items"))
     miner = FPGrowth(minSupport=(needed - 0.5) / max(proposals.count(), needed))
-    candidates = miner.fit(proposals).freqItemsets.select("items")
-
-    alike = baskets.groupBy("tokens").agg(F.sum("blocked").alias("hits"), F.count("*").alias("urls"))
-    tested = _match(alike, candidates).groupBy("items").agg(F.sum("hits").alias("hits"), F.sum("urls").alias("urls"))
-    reliable = store(
-        tested.select(
-            "items", (F.col("hits") / n_blocked).alias("support"), (F.col("hits") / F.col("urls")).alias("confidence")
-        ).where(F.col("confidence") >= min_confidence)
-    )
+    found.append(_count_urls(baskets, miner.fit(proposals).freqItemsets.select("items")))
+
+    rules = reduce(DataFrame.unionByName, found).where(confident & (F.col("hits") >= needed))
+    rules = rules.withColumn("key", F.sort_array("items")).dropDuplicates(["key"])
+    support = F.col("hits") / n_blocked
+    reliable = store(rules.select("items", support.alias("support"), confidence.alias("confidence")))
     within = _match(reliable.withColumnRenamed("items", "tokens"), reliable.select("items"))
     shortest = within.groupBy(F.col("tokens").alias("items"), "support", "confidence").count().where("count = 1")
     return shortest.drop("count")

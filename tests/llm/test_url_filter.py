@@ -2,6 +2,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from loadloom.llm.queries import URL_RULES
 from loadloom.llm.url_filter import apply_rules, filter_urls, mine_rules
 from tests.llm.corpus import by_id, in_order, with_clashes
@@ -43,7 +45,8 @@ def test_of_equally_long_rules_the_blocking_one_wins(spark):
     assert ruled.first().rule == "org/bc"
 
 
-def test_mined_rules_are_the_shortest_frequent_and_confident_combinations(spark):
+@pytest.mark.parametrize("max_items", [8, 1])
+def test_mined_rules_are_the_shortest_frequent_and_confident_combinations(spark, max_items):
     draw, rows = random.Random(0), []
     for number in range(400):
         host, folder = draw.sample(["free", "bets", "news", "shop", "pills"], 2), draw.choice(["en", "buy", "faq"])
@@ -60,7 +63,8 @@ def test_mined_rules_are_the_shortest_frequent_and_confident_combinations(spark)
             reliable[items] = (sum(labels) / sum(blocked for _, blocked in rows), sum(labels) / len(labels))
     expected = {items: found for items, found in reliable.items() if not any(other < items for other in reliable)}
 
-    mined = mine_rules(examples(spark, [*rows, *rows[:50], (None, True), ("http://free.test/", None)]))
+    labelled = examples(spark, [*rows, *rows[:50], (None, True), ("http://free.test/", None)])
+    mined = mine_rules(labelled, max_items=max_items)
     assert {frozenset(row["items"]): (row.support, row.confidence) for row in mined.collect()} == expected
     unseen = [(0, "http://bets.free.org/"), (1, "http://free.org/bets"), (2, "http://free-bets.com/")]
     judged = by_id(filter_urls(pages(spark, unseen), URL_RULES, mined), "page_id")
@@ -82,6 +86,16 @@ def test_a_long_shared_prefix_does_not_multiply_the_candidates(spark):
     assert [row["items"] for row in mine_rules(examples(spark, rows)).collect()] == [["path:ads"]]
 
 
+def test_a_rule_may_need_the_least_telling_token_of_a_long_url(spark):
+    folders = [f"folder{number}" for number in range(9)]
+    site = f"http://hot/{'/'.join(folders)}"
+    rows = [(f"{site}/{'get' if n % 2 else 'read'}/{n}", n % 2 == 1) for n in range(40)]
+    rows += [(f"http://calm/get/{n}", False) for n in range(200)]
+    mined = {frozenset(row["items"]): row[1:] for row in mine_rules(examples(spark, rows)).collect()}
+    shared = ["host:hot", *(f"path:{folder}" for folder in folders)]
+    assert mined == {frozenset([token, "path:get"]): (1.0, 1.0) for token in shared}
+
+
 def test_empty_tables_and_examples_with_nothing_in_common(spark):
     assert filter_urls(pages(spark, []), URL_RULES).collect() == []
     assert filter_urls(pages(spark, [(0, "http://a.com/")]), {}).first().verdict == "allow"
