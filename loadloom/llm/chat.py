@@ -12,7 +12,7 @@ Everything here is built from Spark's own functions.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.llm.tables import lookup
@@ -59,6 +59,28 @@ def _pieces(block: Column, trained_roles: Sequence[str]) -> Column:
     return F.array_prepend(F.flatten(F.transform(block["texts"], turn)), piece(header))
 
 
+def _seams(said: DataFrame) -> DataFrame:
+    """The parts that go on with the role of the part before them, `continued`, or whose last role `continues`."""
+    long_ones = lookup(said.where("part > 0").select(F.col("conv_id").alias("long_id")).distinct())
+    long_turns = said.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "semi")
+    turn, in_order = F.struct("turn.turn", "turn.role"), Window.partitionBy("conv_id").orderBy("part")
+    edges = long_turns.groupBy("conv_id", "part").agg(F.min(turn).alias("first"), F.max(turn).alias("last"))
+    return edges.select(
+        F.col("conv_id").alias("seam_id"),
+        F.col("part").alias("seam_part"),
+        (F.lag("last.role").over(in_order) == F.col("first.role")).alias("continued"),
+        (F.lead("first.role").over(in_order) == F.col("last.role")).alias("continues"),
+    ).where("continued OR continues")
+
+
+def _close_seams(pieces: Column) -> Column:
+    """Where a block spans parts, put a separator in place of the end marker and the next part's header."""
+    pieces = F.when(F.col("continued"), F.slice(pieces, 2, F.size(pieces))).otherwise(pieces)
+    separator = F.struct(F.lit(SEPARATOR).alias("text"), F.lit(False).alias("trained"))
+    left_open = F.array_append(F.slice(pieces, 1, F.size(pieces) - 1), separator)
+    return F.when(F.col("continues"), left_open).otherwise(pieces)
+
+
 def _loss_spans(pieces: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         end = state["at"] + F.length(piece["text"])
@@ -73,8 +95,8 @@ def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
     """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text` and `loss_spans`.
 
     The spans have the `start` and `end` of every text of a trained role, in code points from 0. So that no
-    conversation has to fit in one task, each `part_turns` turn numbers make a part that is complete in itself.
-    Nearly every conversation has part 0 only, and the parts of a longer one can simply be concatenated.
+    conversation has to fit in one task, each `part_turns` turn numbers make a part. Nearly every conversation has
+    part 0 only. The parts of a longer one are to be concatenated, since a block may go on from one into the next.
 
     A null text or role is empty. A null turn comes first, and equal turns are ordered by role and text. Repeated
     rows are all rendered, and the rows without an id make one conversation.
@@ -85,6 +107,8 @@ def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
     blocks = _merge_roles(F.sort_array(F.collect_list("turn")))
     pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, trained_roles)))
     rendered = said.groupBy("conv_id", "part").agg(pieces.alias("pieces"))
+    at_seam = F.col("conv_id").eqNullSafe(F.col("seam_id")) & (F.col("part") == F.col("seam_part"))
+    rendered = rendered.join(lookup(_seams(said)), at_seam, "left").withColumn("pieces", _close_seams(F.col("pieces")))
     return rendered.select(
         "conv_id",
         "part",
@@ -94,7 +118,7 @@ def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
 
 
 def parse_turns(text: Column) -> Column:
-    """The turns of a rendered text, each a `role` and a `text` as they were given."""
+    """The turns of a whole rendered conversation, each a `role` and a `text` as they were given."""
 
     def turns(block: Column) -> Column:
         header = F.substring_index(block, "\n", 1)
@@ -124,19 +148,19 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     parts = formatted.select(
         "conv_id",
         "part",
-        lines.alias("lines"),
+        "text",
         trained_text(text, F.col("loss_spans")).alias("loss"),
         F.length(text).cast("long").alias("chars"),
     )
     long_ones = lookup(formatted.where("part > 0").select(F.col("conv_id").alias("long_id")).distinct())
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    ordered = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
+    ordered = F.sort_array(F.collect_list(F.struct("part", "text", "loss")))
     rejoined = (
         parts.join(long_ones, is_long, "semi")
         .groupBy("conv_id")
-        .agg(F.flatten(ordered["lines"]), F.array_join(ordered["loss"], ""), F.sum("chars"))
+        .agg(F.array_join(ordered["text"], ""), F.array_join(ordered["loss"], ""), F.sum("chars"))
     )
-    whole = parts.join(long_ones, is_long, "anti").drop("part").union(rejoined)
+    whole = parts.join(long_ones, is_long, "anti").drop("part").union(rejoined).withColumn("lines", lines)
     return whole.select(
         "conv_id",
         F.size("lines").cast("long").alias("n_turns"),

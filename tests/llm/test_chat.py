@@ -53,6 +53,20 @@ def test_a_long_conversation_is_cut_into_parts_that_add_up_to_it(spark):
     assert [tuple(audit)[:5] for audit in audits[1:]] == [(2, 1, sha256("user\nshort\n"), 0, sha256(""))]
 
 
+def test_a_role_goes_on_across_parts_also_where_turn_numbers_are_sparse(spark):
+    said = [(0, "user"), (511, "assistant"), (512, "assistant"), (5000, "assistant"), (6000, "user"), (9000, "user")]
+    rows = [(conv_id, turn, role, f"t{turn}") for conv_id in (None, 1) for turn, role in said]
+    formatted = format_chats(turns(spark, rows))
+    parts = formatted.orderBy("conv_id", "part").collect()
+    whole = (
+        "<|im_start|>user\nt0<|im_end|>\n<|im_start|>assistant\nt511<|im_sep|>t512<|im_sep|>t5000<|im_end|>\n"
+        "<|im_start|>user\nt6000<|im_sep|>t9000<|im_end|>\n"
+    )
+    assert "".join(part.text for part in parts) == whole * 2
+    assert [part.text[start:end] for part in parts for start, end in part.loss_spans] == ["t511", "t512", "t5000"] * 2
+    assert [(row.n_turns, row.formatted_chars) for row in audit_chats(formatted).collect()] == [(6, len(whole))] * 2
+
+
 def test_nulls_ties_repeats_and_a_very_long_text(spark):
     long_text = prose(0, 50_000)
     rows = [(1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, None, None, None)]
