@@ -18,6 +18,9 @@ JOBS = (
     queries.quality_scores,
     queries.token_digests,
     queries.language_model_scores,
+    queries.shared_beginnings,
+    queries.repaired_conversations,
+    queries.deduplicated_passages,
 )
 
 

@@ -67,9 +67,21 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_hashes(texts: pa.Array) -> Ragged:
-    """A 64-bit hash of every word. Words lie between ASCII white space, and A to Z count as a to z."""
-    spaced = utf8(pc.ascii_lower(pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")))
+def word_places(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Where in the bytes of some texts each word starts, and where it ends. Words lie between ASCII white space."""
+    data = texts.values
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[texts.bounds] = False
+    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    return Ragged(starts, np.searchsorted(starts, texts.bounds)), ends
+
+
+def word_hashes(texts: pa.Array, fold_case: bool = True) -> Ragged:
+    """A 64-bit hash of every word between ASCII white space. With `fold_case`, A to Z count as a to z."""
+    spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
+    spaced = utf8(pc.ascii_lower(spaced) if fold_case else spaced)
     data = np.append(spaced.values, np.full(8, ord(" "), np.uint8))
     edges = np.flatnonzero(np.diff((data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r")), prepend=True))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]

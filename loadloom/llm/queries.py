@@ -8,7 +8,10 @@ from loadloom.llm.chat import format_chats
 from loadloom.llm.decontamination import flag_contamination
 from loadloom.llm.exact_dedup import Deduplicator
 from loadloom.llm.jaccard import jaccard_groups
+from loadloom.llm.prefix_trie import build_prefix_trie
 from loadloom.llm.quality import classify_quality
+from loadloom.llm.repair import repair_conversations
+from loadloom.llm.substring_dedup import remove_repeats
 from loadloom.llm.suffix_tree import score_texts
 from loadloom.llm.token_counts import count_tokens
 from loadloom.llm.toxicity import score_toxicity
@@ -104,3 +107,22 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a suffix tree that is learned from six sevenths of them."""
     return score_texts(read_table(spark, data_dir, "documents"), train=~in_fold(7, 2))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 13 words that an earlier document has too, and fingerprint the words that stay."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", n_removed.alias("n_removed"), F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of a conversation, with how much text is saved by holding it only once."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every conversation's faults, and make it alternate between user and assistant at the least cost."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))

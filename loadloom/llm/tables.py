@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from loadloom.session import tune
 from loadloom.sources.scratch import scratch_path
 
+# What lies between words: the space and the control characters from tab to carriage return.
+WHITE_SPACE = " \t\n\v\f\r"
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_HASHED_ROW = 48
 _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SYLLABLES = "ba ko ri mu ten sha vel or ip zu na é".split()
 # Names that the operators use for columns of their own.
 CLASHING = "score label train digest locator content count size row host path rule part rest _metadata".split()
+CLASHING += "version removed pieces position chars rows fault initial repair".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -52,3 +53,34 @@ ODD_ROWS = [
     (1006, prose("twice")),
     (None, prose("nameless")),
 ]
+
+
+def conversations(spark, rows):
+    """A table of turns from (conv_id, turn, role, text) rows, with extra columns of awkward names."""
+    return with_clashes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(2))
+
+
+def by_conversation(rows):
+    """Each conversation's (turn, role, text) rows in order, with the empty text for a null role or text."""
+    grouped = {}
+    for conv_id, turn, role, text in rows:
+        grouped.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    for own in grouped.values():
+        own.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    return grouped
+
+
+ODD_TURNS = [
+    (1000, None, None, None),
+    (1000, 7, "assistant", "Yes. \n"),
+    (1001, 0, "", ""),
+    (1002, 3, "user", "b!"),
+    (1002, 3, "user", "a?"),
+    (1002, 3, "user", "a?"),
+    (1002, -2, "system", "😀 é"),
+    (1003, 0, "us", "er"),
+    (1004, 0, "use", "r"),
+    (1005, 0, "user", prose("long", 30_000)),
+    (1005, 1, "tool", " \t\r\n\v\f"),
+    (None, 0, "user", "Who am I?"),
+]

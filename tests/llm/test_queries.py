@@ -16,7 +16,7 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.jaccard_components])
+@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.jaccard_components, queries.deduplicated_passages])
 def test_query_equals_its_statement(spark, corpus, query):
     assert_same_rows(query(spark, corpus).toArrow(), stated_table(query.__name__, corpus))
 
@@ -69,6 +69,8 @@ def test_a_job_runs_from_the_command_line(spark, sample, tmp_path, monkeypatch):
         queries.exact_duplicates,
         queries.jaccard_components,
         queries.quality_scores,
+        queries.shared_beginnings,
+        queries.deduplicated_passages,
     ],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, corpus, query, setting, monkeypatch):
