@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from loadloom.operators.skew import join_summary
 from loadloom.sources.scratch import materialize
 
 
@@ -24,6 +25,15 @@ def latest_versions(records: DataFrame, key: Sequence[str], record_id: str) -> D
     return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_groups(rows: DataFrame, key: Sequence[str], version: str, first: int) -> DataFrame:
+    """All of a key's rows that have its highest version.
+
+    The `first` version has most of the rows and replaces none, so only the later ones are aggregated.
+    """
+    newest = rows.where(F.col(version) > first).groupBy(*key).agg(F.max(version).alias("_newest"))
+    return join_summary(rows, newest, key).where(f"nvl({version} = _newest, true)").drop("_newest")
+
+
 def _contested_keys(records: DataFrame, key: Sequence[str], record_id: str) -> DataFrame:
     """The keys that have several rows, each with its `_winner`. They are rare, and found on the key columns alone."""
     keys = records.groupBy(*key).agg(F.count("*").alias("_rows"), F.max(record_id).alias("_winner"))

@@ -11,6 +11,7 @@ from loadloom.functions.calendar import CYCLES, SLOT, calendar_fields, cyclic_en
 from loadloom.functions.numeric import position_in_range
 from loadloom.operators.baseline import with_baseline
 from loadloom.operators.quality import assemble_features
+from loadloom.operators.relational import filter_in_list
 from loadloom.operators.scaling import minmax_scale
 from loadloom.plans.current import resolve_reports, series_instants, set_aside_loads, with_school_holidays
 from loadloom.plans.weather.panel import Panel, Scope, panel_tables
@@ -51,7 +52,7 @@ class Features:
 
 
 class FeatureStore:
-    """Stored `Features`: the tables `features` and `feature_manifest`. The manifest is committed last.
+    """Stored `Features`: the tables `features` and `feature_manifest`. The manifest is written last.
 
     With `split`, each series is written to a folder of its own, in time order. That suits tools that
     open one series at a time, but makes for many small files when there are very many series.
@@ -60,22 +61,25 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings, split: bool = False):
         layout = {"split_by": "series", "sort_by": ["date_utc"]} if split else {}
         self.settings = settings
-        self.rows = Table(spark, f"{folder}/features", key=["series"], **layout)
+        self.rows = Table(spark, f"{folder}/features", key=["series"], grouped=True, **layout)
         self.manifest = Table(spark, f"{folder}/feature_manifest", key=["series"])
 
     def exists(self) -> bool:
         return self.manifest.exists()
 
     def read(self) -> Features:
-        return Features(self.settings, self.rows.read(), self.manifest.read())
+        rows, manifest = self.rows.read(), self.manifest.read().where(F.col("length") > 0)
+        if len(self.manifest.batches()) > 1:
+            rows = filter_in_list(rows, "series", manifest)
+        return Features(self.settings, rows, manifest)
 
     def overwrite(self, features: Features) -> Features:
         return Features(self.settings, self.rows.overwrite(features.rows), self.manifest.overwrite(features.manifest))
 
     def replace_series(self, series: DataFrame, features: Features) -> None:
-        """Let `features` stand for the listed series, dropping those that it lacks. Others stay as written."""
-        self.rows.upsert(features.rows, clear=series)
-        self.manifest.upsert(features.manifest, clear=series)
+        """Let `features` stand for the listed series. Those that it lacks get a length of 0, and others stay."""
+        self.rows.append(features.rows)
+        self.manifest.append(series.select("series").join(features.manifest, "series", "left").fillna(0, "length"))
 
 
 def with_calendar(rows: DataFrame, inputs: Inputs) -> DataFrame:

@@ -28,7 +28,7 @@ def forecast_end_to_end(
 ) -> DataFrame:
     """Go from the raw tables to `features`, `models`, the `forecast` table and `forecast.csv`.
 
-    Each stage reads only what the one before it has committed to the output folder. It is skipped if it has
+    Each stage reads only what the one before it has written to the output folder. It is skipped if it has
     finished there on the same input. So a stopped run is resumed by starting it again, a new recipe
     reuses the features, and new data redoes everything that depends on it.
     """
@@ -37,7 +37,7 @@ def forecast_end_to_end(
     features = FeatureStore(spark, folder, settings)
     models, forecast = model_store(spark, f"{folder}/models"), Table(spark, f"{folder}/forecast")
     raw = [inputs.path(name) for name in feature_tables()]
-    prepared, trained, predicted = (table.versions.commits_path for table in (features.manifest, models, forecast))
+    prepared, trained, predicted = features.manifest.path, models.path, forecast.path
 
     stages = Stages(spark, folder)
     stages.run("prepare", lambda: prepare_features(inputs, folder), raw, [prepared], settings)

@@ -91,8 +91,8 @@ def merge_load_files(table: Table, quarantine: Table, lines: DataFrame) -> None:
     rows = winners.selectExpr("*", "replaces.previous_mw", "coalesce(replaces.metered, false) AS metered")
     side_by_side(
         table.spark,
-        lambda: table.upsert(rows.drop("replaces")),
-        lambda: quarantine.upsert(rejected_text(classified)),
+        lambda: table.append(rows.drop("replaces")),
+        lambda: quarantine.append(rejected_text(classified)),
     )
 
 
@@ -105,7 +105,7 @@ def upsert_load_corrections(spark: SparkSession, data_dir: str, output_dir: str
     table = Table(spark, f"{folder}/loads", key=LOAD_KEY)
     if not table.exists():
         start_load_table(table, inputs)
-    merge_load_files(table, Table(spark, f"{folder}/quarantine", key=["file_id"]), inputs["load_files"])
+    merge_load_files(table, Table(spark, f"{folder}/quarantine", key=["file_id"], grouped=True), inputs["load_files"])
     same = F.col("load_mw").eqNullSafe(F.col("previous_mw"))
     outcome = F.when(~F.col("metered"), "inserted").when(same, "unchanged").otherwise("updated")
     return table.read().select("series", "date_utc", "load_mw", "previous_mw", outcome.alias("outcome"))

@@ -51,6 +51,9 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(fnmatch.filter((entry.getPath().getName() for entry in entries), pattern))
 
+    def has_subfolder(self) -> bool:
+        return any(entry.isDirectory() for entry in self._fs.listStatus(self._path))
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

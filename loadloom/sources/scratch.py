@@ -45,17 +45,26 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
-    """Keep the block's scratch tables in a new folder of their own, and remove that folder afterwards."""
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new `scratch_path` for the length of a block. Whatever is still there afterwards is removed."""
     own_folder = scratch_path(spark, parent)
-    token = _scope.set(own_folder)
     try:
-        yield
+        yield own_folder
     finally:
-        _scope.reset(token)
         Location(spark, own_folder).remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
+    """Keep the block's scratch tables in a new folder of their own, and remove that folder afterwards."""
+    with scratch_folder(spark, parent) as own_folder:
+        token = _scope.set(own_folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def scratch_writer(frame: DataFrame) -> DataFrameWriter:
     """A Parquet writer for short-lived files. Dictionaries of numbers would take almost half of its time."""
     texts = {f"parquet.enable.dictionary#{name}": True for name, kind in frame.dtypes if kind == "string"}

@@ -1,122 +1,35 @@
-"""Stored results that a stopped job cannot damage.
+"""Stored results as plain Parquet folders.
 
-Every write goes to a new subfolder and counts only once a small commit file names it. Readers see the
-previous result until then, half-written folders are ignored, and nothing is ever deleted.
+    models/run=1/batch=0    all rows, in place of those under run=0
+    models/run=1/batch=1    the rows that a later job or micro-batch changed
+
+A folder is written under another name and renamed when it is whole, so a stopped job leaves the previous result as it
+was. Any tool can read the highest run, and take each key's rows from the highest batch. Lower runs may be deleted.
 """
 
-import json
-import logging
-import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from loadloom.functions.names import folder_label, is_label_of
-from loadloom.operators.skew import join_summary
+from loadloom.operators.versions import latest_groups, latest_versions
 from loadloom.sources.files import Location
+from loadloom.sources.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
-
-# This many upserts are merged into one version, as are this many such merges, and so on. A read then
-# opens few versions and a row is rewritten few times, however long a stream runs.
-MERGE_WIDTH = 8
+_LABEL = "_folder"
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
 
 
-class Version(NamedTuple):
-    """One committed write, which takes the place of the versions from `first` up to its own `number`.
-
-    `merges` is 0 for an upsert, counts up as upserts are merged, and is None for a whole new content.
-    `new_flag` is that of `Table.upsert`.
-    """
-
-    number: int
-    folder: str
-    first: int = 0
-    merges: int | None = None
-    schema: dict | None = None
-    key: Sequence[str] = ()
-    new_flag: str | None = None
-    split_by: str | None = None
-
-
-def _commit_name(number: int, merges: int | None) -> str:
-    return f"{number:012d}-{merges or 0:02d}.json"
-
-
-def _number_in(name: str) -> int:
-    return int(name.removeprefix("v").partition("-")[0])
-
-
-class VersionedFolder:
-    """A folder whose content is published in numbered versions by one writer at a time."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._root = Location(spark, self.path)
-        self.commits_path = f"{self.path}/_commits"
-        self._commits = Location(spark, self.commits_path)
-
-    def live(self) -> list[Version]:
-        """The versions that make up the current content, oldest first."""
-        versions = []
-        for name in reversed(self._commits.names("*.json")):
-            if not versions or _number_in(name) < versions[0].first:
-                versions.insert(0, self._load(name))
-        return versions
-
-    def get(self, number: int) -> Version | None:
-        """The write that was committed under a number, if any, even if it has been merged since."""
-        name = _commit_name(number, 0)
-        return self._load(name) if (self._commits / name).exists() else None
-
-    def locate(self, version: Version) -> str:
-        return f"{self.path}/{version.folder}"
-
-    def obsolete(self) -> list[str]:
-        """The subfolders that a retention job may remove, once no reader of an older content is left."""
-        return self._outdated(self.path, "v[0-9]*-*", lambda version: version.folder)
-
-    def obsolete_commits(self) -> list[str]:
-        """Likewise the commit files. Every read lists them, so a stream should not let them pile up."""
-        return self._outdated(self.commits_path, "*.json", lambda version: _commit_name(version.number, version.merges))
-
-    def publish(self, write: Callable[[str], None], number: int | None = None, **details) -> Version:
-        """Let `write` fill a new subfolder, then commit it. By default it replaces all that came before."""
-        if number is None:
-            number = max((version.number + 1 for version in self.live()), default=0)
-        version = Version(number, f"v{number:06d}-{uuid.uuid4().hex[:8]}", **details)
-        write(self.locate(version))
-        pending = self._commits / f"{version.folder}.pending"
-        pending.create_text(json.dumps(version._asdict()))
-        pending.move_to(self._commits / _commit_name(number, version.merges))
-        log.info("committed %s", self.locate(version))
-        return version
-
-    def _outdated(self, folder: str, pattern: str, name_of: Callable[[Version], str]) -> list[str]:
-        """Everything from the newest number on stays: a write may be under way, or a batch be repeated."""
-        live = self.live()
-        needed, newest = set(map(name_of, live)), live[-1].number if live else 0
-        names = Location(self._root.spark, folder).names(pattern)
-        return [f"{folder}/{name}" for name in names if name not in needed and _number_in(name) < newest]
-
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads((self._commits / name).read_text()))
-
-
 class Table:
-    """A Parquet table that is replaced or upserted all at once or not at all.
-
-    An upsert writes only the rows that it is given. They hide all older rows with the same key, so the
-    key may name one row, such as a series and instant, or many, such as a whole series.
+    """Such a folder of runs, for one writer at a time. All batches of a run have the same columns.
 
     Args:
-        key: The columns that upserts match on. They must not be null. A reader need not name them.
-        split_by: A column each of whose values gets a folder of its own, which a filter on it opens alone.
+        key: The columns by which a batch's rows replace earlier ones. Without a key, all batches count.
+        grouped: Whether a key names many rows, such as a whole series, which are then replaced together.
+        split_by: A column each of whose values gets a folder of its own, which a filter on it opens alone. It is a
+            text, or else an integer, which comes back as the last column and as a bigint.
         sort_by: Columns to sort each file by, so that filters on them skip most of it.
     """
 
@@ -125,124 +38,100 @@ class Table:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
+        grouped: bool = False,
         split_by: str | None = None,
         sort_by: Sequence[str] = (),
     ):
-        self.spark = spark
-        self.versions = VersionedFolder(spark, path)
-        self.key = list(key)
-        self.split_by = split_by
-        self.sort_by = list(sort_by)
-
-    def exists(self) -> bool:
-        return bool(self.versions.live())
+        self.spark, self.path = spark, str(path).rstrip("/")
+        self.key, self.grouped, self.split_by, self.sort_by = list(key), grouped, split_by, list(sort_by)
+        # Spark starts a job to find a folder's schema, so each run's is kept.
+        self._schemas: dict[int, StructType] = {}
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
-        versions = self.versions.live()
-        if not versions:
-            raise FileNotFoundError(f"no finished write in {self.versions.path}")
-        return _visible(self._resolve(versions))
+    def runs(self) -> list[int]:
+        return self._numbers(self.path, "run")
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return the rows as stored."""
-        return self._scan(self._publish(rows))
+    def batches(self) -> list[int]:
+        """The batches of the highest run."""
+        return [batch for run in self.runs()[-1:] for batch in self._numbers(f"{self.path}/run={run}", "batch")]
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        clear: DataFrame | Column | None = None,
-        number: int | None = None,
-        new_flag: str | None = None,
-    ) -> DataFrame:
-        """Replace the stored rows that share a key with `rows`, and return `rows` as stored.
-
-        Args:
-            clear: Keys whose stored rows go away even if `rows` has none for them, or a condition
-                for those of `rows` that are only to remove what is stored.
-            number: A version number, such as that of a micro-batch. If it is committed already,
-                nothing is written and the rows of that earlier write are returned.
-            new_flag: A boolean column, not stored, that is true where the key is known not to be in the
-                table. Readers match only the other rows against older ones, which mostly spares a shuffle.
-        """
-        if not self.key:
-            raise ValueError(f"{self.versions.path} has no key to upsert on")
-        version = None if number is None else self.versions.get(number)
-        if version is None:
-            earlier = self.versions.live()
-            following = earlier[-1].number + 1 if earlier else 0
-            number = following if number is None else number
-            if number < following:
-                raise ValueError(f"{self.versions.path} is already past version {number}")
-            if isinstance(clear, Column):
-                rows = rows.withColumn("_cleared", F.when(clear, True))
-            elif clear is not None:
-                rows = _union([rows, clear.select(*self.key, F.lit(True).alias("_cleared"))])
-            version = self._publish(rows, new_flag, number=number, first=number, merges=0)
-            self._merge_recent([*earlier, version])
-        return _visible(self._scan(version))
-
-    def _merge_recent(self, live: list[Version]) -> None:
-        recent, newest = live[-MERGE_WIDTH:], live[-1]
-        if [version.merges for version in recent] == [newest.merges] * MERGE_WIDTH:
-            span = {"number": newest.number, "first": recent[0].first, "merges": newest.merges + 1}
-            self._merge_recent([*live[:-MERGE_WIDTH], self._publish(self._resolve(recent), **span)])
-
-    def _resolve(self, versions: list[Version]) -> DataFrame:
-        """Each key's rows from the newest version that mentions it. Only replacing keys are aggregated."""
-        parts = [self._scan(version).withColumn("_version", F.lit(version.number)) for version in versions]
-        rows = _union(parts)
-        replacing = [part for part in map(self._replacing, versions[1:]) if part is not None]
-        if replacing:
-            key = list(versions[-1].key)
-            newest = _union(replacing).groupBy(*key).agg(F.max("_version").alias("_newest"))
-            older = _union(parts[:-1])
-            # A lone key column names a group of any size. A longer key is joined so that filters pass through.
-            older = join_summary(older, newest, key) if len(key) == 1 else older.join(newest, key, "left")
-            rows = _union([older.where("nvl(_newest <= _version, true)"), parts[-1]]).select(*rows.columns)
-        return rows.drop("_version")
-
-    def _replacing(self, version: Version) -> DataFrame | None:
-        """The rows of a version that can hide older ones, if it has any."""
-        subfolder = f"/{version.new_flag}=false" if version.new_flag else ""
-        if subfolder and not Location(self.spark, self.versions.locate(version) + subfolder).exists():
-            return None
-        return self._scan(version, subfolder).withColumn("_version", F.lit(version.number))
-
-    def _publish(self, rows: DataFrame, new_flag: str | None = None, **details) -> Version:
-        arranged, folders, options = rows, [], {}
-        if new_flag:
-            arranged, rows, folders = rows.fillna(False, [new_flag]), rows.drop(new_flag), [new_flag]
-        if self.split_by:
-            # Rebalancing gathers each folder's rows, but spreads an oversized folder over several tasks.
-            labels = _labels(rows.schema, self.split_by)
-            folders += labels or [self.split_by]
-            arranged = arranged.withColumns(labels).hint("rebalance", folders[-1])
+    def exists(self) -> bool:
+        return bool(self.runs())
+
+    def read(self, with_batch: bool = False) -> DataFrame:
+        """The current rows, if wanted with the `batch` of each. Later writes do not change the returned frame."""
+        if not (runs := self.runs()):
+            raise FileNotFoundError(f"no finished write in {self.path}")
+        first, *later = self._numbers(f"{self.path}/run={runs[-1]}", "batch")
+        rows = self._scan(runs[-1], None if later else first)
+        if later and self.grouped:
+            rows = latest_groups(rows, self.key, "batch", first)
+        elif later and self.key:
+            rows = latest_versions(rows, self.key, "batch")
+        return rows if with_batch else rows.drop("batch")
+
+    def read_all(self) -> DataFrame:
+        """The rows of every `batch` of the highest run, replaced ones included."""
+        return self._scan(self.runs()[-1], None)
+
+    def overwrite(self, rows: DataFrame, batch: int = 0) -> DataFrame:
+        """Start a new run with all rows, and return them as stored."""
+        run = max(self.runs(), default=-1) + 1
+        with scratch_folder(self.spark, f"{self.path}/_pending") as pending:
+            self._schemas[run] = self._write(rows, f"{pending}/batch={batch}")
+            Location(self.spark, pending).move_to(Location(self.spark, f"{self.path}/run={run}"))
+        return self._scan(run, batch).drop("batch")
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add a batch, by default the next, and return its rows as stored. One that is there already stays as it is."""
+        if not (runs := self.runs()):
+            return self.overwrite(rows, batch or 0)
+        folder = f"{self.path}/run={runs[-1]}"
+        batches = self._numbers(folder, "batch")
+        batch = batches[-1] + 1 if batch is None else batch
+        if batch > batches[-1]:
+            with scratch_folder(self.spark, f"{self.path}/_pending") as pending:
+                self._schemas.setdefault(runs[-1], self._write(rows, pending))
+                Location(self.spark, pending).move_to(Location(self.spark, f"{folder}/batch={batch}"))
+        elif batch not in batches:
+            raise ValueError(f"{self.path} is already past batch {batch}")
+        return self._scan(runs[-1], batch).drop("batch")
+
+    def _numbers(self, folder: str, column: str) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in Location(self.spark, folder).names(f"{column}=*"))
+
+    def _write(self, rows: DataFrame, folder: str) -> StructType:
+        split = [self.split_by] if self.split_by else []
+        if split and rows.schema[self.split_by].dataType == StringType():
+            # A number names its folder itself, but a text needs a label that is safe in a path.
+            split = [self.split_by + _LABEL]
+            rows = rows.withColumn(split[0], folder_label(F.col(self.split_by)))
+        # Rebalancing gathers each folder's rows, but spreads an oversized folder over several tasks.
+        arranged, options = rows.hint("rebalance", *split) if split else rows, {}
         if self.sort_by:
-            arranged, options = arranged.sortWithinPartitions(*folders, *self.sort_by), _SMALL_PAGES
-        details |= {"schema": rows.schema.jsonValue(), "key": self.key, "new_flag": new_flag, "split_by": self.split_by}
-        return self.versions.publish(arranged.write.options(**options).partitionBy(*folders).parquet, **details)
-
-    def _scan(self, version: Version, subfolder: str = "") -> DataFrame:
-        schema, root = StructType.fromJson(version.schema), self.versions.locate(version)
-        labels = _labels(schema, version.split_by)
-        reader = self.spark.read.schema(StructType([*schema, *(StructField(name, StringType()) for name in labels)]))
-        rows = reader.option("basePath", root).parquet(root + subfolder)
-        # This holds for every row. Saying so lets Spark turn a filter on the text into one on its folder.
-        for label in labels:
-            rows = rows.where(is_label_of(F.col(label), F.col(version.split_by)))
-        return rows.select(*schema.names)
-
-
-def _labels(schema: StructType, split_by: str | None) -> dict[str, Column]:
-    """A number names its folder itself, but a text needs a label that is safe in a path."""
-    is_text = split_by and schema[split_by].dataType == StringType()
-    return {f"{split_by}_folder": folder_label(F.col(split_by))} if is_text else {}
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_cleared").isNull()).drop("_cleared") if "_cleared" in rows.columns else rows
+            arranged, options = arranged.sortWithinPartitions(*split, *self.sort_by), _SMALL_PAGES
+        arranged.write.options(**options).partitionBy(*split).parquet(folder)
+        if split and not Location(self.spark, folder).has_subfolder():
+            # Without rows Spark has written no file, and so no schema.
+            rows.drop(*split).limit(0).write.parquet(f"{folder}/{split[0]}=0")
+        return _with_folders(rows.drop(*split).schema, ["batch", *split])
+
+    def _scan(self, run: int, batch: int | None) -> DataFrame:
+        root = f"{self.path}/run={run}"
+        if run not in self._schemas:
+            found = self.spark.read.parquet(root).schema
+            in_files = found.names.index("batch")
+            self._schemas[run] = _with_folders(found[:in_files], found.names[in_files:])
+        reader, names = self.spark.read.schema(self._schemas[run]), self._schemas[run].names
+        rows = reader.option("basePath", root).parquet(root if batch is None else f"{root}/batch={batch}")
+        for name in (name for name in names if name + _LABEL in names):
+            # This holds for every row. Saying so lets Spark turn a filter on the text into one on its folder.
+            rows = rows.where(is_label_of(F.col(name + _LABEL), F.col(name))).drop(name + _LABEL)
+        return rows
+
+
+def _with_folders(in_files: StructType, folders: Sequence[str]) -> StructType:
+    """Add the columns that folders are named by. Left to Spark, their types would depend on their values."""
+    schema = in_files.toNullable()
+    for name in folders:
+        schema.add(name, "string" if name.endswith(_LABEL) else "long")
+    return schema

@@ -34,8 +34,8 @@ class SeasonalProfile(StreamJob):
         super().__init__(inputs, folder)
         # Stored by week of the year, the loads of one slot lie together across all years.
         week = calendar_fields("date_utc")["iso_week"]
-        self.loads = CurrentRecords(inputs, f"{self.folder}/loads", LOAD_KEY, "load_id", period=week)
-        self.profile = Table(self.spark, f"{self.folder}/profile", key=["series", *SLOT])
+        self.loads = CurrentRecords(self, "loads", LOAD_KEY, "load_id", period=week)
+        self.profile = self.table("profile", key=["series", *SLOT])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         changes = self.loads.upsert(batch.select(*LOAD_KEY, "load_id", "load_mw"), number)
@@ -46,23 +46,25 @@ class SeasonalProfile(StreamJob):
             .groupBy(*self.profile.key)
             .agg(F.count("load_mw").alias("n_loads"), F.avg("load_mw").alias("baseline"), F.max("batch").alias("batch"))
         )
-        changed = slots.where(F.col("batch") == number).drop("batch")
-        self.profile.upsert(changed, clear=F.col("n_loads") == 0, number=number)
+        self.profile.append(slots.where(F.col("batch") == number).drop("batch"), number)
 
     def result(self) -> DataFrame:
-        return self.profile.read()
+        return self.profile.read().where(F.col("n_loads") > 0)
 
 
 class LoadAlerts(StreamJob):
-    """The loads after a given instant that are far from a baseline fixed on the loads up to it."""
+    """The loads after a given instant that are far from a baseline fixed on the loads up to it.
+
+    A corrected load is stored with the alerts even if it is within bounds, and then has no `direction`.
+    """
 
     source = "load_history"
 
     def __init__(self, inputs: Inputs, folder: str | None = None, after: datetime = ALERTS_AFTER):
         super().__init__(inputs, folder)
         self.after = after
-        self.loads = CurrentRecords(inputs, f"{self.folder}/loads", LOAD_KEY, "load_id")
-        self.alerts = Table(self.spark, f"{self.folder}/alerts", key=LOAD_KEY)
+        self.loads = CurrentRecords(self, "loads", LOAD_KEY, "load_id")
+        self.alerts = self.table("alerts", key=LOAD_KEY)
         # The baseline is stored with the alerts, so that a restarted job compares with the same one.
         self.baseline = Table(self.spark, f"{self.folder}/baseline", split_by="iso_week", sort_by=["series"])
         if not self.baseline.exists():
@@ -73,17 +75,18 @@ class LoadAlerts(StreamJob):
         _, later = split_by_time(batch.select(*LOAD_KEY, "load_id", "load_mw"), "date_utc", self.after)
         changes = self.loads.upsert(later, number, remember=["load_id"])
         excess = F.col("load_mw") - F.col("baseline")
+        is_far = F.abs(excess) > ALERT_SHARE * F.abs("baseline") + _ALERT_SLACK_MW
         slotted = changes.withColumns(calendar_fields("date_utc"))
-        alerts = (
+        verdicts = (
             slotted.join(near(self.baseline.read(), slotted, "iso_week", "series"), [*SLOT, "series"])
-            .where(F.abs(excess) > ALERT_SHARE * F.abs("baseline") + _ALERT_SLACK_MW)
-            .withColumn("direction", F.when(excess > 0, "high").otherwise("low"))
+            .where(is_far | F.col("previous_load_id").isNotNull())
+            .withColumn("direction", F.when(is_far, F.when(excess > 0, "high").otherwise("low")))
             .select("series", "date_utc", "load_id", "load_mw", "baseline", "direction")
         )
-        self.alerts.upsert(alerts, clear=changes.where(F.col("previous_load_id").isNotNull()), number=number)
+        self.alerts.append(verdicts, number)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where(F.col("direction").isNotNull())
 
 
 class LoadFileIngest(StreamJob):
@@ -93,14 +96,14 @@ class LoadFileIngest(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str | None = None):
         super().__init__(inputs, folder)
-        self.loads = Table(self.spark, f"{self.folder}/delivered_loads", key=LOAD_KEY, sort_by=["date_utc"])
-        self.quarantine = Table(self.spark, f"{self.folder}/quarantine", key=["file_id"])
-        self.files = Table(self.spark, f"{self.folder}/files", key=["file_id"])
+        self.loads = self.table("delivered_loads", key=LOAD_KEY, sort_by=["date_utc"])
+        self.quarantine = self.table("quarantine")
+        self.files = self.table("files")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = batch.select("file_id").distinct()
         unseen = arrived.join(self.files.read(), "file_id", "left_anti") if self.files.exists() else arrived
-        classified = classify_lines(self.files.upsert(unseen, number=number).join(batch, "file_id"))
+        classified = classify_lines(self.files.append(unseen, number).join(batch, "file_id"))
         offers = latest_versions(
             revisions(classified).withColumn("file_id", F.col("revision.file_id")), [*LOAD_KEY, "file_id"], "revision"
         ).select(*LOAD_KEY, "load_mw", "revision", F.lit(1).alias("n_files"))
@@ -114,8 +117,8 @@ class LoadFileIngest(StreamJob):
         )
         side_by_side(
             self.spark,
-            lambda: self.loads.upsert(merged, number=number),
-            lambda: self.quarantine.upsert(rejected_text(classified), number=number),
+            lambda: self.loads.append(merged, number),
+            lambda: self.quarantine.append(rejected_text(classified), number),
         )
 
     def _stored_rivals(self, offers: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Helpers that the tests share."""
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -56,13 +57,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_commit(table: str, number: int | None = None) -> Iterator[None]:
-    """Stop a job when it has written the files of a version of a table, but not yet committed them."""
+def stopping_before_commit(table: str, batch: int | None = None) -> Iterator[None]:
+    """Stop a job when it has written the files of a batch of a table, but not yet given their folder its name."""
     move_to = Location.move_to
-    commit = f"/{table}/_commits/" + ("" if number is None else f"{number:012d}")
 
     def interrupted(source: Location, target: Location) -> None:
-        if commit in str(target):
+        if f"/{table}/run=" in str(target) and (batch is None or str(target).endswith(f"/batch={batch}")):
             raise Stopped(table)
         move_to(source, target)
 
@@ -70,6 +70,25 @@ def stopping_before_commit(table: str, number: int | None = None) -> Iterator[No
         yield
 
 
+def logged_events(spark, folder: Path, step: Callable) -> list[dict]:
+    """What Spark's event log says of a step."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder.mkdir()
+    target = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), target, plain)
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        step()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return list(map(json.loads, (folder / "log").read_text(encoding="utf-8").splitlines()))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, ordered by their columns from left to right, with instants in UTC."""
     chosen = frame.select(*columns) if columns else frame

@@ -30,7 +30,7 @@ def test_every_report_is_either_kept_or_set_aside(spark, awkward, tmp_path):
         readings = ingest_weather_readings(spark, awkward, tmp_path)
     set_aside = Table(spark, tmp_path / "set_aside_reports").read().agg(F.sum("n_rows")).first()[0]
     assert readings.count() + set_aside == Inputs(spark, awkward)["weather_obs"].count()
-    folders = list(tmp_path.glob("readings/v000001*/nom_reg_folder=*"))
+    folders = list(tmp_path.glob("readings/run=1/batch=0/nom_reg_folder=*"))
     assert len(folders) == readings.select("nom_reg").distinct().count()
 
 
@@ -60,7 +60,7 @@ def test_corrections_can_be_merged_again_and_in_any_order(spark, awkward, tmp_pa
     start_load_table(table, inputs)
     for file_id in (9, 3, 7, 3):
         lines = inputs["load_files"].where(F.col("file_id") == file_id)
-        merge_load_files(table, Table(spark, tmp_path / "quarantine", key=["file_id"]), lines)
+        merge_load_files(table, Table(spark, tmp_path / "quarantine", key=["file_id"], grouped=True), lines)
     assert_same_rows(table.read().select(*at_once.columns[:-1]), at_once.drop("outcome"))
     assert_same_rows(upsert_load_corrections(spark, awkward, tmp_path), at_once)
 
@@ -87,16 +87,16 @@ def test_a_refresh_equals_a_full_build_and_rewrites_only_touched_series(spark, t
         tables["load_history"].append({**load, "load_id": load_id, "series": series})
     folder, store = write_tables(tmp_path / "tables", tables), FeatureStore(spark, tmp_path, Settings())
 
-    with stopping_before_commit("feature_manifest", number=1), pytest.raises(Stopped):
+    with stopping_before_commit("feature_manifest", batch=1), pytest.raises(Stopped):
         refresh_changed_series(spark, folder, tmp_path)
     summary = refresh_changed_series(spark, folder, tmp_path)
 
     touched = {NORTH: False, TWIN: False, MUTE: False, SOUTH: True, BOTH: True, CITY: True, "Venue": True}
     assert dict(rows_of(summary, "series", "touched")) == touched
-    assert len(list(tmp_path.glob("features/v000002*/series_folder=*"))) == len({SOUTH, BOTH, CITY, "Venue", "Partie"})
+    assert len(list(tmp_path.glob("features/run=0/batch=2/series_folder=*"))) == len({SOUTH, BOTH, CITY, "Venue"})
     full = build_features(Inputs(spark, folder))
-    assert_same_rows(store.rows.read(), full.rows)
-    assert_same_rows(store.manifest.read(), full.manifest)
+    assert_same_rows(store.read().rows, full.rows)
+    assert_same_rows(store.read().manifest, full.manifest)
 
 
 def test_publishing_reports_what_it_could_not_fill(spark, awkward, tmp_path):
@@ -135,8 +135,9 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, sample, tm
         with stopping_before_commit(stage), pytest.raises(Stopped):
             forecast_end_to_end(spark, sample, tmp_path)
     assert_same_rows(forecast_end_to_end(spark, sample, tmp_path), unbroken_run)
-    # Each stage was written twice: once by the run that stopped in it, once by the next.
-    assert [len(list(tmp_path.glob(f"{stage}/v*"))) for stage in ("features", "models", "forecast")] == [2, 2, 2]
+    # Only the features were finished twice, since the first stop came between them and their manifest.
+    tables = ("features", "feature_manifest", "models", "forecast")
+    assert [len(Table(spark, tmp_path / name).runs()) for name in tables] == [2, 1, 1, 1]
     with open(tmp_path / "forecast.csv", newline="", encoding="utf-8") as file:
         header, *lines = csv.reader(file)
     assert "pred_France" in header and len(lines) == Inputs(spark, sample)["forecast_template"].count()

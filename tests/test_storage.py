@@ -1,18 +1,17 @@
 """Input schemas, settings, scratch space and stored tables."""
 
 import os
-import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loadloom.session import tune
 from loadloom.settings import Settings
-from loadloom.sources import table as table_module
 from loadloom.sources.inputs import Inputs, SchemaError
 from loadloom.sources.scratch import materialize, scratch_path, scratch_scope
 from loadloom.sources.stages import Stages
@@ -67,81 +66,70 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(cluster)
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_an_overwrite_everything(spark, tmp_path):
-    table = Table(spark, tmp_path, key=["key"])
-    table.overwrite(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
+def test_a_batch_replaces_all_rows_of_a_group_and_a_new_run_everything(spark, tmp_path):
+    table = Table(spark, tmp_path, key=["key"], grouped=True)
+    table.overwrite(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("b", 3)))
     before = table.read()
-    table.upsert(pairs(spark, ("a", 5), ("d", 6)), clear=pairs(spark, ("a", 0), ("c", 0)))
-    assert rows_of(Table(spark, tmp_path).read()) == [("a", 5), ("b", 3), ("d", 6)]
+    table.append(pairs(spark, ("a", 5), ("d", 6)))
+    table.append(pairs(spark, ("d", 7), ("d", 8)))
+    current = Table(spark, tmp_path, key=["key"], grouped=True).read()
+    assert rows_of(current) == [("a", 5), ("b", 3), ("b", 3), ("d", 7), ("d", 8)]
     table.overwrite(pairs(spark, ("z", 9)))
     assert rows_of(table.read()) == [("z", 9)]
-    assert before.count() == 4 and len(table.versions.obsolete()) == 2
+    assert before.count() == 4 and (table.runs(), table.batches()) == ([0, 1], [0])
 
 
-def test_rows_flagged_as_new_are_read_without_a_join_and_can_be_replaced_later(spark, tmp_path):
+def test_another_tool_needs_only_the_parquet_files_and_their_folder_names(spark, tmp_path):
     table = Table(spark, tmp_path, key=["key"])
+    for batch, rows in {2: [("a", 1), ("b", 1), ("c", 1)], 9: [("a", 2), ("b", 2)], 10: [("a", 3)]}.items():
+        table.append(pairs(spark, *rows), batch)
+    elsewhere = duckdb.sql(f"SELECT key, max_by(x, batch) FROM '{tmp_path}/run=0/*/*.parquet' GROUP BY 1 ORDER BY 1")
+    assert elsewhere.fetchall() == rows_of(table.read()) == [("a", 3), ("b", 2), ("c", 1)]
+    others = {path.name for path in tmp_path.rglob("*") if path.is_file() and path.suffix not in (".parquet", ".crc")}
+    assert others == {"_SUCCESS"}
+
 
-    def upsert(new: str, *rows, **options):
-        table.upsert(pairs(spark, *rows).withColumn("new", F.col("key").isin(*new)), new_flag="new", **options)
+def test_one_batch_or_a_table_without_a_key_is_a_plain_scan(spark, tmp_path):
+    def is_plain(table):
+        return "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
 
-    upsert("ab", ("a", 1), ("b", 1))
-    upsert("c", ("c", 2))
-    assert "Join" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
-    upsert("d", ("c", 3), ("d", 3), clear=pairs(spark, ("a", 0), ("b", 0)))
-    upsert("a", ("a", 4))
-    upsert("e", ("e", 5))
-    assert rows_of(Table(spark, tmp_path).read()) == [("a", 4), ("c", 3), ("d", 3), ("e", 5)]
+    keyed, plain = Table(spark, tmp_path, key=["key"]), Table(spark, tmp_path)
+    keyed.append(pairs(spark, ("a", 1)))
+    assert is_plain(keyed)
+    keyed.append(pairs(spark, ("a", None)))
+    assert is_plain(plain) and rows_of(plain.read()) == [("a", None), ("a", 1)]
+    assert rows_of(keyed.read(with_batch=True)) == [("a", None, 1)]
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+def test_a_failed_or_abandoned_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path, key=["key"])
     broken = pairs(spark, ("a", 2), ("b", 0)).withColumn("x", (1 / F.col("x")).cast("int"))
+    pairs(spark, ("a", 3)).write.parquet(f"{tmp_path}/_pending/abandoned/batch=0")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.overwrite(broken)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.overwrite(pairs(spark, ("a", 1)))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.upsert(broken)
-    assert rows_of(table.read()) == [("a", 1)]
+        table.append(broken)
+    assert rows_of(table.read()) == [("a", 1)] and (tmp_path / "_pending/abandoned").exists()
 
 
-def test_a_numbered_upsert_happens_once(spark, tmp_path):
+def test_a_numbered_batch_is_written_once(spark, tmp_path):
     table = Table(spark, tmp_path, key=["key"])
-    table.upsert(pairs(spark, ("a", 1)), number=4)
-    assert rows_of(table.upsert(pairs(spark, ("a", 2)), number=4)) == rows_of(table.read()) == [("a", 1)]
+    table.append(pairs(spark, ("a", 1)), 4)
+    assert rows_of(table.append(pairs(spark, ("a", 2)), 4)) == rows_of(table.read()) == [("a", 1)]
     with pytest.raises(ValueError, match="already past"):
-        table.upsert(pairs(spark, ("a", 3)), number=2)
-
-
-def test_many_upserts_are_merged_without_changing_the_content(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MERGE_WIDTH", 3)
-    table, rng, expected = Table(spark, tmp_path, key=["key"]), random.Random(5), dict.fromkeys("abcdefgh", 0)
-    table.overwrite(pairs(spark, *expected.items()))
-    for step in range(1, 11):
-        gone, changed = rng.sample("abcdefgh", 2)
-        table.upsert(pairs(spark, (changed, step)), clear=pairs(spark, (gone, 0)))
-        expected = {key: x for key, x in expected.items() if key != gone} | {changed: step}
-        assert rows_of(table.read()) == sorted(expected.items())
-    assert [(version.first, version.number) for version in table.versions.live()] == [(0, 0), (1, 9), (10, 10)]
-
-
-def test_retention_spares_the_last_batch_and_a_write_under_way(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MERGE_WIDTH", 2)
-    table = Table(spark, tmp_path, key=["key"])
-    for number in (1, 2):
-        table.upsert(pairs(spark, ("a", number)), number=number)
-    (tmp_path / "v000003-00000000").mkdir()
-    outdated = table.versions.obsolete() + table.versions.obsolete_commits()
-    assert [Path(path).name for path in outdated] == [table.versions.get(1).folder, "000000000001-00.json"]
+        table.append(pairs(spark, ("a", 3)), 2)
 
 
 def test_a_split_table_has_a_folder_per_value_and_gives_the_values_back(spark, tmp_path):
     rows = [(None, 0), ("", 1), ("007", 2), ("a/b=%c", 3), ("é" * 300, 4)]
     table = Table(spark, tmp_path, split_by="key")
     assert rows_of(table.overwrite(pairs(spark, *rows))) == rows
-    assert len(list(tmp_path.glob("v*/key_folder=*"))) == len(rows)
-    assert rows_of(table.overwrite(pairs(spark))) == []
+    assert len(list(tmp_path.glob("run=0/batch=0/key_folder=*"))) == len(rows)
+    assert rows_of(table.overwrite(pairs(spark))) == rows_of(Table(spark, tmp_path).read()) == []
+    assert Table(spark, tmp_path).read().columns == ["key", "x"]
 
 
 def test_a_stage_runs_again_only_when_its_input_parameters_or_output_changed(spark, tmp_path):

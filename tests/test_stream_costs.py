@@ -1,6 +1,5 @@
 """What a small batch reads does not grow with what a stream has stored. All rows are made up."""
 
-import json
 from collections.abc import Callable
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,7 +10,7 @@ from loadloom.sources.inputs import Inputs
 from loadloom.streaming.forecast import ForecastRefresh
 from loadloom.streaming.loads import LoadAlerts, SeasonalProfile
 from loadloom.streaming.weather import MetroGapFill
-from tests.support import at
+from tests.support import at, logged_events
 from tests.world import write_tables
 
 STATION = {"numer_sta": "1", "nom_reg": "R", "code_dep": "A", "mois_de_l_annee": 1}
@@ -19,21 +18,7 @@ STATION = {"numer_sta": "1", "nom_reg": "R", "code_dep": "A", "mois_de_l_annee":
 
 def rows_read(spark, folder: Path, step: Callable) -> int:
     """How many rows the tasks of a step read from files, by Spark's event log."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    folder.mkdir()
-    target = jvm.java.net.URI(folder.as_uri())
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), target, plain)
-    context.listenerBus().waitUntilEmpty()
-    log.start()
-    context.addSparkListener(log)
-    try:
-        step()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    events = map(json.loads, (folder / "log").read_text(encoding="utf-8").splitlines())
+    events = logged_events(spark, folder, step)
     return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 

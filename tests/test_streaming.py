@@ -11,7 +11,7 @@ from loadloom.streaming.weather import MetroGapFill, RegionalWindows, StationSes
 from tests.support import Stopped, assert_same_rows, at, rows_of, stated_table, stopping_before_commit
 from tests.world import NORTH, SOUTH, awkward_tables, write_tables
 
-# Each job with its source, its statement, and the table that it commits last in a batch.
+# Each job with its source, its statement, and the table that it writes last in a batch.
 JOBS = {
     StationStates: ("weather_obs", "stream_weather_upsert", "station_periods"),
     RegionalWindows: ("weather_obs", "stream_regional_weather", "regional_windows"),
@@ -72,15 +72,18 @@ def test_the_result_is_right_after_every_single_report(spark, tmp_path, job):
         assert_same_rows(running.result(), stated_table(JOBS[job][1], write_tables(tmp_path / f"seen{number}", tables)))
 
 
-def test_a_long_stream_with_a_stop_survives_the_merging_of_its_versions(spark, awkward, tmp_path):
-    inputs, lot = Inputs(spark, awkward), F.pmod(F.xxhash64("load_id"), F.lit(18)) + 1
-    for number in range(1, 19):
+def test_a_long_stream_with_stops_starts_new_runs_from_its_current_rows(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(SeasonalProfile, "batches_per_run", 3)
+    inputs, lot = Inputs(spark, awkward), F.pmod(F.xxhash64("load_id"), F.lit(7)) + 1
+    stops = {3: stopping_before_commit("profile"), 6: stopping_before_commit("profile", batch=6)}
+    for number in range(1, 8):
         batch = inputs["load_history"].where(lot == number)
-        if number == 16:
-            with stopping_before_commit("profile"), pytest.raises(Stopped):
-                SeasonalProfile(inputs, tmp_path).apply(batch, number)
-        (job := SeasonalProfile(inputs, tmp_path)).apply(batch, number)
-    assert len(job.profile.versions.live()) == len(job.loads.table.versions.live()) == 4
+        if number in stops:
+            with stops[number], pytest.raises(Stopped):
+                SeasonalProfile(inputs, tmp_path).process(batch, number)
+        (job := SeasonalProfile(inputs, tmp_path)).process(batch, number)
+    for table in (job.profile, job.loads.table):
+        assert (table.runs(), table.batches()) == ([0, 1, 2], [5, 6, 7])
     assert_same_rows(job.result(), stated_table("stream_seasonal_baseline", awkward))
 
 
