@@ -5,21 +5,23 @@ holds no text. It holds the id of the row that stays and locators, that is a fil
 bytes are fetched and compared when a digest is met again. Everything here is built from Spark's own functions.
 """
 
+import math
 import posixpath
+import re
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from loadloom.llm.tables import lookup, session_defaults, store
+from loadloom.llm.tables import WHITE_SPACE, lookup, session_defaults
 from loadloom.session import tune
 from loadloom.sources.scratch import output_folder, scratch_path, scratch_scope
 from loadloom.sources.table import Table
 
-# What is deleted before texts are compared: the space and the control characters from tab to carriage return.
-WHITE_SPACE = " \t\n\v\f\r"
-
+_FILES_AT_ONCE = 10_000
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -53,7 +55,8 @@ class Deduplicator:
     Texts are equal if they are identical but for `WHITE_SPACE`; null equals the empty text. Of equal texts, the
     row with the most code points stays, then that with the smallest id, where null comes last. Repeated rows all
     count, and the first by file and position stays. Started again, the stream reads only the files that are new
-    and those that hold the first row of a digest that it meets again.
+    and those that hold the first row of a digest that it meets again. Other columns play no part, whatever they are
+    called.
 
     Args:
         key_bytes: How much of the SHA-256 digest the state keeps. Results are exact at any length, since
@@ -65,7 +68,7 @@ class Deduplicator:
         self.source = source
         self.folder = output_folder(spark, folder)
         self.key_bytes = key_bytes
-        self._rows = Table(spark, f"{self.folder}/rows", ["locator"])
+        self._rows = Table(spark, f"{self.folder}/rows")
         self._groups = Table(spark, f"{self.folder}/groups", ["digest"])
 
     @classmethod
@@ -84,7 +87,7 @@ class Deduplicator:
 
     def start(self, batch_bytes: int = 256 << 30, **trigger) -> StreamingQuery:
         """Start the stream, in batches of at most `batch_bytes` of files. Without a trigger it only catches up."""
-        arrivals = self.spark.readStream.schema(self._scan().schema).option("maxBytesPerTrigger", batch_bytes)
+        arrivals = self.spark.readStream.schema(self._schema).option("maxBytesPerTrigger", batch_bytes)
         folder, name = posixpath.split(self.source.rstrip("/"))
         # As a pattern, the path may also be one file. Both branches read one shuffle, so texts are hashed once.
         rows = self._fingerprints(arrivals.parquet(posixpath.join(folder, f"{{{name}}}"))).repartition("locator")
@@ -109,7 +112,7 @@ class Deduplicator:
         judged = rows.join(lookup(groups), "digest", "left")
         if not groups.where("collided").isEmpty():
             identity = {"doc_id": F.col("rank.doc_id"), "text_sha256": F.sha2("content", 256)}
-            mixed = store(self._fetch(judged.where("collided")).withColumns(identity))
+            mixed = self._fetch(judged.where("collided")).withColumns(identity)
             regrouped = mixed.join(lookup(mixed.groupBy("content").agg(*_group_summary())), "content")
             judged = judged.where("collided IS NOT TRUE").unionByName(regrouped, allowMissingColumns=True)
         alone = F.isnull("group_size")
@@ -129,9 +132,9 @@ class Deduplicator:
         place, copy = docs.metadataColumn("_metadata"), copies["locator"]
         return docs.join(copies, (place["file_path"] == copy["file"]) & (place["row_index"] == copy["row"]), "anti")
 
-    def _scan(self) -> DataFrame:
-        needed = self.spark.read.parquet(self.source).select("doc_id", "text").schema
-        return self.spark.read.schema(needed).parquet(self.source)
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(self.source).select("doc_id", "text").schema
 
     def _key(self, sha256: Column) -> Column:
         return F.unhex(F.substring(sha256, 1, 2 * self.key_bytes)).alias("digest")
@@ -140,10 +143,16 @@ class Deduplicator:
         return _contents(scan).withColumn("text_sha256", F.sha2("content", 256)).drop("content")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """The contents at some locators. Other files are not opened."""
-        locators = lookup(wanted.select("locator"))
-        files = [row.file for row in locators.select("locator.file").distinct().collect()]
-        return _contents(self._scan().where(F.col("_metadata.file_path").isin(files))).join(locators, "locator", "semi")
+        """The stored contents at some locators. Their files are opened some thousands at a time, and no others."""
+        locators, path = lookup(wanted.select("locator")), scratch_path(self.spark)
+        files = locators.select("locator.file").distinct()
+        turns = max(math.ceil(files.count() / _FILES_AT_ONCE), 1)
+        for turn in range(turns):
+            some = files.where(F.pmod(F.xxhash64("file"), F.lit(turns)) == turn).collect()
+            literal = (re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(row.file)) for row in some)
+            contents = _contents(self.spark.read.schema(self._schema).parquet(*literal))
+            contents.join(locators, "locator", "semi").write.mode("append").parquet(path)
+        return self.spark.read.schema(contents.schema).parquet(path)
 
     def _record(self, changes: DataFrame, number: int) -> None:
         """Store a batch's rows and its hits, after comparing the bytes of each hit and of its digest's first row."""
@@ -158,5 +167,5 @@ class Deduplicator:
             # Equal bytes collapse before the shuffle, so a text with very many copies burdens no task.
             variants = fetched.select("content").distinct().groupBy(self._key(F.sha2("content", 256)))
             verified = hits.join(variants.agg((F.count("*") > 1).alias("collided")), "digest")
-            self._groups.upsert(verified.drop("witness"), number=number)
-            self._rows.upsert(rows.withColumn("is_new", F.lit(True)), number=number, new_flag="is_new")
+            self._groups.append(verified.drop("witness"), number)
+            self._rows.append(rows, number)

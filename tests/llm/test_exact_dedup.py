@@ -51,7 +51,8 @@ def test_groups_are_exact_even_if_keys_collide(spark, key_bytes):
 
 
 @pytest.mark.parametrize("key_bytes", [32, 0])
-def test_the_state_outlives_the_stream(spark, tmp_path, key_bytes):
+def test_the_state_outlives_the_stream(spark, tmp_path, key_bytes, monkeypatch):
+    monkeypatch.setattr("loadloom.llm.exact_dedup._FILES_AT_ONCE", 2)
     deliveries = [[(1, "one two")], [(2, "three")], [(3, "one  two"), (0, "onetwo"), (4, "three")]]
     for number, delivery in enumerate(deliveries):
         documents(spark, delivery).write.mode("append").parquet(f"{tmp_path}/in box")
