@@ -63,6 +63,7 @@ def fill_tracks(
     carry: Sequence[str] = (),
     shuffle_by: Sequence[str] | None = None,
     block_rows: int | None = None,
+    longest: int | None = None,
 ) -> DataFrame:
     """Expand sparse readings to one row per track and position, with gaps filled on straight lines.
 
@@ -79,16 +80,18 @@ def fill_tracks(
         carry: Columns of both frames that are constant along a track and wanted in the result.
         shuffle_by: A subset of the keys; tracks that agree on it are filled by the same task.
         block_rows: The most positions of one track that a task fills; by default from the size of the data.
+        longest: The greatest `length`, if the caller knows it along with `block_rows`, which spares a job.
 
     Returns:
         Keys, carried columns, `pos`, `observed` (whether there was a reading) and the filled columns.
     """
-    if block_rows is None:
-        block_rows = task_row_limit(tracks.sparkSession, tracks.agg(F.sum("length")).first()[0] or 0)
+    if block_rows is None or longest is None:
+        total, longest = tracks.agg(F.sum("length"), F.max("length")).fillna(0).first()
+        block_rows = block_rows or task_row_limit(tracks.sparkSession, total)
     labels, too_long = [*keys, *carry], F.col("length") > block_rows
     known = readings.selectExpr(*labels, "length", f"greatest(pos - 1, 0) div {block_rows} AS _block", "pos", *columns)
     rows, block = known.unionByName(_fences(tracks, labels, block_rows), allowMissingColumns=True), []
-    if not tracks.where(too_long).isEmpty():
+    if longest > block_rows:
         outer = _outer_values(rows.where(too_long), labels, columns)
         rows, block = rows.unionByName(outer, allowMissingColumns=True), ["_block"]
     gathered = rows.repartition(*(shuffle_by or keys), *block)

@@ -11,8 +11,30 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadloom.sources.scratch import materialize
+
 # A good block size for rows that are numbered already.
 BLOCK_ROWS = 4096
+EVEN_BLOCK = "_even_block"
+_MOST_HALVINGS = 12
+
+
+def with_even_blocks(frame: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """Add `EVEN_BLOCK`, which cuts each key at its own quantiles of a number or an instant, wherever its rows crowd.
+
+    A key gets about two blocks per shuffle partition, up to some thousands. The quantiles are stored, so every step and
+    every attempt of a task sees the same. Each row finds its block by a binary search in them.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halvings = min(partitions.bit_length(), _MOST_HALVINGS)
+    blocks = 2**halvings
+    shares = ", ".join(f"{number / blocks}D" for number in range(1, blocks))
+    quantiles = F.expr(f"percentile_approx({at}, array({shares}), {10 * blocks}) AS _bounds")
+    rows = frame.join(materialize(frame.groupBy(*keys).agg(quantiles)), list(keys)).withColumn(EVEN_BLOCK, F.lit(0))
+    for step in (2**power for power in reversed(range(halvings))):
+        further = f"if(_bounds[{EVEN_BLOCK} + {step - 1}] < {at}, {step}, 0)"
+        rows = rows.withColumn(EVEN_BLOCK, F.expr(f"{EVEN_BLOCK} + {further}"))
+    return rows.select(*frame.columns, EVEN_BLOCK)
 
 
 def running_total(

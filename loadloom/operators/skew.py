@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.operators.ordered import EVEN_BLOCK, with_even_blocks, with_nearest_known
 from loadloom.operators.relational import join_null_safe
-from loadloom.sources.scratch import materialize
+from loadloom.sources.scratch import materialize, materialize_measuring
 
 # The most rows of one key that a task is given: seven years of half hours, or some 20 MB of features.
 TASK_ROWS = 131_072
@@ -27,6 +28,14 @@ class KeyGroup(NamedTuple):
         """Shuffle rows of ordinary keys by key, once for all later steps. Heavy keys are never gathered."""
         return rows if self.heavy else rows.repartition(*self.keys.columns)
 
+    def with_nearest_known(self, rows: DataFrame, at: str, columns: Sequence[str]) -> DataFrame:
+        """The function of that name on rows of these keys, which are cut into even blocks if they are heavy."""
+        keys = self.keys.columns
+        if not self.heavy:
+            return with_nearest_known(rows, keys, at, None, columns)
+        divided = with_even_blocks(rows, keys, at)
+        return with_nearest_known(divided, keys, at, F.col(EVEN_BLOCK), columns).drop(EVEN_BLOCK)
+
 
 def task_row_limit(spark: SparkSession, total_rows: int) -> int:
     """The size from which a key would hold up a stage: one core's fair share of the rows, within bounds."""
@@ -37,10 +46,9 @@ def task_row_limit(spark: SparkSession, total_rows: int) -> int:
 def split_heavy_keys(frame: DataFrame, keys: Sequence[str]) -> list[KeyGroup]:
     """Count the rows per key, and return the ordinary keys and, if there are any, the heavy ones."""
     keys = list(keys)
-    sizes = materialize(frame.groupBy(*keys).count())
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    limit = task_row_limit(frame.sparkSession, total)
-    if largest <= limit:
+    sizes, (total, largest) = materialize_measuring(frame.groupBy(*keys).count(), F.sum("count"), F.max("count"))
+    limit = task_row_limit(frame.sparkSession, total or 0)
+    if (largest or 0) <= limit:
         return [KeyGroup(sizes.select(*keys), frame, heavy=False)]
     over = F.col("count") > limit
     ordinary, heavy = sizes.where(~over).select(*keys), materialize(sizes.where(over).select(*keys))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.timestamps import DAY, WEEK, time_block, utc_date
-from loadloom.operators.ordered import number_rows
+from loadloom.functions.timestamps import WEEK, time_block, utc_date
+from loadloom.operators.bloom import BloomFilter
+from loadloom.operators.ordered import EVEN_BLOCK, number_rows, with_even_blocks
 
 
 def repeat_along(keys: DataFrame, axis: DataFrame, block: Column) -> DataFrame:
@@ -44,16 +45,28 @@ def append_horizon(history: DataFrame, keys: DataFrame, horizon: DataFrame, ts:
 def sort_by_time(frame: DataFrame, keys: Sequence[str], ts: str, divide: bool = True) -> DataFrame:
     """Record each key's time order in the data: `pos` runs from 1 to the key's `length`.
 
-    Keys are divided by day, unless the caller knows that all of them are small.
+    Keys are divided at their own quantiles, unless the caller knows that all of them are small.
     """
-    return number_rows(frame, keys, [ts], time_block(ts, DAY) if divide else None)
+    if not divide:
+        return number_rows(frame, keys, [ts], None)
+    return number_rows(with_even_blocks(frame, keys, ts), keys, [ts], F.col(EVEN_BLOCK)).drop(EVEN_BLOCK)
 
 
 def align_observations(
-    readings: DataFrame, timeline: DataFrame, keys: Sequence[str], ts: str, carry: Sequence[str] = ()
+    readings: DataFrame,
+    timeline: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    carry: Sequence[str] = (),
+    instants: BloomFilter | None = None,
 ) -> DataFrame:
-    """Give each reading the `pos` and `carry` columns of its exact instant on the timeline; others are discarded."""
-    return readings.join(timeline.select(*keys, ts, "pos", *carry), [ts, *keys])
+    """Give each reading the `pos` and `carry` columns of its exact instant on the timeline; others are discarded.
+
+    Readings at instants that no timeline has are dropped where they are read, by a filter of the timeline's `instants`,
+    which a caller may have built already.
+    """
+    possible = readings.where((instants or BloomFilter(timeline, ts)).might_contain(ts))
+    return possible.join(timeline.select(*keys, ts, "pos", *carry), [ts, *keys])
 
 
 def attach_target(rows: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:

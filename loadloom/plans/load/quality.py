@@ -2,14 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import SLOT, calendar_fields
 from loadloom.functions.numeric import CONSTANT_SPREAD
-from loadloom.functions.timestamps import DAY, HALF_HOUR, micros, time_block
+from loadloom.functions.timestamps import DAY, HALF_HOUR, micros
 from loadloom.operators.baseline import with_baseline
-from loadloom.operators.ordered import with_nearest_known
 from loadloom.operators.quantiles import exact_median
 from loadloom.operators.skew import KeyGroup, per_key_group
 from loadloom.operators.versions import latest_versions
@@ -21,13 +20,13 @@ from loadloom.sources.scratch import materialize
 NORMAL_MAD = 0.6745
 
 
-def _with_absent_rows(loads: DataFrame, block: Column | None, max_gap: timedelta) -> DataFrame:
+def _with_absent_rows(loads: DataFrame, series: KeyGroup, max_gap: timedelta) -> DataFrame:
     """Add a row without a load for each half hour between two rows that are at most `max_gap` apart."""
     at, following, step = F.unix_micros("date_utc"), F.unix_micros("load_id_after_at"), F.lit(micros(HALF_HOUR))
     first = at + step - F.pmod(at, step)
     absent = F.when((first < following) & (following - at <= micros(max_gap)), F.sequence(first, following - 1, step))
     ticks = F.explode(F.array_prepend(F.coalesce(absent, F.array()), at))
-    rows = with_nearest_known(loads, ["series"], "date_utc", block, ["load_id"]).withColumn("tick", ticks)
+    rows = series.with_nearest_known(loads, "date_utc", ["load_id"]).withColumn("tick", ticks)
     load = F.when(F.col("tick") == at, F.col("load_mw"))
     return rows.select("series", F.timestamp_micros("tick").alias("date_utc"), load.alias("load_mw"))
 
@@ -37,11 +36,10 @@ def _loads_with_neighbours(inputs: Inputs, column: str, absent_within: timedelta
 
     def of_group(series: KeyGroup) -> DataFrame:
         loads = latest_versions(series.gather(series.rows), LOAD_KEY, "load_id")
-        block = time_block("date_utc", DAY) if series.heavy else None
         if absent_within:
-            loads = _with_absent_rows(loads, block, absent_within)
+            loads = _with_absent_rows(loads, series, absent_within)
         rows = with_baseline(loads.withColumns(calendar_fields("date_utc")), ["series"], "load_mw")
-        return with_nearest_known(rows, ["series"], "date_utc", block, [column])
+        return series.with_nearest_known(rows, "date_utc", [column])
 
     return per_key_group(load_records(inputs), ["series"], of_group)
 

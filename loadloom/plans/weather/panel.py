@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.timestamps import utc_date
+from loadloom.operators.bloom import BloomFilter
 from loadloom.operators.interpolate import fill_tracks
 from loadloom.operators.quality import count_known, judge_counts, null_profile, prune_sparse_columns
 from loadloom.operators.skew import task_row_limit
@@ -18,7 +19,7 @@ from loadloom.plans.weather.population import join_weights, population_weights
 from loadloom.session import side_by_side
 from loadloom.settings import METRO_FEATURES, Settings
 from loadloom.sources.inputs import Inputs
-from loadloom.sources.scratch import materialize, materialize_all
+from loadloom.sources.scratch import materialize, materialize_all, materialize_measuring
 
 # Which series to work on. Among "all", a region's name that is mapped to a station counts as a metro.
 Scope = Literal["regions", "metros", "all"]
@@ -102,7 +103,9 @@ class Panel:
         offers: One row per `SITE` and source that uses it, with the site's population `ratio` and the
             `length` of the source's longest series.
         tracks: One row per series and station that it takes weather from.
+        instants: The instants that are on any timeline.
         block_rows: The most positions of a track that one task is to fill.
+        longest: The length of the longest track.
     """
 
     settings: Settings
@@ -111,7 +114,9 @@ class Panel:
     served: DataFrame
     offers: DataFrame
     tracks: DataFrame
+    instants: BloomFilter
     block_rows: int
+    longest: int
 
     @classmethod
     def build(
@@ -147,13 +152,15 @@ class Panel:
         """
         if counts is None:
             counts = count_known(readings, "nom_reg", inputs.settings.measures)
-        served, sites, block_rows = side_by_side(
+        (served, [longest]), (sites, [n_readings]), instants = side_by_side(
             inputs.spark,
-            lambda: materialize(_served_series(inputs, scope, counts, timeline)),
-            lambda: materialize(join_weights(readings.select(*SITE).distinct(), weights)),
-            lambda: task_row_limit(inputs.spark, readings.count()),
+            lambda: materialize_measuring(_served_series(inputs, scope, counts, timeline), F.max("length")),
+            lambda: materialize_measuring(join_weights(readings.groupBy(*SITE).count(), weights), F.sum("count")),
+            lambda: BloomFilter(timeline, "date_utc"),
         )
-        return cls(inputs.settings, readings, timeline, served, *_offers_and_tracks(served, sites), block_rows)
+        offers, tracks = _offers_and_tracks(served, sites.drop("count"))
+        block_rows = task_row_limit(inputs.spark, n_readings or 0)
+        return cls(inputs.settings, readings, timeline, served, offers, tracks, instants, block_rows, longest or 0)
 
     @property
     def manifest(self) -> DataFrame:
@@ -168,8 +175,8 @@ class Panel:
         """
         measures = self.settings.measures if pruned else ()
         readings = prune_sparse_columns(self.readings, self.offers, SITE, "measures", measures)
-        instants = self.timeline.join(self.served.select("series", *SOURCE), "series")
-        return align_observations(readings, instants, SOURCE, "date_utc", ["series"])
+        timeline = self.timeline.join(self.served.select("series", *SOURCE), "series")
+        return align_observations(readings, timeline, SOURCE, "date_utc", ["series"], self.instants)
 
     def station_grid(self) -> DataFrame:
         """Every station at every position of its series. A region's gaps are all filled, a metro's short ones."""
@@ -182,6 +189,7 @@ class Panel:
             carry=["series", "numer_sta", "is_mapped"],
             shuffle_by=["bundle"],
             block_rows=self.block_rows,
+            longest=self.longest,
         )
 
     def series_weather(self, renormalize: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from loadloom.session import side_by_side
 from loadloom.sources.files import Location
@@ -78,6 +78,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize`, and some aggregates over all rows, taken during the write. Without rows they are None."""
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(aggregates))]
+    stored = materialize(frame.observe(observation, *(each.alias(name) for each, name in zip(aggregates, names))))
+    return stored, list(map(observation.get.get, names))
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side."""
     return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from loadloom.operators.bloom import BloomFilter
 from loadloom.operators.interpolate import fill_tracks, interpolate
 from loadloom.operators.ordered import BLOCK_ROWS, running_total, with_nearest_known
-from loadloom.operators.skew import split_heavy_keys
+from loadloom.operators.skew import KeyGroup, split_heavy_keys
 from loadloom.operators.timeline import align_observations, append_horizon, sort_by_time
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, logged_events, rows_of
 
 _ = None
 
@@ -108,6 +109,31 @@ def test_a_dominant_key_is_set_apart_and_no_row_is_lost(spark):
     assert len(split_heavy_keys(ordinary.rows, ["key"])) == 1
 
 
+def test_a_key_whose_rows_all_lie_in_one_day_is_numbered_by_several_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The rows crowd at the start of the day.
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "timestamp_micros(id * id * 200) AS ts", "id")
+    numbered = sort_by_time(rows, ["key"], "ts").where("pos = id + 1 AND length = 20000")
+    group = KeyGroup(rows.select("key").distinct(), rows, heavy=True)
+    neighbours = group.with_nearest_known(rows, "ts", ["id"]).where("nvl(id_before, -1) = id - 1")
+    for right in (numbered, neighbours):
+        per_task = [count for _, count in right.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 20_000 and len(per_task) > 2 and max(per_task) < 11_000
+
+
+def test_readings_off_the_timeline_are_not_shuffled(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    timeline = spark.range(2000).selectExpr("id % 2 AS key", "timestamp_seconds(id div 2 * 1800) AS ts", "id AS pos")
+    readings = spark.range(60_000).selectExpr("id % 2 AS key", "timestamp_seconds(id div 2 * 60) AS ts", "id AS x")
+    aligned = align_observations(readings, timeline, ["key"], "ts")
+    tasks = (event.get("Task Metrics") for event in logged_events(spark, tmp_path / "events", aligned.collect))
+    assert 4000 <= sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task) < 4020
+    assert_same_rows(aligned, readings.join(timeline, ["ts", "key"]))
+    overfull = BloomFilter(timeline, "ts", words=16)
+    assert_same_rows(align_observations(readings, timeline, ["key"], "ts", instants=overfull), aligned)
+
+
 def test_the_horizon_is_appended_once_to_every_key(spark):
     first, second = at("2022-01-01"), at("2022-09-01")
     history = spark.createDataFrame([("a", first, 1.0)], "key string, ts timestamp, x double")

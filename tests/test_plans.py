@@ -10,6 +10,8 @@ from loadloom.jobs import all_jobs
 from loadloom.operators.ordered import with_nearest_known
 from loadloom.operators.scaling import minmax_scale
 from loadloom.plans.features.dataset import feature_matrix
+from loadloom.plans.weather.panel import Panel
+from loadloom.sources.inputs import Inputs
 from loadloom.sources.table import Table
 from tests.support import assert_same_rows, at, stated_table
 from tests.world import NORTH, awkward_tables, write_tables
@@ -63,6 +65,17 @@ def test_features_are_built_in_the_jvm_from_only_the_columns_they_need(spark, aw
     assert not re.search("Python|Arrow|Pandas|temps_present|received_at", "".join(plans))
 
 
+def test_a_panel_learns_its_sizes_while_it_writes_and_starts_no_job_to_count(spark, awkward, monkeypatch):
+    sizes = []
+    monkeypatch.setattr("loadloom.plans.weather.panel.task_row_limit", lambda _, rows: sizes.append(rows) or 10_000)
+    with monkeypatch.context() as patched:
+        for action in ("count", "collect", "isEmpty"):
+            patched.setattr(type(spark.range(0)), action, lambda _: pytest.fail("a job only to count"))
+        panel = Panel.build(Inputs(spark, awkward), "all")
+        panel.station_grid()
+    assert sizes == [panel.readings.count()] and panel.longest == panel.tracks.groupBy().max("length").first()[0]
+
+
 @pytest.mark.parametrize(("column", "condition"), [("series", "series = 'Zone/3'"), ("period", "period = 3")])
 def test_a_filter_on_a_split_table_opens_one_folder(spark, tmp_path, column, condition):
     rows = spark.range(50).selectExpr("id", "concat('Zone/', id % 5) AS series", "id % 5 AS period")
