@@ -5,11 +5,15 @@ linear, batch-normalized and leaky-rectified. Matrices have one row per unit and
 so that the per-unit statistics run along contiguous memory.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
 
+from loadloom.models.progress import Progress
+from loadloom.models.team import Team
+
 LEAK = 0.01
 INITIAL_BIAS = 0.01
 NORM_EPSILON = 1e-5
@@ -62,20 +66,27 @@ def predict(layers: Sequence[dict], inputs: np.ndarray) -> np.ndarray:
 
 
 def loss_and_gradients(
-    net: list[dict], inputs: np.ndarray, labels: np.ndarray, dropout: float, rng: np.random.Generator
+    net: list[dict],
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    dropout: float,
+    rng: np.random.Generator,
+    team: Team = Team(),
+    own: np.ndarray | None = None,
 ) -> tuple[float, list[dict]]:
     """One batch's mean squared error and its gradient per layer. Moves the running statistics along.
 
-    A hidden bias has no gradient, because batch normalization subtracts it again.
+    A hidden bias has no gradient, because batch normalization subtracts it again. If the batch is spread over a `team`,
+    `own` marks the examples given here. They are normalized with all others, and the members' results add up.
     """
-    size, number = labels.size, inputs.dtype.type
-    ones = np.ones(size, inputs.dtype)
+    size, number = labels.size if own is None else own.size, inputs.dtype.type
+    ones = np.ones(labels.size, inputs.dtype)
     signal, tape = inputs, []
     for depth, layer in enumerate(net[:-1]):
         centered = layer["weight"] @ signal
-        mean = centered @ ones / size
+        mean = team.total(centered @ ones) / size
         centered -= mean[:, None]
-        variance = np.vecdot(centered, centered) / size
+        variance = team.total(np.vecdot(centered, centered)) / size
         layer["run_mean"] += NORM_MOMENTUM * (mean + layer["bias"] - layer["run_mean"])
         layer["run_var"] += NORM_MOMENTUM * (variance * (size / (size - 1)) - layer["run_var"])
         precision = 1 / np.sqrt(variance + NORM_EPSILON)
@@ -87,8 +98,9 @@ def loss_and_gradients(
         gate *= number(boost * (1 - LEAK))
         gate += number(boost * LEAK)
         if depth and dropout:
-            dice = rng.bit_generator.random_raw(gate.size // 4 + 1).view(np.uint16)[: gate.size]
-            gate *= dice.reshape(gate.shape) >= round(dropout * 2**16)
+            throws = len(gate) * size
+            dice = rng.bit_generator.random_raw(throws // 4 + 1).view(np.uint16)[:throws].reshape(-1, size)
+            gate *= (dice if own is None else dice[:, own]) >= round(dropout * 2**16)
         output *= gate
         tape.append((layer, signal, centered, precision, gate))
         signal = output
@@ -100,9 +112,10 @@ def loss_and_gradients(
     for layer, signal, centered, precision, gate in reversed(tape):
         upstream *= gate
         beta, gamma = upstream @ ones, np.vecdot(upstream, centered) * precision
-        centered *= (gamma * precision / size)[:, None]
+        whole_beta, whole_gamma = team.total(np.array([beta, gamma]))
+        centered *= (whole_gamma * precision / size)[:, None]
         upstream -= centered
-        upstream -= (beta / size)[:, None]
+        upstream -= (whole_beta / size)[:, None]
         upstream *= (layer["gamma"] * precision)[:, None]
         gradients.append({"weight": upstream @ signal.T, "gamma": gamma, "beta": beta})
         if signal is not inputs:
@@ -115,6 +128,44 @@ def count_batches(n_rows: int, batch_size: int) -> int:
     return n_rows // batch_size + (n_rows % batch_size > 1)
 
 
+class Adam:
+    """A network under Adam (Kingma and Ba, 2015), with everything that its further training depends on."""
+
+    def __init__(self, layers: Sequence[dict], rate: float, rng: np.random.Generator):
+        self.net, self.rate, self.rng, self.losses = as_arrays(layers, np.float32), rate, rng, []
+        last = len(self.net) - 1
+        self.moving = [(depth, name) for depth in range(last) for name in ("weight", "gamma", "beta")]
+        self.moving += [(last, "weight"), (last, "bias")]
+        running = [(depth, name) for depth in range(last) for name in ("run_mean", "run_var")]
+        # All numbers become views of one vector, so that a step is a handful of array operations, and saving is one.
+        parts = [self.net[depth][name].ravel() for depth, name in self.moving + running]
+        size = sum(part.size for part in parts[: len(self.moving)])
+        self.numbers = np.concatenate([np.zeros(2 * size, np.float32), *parts])
+        self.velocity, self.energy, self.values = self.numbers[: 3 * size].reshape(3, size)
+        views = np.split(self.numbers[2 * size :], np.cumsum([part.size for part in parts[:-1]]))
+        for (depth, name), view in zip(self.moving + running, views, strict=True):
+            self.net[depth][name] = view.reshape(self.net[depth][name].shape)
+
+    def step(self, loss: float, gradients: list[dict], team: Team) -> None:
+        """Move along the sum of the members' gradients."""
+        parts = [gradients[depth][name].ravel() for depth, name in self.moving]
+        summed = team.total(np.concatenate([*parts, np.float32([loss])]))
+        self.losses.append(float(summed[-1]))
+        (first, second), step, gradient = ADAM_DECAYS, len(self.losses), summed[:-1]
+        self.velocity += (1 - first) * (gradient - self.velocity)
+        self.energy += (1 - second) * (gradient * gradient - self.energy)
+        spread = np.sqrt(self.energy / (1 - second**step)) + ADAM_EPSILON
+        self.values -= self.rate / (1 - first**step) * self.velocity / spread
+
+    def state(self) -> dict[str, np.ndarray]:
+        generator = json.dumps(self.rng.bit_generator.state, default=np.ndarray.tolist)
+        return {"numbers": self.numbers, "losses": np.array(self.losses), "generator": np.array(generator)}
+
+    def restore(self, state: dict[str, np.ndarray]) -> None:
+        self.numbers[:], self.losses = state["numbers"], state["losses"].tolist()
+        self.rng.bit_generator.state = json.loads(state["generator"].item())
+
+
 def train(
     layers: Sequence[dict],
     inputs: np.ndarray,
@@ -125,32 +176,35 @@ def train(
     rate: float,
     batch_size: int,
     dropout: float,
+    team: Team = Team(),
+    progress: Progress | None = None,
 ) -> tuple[list[dict], list[float]]:
-    """Minimize the squared error with Adam (Kingma and Ba, 2015) over reshuffled batches.
+    """Minimize the squared error over reshuffled batches.
+
+    Args:
+        team: Each member passes its own consecutive share of the examples, and an equal generator. All draw the batches
+            that one task would, work on their part of each, and end up with the same network.
+        progress: Where to save the state every few epochs, and to go on from if there is one.
 
     Returns:
         The trained layers, and each epoch's unweighted mean of its batches' losses.
     """
-    net = as_arrays(layers, np.float32)
     examples, labels = np.ascontiguousarray(inputs.T, np.float32), labels.astype(np.float32)
-    moving = [(depth, name) for depth in range(len(net) - 1) for name in ("weight", "gamma", "beta")]
-    moving += [(len(net) - 1, "weight"), (len(net) - 1, "bias")]
-    # The layers become views of one vector, so that a step of Adam is a handful of array operations.
-    values = np.concatenate([net[depth][name].ravel() for depth, name in moving])
-    ends = np.cumsum([net[depth][name].size for depth, name in moving])
-    for (depth, name), view in zip(moving, np.split(values, ends[:-1]), strict=True):
-        net[depth][name] = view.reshape(net[depth][name].shape)
-
-    first, second = ADAM_DECAYS
-    velocity, energy = np.zeros_like(values), np.zeros_like(values)
-    losses = np.zeros((epochs, count_batches(labels.size, batch_size)))
-    for step, (epoch, batch) in enumerate(np.ndindex(losses.shape), start=1):
-        if batch == 0:
-            order = rng.permutation(labels.size)
-        rows = order[batch * batch_size : (batch + 1) * batch_size]
-        losses[epoch, batch], parts = loss_and_gradients(net, examples.take(rows, 0).T, labels[rows], dropout, rng)
-        gradient = np.concatenate([parts[depth][name].ravel() for depth, name in moving])
-        velocity += (1 - first) * (gradient - velocity)
-        energy += (1 - second) * (gradient * gradient - energy)
-        values -= rate / (1 - first**step) * velocity / (np.sqrt(energy / (1 - second**step)) + ADAM_EPSILON)
-    return [{name: part.ravel() for name, part in layer.items()} for layer in net], losses.mean(axis=1).tolist()
+    shares = team.gather(np.array(labels.size))
+    n_rows, offset = int(shares.sum()), int(shares[: team.rank].sum())
+    adam, n_batches = Adam(layers, rate, rng), count_batches(n_rows, batch_size)
+    if progress and (state := progress.load()):
+        adam.restore(state)
+    for epoch in range(len(adam.losses) // max(n_batches, 1) + 1, epochs + 1):
+        order = rng.permutation(n_rows) - offset
+        for batch in range(n_batches):
+            rows, own = order[batch * batch_size : (batch + 1) * batch_size], None
+            if team.size > 1:
+                own = (rows >= 0) & (rows < labels.size)
+                rows = rows[own]
+            signal = examples.take(rows, 0).T
+            adam.step(*loss_and_gradients(adam.net, signal, labels[rows], dropout, rng, team, own), team)
+        if progress and team.rank == 0 and (epoch % progress.every == 0 or epoch == epochs):
+            progress.save(adam.state())
+    trained = [{name: part.ravel() for name, part in layer.items()} for layer in adam.net]
+    return trained, np.reshape(adam.losses, (epochs, n_batches)).mean(axis=1).tolist()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.calendar import SLOT, calendar_fields
 from loadloom.functions.names import is_metro
 from loadloom.models.store import COMPACT, Recipe, model_store
+from loadloom.models.training import Execution
 from loadloom.operators.versions import latest_versions
 from loadloom.plans.current import READING_KEY, current_loads
 from loadloom.plans.features.build import FeatureStore, feature_tables, prepare_features
@@ -24,7 +25,11 @@ def forecast_from_store(features: FeatureStore, folder: str) -> DataFrame:
 
 
 def forecast_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = COMPACT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    recipe: Recipe = COMPACT,
+    execution: Execution = Execution(),
 ) -> DataFrame:
     """Go from the raw tables to `features`, `models`, the `forecast` table and `forecast.csv`.
 
@@ -41,7 +46,7 @@ def forecast_end_to_end(
 
     stages = Stages(spark, folder)
     stages.run("prepare", lambda: prepare_features(inputs, folder), raw, [prepared], settings)
-    stages.run("train", lambda: train_from_features(features, folder, recipe), [prepared], [trained], recipe)
+    stages.run("train", lambda: train_from_features(features, folder, recipe, execution), [prepared], [trained], recipe)
     stages.run("predict", lambda: forecast_from_store(features, folder), [prepared, trained], [predicted])
     stages.run(
         "publish",
