@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 
 from loadloom.jobs import STREAM_JOBS, all_jobs
 from loadloom.models.store import Recipe
+from loadloom.models.training import Execution
+from loadloom.plans.current import current_loads
 from loadloom.plans.features.build import FeatureStore, prepare_features
+from loadloom.plans.forecast.accuracy import score_forecast_csv
 from loadloom.plans.forecast.end_to_end import forecast_end_to_end, forecast_from_store
 from loadloom.plans.forecast.from_folder import forecast_from_csv_folder, train_from_csv_folder
 from loadloom.plans.forecast.predict import FORECAST_FILE, publish_forecast
@@ -31,6 +34,10 @@ def _recipe(options: argparse.Namespace) -> Recipe:
     return Recipe(tuple(options.hidden), options.rate, epochs=options.epochs, seed=options.seed)
 
 
+def _execution(options: argparse.Namespace) -> Execution:
+    return Execution(options.save_every, options.progress, options.shards, options.teams)
+
+
 def _features(spark: SparkSession, options: argparse.Namespace) -> FeatureStore:
     return FeatureStore(spark, options.output, read_settings(spark, options.data))
 
@@ -38,7 +45,7 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> FeatureStore:
 def _parse_like(default, text: str):
     """Read a command-line value as the type of a parameter's default."""
     match default:
-        case Recipe():
+        case Recipe() | Execution():
             return replace(default, **json.loads(text))
         case datetime():
             return pd.to_datetime(text, utc=True).to_pydatetime()
@@ -80,11 +87,12 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """fit and store one model per series on the stored features"""
+    recipe, execution = _recipe(options), _execution(options)
     if options.csv:
         cutoff = read_settings(spark, options.data).cutoff
-        models = train_from_csv_folder(spark, options.csv, options.output, _recipe(options), cutoff)
+        models = train_from_csv_folder(spark, options.csv, options.output, recipe, cutoff, execution)
     else:
-        models = train_from_features(_features(spark, options), options.output, _recipe(options))
+        models = train_from_features(_features(spark, options), options.output, recipe, execution)
     models.select("series", "n_train", "n_holdout", "holdout_mse").show(truncate=False)
 
 
@@ -101,10 +109,16 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     """prepare, train and predict, skipping the stages that the output folder already holds"""
-    forecast_end_to_end(spark, options.data, options.output, _recipe(options))
+    forecast_end_to_end(spark, options.data, options.output, _recipe(options), _execution(options))
     print(f"{options.output}/{FORECAST_FILE}")
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """compare a wide forecast file with the loads that are known by now"""
+    loads = current_loads(Inputs(spark, options.data))
+    score_forecast_csv(spark, options.file, loads, options.output, options.date_column).show(truncate=False)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """run one job and store what it returns under results/<job>"""
     job = all_jobs()[options.job]
@@ -156,6 +170,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--rate", type=float, default=Recipe.rate)
         command.add_argument("--epochs", type=int, default=Recipe.epochs)
         command.add_argument("--seed", type=int, default=Recipe.seed)
+        command.add_argument("--save-every", type=int, default=Execution.save_every, metavar="EPOCHS")
+        command.add_argument("--progress", metavar="FOLDER", help="keeps saved epochs for a run that is started again")
+        command.add_argument("--shards", type=int, default=Execution.shards, help="tasks that train a series together")
+        command.add_argument("--teams", type=int, default=Execution.teams, help="sharded series to train at once")
+
+    score = add_command(_score)
+    score.add_argument("file", metavar="FILE", help="a CSV with one pred_<series> column per series")
+    score.add_argument("--date-column", default="date_text", metavar="TITLE")
 
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
