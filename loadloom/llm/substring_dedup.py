@@ -128,7 +128,8 @@ def _with_their_blocks(texts: DataFrame, stretches: DataFrame, parsing: Parsing)
 
     piece = F.struct(*_SOURCE, "shard", "is_source", "start", "end").alias("piece")
     wanted = dealt.unionByName(sources.drop("shards")).select(*_TEXT, piece)
-    per_text = lookup(wanted.groupBy(*_TEXT).agg(F.collect_list("piece").alias("pieces")))
+    # About every second text is wanted, so this side is never small in a real corpus.
+    per_text = wanted.groupBy(*_TEXT).agg(F.collect_list("piece").alias("pieces"))
     pieces = texts.join(per_text, _TEXT).mapInArrow(_cut_pieces, wanted.schema.toNullable().add("text", "string"))
     shards = F.sequence(F.when(F.col("is_source"), 0).otherwise(F.col("shard")), "shard")
     spread = pieces.select(*_TEXT, "piece.*", "text").withColumn("shard", F.explode(shards))
