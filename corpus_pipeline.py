@@ -7,13 +7,14 @@ all of their columns unchanged, and an empty table passes through all stages.
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.llm.bpe import encode_documents
-from loadloom.llm.decontamination import find_passages
+from loadloom.llm.decontamination import Tolerance, find_passages
 from loadloom.llm.exact_dedup import Deduplicator
 from loadloom.llm.jaccard import jaccard_groups
 from loadloom.llm.queries import ENCODING_TOKENIZER, rate_documents, read_table
 from loadloom.llm.tables import without
 from loadloom.llm.vocabulary import tokenizer_path
-from loadloom.sources.scratch import output_folder, scratch_scope
+from loadloom.sources.files import Location
+from loadloom.sources.scratch import output_folder, scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +42,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark.
+    """Drop the documents that hold a passage of the benchmark, unless it is so short as to be there by chance.
 
     Rows without text or without an id stay, and rows that share an id go if one of them holds a passage.
     """
-    return without(docs, find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    passages = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    return without(docs, passages.where(passages.n_bytes >= Tolerance.min_bytes))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the table `documents` through all stages, each of which writes a new folder of its name."""
+    """Take the table `documents` through all stages, each of which writes a folder of its name.
+
+    A folder gets that name only when it is whole, and a stage that has one is skipped. So a stopped run is resumed by
+    starting it again, and other documents need another `output_dir`.
+    """
     folder, docs = output_folder(spark, output_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        finished = Location(spark, f"{folder}/{name}")
+        if not finished.exists():
+            with scratch_scope(spark), scratch_folder(spark, f"{folder}/_pending") as pending:
+                stage(spark, docs, sf_dir).write.parquet(pending)
+                Location(spark, pending).move_to(finished)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

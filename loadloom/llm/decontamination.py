@@ -9,11 +9,12 @@ a given length" (2006).
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from loadloom.llm.ragged import bounds_of, rolling_hash, slices, spans
 from loadloom.llm.tables import lookup, store, texts_of
 
 _SPACE = ord(" ")
-_MATCH_COLUMNS = ("doc_id", "item_id", "start", "end", "edits")
+_MATCH_COLUMNS = ("doc_id", "item_id", "start", "end", "edits", "n_bytes")
 # These bound the working arrays, however repetitive texts and passages are.
 _HITS_AT_ONCE = 1 << 20
 _GRAMS_AT_ONCE = 1 << 16
@@ -36,29 +37,24 @@ class Tolerance:
     Attributes:
         passage_chars: Every stretch of this length gives an item away, wherever in it the stretch starts. A shorter
             item is one passage.
-        min_chars: A shorter item is not sought, since documents would hold it by chance.
+        min_bytes: A passage of fewer bytes in UTF-8, like a lone "yes", is reported but taken for chance.
         error_rate: The characters that may be inserted, deleted or replaced, as a share of a passage.
-        q: The length of a q-gram.
+        q: The length of a q-gram. An item that is shorter still is its own q-gram, and must match exactly.
     """
 
     passage_chars: int = 70
-    min_chars: int = 30
+    min_bytes: int = 12
     error_rate: float = 0.08
     q: int = 10
 
     def __post_init__(self):
-        if not 0 < self.q <= self.min_chars <= self.passage_chars or not 0 <= self.error_rate * self.q < 1:
-            raise ValueError("need 0 < q <= min_chars <= passage_chars and 0 <= error_rate < 1 / q")
+        if not 0 < self.q <= self.passage_chars or not 0 <= self.error_rate * self.q < 1:
+            raise ValueError("need 0 < q <= passage_chars and 0 <= error_rate < 1 / q")
 
     def edit_budget(self, chars: np.ndarray) -> np.ndarray:
         """The edits that passages may have. Short ones get fewer, so that a q-gram always survives."""
         return np.minimum(np.floor(chars * self.error_rate + 1e-9).astype(int), chars // self.q - 1)
 
-    def sought(self, item: str) -> str | None:
-        """An item as folded text, unless it is too short."""
-        text = " ".join("".join(map(_fold, item)).split())
-        return text if len(text) >= self.min_chars else None
-
 
 def _fold(character: str) -> str:
     return character.lower()[0] if character.isalnum() else " "
@@ -185,22 +181,27 @@ class _ItemIndex:
         return _merge_overlaps(np.concatenate(found))
 
 
-def _fold_items(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches):
-        texts = pa.array(map(tolerance.sought, objects(batch["text"])), pa.string())
+        texts = [" ".join("".join(map(_fold, item)).split()) for item in objects(batch["text"])]
         yield pa.record_batch({"item_id": batch["doc_id"], "text": texts})
 
 
 def _scan(block: pa.Table, tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, ids = _ItemIndex(block["text"].to_pylist(), tolerance), block["item_id"].combine_chunks()
+    gram_lengths, indexes = np.minimum(pc.utf8_length(block["text"]), tolerance.q), []
+    for q in np.unique(gram_lengths).tolist():
+        ids, texts = (column.combine_chunks() for column in block.filter(gram_lengths == q).columns)
+        n_bytes = pc.binary_length(pc.utf8_slice_codeunits(texts, 0, tolerance.passage_chars)).cast(pa.int64())
+        indexes.append((_ItemIndex(texts.to_pylist(), replace(tolerance, q=q)), ids, n_bytes))
     for batch in by_text_size(batches):
         # A span reaches less than a step beyond its text, so those of two texts never overlap.
-        folded = _Folded(objects(batch["text"]), 2 * index.step)
-        found = [(*folded.locate(*span), item, edits) for edits, item, *span in index.search(folded.symbols)]
-        if found:
-            rows, starts, ends, items, edits = np.array(found).T
-            columns = [batch["doc_id"].take(rows), ids.take(items), starts, ends, edits]
-            yield pa.record_batch(columns, _MATCH_COLUMNS)
+        folded = _Folded(objects(batch["text"]), 2 * max(index.step for index, *_ in indexes))
+        for index, ids, n_bytes in indexes:
+            found = [(*folded.locate(*span), item, edits) for edits, item, *span in index.search(folded.symbols)]
+            if found:
+                rows, starts, ends, items, edits = np.array(found).T
+                columns = [batch["doc_id"].take(rows), ids.take(items), starts, ends, edits, n_bytes.take(items)]
+                yield pa.record_batch(columns, _MATCH_COLUMNS)
 
 
 def find_passages(
@@ -209,16 +210,16 @@ def find_passages(
     """One row per place where a document holds a passage of a benchmark item (`item_id`, `text`).
 
     The columns are `doc_id`, `item_id`, the `start` and `end` of the place in code points of the original text,
-    counted from 0, and the fewest `edits` of its passages. Overlapping passages of an item make one place. Documents
-    are never shuffled: they are scanned once per block of items about as long as `block_passages` passages, and a
-    task holds only one block.
+    counted from 0, the fewest `edits` of its passages, and the `n_bytes` of the item's first passage as it is sought.
+    Overlapping passages of an item make one place. Documents are never shuffled: they are scanned once per block of
+    items about as long as `block_passages` passages, and a task holds only one block.
 
-    Null, empty and too short texts match nothing. Null ids are passed on. A repeated document gives its rows again,
-    a repeated item does not, and items that have the same text are all reported.
+    Every item that has a letter or a digit is sought, however short. Null and empty texts match nothing, and null ids
+    are passed on. A repeated document gives its rows again, a repeated item does not, and items that have the same text
+    are all reported. Other columns are ignored, whatever they are called.
     """
     items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    items = store(items.mapInArrow(partial(_fold_items, tolerance), "item_id long, text string").distinct())
-    items = items.dropna(subset="text")
+    items = store(items.mapInArrow(_fold_items, "item_id long, text string").where("text != ''").distinct())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(chars / (block_passages * tolerance.passage_chars))
     schema = ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
@@ -231,16 +232,19 @@ def find_passages(
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """One row per document: `doc_id`, `contaminated`, the `item_ids` found in it and the fewest `edits` of any.
+    """One row per document: `doc_id`, `contaminated`, the `item_ids` found in it, and the fewest `edits` of any.
 
-    Rows that share an id, or lack one, are judged together. `find_passages` has the other rules.
+    `n_bytes` is the size of the longest passage found, and from the tolerance's `min_bytes` on, it contaminates. Rows
+    that share an id, or lack one, are judged together. `find_passages` has the other rules.
     """
     matches = find_passages(docs, benchmark, tolerance).groupBy(F.col("doc_id").alias("matched_id"))
-    matched = lookup(matches.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.min("edits").alias("edits")))
+    items = F.sort_array(F.collect_set("item_id")).alias("items")
+    matched = lookup(matches.agg(items, F.min("edits").alias("edits"), F.max("n_bytes").alias("n_bytes")))
     joined = texts_of(docs).join(matched, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left")
     return joined.select(
         "doc_id",
-        F.col("edits").isNotNull().alias("contaminated"),
+        F.coalesce(F.col("n_bytes") >= tolerance.min_bytes, F.lit(False)).alias("contaminated"),
         F.coalesce("items", F.array()).alias("item_ids"),
         "edits",
+        "n_bytes",
     )

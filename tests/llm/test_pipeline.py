@@ -36,6 +36,24 @@ def test_each_stage_drops_its_own_kind_and_the_clean_rest_is_encoded(spark, tabl
     assert dict(encoded.collect()) == {doc_id: tokenizer.encode(text).ids for doc_id, text in CLEAN}
 
 
+def test_a_run_stopped_in_its_third_stage_goes_on_from_there(spark, tables, tmp_path, monkeypatch):
+    started = []
+
+    def stage(number):
+        def drop_one(_, docs, __):
+            started.append(number)
+            return docs.where("raise_error('stopped') IS NULL" if started == [0, 1, 2] else f"doc_id != {number}")
+
+        return f"stage_{number}", drop_one
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, range(4))))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tables, tmp_path)
+    expected = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id > 3")
+    assert in_order(corpus_pipeline.run(spark, tables, tmp_path).collect()) == in_order(expected.collect())
+    assert started == [0, 1, 2, 2, 3]
+
+
 @pytest.mark.parametrize(
     "name, staying",
     [
