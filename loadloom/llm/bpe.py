@@ -1,7 +1,8 @@
 """BPE encoding that reuses the work on text that documents share, and decoding.
 
-A rolling hash cuts texts into chunks by their content, so a shared passage is cut alike wherever it stands. The
-chunks that the corpus shares most are encoded once for all tasks, and any other once by each task that meets it.
+A rolling hash cuts texts into chunks by their content, so a shared passage is cut alike wherever it stands. Every
+chunk that repeats in the corpus is encoded once. All tasks hold the most frequent, and a join brings the ids of the
+others to the documents that have them.
 
 A cut may fall inside a token. So the text on both sides of each join is encoded again as one, and where the ids
 disagree the two sides are fused, which puts their outer joins in doubt. This goes on until every join agrees. The
@@ -10,10 +11,12 @@ neighbours are (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,14 +56,20 @@ class Chunker:
         cuts = np.sort(np.concatenate([texts.bounds, joins, before, after]))
         return cuts[run_starts(cuts)], joins[before != after]
 
-    def bodies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The `doc_id` and `text` of every piece that is worth sharing."""
+    def bodies(self, batches: Iterator[pa.RecordBatch], spelled: bool = False) -> Iterator[pa.RecordBatch]:
+        """The `owner` and the `key` of every piece that is worth sharing, and its `size` or else its `text`."""
         for batch in by_text_size(batches):
             texts = utf8(batch["text"])
             cuts, _ = self.cuts(texts)
             pieces = np.flatnonzero(np.diff(cuts) >= _MIN_SHARED_BYTES)
-            owners = batch["doc_id"].take(np.searchsorted(texts.bounds, cuts[pieces], "right") - 1)
-            yield pa.record_batch({"doc_id": owners, "text": cut(texts.values, cuts).take(pieces).cast(pa.string())})
+            owners = batch["owner"].take(np.searchsorted(texts.bounds, cuts[pieces], "right") - 1)
+            text = cut(texts.values, cuts).take(pieces).cast(pa.string())
+            about = {"text": text} if spelled else {"size": pc.binary_length(text)}
+            yield pa.record_batch({"owner": owners, "key": _keys(text), **about})
+
+
+def _keys(chunks: pa.Array) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, objects(chunks.cast(pa.large_binary()))), pa.binary())
 
 
 def _rows_differ(left: Ragged, right: Ragged) -> np.ndarray:
@@ -72,16 +81,27 @@ def _rows_differ(left: Ragged, right: Ragged) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """One task's encoder, with the `shared` chunks of the corpus and those that it has encoded so far."""
+    """One task's encoder, with the `shared` chunks that all tasks hold and those that it has met so far."""
 
     def __init__(self, merger: ArrayMerger, chunker: Chunker, shared: pa.Table | None = None):
-        self.chunker = chunker
-        self.chunks = Memo(word_by_word(merger), shared)
+        self.chunker, self.afresh, self.delivered = chunker, word_by_word(merger), None
+        self.chunks = Memo(self._look_up_or_encode, shared)
 
-    def __call__(self, strings: pa.Array) -> Ragged:
-        texts = utf8(strings)
+    def __call__(self, strings: pa.Array, delivered: pa.StructArray | None = None) -> Ragged:
+        """The ids of some texts, given the `key` and `ids` of those of their chunks that were encoded elsewhere."""
+        texts, self.delivered = utf8(strings), delivered
         return encode_in_pieces(texts, self._repair(texts.values, *self.chunker.cuts(texts)), self.chunks)
 
+    def _look_up_or_encode(self, chunks: pa.Array) -> Ragged:
+        if not self.delivered:
+            return self.afresh(chunks)
+        rows, long = np.full(len(chunks), -1), np.flatnonzero(utf8(chunks).lengths >= _MIN_SHARED_BYTES)
+        rows[long] = pc.index_in(_keys(chunks.take(long)), self.delivered.field("key")).fill_null(-1)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self.delivered) + np.arange(len(new))
+        ids = Ragged.of_arrow(self.delivered.field("ids"))
+        return (ids.followed_by(self.afresh(chunks.take(new))) if len(new) else ids).take(rows)
+
     def _repair(self, data: np.ndarray, cuts: np.ndarray, joins: np.ndarray) -> np.ndarray:
         """The cuts that remain once no join changes the ids of the two pieces that meet there."""
         doubtful = joins
@@ -114,54 +134,65 @@ class Decoder:
         return pc.binary_join(tokens, " ")
 
 
-def encode_shared_chunks(texts: DataFrame, merger: ArrayMerger, chunker: Chunker, max_bytes: int) -> pa.Table:
-    """The `text` and `ids` of the chunks that repeat most in a corpus, at most `max_bytes` of them.
+def encode_repeated_chunks(texts: DataFrame, uses: DataFrame, merger: ArrayMerger, chunker: Chunker) -> DataFrame:
+    """The stored `key`, `count`, `size`, `text` and `ids` of every chunk that has several `uses`.
 
-    Chunks are counted by their hashes. Only one document per chosen chunk is then cut again, to get its text.
+    Chunks are counted by their keys. Only one document per repeated chunk is then cut again, to get its text.
     """
 
-    def chunks_of(some: DataFrame) -> DataFrame:
-        return some.mapInArrow(chunker.bodies, "doc_id long, text string").withColumn("key", F.xxhash64("text"))
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_chunks = word_by_word(merger)
         for batch in by_text_size(batches):
             yield batch.append_column("ids", encode_chunks(batch["text"]).to_arrow())
 
-    summary = F.count("*").alias("count"), F.max(F.octet_length("text")).alias("size"), F.min("doc_id").alias("doc_id")
-    repeated = store(chunks_of(texts).groupBy("key").agg(*summary).where("count > 1"))
-    chosen = lookup(repeated.where(F.col("count") >= count_floor(repeated, "count", max_bytes, F.col("size"))))
-    spelled = chunks_of(texts.join(chosen, "doc_id", "semi")).join(chosen, "key", "semi").select("text").distinct()
-    one_task_per_core = spelled.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-    return one_task_per_core.mapInArrow(encode, "text string, ids array<int>").toArrow()
+    summary = F.count("*").alias("count"), F.max("size").alias("size"), F.min("owner").alias("owner")
+    repeated = lookup(uses.groupBy("key").agg(*summary).where("count > 1"))
+    owners = texts.join(lookup(repeated.select("owner").distinct()), "owner", "semi")
+    spelled = owners.mapInArrow(partial(chunker.bodies, spelled=True), "owner long, key binary, text string")
+    once = spelled.join(repeated, ["key", "owner"]).select("key", "count", "size", "text").distinct()
+    return store(once.mapInArrow(encode, "key binary, count long, size int, text string, ids array<int>"))
+
+
+def _with_chunks(texts: DataFrame, uses: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Give each text the `key` and `ids` of those of its `chunks` that are encoded. The others need no shuffle."""
+    wanted = store(uses.join(lookup(encoded.select("key")), "key").select("owner", "key").distinct())
+    per_text = wanted.join(encoded, "key").groupBy("owner").agg(F.collect_list(F.struct("key", "ids")).alias("chunks"))
+    owners = lookup(wanted.select("owner").distinct())
+    served = texts.join(owners, "owner", "semi").join(per_text, "owner")
+    return served.unionByName(texts.join(owners, "owner", "anti"), allowMissingColumns=True)
 
 
 def encode_documents(
     docs: DataFrame, tokenizer_file: str, decoded: bool = False, chunk_bytes: int = 256, shared_bytes: int = 4 << 20
 ) -> DataFrame:
-    """`doc_id` and the token `ids` of every document. No document is shuffled.
+    """`doc_id` and the token `ids` of every document.
 
     Nothing is added, truncated or padded, and the string of a special token gives that token. A null or empty text
-    has no ids. Every row gives one row, whether or not its id is null or repeated.
+    has no ids. Every row gives one row, whether or not its id is null or repeated. Other columns are ignored, whatever
+    they are called.
 
     Args:
         decoded: Add a column of this name, with what `decode_documents` would make of the ids.
         chunk_bytes: The mean length of a chunk. It does not affect the result.
-        shared_bytes: How much of the most shared text is encoded beforehand, which does not affect the result
-            either. For a corpus that shares little, 0 spares the scans that look for it.
+        shared_bytes: How much of the most repeated text every task holds, so that its ids need not be joined. It
+            affects neither the result nor how often a chunk is encoded.
     """
-    texts, definition = texts_of(docs), read_definition(tokenizer_file)
+    texts, definition = texts_of(docs).withColumn("owner", F.xxhash64("*")), read_definition(tokenizer_file)
     merger, chunker, decode = ArrayMerger(definition), Chunker(definition, chunk_bytes), Decoder(definition)
-    shared = encode_shared_chunks(texts, merger, chunker, shared_bytes) if shared_bytes else None
+    uses = store(texts.mapInArrow(chunker.bodies, "owner long, key binary, size int"))
+    repeated = encode_repeated_chunks(texts, uses, merger, chunker)
+    is_held = F.col("count") >= count_floor(repeated, "count", shared_bytes, F.col("size"))
+    shared = repeated.where(is_held).select("text", "ids").toArrow()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(merger, chunker, shared)
         for batch in by_text_size(batches, ENCODING_BYTES):
-            ids = encoder(batch["text"])
+            ids = encoder(batch["text"], batch["chunks"].flatten())
             columns = {"doc_id": batch["doc_id"], "ids": ids.to_arrow()}
             yield pa.record_batch(columns | ({"decoded": decode(ids)} if decoded else {}))
 
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))
+    schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
+    return _with_chunks(texts, uses, repeated.where(~is_held)).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
