@@ -109,7 +109,8 @@ def classify_quality(
 
     A text without words, null included, scores 0 and counts for no site. A null host or path is a name like any
     other. Every row gives one row and counts once, whether or not its id is null or repeated. Without labels of
-    both kinds no text has evidence, and without any labels every document with words is kept.
+    both kinds no text has evidence, and without any labels every document with words is kept. Columns that `host` and
+    `path` do not use are ignored, whatever they are called.
 
     Args:
         max_training_rows: The most labelled rows, chosen by hash, to fit the classifier on. Sites count all rows.

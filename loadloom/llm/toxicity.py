@@ -28,7 +28,8 @@ FOLDS = 8
 SAVINGS = (1, 2, 3, 4, 5)
 
 _SHORTEST, _LONGEST = 5, 8
-_DICTIONARY_BYTES = 32 << 10
+# Smaller dictionaries are padded to this size, by which Zstandard lays out its tables.
+_LEAST_DICTIONARY_BYTES = 32 << 10
 # A fragment is typical of a class if it is this much more frequent there, with this log likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 12, 10
 # From 64 unmatched bytes on, Zstandard also codes their letter frequencies, which would drown out the dictionary.
@@ -87,10 +88,12 @@ def _parts(fragments: np.ndarray) -> np.ndarray:
     return np.concatenate([fragments >> 8 * start & mask for start in range(len(masks)) for mask in masks])
 
 
-def _content(fragments: np.ndarray) -> bytes:
-    """A dictionary with the first fragments at its end, where a match costs least. All are of one size."""
-    spelled = (fragment.to_bytes(8, "little").rstrip(b"\0") for fragment in fragments[::-1].tolist())
-    return (bytes(_DICTIONARY_BYTES) + b"\0".join(spelled) + bytes(2 * _LONGEST))[-_DICTIONARY_BYTES:]
+def dictionary_pair(ordinary: np.ndarray, toxic: np.ndarray) -> tuple[bytes, bytes]:
+    """Two dictionaries of one size. Each has all its fragments, the first at its end, where a match costs least."""
+    spelled = ([each.to_bytes(8, "little").rstrip(b"\0") for each in own[::-1].tolist()] for own in (ordinary, toxic))
+    contents = [b"\0".join(fragments) + bytes(2 * _LONGEST) for fragments in spelled]
+    size = max(_LEAST_DICTIONARY_BYTES, *map(len, contents))
+    return tuple(content.rjust(size, b"\0") for content in contents)
 
 
 def train_dictionaries(examples: Sequence[tuple[str, bool, int]]) -> list[tuple[bytes, bytes]]:
@@ -120,14 +123,14 @@ def train_dictionaries(examples: Sequence[tuple[str, bool, int]]) -> list[tuple[
         harmless = np.isin(fragments, _parts(telling)) & (toxic * ordinary.sum() < 3 * ordinary * toxic.sum())
         benign = np.flatnonzero(harmless | (_typical(ordinary, toxic) > 0))
         benign = benign[np.argsort(-ordinary[benign], kind="stable")]
-        dictionaries.append((_content(fragments[benign]), _content(telling)))
+        dictionaries.append(dictionary_pair(fragments[benign], telling))
     return dictionaries
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=_SHORTEST, window_log=17, hash_log=16, chain_log=16, search_log=4
-    )
+    bits = len(content).bit_length()
+    sizes = {"window_log": bits + 1, "hash_log": bits, "chain_log": bits, "search_log": 4}
+    parameters = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY, min_match=_SHORTEST, **sizes)
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
@@ -178,11 +181,13 @@ def score_toxicity(
 
     The result has `doc_id`, the probability `score` that it is toxic, its `n_windows` and its `toxic_windows`. A
     score depends on nothing but the text. A null or empty text is one window that saves nothing. Every row gives
-    one row, whether or not its id is null or repeated. Without labels all scores are a half.
+    one row, whether or not its id is null or repeated. Without labels all scores are a half. Other columns are ignored,
+    whatever they are called.
 
     Args:
         toxic_sample_bytes: The dictionaries are trained on at most this much toxic text, as whole and distinct
-            texts chosen by hash. The thresholds are calibrated on all labelled rows.
+            texts chosen by hash, none of which takes over an eighth of it. A dictionary holds all that is learned from
+            them. The thresholds are calibrated on all labelled rows.
         ordinary_sample_bytes: Likewise for the other class.
     """
     known, texts = labels_of(labels, "toxic"), texts_of(docs).withColumn("key", F.xxhash64("text"))

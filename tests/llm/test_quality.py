@@ -1,7 +1,11 @@
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.llm.quality import classify_quality
+from loadloom.llm.logistic import fit_logistic
+from loadloom.llm.quality import classify_quality, text_features
 from loadloom.llm.queries import rate_documents, read_table
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, with_clashes
 
@@ -42,6 +46,41 @@ def test_a_large_site_moves_its_pages_further_than_a_sparse_one(spark):
     assert scored[3000].keep and not scored[3100].keep
 
 
+def prior_strength(groups):
+    """The method of moments for beta-binomial groups with `good` of `n` documents and a `prior` share."""
+    variance = groups.prior * (1 - groups.prior)
+    excess = ((groups.good - groups.n * groups.prior) ** 2 / groups.n - variance).sum()
+    return (variance * (groups.n - 1)).sum() / excess - 1
+
+
+def test_evidence_priors_and_scores_equal_those_worked_out_in_pandas_on_sites_that_differ(spark):
+    draw, docs = np.random.default_rng(0), pd.DataFrame(index=range(400))
+    docs["host"], docs["path"] = docs.index % 7, docs.index % 3
+    is_good = draw.random(400) < 0.2 + 0.08 * docs.host + 0.15 * docs.path
+    docs["text"] = [prose(n) if good != (n % 11 == 0) else junk(n) for n, good in enumerate(is_good)]
+    known = is_good[:300]
+    features = text_features(pa.array(docs.text))[1].astype(np.float32).astype(float)
+    features = (features - features[:300].mean(axis=0)) / (features[:300].std(axis=0) + 1e-3)
+    weights = fit_logistic(features[:300], known.to_numpy(), np.ones(300), 1.0)
+    logits = weights[0] + features @ weights[1:]
+    evidence = logits - np.log((known.sum() + 1) / ((~known).sum() + 1))
+    docs["own"] = np.append(known, 1 / (1 + np.exp(-logits[300:])))
+
+    overall, sums = (docs.own.sum() + 1) / 402, {"good": ("own", "sum"), "n": ("own", "size")}
+    hosts, paths = docs.groupby("host").agg(**sums), docs.groupby(["host", "path"]).agg(**sums)
+    of_host, others = prior_strength(hosts.assign(prior=overall)), hosts - paths
+    paths["prior"] = (others.good + of_host * overall) / (others.n + of_host)
+    of_path, docs = prior_strength(paths), docs.join(paths, ["host", "path"])
+    prior = (docs.good - docs.own + of_path * docs.prior) / (docs.n - 1 + of_path)
+    odds = np.exp(evidence) * prior / (1 - prior)
+    assert 1 < of_host < 100 and 1 < of_path < 100
+
+    given = documents(spark, docs.text), labels(spark, list(enumerate(map(int, known))))
+    found = classify_quality(*given, F.expr("doc_id % 7"), F.expr("doc_id % 3")).orderBy("doc_id").collect()
+    expected = np.column_stack([evidence, docs.prior, prior, odds / (1 + odds)])
+    np.testing.assert_allclose([row[1:5] for row in found], expected, atol=1e-6)
+
+
 def test_odd_rows_and_labels_with_a_bounded_sample(spark):
     rows = [(number, prose(number) if number % 4 else junk(number)) for number in range(200)]
     known = [*((number, int(number % 4 > 0)) for number in range(150)), (1, 1), (1, 0), (2, None), (None, 0), (5000, 0)]

@@ -1,9 +1,16 @@
+import math
 import random
+import re
+from functools import cache
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from loadloom.llm import toxicity
+from loadloom.llm.logistic import fit_logistic, log_loss
 from loadloom.llm.queries import read_table, toxicity_scores
-from loadloom.llm.toxicity import score_toxicity
+from loadloom.llm.toxicity import dictionary_pair, score_toxicity, train_dictionaries
 from tests.llm.corpus import ODD_ROWS, by_id, documents, in_order, prose, with_clashes
 from tests.support import data_folder
 
@@ -49,6 +56,33 @@ def test_a_score_depends_on_neither_id_nor_partitioning(spark):
     assert in_order(score_toxicity(docs.repartition(5), known).collect()) == in_order(scores.values())
 
 
+def test_scores_equal_those_from_compressing_every_window_in_plain_python(spark):
+    docs, known = documents(spark, ROWS), [int(number % 5 == 0 or number % 97 == 1) for number in range(300)]
+    folds = dict(docs.select("doc_id", F.expr("pmod(xxhash64(text), 8)")).collect())
+    dictionaries = train_dictionaries([(ROWS[n][1], bool(label), folds[n]) for n, label in enumerate(known)])
+    compressor, savings, fits = cache(toxicity._compressor), [], []
+    for doc_id, text in ROWS:
+        data, (ordinary, toxic) = re.sub(r"\W", " ", f" {text.lower()} ").encode(), dictionaries[folds[doc_id]]
+        windows = [b"\1" * 32 + data[start : start + 60] + b"\1" * 32 for start in range(0, len(data) - 7, 53)]
+        savings.append([len(compressor(ordinary).compress(w)) - len(compressor(toxic).compress(w)) for w in windows])
+    for least in range(1, 6):
+        counts = [(len(saved), sum(each >= least for each in saved)) for saved in savings]
+        logs = [[round(4 * math.log(count + 1)) / 4 for count in pair] for pair in counts]
+        features = np.array([(size, hits, hits > 0, size * (hits > 0)) for size, hits in logs])
+        examples = features[:300], np.array(known), np.ones(300)
+        weights = fit_logistic(*examples, penalty=0.1)
+        scores = 1 / (1 + np.exp(-weights[0] - features @ weights[1:]))
+        fits.append((log_loss(weights, *examples), least, [(score, *pair) for score, pair in zip(scores, counts)]))
+    found = by_id(score_toxicity(docs, labels(spark, list(enumerate(known)))))
+    assert [found[doc_id][1:] for doc_id, _ in ROWS] == [pytest.approx(row, abs=1e-6) for row in min(fits)[2]]
+
+
+def test_a_dictionary_grows_to_hold_all_its_fragments():
+    fragments = np.frombuffer(b"".join(b"%08d" % number for number in range(9000)), np.uint64)
+    ordinary, toxic = dictionary_pair(fragments[:3], fragments)
+    assert len(ordinary) == len(toxic) and len(set(toxic.split(b"\0")) - {b""}) == 9000
+
+
 def test_empty_tables(spark):
     assert score_toxicity(documents(spark, []), labels(spark, [(0, 1)])).collect() == []
     assert score_toxicity(documents(spark, [insulting(0)]), labels(spark, [])).first().score == 0.5
