@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=job.__doc__)
+        command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0])
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of input tables")
         command.add_argument("--output", required=True, help="new folder for the result")

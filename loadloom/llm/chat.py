@@ -94,12 +94,13 @@ def _loss_spans(pieces: Column) -> Column:
 def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), part_turns: int = 512) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text` and `loss_spans`.
 
-    The spans have the `start` and `end` of every text of a trained role, in code points from 0. So that no
-    conversation has to fit in one task, each `part_turns` turn numbers make a part. Nearly every conversation has
-    part 0 only. The parts of a longer one are to be concatenated, since a block may go on from one into the next.
+    The spans have the `start` and `end` of every text of a trained role, in code points from 0. A task holds
+    one part of a conversation: `part_turns` turn numbers, of which null and negative ones count as 0. Nearly every
+    conversation has part 0 only. The parts of a longer one are to be concatenated, since a block may span them.
 
     A null text or role is empty. A null turn comes first, and equal turns are ordered by role and text. Repeated
-    rows are all rendered, and the rows without an id make one conversation.
+    rows are all rendered, and the rows without an id make one conversation. Other columns are ignored, whatever
+    they are called.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.greatest("turn", F.lit(0)) / part_turns)

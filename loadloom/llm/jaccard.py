@@ -279,6 +279,7 @@ def jaccard_groups(
 
     A text without words, null included, has no shingles and no links. A row without an id has no links and a null
     component. Repeated rows are copies like any others, and different texts under one id share their component.
+    Other columns are ignored, whatever they are called.
 
     Args:
         block_shingles: About the most shingles in a block of a large hub. It does not affect the result.

@@ -15,7 +15,7 @@ from loadloom.llm.substring_dedup import remove_repeats
 from loadloom.llm.suffix_tree import score_texts
 from loadloom.llm.token_counts import count_tokens
 from loadloom.llm.toxicity import score_toxicity
-from loadloom.llm.url_filter import ALLOW, BLOCK, filter_urls
+from loadloom.llm.url_filter import ALLOW, BLOCK, filter_urls, learn_rules
 from loadloom.llm.vocabulary import tokenizer_path
 from loadloom.session import tune
 
@@ -52,9 +52,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by `URL_RULES`, or else by the association rules learned from their verdicts."""
-    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES).drop("url")
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by `URL_RULES`, or else by association rules.
+
+    Those are learned from `labelled` rows of `url` and `blocked`, and without any from the verdicts of `URL_RULES`.
+    """
+    learned = None if labelled is None else learn_rules(labelled)
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, learned).drop("url")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.85 in shingles of four words."""
-    return jaccard_groups(read_table(spark, data_dir, "documents"), width=4, similarity=0.85)
+    return jaccard_groups(read_table(spark, data_dir, "documents"), width=4, similarity=0.85, count_links=False)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

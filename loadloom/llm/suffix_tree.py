@@ -340,7 +340,8 @@ def score_texts(
     the whole corpus, and the text's log10 probability at the root, `base_score`, and in the tree, `score`.
 
     A null or empty text is just an end. Where `train` is null the row is held out, and without training rows all
-    scores are 0. Every row gives one row and counts once, whether or not its id is null or repeated.
+    scores are 0. Every row gives one row and counts once, whether or not its id is null or repeated. Columns that
+    `train` does not use are ignored, whatever they are called.
 
     Args:
         max_depth: The most words in a context.

@@ -144,7 +144,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """`doc_id`, `n_bytes` in UTF-8 and `n_tokens` of every document, without a shuffle.
 
     No begin or end token is added, and the string of a special token counts as that one token. A null or empty
-    text has no tokens. Every row gives one row, whether or not its id is null or repeated.
+    text has no tokens. Every row gives one row, whether or not its id is null or repeated. Other columns are ignored,
+    whatever they are called.
     """
     count = partial(_count, ArrayMerger(read_definition(tokenizer_file)))
     return texts_of(docs).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")

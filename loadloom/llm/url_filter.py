@@ -149,19 +149,35 @@ def mine_rules(
     return shortest.drop("count")
 
 
+def learn_rules(examples: DataFrame, min_confidence: float = 0.95, min_urls: int = 5, **mining) -> DataFrame:
+    """The rules of `mine_rules` that still hold when the site that backs each most is held out.
+
+    One large site would otherwise get its language or top-level domain blocked everywhere. A site is the last two
+    labels of a host, so those under a suffix like `co.uk` count as one, which errs on the side of allowing.
+    """
+    rules = store(mine_rules(examples, min_confidence=min_confidence, min_urls=min_urls, **mining))
+    labelled = examples.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
+    site = F.substring_index(F.substring_index(split_url(F.col("url"))[0], ":", 1), ".", -2)
+    matched = _match(labelled.withColumns({"site": site, "tokens": url_tokens(F.col("url"))}), rules)
+    sites = matched.groupBy(*rules.columns, "site").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
+    hits, urls = (F.sum(name) - F.max(F.struct("hits", "site", "urls"))[name] for name in ("hits", "urls"))
+    holds = (hits >= min_urls) & (F.try_divide(hits, urls) >= min_confidence)
+    return sites.groupBy(*rules.columns).agg(holds.alias("holds")).where("holds").drop("holds")
+
+
 def filter_urls(pages: DataFrame, rules: Mapping[str, str], mined: DataFrame | None = None) -> DataFrame:
     """Judge every `page_id` and `url`: by the hand-written `rules` first, and else by the `mined` ones.
 
-    Without `mined`, rules are mined with the pages that the hand-written rules decide as labelled examples. The
+    Without `mined`, `learn_rules` gets the pages that the hand-written rules decide as labelled examples. The
     result has the columns of `apply_rules`, with every `verdict` filled in, and the `mined_rule` that blocked a URL
     with its `confidence`. Of several, that is the most confident, then the best supported, then the last by name.
 
     A URL that no rule fits is allowed, as is a null or malformed one. Every row gives one row, whether or not its
-    id is null or repeated.
+    id is null or repeated. Other columns are ignored, whatever they are called.
     """
     ruled = apply_rules(pages, rules)
     if mined is None:
-        mined = mine_rules(ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked")))
+        mined = learn_rules(ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked")))
     baskets = ruled.select("url", F.when(F.col("rule").isNull(), url_tokens(F.col("url"))).alias("tokens"))
     ranked = F.struct("confidence", "support", F.sort_array("items").alias("items"))
     blocked = lookup(_match(baskets, mined).groupBy("url").agg(F.max(ranked).alias("best")))

@@ -1,11 +1,12 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from loadloom.llm.queries import URL_RULES
-from loadloom.llm.url_filter import apply_rules, filter_urls, mine_rules
+from loadloom.llm.queries import URL_RULES, read_table, url_verdicts
+from loadloom.llm.url_filter import apply_rules, filter_urls, learn_rules, mine_rules
 from tests.llm.corpus import by_id, in_order, with_clashes
 
 # All URLs in this file are made up.
@@ -23,6 +24,7 @@ CASES = [
     (None, "", "", None, "allow"),
     ("http://a.org/" + "w/" * 20_000, "a.org", "/" + "w/" * 20_000, None, "allow"),
 ]
+WORD = re.compile(r"[^\W_]+")
 
 
 def pages(spark, rows):
@@ -96,6 +98,61 @@ def test_a_rule_may_need_the_least_telling_token_of_a_long_url(spark):
     assert mined == {frozenset([token, "path:get"]): (1.0, 1.0) for token in shared}
 
 
+def test_one_site_makes_no_rule_but_a_pair_of_tokens_on_several_sites_does(spark):
+    rows = [(f"http://m{n % 3}.spam.net:80/fr/{n}", True) for n in range(90)]
+    paths = ("free/bets", "free/news", "paid/bets")
+    rows += [(f"http://site{n % 4}.org/{path}/{n}", path == "free/bets") for n in range(100, 112) for path in paths]
+    (rule,) = learn_rules(examples(spark, rows)).collect()
+    assert sorted(rule["items"]) == ["path:bets", "path:free"]
+
+
+def parts_of(url):
+    host, path, query = re.search("://([^/?#]*)([^?#]*)([^#]*)", url).groups()
+    return {"host": host.lower(), "path": path, "query": query}
+
+
+def tokens_of(url):
+    return frozenset(f"{name}:{word}" for name, part in parts_of(url).items() for word in WORD.findall(part.lower()))
+
+
+def written_verdict(url):
+    host, path, _ = parts_of(url).values()
+    fits = (rule for rule in URL_RULES if f".{host}".endswith(f".{rule.split('/')[0]}"))
+    return URL_RULES.get(max((rule for rule in fits if path.startswith(rule[rule.index("/") :])), key=len, default=""))
+
+
+def rules_by_listing(labelled):
+    """Every combination of tokens that is a shortest rule, and is one without its strongest site too."""
+    rows = [(tokens_of(url), ".".join(parts_of(url)["host"].split(".")[-2:]), bad) for url, bad in labelled.items()]
+    needed, uses = max(5, sum(labelled.values()) / 100), Counter(token for own, _, bad in rows if bad for token in own)
+    baskets = {frozenset(token for token in own if uses[token] >= needed) for own, _, bad in rows if bad}
+    shortest = []
+    for size in range(1, 1 + max(map(len, baskets))):
+        for items in {frozenset(part) for basket in baskets for part in combinations(basket, size)}:
+            found = [(site, bad) for own, site, bad in rows if items <= own]
+            is_rule = sum(bad for _, bad in found) >= max(needed, 0.95 * len(found))
+            if is_rule and not any(map(items.issuperset, shortest)):
+                shortest.append(items)
+                _, strongest = max((hits, site) for site, hits in Counter(site for site, bad in found if bad).items())
+                others = [bad for site, bad in found if site != strongest]
+                if sum(others) >= max(5, 0.95 * len(others)):
+                    yield items
+
+
+@pytest.mark.parametrize("own_labels", [False, True])
+def test_all_verdicts_equal_those_from_listing_every_combination(spark, corpus, own_labels):
+    urls = dict(read_table(spark, corpus, "pages").select("page_id", "url").collect())
+    labelled = {url: written_verdict(url) == "block" for url in urls.values() if written_verdict(url)}
+    if own_labels:
+        labelled = {url: {"path:en", "path:html"} <= tokens_of(url) for url in urls.values()}
+    rules = list(rules_by_listing(labelled))
+    learned = {url: "block" if any(map(tokens_of(url).issuperset, rules)) else "allow" for url in urls.values()}
+    found = url_verdicts(spark, corpus, examples(spark, list(labelled.items())) if own_labels else None).collect()
+    expected = {page_id: written_verdict(url) or learned[url] for page_id, url in urls.items()}
+    assert {row.page_id: row.verdict for row in found} == expected
+    assert not own_labels or ["path:en", "path:html"] in [row.mined_rule for row in found]
+
+
 def test_empty_tables_and_examples_with_nothing_in_common(spark):
     assert filter_urls(pages(spark, []), URL_RULES).collect() == []
     assert filter_urls(pages(spark, [(0, "http://a.com/")]), {}).first().verdict == "allow"
