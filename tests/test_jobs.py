@@ -69,7 +69,7 @@ def test_regional_features_are_stored_by_series_with_their_measures(spark, awkwa
     build_regional_features(spark, awkward, tmp_path)
     measures = dict(rows_of(Table(spark, tmp_path / "regions/feature_manifest").read(), "series", "measures"))
     assert measures[NORTH] == list(Settings().measures) and "cloud_pct" not in measures[SOUTH]
-    assert len(list(tmp_path.glob("regions/features/v*/series_folder=*"))) == len(measures) == 3
+    assert len(list(tmp_path.glob("regions/features/run=0/batch=0/series_folder=*"))) == len(measures) == 3
     assert rows_of(Table(spark, tmp_path / "regions/set_aside_loads").read().select("reason").distinct()) == [
         ("repeated",),
         ("superseded",),
