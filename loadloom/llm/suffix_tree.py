@@ -5,339 +5,311 @@ context is retained if what follows it diverges from what follows its parent. It
 parent's, and the root's by adding one. A token is predicted by the longest retained context that precedes it. See
 Ron, Singer and Tishby, "The power of amnesia" (1996).
 
-Tasks hold only the top of the tree, the contexts that precede a least share of the corpus. The counts of what follows
-those cover every word, grow with the corpus and stay a table. Every other context lies on a branch that leaves the
-top, and is tested and applied where the tokens of that branch are brought together. Words are known by 64-bit hashes.
+The tree grows with the corpus and is never in one place. It is learned and applied one level at a time. Each chunk of
+texts lists its distinct pairs of a context and a following word. Those are counted and tested in buckets, by context,
+and the answers go back to the chunk. A pair is the context of the next token one level down, so its count also says
+whether that level is worth asking for. A context with very many tokens is divided over buckets by the following word.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadloom.llm.batches import COUNTING_BYTES, by_text_size, objects, whole_groups, word_hashes
+from loadloom.llm.batches import by_text_size, objects, whole_groups, word_hashes
+from loadloom.llm.packing import pack, unpack
 from loadloom.llm.ragged import MIXER, Ragged, bounds_of, run_starts
-from loadloom.llm.tables import count_floor, store, texts_of
+from loadloom.llm.tables import store, texts_of
+from loadloom.sources.scratch import scratch_folder
 
-_END = np.uint64(1)
-# Branches are dealt into buckets of about this many tokens, and a task works on one bucket at a time.
-_BUCKET_TOKENS = 1 << 18
-# The weights that a context's own counts may get against its parent's distribution.
+# The weights that a context's own counts may get against its parent's distribution. Choice 0 is not to retain it.
 WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97])
+_CHOICES = np.append(0, WEIGHTS)
+_END = np.uint64(1)
+_SHARDS_PER_BUCKET = 8
+# Tasks hold the choices of the divided contexts. Shards grow where there would be more of those per level than this.
+_MOST_DIVIDED = 1_000_000
+# The depth under which a chunk's own tokens are filed, before the answers of all levels.
+_TOKENS = -1
+
+_MESSAGES = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "packed": pa.binary()})
+_SUMS = {"n_words": pa.int64(), "context": pa.int64(), "total": pa.int64(), "excess": pa.list_(pa.float64())}
+_ANSWERS = pa.schema([*_MESSAGES, *_SUMS.items()])
+_SCORES = pa.schema(
+    {"doc_id": pa.int64(), "held_out": pa.bool_()}
+    | dict.fromkeys(("n_tokens", "n_known", "train_tokens"), pa.int64())
+    | dict.fromkeys(("base_score", "score"), pa.float64())
+)
+
+
+class _Corpus(NamedTuple):
+    """What all tasks know: sizes, what it takes to retain a context, and the `divided` ones retained at each depth."""
+
+    n_tokens: int
+    n_train: int
+    shard_tokens: int
+    min_count: int
+    min_divergence: float
+    n_words: int = 0
+    divided: tuple[pd.Series, ...] = ()
+
+    @property
+    def buckets(self) -> int:
+        return self.n_tokens // (_SHARDS_PER_BUCKET * self.shard_tokens) + 1
 
+    def shards(self, totals: np.ndarray) -> np.ndarray:
+        """Into how many parts contexts are divided, given how often they occur in training."""
+        size = max(self.shard_tokens, self.n_tokens / _MOST_DIVIDED)
+        return (totals * (self.n_tokens / max(self.n_train, 1) / size)).astype(int) + 1
 
-def _tokens(texts: pa.Array) -> Ragged:
-    words = word_hashes(texts)
-    return Ragged(np.insert(words.values, words.bounds[1:], _END), bounds_of(words.lengths + 1))
+    def choose(self, excess: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Each context's best weight, by how much better than its parent it predicts each of its tokens from the rest.
 
+        `excess` is what the words that follow it more than once add to that, per weight.
+        """
+        gains = excess + np.outer(totals, np.log(1 - WEIGHTS))
+        # The gain per token estimates the Kullback-Leibler divergence. The logarithm is the price of a parameter.
+        diverges = gains.max(axis=1) > np.maximum(self.min_divergence * totals, math.log(self.n_train + 1) / 2)
+        return (gains.argmax(axis=1) + 1) * diverges
 
-def _lengthen(tokens: Ragged, places: np.ndarray, contexts: np.ndarray, depth: int) -> np.ndarray:
-    """The keys of contexts that reach back one token further. Before a text's first word stands an end."""
-    mixed = (contexts + tokens.values[places - depth]) * MIXER
-    return mixed ^ (mixed >> 32)
 
+def _scatter(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """One value per place, where all that are given for a place are equal."""
+    placed = np.zeros(size, values.dtype)
+    placed[places] = values
+    return placed
 
-def _can_lengthen(tokens: Ragged, places: np.ndarray, depth: int | np.ndarray) -> np.ndarray:
-    return tokens.values[places - depth] != _END
 
+def _inverse(order: np.ndarray) -> np.ndarray:
+    return _scatter(np.arange(len(order)), order, len(order))
 
-def _frequent_contexts(max_depth: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(depth: int, contexts: np.ndarray, parents: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        keys = {"context": contexts.view(np.int64), "parent": parents.view(np.int64)}
-        return pa.record_batch({"depth": np.full(len(counts), depth), **keys, "count": counts})
 
-    for batch in by_text_size(batches, COUNTING_BYTES):
-        tokens = _tokens(batch["text"])
-        places, parents = np.arange(len(tokens.values)), np.zeros_like(tokens.values)
-        yield rows(0, parents[:1], parents[:1], np.array([len(places)]))
-        for depth in range(1, max_depth + 1):
-            contexts = _lengthen(tokens, places, parents, depth)
-            codes, distinct = pd.factorize(contexts)
-            counts, parent_of = np.bincount(codes), np.empty_like(distinct)
-            parent_of[codes] = parents
-            frequent = counts >= share * len(tokens.values)
-            yield rows(depth, distinct[frequent], parent_of[frequent], counts[frequent])
-            goes_on = frequent[codes] & _can_lengthen(tokens, places, depth)
-            places, parents = places[goes_on], contexts[goes_on]
+def _runs(values: np.ndarray) -> list[slice]:
+    return [slice(*ends) for ends in pairwise([*np.flatnonzero(run_starts(values)), len(values)])]
 
 
-def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> pa.Table:
-    """Every context that precedes `min_share` of the tokens, and some that come close: `2 / min_share` per depth.
+def _joined(messages: Sequence[list[np.ndarray]]) -> Iterator[np.ndarray]:
+    return map(np.concatenate, zip(*messages))
 
-    A batch reports the contexts that have half that share in it. All that goes unreported is then less than half
-    the share of the corpus, so whatever has the whole share is still left with half.
-    """
-    report = partial(_frequent_contexts, max_depth, min_share / 2)
-    counted = texts.mapInArrow(report, "depth long, context long, parent long, count long")
-    counted = store(counted.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count")))
-    n_tokens = counted.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    frequent = counted.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * n_tokens))
-    return frequent.toArrow().sort_by([("depth", "ascending"), ("context", "ascending")])
-
-
-class _Tree:
-    """Contexts as numbered nodes, the shortest first. Node 0 is the root."""
-
-    def __init__(self, nodes: pa.Table):
-        self.keys = pd.Index(np.append(0, nodes["context"]).view(np.uint64))
-        self.parents = self.keys.get_indexer(np.append(0, nodes["parent"]).view(np.uint64))
-        self.depths = depths = np.append(0, nodes["depth"])
-        # The suffixes of each node by length, and -1 beyond its own.
-        self.suffixes = np.full((len(depths), depths.max() + 1), -1)
-        for node, (parent, depth) in enumerate(zip(self.parents, depths)):
-            self.suffixes[node] = self.suffixes[parent]
-            self.suffixes[node, depth] = node
-        self.size, self.levels = self.suffixes.shape
-
-    def locate(self, tokens: Ragged) -> np.ndarray:
-        """The node of the longest context before every token."""
-        nodes, places = np.zeros(len(tokens.values), np.int32), np.arange(len(tokens.values))
-        contexts = np.zeros_like(tokens.values)
-        for depth in range(1, self.levels):
-            contexts = _lengthen(tokens, places, contexts, depth)
-            found = self.keys.get_indexer(contexts)
-            nodes[places[found > 0]] = found[found > 0]
-            goes_on = (found > 0) & _can_lengthen(tokens, places, depth)
-            places, contexts = places[goes_on], contexts[goes_on]
-        return nodes
-
-
-def _count_followers(tree: _Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, COUNTING_BYTES):
-        tokens = _tokens(batch["text"])
-        word_codes, words = pd.factorize(tokens.values.view(np.int64))
-        codes, pairs = pd.factorize(word_codes * tree.size + tree.locate(tokens))
-        trained = np.bincount(codes[objects(batch["train"]).repeat(tokens.lengths)], minlength=len(pairs))
-        keys = {"word": words[pairs // tree.size], "node": (pairs % tree.size).astype(np.int32)}
-        yield pa.record_batch({**keys, "seen": np.bincount(codes), "trained": trained})
-
-
-def _add_suffix_counts(tree: _Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, first in whole_groups(batches, "word"):
-        words, trained = np.cumsum(first) * (tree.size + 1), batch["trained"].to_numpy()
-        for depth, suffixes in enumerate(tree.suffixes[batch["node"].to_numpy()].T):
-            codes, _ = pd.factorize(words + suffixes)
-            counts = np.bincount(codes, trained).astype(np.int64)[codes] * (suffixes >= 0)
-            batch = batch.append_column(f"after_{depth}", pa.array(counts))
-        yield batch.append_column("new_word", pa.array(first))
-
-
-def _followers(texts: DataFrame, tree: _Tree) -> DataFrame:
-    """Each `word` with each `node` that is its longest context somewhere, and how often it is `seen` and `trained`.
-
-    `after_<n>` is how often the word follows the node's suffix of length n in training, and `new_word` marks one
-    row of each word. A word has at most one row per node, so even the most frequent makes a small group.
+
+def _per_group(
+    rows: DataFrame, order: Sequence[str], handle: Callable[[pa.RecordBatch], pa.RecordBatch], schema: pa.Schema
+) -> DataFrame:
+    """Call `handle` with the sorted messages of each chunk or bucket, whichever comes first in the `order`."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _ in whole_groups(batches, order[0]):
+            yield from (handle(batch[group]) for group in _runs(batch[order[0]].to_numpy()))
+
+    return rows.repartition(order[0]).sortWithinPartitions(*order).mapInArrow(each, from_arrow_schema(schema))
+
+
+def _chunk(docs: Sequence[pa.RecordBatch], words: Sequence[Ragged]) -> pa.RecordBatch:
+    """Some texts as one row: their distinct `words` with training counts, and their `tokens` as numbers of those."""
+    ids, train = pa.concat_batches(docs).columns
+    lengths = np.concatenate([each.lengths for each in words])
+    codes, hashes = pd.factorize(np.insert(np.concatenate([each.values for each in words]), np.cumsum(lengths), _END))
+    order = np.argsort(hashes)
+    counts = np.bincount(codes[objects(train).repeat(lengths + 1)], minlength=len(hashes))
+    tokens = pack(ids.fill_null(0), objects(ids.is_null()), objects(train), lengths + 1, _inverse(order)[codes])
+    listed = pack(hashes[order].view(np.int64), counts[order])
+    return pa.record_batch({"n_tokens": [len(codes)], "n_train": [counts.sum()], "tokens": [tokens], "words": [listed]})
+
+
+def _tokenize(chunk_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    docs, words = [], []
+    for batch in by_text_size(batches, chunk_tokens):
+        docs.append(batch.drop_columns("text"))
+        words.append(word_hashes(batch["text"]))
+        if sum(len(each) + len(each.values) for each in words) >= chunk_tokens:
+            yield _chunk(docs, words)
+            docs, words = [], []
+    if docs:
+        yield _chunk(docs, words)
+
+
+def _ask_for_words(corpus: _Corpus, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bucket is a range of hashes, so the answers come back in the order of the chunk's words."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        hashes, counts = unpack(row["words"])
+        buckets = ((hashes.view(np.uint64) >> 32) * corpus.buckets >> 32).view(np.int64)
+        parts = ({"bucket": buckets[run.start], "packed": pack(hashes[run], counts[run])} for run in _runs(buckets))
+        yield pa.RecordBatch.from_pylist([row | part for part in parts], _MESSAGES)
+
+
+def _reply(asked: pa.RecordBatch, answers: Iterable[bytes], sums: Iterable[dict]) -> pa.RecordBatch:
+    askers = asked.drop_columns("packed").to_pylist()
+    rows = (asker | {"packed": packed} for asker, packed in zip(askers, answers, strict=True))
+    return pa.RecordBatch.from_pylist([*rows, *sums], _ANSWERS)
+
+
+def _count_words(asked: pa.RecordBatch) -> pa.RecordBatch:
+    """Answer each word of a bucket with its count, and with a number there that stands for it from now on."""
+    messages = list(map(unpack, objects(asked["packed"])))
+    hashes, counts = _joined(messages)
+    numbers, _ = pd.factorize(hashes)
+    totals = np.bincount(numbers, counts)
+    by_asker = Ragged(numbers, bounds_of([len(own) for own, _ in messages]))
+    return _reply(asked, (pack(totals[own], own) for own in by_asker), [{"n_words": np.count_nonzero(totals)}])
+
+
+def _test_contexts(corpus: _Corpus, asked: pa.RecordBatch) -> pa.RecordBatch:
+    """Answer each pair of a bucket with its count, and each context with its choice. Divided ones give their sums."""
+    messages = list(map(unpack, objects(asked["packed"])))
+    keys, sizes, divided_totals, parent_totals, words, counts, shorter = _joined(messages)
+    codes, contexts = pd.factorize(keys)
+    pair_of, pairs = pd.factorize(words * len(contexts) + codes.repeat(sizes))
+    own, nodes = np.bincount(pair_of, counts), pairs % len(contexts)
+    divided = _scatter(divided_totals, codes, len(contexts))
+    totals = np.maximum(np.bincount(nodes, own), divided)
+
+    again = np.flatnonzero(own > 1)
+    scales = (_scatter(parent_totals, codes, len(contexts)) - 1) / np.maximum(totals - 1, 1)
+    times, nodes = own[again], nodes[again]
+    ratios = scales[nodes] * (times - 1) / (_scatter(shorter, pair_of, len(pairs))[again] - 1)
+    terms = (times * np.log1p(ratios * (weight / (1 - weight))) for weight in WEIGHTS)
+    excess = np.column_stack([np.bincount(nodes, each, len(contexts)) for each in terms])
+    choices = corpus.choose(excess, totals) * (divided == 0)
+
+    asked_contexts = Ragged(codes, bounds_of([len(message[0]) for message in messages]))
+    asked_pairs = Ragged(pair_of, bounds_of([len(message[-1]) for message in messages]))
+    answers = (pack(own[some], choices[theirs]) for some, theirs in zip(asked_pairs, asked_contexts, strict=True))
+    sums = ({"context": contexts[n], "total": divided[n], "excess": excess[n].tolist()} for n in divided.nonzero()[0])
+    return _reply(asked, answers, sums)
+
+
+class _Walk:
+    """The tokens of one chunk on their way down the tree, as far as there are answers.
+
+    Attributes:
+        places: The tokens whose context of the current depth occurs often enough to be tested.
+        keys, totals, parent_totals: Of those contexts: a 64-bit hash, and how often they and their parents occur.
+        nodes, words, shorter, buckets: Of the distinct pairs, in the order of asking: the context, the following word,
+            how often that follows the context's parent, and where the pair is counted.
+        pair_of: The pair of each place.
     """
-    schema = "word long, node int, seen long, trained long"
-    counted = texts.mapInArrow(partial(_count_followers, tree), schema).groupBy("word", "node")
-    counted = counted.agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
-    schema += "".join(f", after_{depth} long" for depth in range(tree.levels)) + ", new_word boolean"
-    by_word = counted.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(partial(_add_suffix_counts, tree), schema)
-
-
-def _gains(tree: _Tree, totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How much better than its parent each node predicts the tokens after it, each left out in turn, per weight."""
-    gains, others = np.zeros((len(WEIGHTS), tree.size)), np.maximum(totals - 1, 1)
-    for batch in batches:
-        suffixes = tree.suffixes[batch["node"].to_numpy()]
-        for depth in range(1, tree.levels):
-            rows = np.flatnonzero(suffixes[:, depth] >= 0)
-            names, nodes = (f"after_{depth}", f"after_{depth - 1}", "trained"), suffixes[rows, depth]
-            own, shorter, trained = (batch[name].to_numpy()[rows] for name in names)
-            ratios = (own - 1) / others[nodes] * others[tree.parents[nodes]] / np.maximum(shorter - 1, 1)
-            for gain, weight in zip(gains, WEIGHTS):
-                np.add.at(gain, nodes, trained * np.log(weight * ratios + 1 - weight))
-    choices, nodes = np.nonzero(gains)
-    yield pa.record_batch({"choice": choices, "node": nodes, "gain": gains[choices, nodes]})
-
-
-def _pair_keys(words: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for a word and a node, which is cheaper to join on than the two."""
-    return (words.view(np.uint64) + nodes.astype(np.uint64) * MIXER).view(np.int64)
-
-
-class _Model(NamedTuple):
-    """How many tokens follow each node, and the weight of its own counts: 0 unless the node is retained."""
-
-    tree: _Tree
-    totals: np.ndarray
-    weights: np.ndarray
-    n_words: int
-
-    def price(self, followers: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
-        """Each `pair`, whether its word is `known`, and its log10 probability at the `base` and in the `tree`.
-
-        `after` is how often the word follows the node in training.
-        """
-        words, nodes, counts = (followers[name].to_numpy() for name in ("word", "node", "after_0"))
-        base = smoothed = (counts + 1) / (self.totals[0] + self.n_words + 1)
-        after = counts
-        for depth in range(1, self.tree.levels):
-            suffixes = self.tree.suffixes[nodes, depth]
-            own = followers[f"after_{depth}"].to_numpy() / np.maximum(self.totals[suffixes], 1)
-            smoothed = smoothed + self.weights[suffixes] * (suffixes >= 0) * (own - smoothed)
-            after = np.where(suffixes >= 0, followers[f"after_{depth}"].to_numpy(), after)
-        prices = {"known": counts > 0, "base": np.log10(base), "tree": np.log10(smoothed), "after": after}
-        return pa.record_batch({"pair": _pair_keys(words, nodes), **prices})
 
+    def __init__(self, corpus: _Corpus, messages: pa.RecordBatch):
+        self.corpus, self.chunk, received = corpus, messages["chunk"][0].as_py(), defaultdict(dict)
+        for row in messages.to_pylist():
+            received[row["depth"]][row["bucket"]] = unpack(row["packed"])
+        self.doc_ids, self.unnamed, self.train, lengths, codes = received.pop(_TOKENS)[0]
+        vocabulary = [(own, numbers * corpus.buckets + bucket) for bucket, (own, numbers) in received.pop(0).items()]
+        counts, ids = _joined(vocabulary)
+        self.tokens, self.counts = Ragged(codes, bounds_of(lengths)), counts[codes]
+        self.ids, self.chances = ids, self._base()
+
+        # At the root, the pairs are the words.
+        self.places, self.pair_of, self.nodes, self.words = np.arange(len(codes)), codes, np.zeros_like(ids), ids
+        self.keys, self.totals = np.ones(1, int), np.array([corpus.n_train])
+        self.own, self.depth = counts, 0
+        for divided in corpus.divided:
+            self._descend()
+            self._apply(list(received.pop(self.depth, {}).values()), divided)
+
+    def questions(self) -> pa.RecordBatch:
+        """The pairs of the next level, with their counts in this chunk's training texts."""
+        self._descend()
+        trained = self.pair_of[self.train.astype(bool).repeat(self.tokens.lengths)[self.places]]
+        counts, rows = np.bincount(trained, minlength=len(self.nodes)), []
+        divided_totals = self.totals * (self.corpus.shards(self.totals) > 1)
+        for run in _runs(self.buckets):
+            firsts = np.flatnonzero(run_starts(self.nodes[run]))
+            nodes, sizes = self.nodes[run][firsts], np.diff(firsts, append=run.stop - run.start)
+            of_contexts = self.keys[nodes], sizes, divided_totals[nodes], self.parent_totals[nodes]
+            packed = pack(*of_contexts, self.words[run], counts[run], self.shorter[run])
+            rows.append({"chunk": self.chunk, "bucket": self.buckets[run.start], "packed": packed})
+        return pa.RecordBatch.from_pylist(rows, _MESSAGES)
+
+    def scores(self) -> pa.RecordBatch:
+        named = pa.array(self.doc_ids, mask=self.unnamed > 0), self.train == 0
+        counts = self.tokens.lengths, self.tokens.sum(self.counts > 0), np.full(len(self.tokens), self.corpus.n_train)
+        sums = (self.tokens.sum(np.log10(chances)) for chances in (self._base(), self.chances))
+        return pa.record_batch([*named, *counts, *sums], schema=_SCORES)
+
+    def _base(self) -> np.ndarray:
+        return (self.counts + 1) / (self.corpus.n_train + self.corpus.n_words + 1)
+
+    def _descend(self) -> None:
+        """Let each frequent pair be the context of the next token. A text follows an end, and nothing before that."""
+        before = np.roll(self.pair_of, 1)
+        goes_on = (self.own >= self.corpus.min_count)[before]
+        if self.depth:
+            opens_text = _scatter(np.array(True), self.tokens.bounds[:-1], len(self.tokens.values))
+            goes_on &= (np.diff(self.places, prepend=-2) == 1) & ~opens_text[self.places]
+        places, shorter_pairs = self.places[goes_on], self.pair_of[goes_on]
+        is_context = _scatter(np.array(True), before[goes_on], len(self.own))
+        contexts, node_of = np.flatnonzero(is_context), (np.cumsum(is_context) - 1)[before[goes_on]]
+        mixed = (self.keys[self.nodes[contexts]] + self.words[contexts]).view(np.uint64) * MIXER
+        self.parent_totals = _scatter(self.totals[self.nodes][shorter_pairs], node_of, len(contexts))
+        self.keys, self.totals = (mixed ^ mixed >> 32).view(np.int64), self.own[contexts]
+
+        pair_of, pairs = pd.factorize(node_of << 32 | self.tokens.values[places])
+        nodes, words, n_buckets = pairs >> 32, self.ids[pairs & 0xFFFFFFFF], self.corpus.buckets
+        shards = (words.view(np.uint64) * MIXER >> 32).view(np.int64) % self.corpus.shards(self.totals)[nodes]
+        buckets = ((self.keys % n_buckets)[nodes] + shards) % n_buckets
+        order = np.argsort(buckets << 32 | nodes, kind="stable")
+        self.nodes, self.words, self.buckets = nodes[order], words[order], buckets[order]
+        self.places, self.pair_of, self.depth = places, _inverse(order)[pair_of], self.depth + 1
+        self.shorter = _scatter(self.own[shorter_pairs], self.pair_of, len(pairs))
+
+    def _apply(self, answers: list[list[np.ndarray]], divided: pd.Series) -> None:
+        """Move each token's probability towards what its context says, if that is retained."""
+        self.own, answered = _joined(answers or [[self.nodes, self.nodes]])
+        choices = divided.reindex(self.keys, fill_value=0).to_numpy(int)
+        choices = choices + _scatter(answered, self.nodes[run_starts(self.buckets << 32 | self.nodes)], len(choices))
+        weights, shares = _CHOICES[choices][self.nodes], self.own / self.totals[self.nodes]
+        moved = (weights > 0)[self.pair_of]
+        places, pairs = self.places[moved], self.pair_of[moved]
+        self.chances[places] += weights[pairs] * (shares[pairs] - self.chances[places])
+
+
+def _divided_choices(corpus: _Corpus, answers: DataFrame) -> pd.Series:
+    """Test the contexts of a level that were divided, and give the choices of those retained by their keys."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            choices = corpus.choose(np.column_stack(batch.columns[2:]), batch["total"].to_numpy())
+            yield pa.record_batch({"context": batch["context"], "choice": choices}).filter(choices > 0)
 
-class _Criterion(NamedTuple):
-    """What it takes for a context to be retained."""
+    sums = (F.sum(F.col("excess")[number]) for number in range(len(WEIGHTS)))
+    whole = answers.where("context IS NOT NULL").groupBy("context", "total").agg(*sums)
+    contexts, choices = map(np.asarray, whole.mapInArrow(choose, "context long, choice long").toArrow().columns)
+    return pd.Series(choices, contexts)
 
-    min_count: int
-    min_divergence: float
 
-    def weights(self, gains: np.ndarray, totals: np.ndarray, n_tokens: int) -> np.ndarray:
-        """The best weight of each context that is retained, and 0 for the others."""
-        # The gain per token estimates the Kullback-Leibler divergence. The logarithm is the price of a parameter.
-        diverges = gains.max(axis=0) > np.maximum(self.min_divergence * totals, math.log(n_tokens + 1) / 2)
-        return np.where(diverges & (totals >= self.min_count), WEIGHTS[gains.argmax(axis=0)], 0)
-
-
-def _test_contexts(tree: _Tree, followers: DataFrame, criterion: _Criterion) -> _Model:
-    """Retain the contexts at the top of the tree that diverge from their parents."""
-    sums = followers.groupBy("node").agg(F.sum("trained"), F.count_if(F.col("new_word") & (F.col("after_0") > 0)))
-    nodes, trained, new_words = map(np.asarray, sums.toArrow().columns)
-    totals = np.zeros(tree.size, np.int64)
-    for suffixes in tree.suffixes[nodes].T:
-        np.add.at(totals, suffixes[suffixes >= 0], trained[suffixes >= 0])
-
-    evidence = followers.where("node > 0 AND trained > 0").drop("word")
-    parts = evidence.mapInArrow(partial(_gains, tree, totals), "choice long, node long, gain double")
-    choices, nodes, sums = map(np.asarray, parts.groupBy("choice", "node").sum("gain").toArrow().columns)
-    gains = np.zeros((len(WEIGHTS), tree.size))
-    gains[choices, nodes] = sums
-    return _Model(tree, totals, criterion.weights(gains, totals, totals[0]), int(new_words.sum()))
-
-
-def _score_common(tree: _Tree, common: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the prices that `common` has for each text."""
-    index = pd.Index(common["pair"].to_numpy())
-    prices = {name: objects(common[name]) for name in ("known", "base", "tree")}
-    for batch in by_text_size(batches):
-        tokens = _tokens(batch["text"])
-        rows = index.get_indexer(_pair_keys(tokens.values, tree.locate(tokens)))
-        found = Ragged(rows, tokens.bounds).where(rows >= 0)
-        sums = {name: found.sum(values[found.values]) for name, values in prices.items()}
-        own = {name: batch[name] for name in ("row", "doc_id", "train")}
-        yield pa.record_batch({**own, "n_tokens": tokens.lengths, **sums})
-
-
-def _list_tokens(
-    tree: _Tree, max_depth: int, pairs: pa.Array, among: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row for every token whose pair is `among` the given ones, or else for every other token.
-
-    `older_<n>` are the words by which its context goes beyond its `node`, the latest first, and 0 where it has ended.
-    """
-    index = pd.Index(pairs.to_numpy())
-    for batch in by_text_size(batches):
-        tokens = _tokens(batch["text"])
-        nodes = tree.locate(tokens)
-        keys = _pair_keys(tokens.values, nodes)
-        places = np.flatnonzero((index.get_indexer(keys) >= 0) == among)
-        owners, depths = tokens.owners()[places], tree.depths[nodes[places]].astype(int)
-        columns = {name: batch[name].take(owners) for name in ("row", "train")}
-        columns |= {"pair": keys[places], "node": nodes[places]}
-        goes_on = (depths == 0) | _can_lengthen(tokens, places, depths)
-        for step in range(max_depth):
-            goes_on &= depths + step < max_depth
-            older = tokens.values.take(places - depths - step - 1, mode="wrap") * goes_on
-            columns[f"older_{step}"] = older.view(np.int64)
-            goes_on &= older != _END
-        yield pa.record_batch(columns)
-
-
-class _Branches(NamedTuple):
-    """The contexts below the top of the tree. A branch is a node, one older word, and all that lengthens the two."""
-
-    totals: np.ndarray
-    max_depth: int
-    criterion: _Criterion
-    buckets: int
+def _walk(messages: DataFrame, corpus: _Corpus, report: Callable, schema: pa.Schema) -> DataFrame:
+    return _per_group(messages, ["chunk", "depth", "bucket"], lambda own: report(_Walk(corpus, own)), schema)
 
-    @property
-    def record(self) -> np.dtype:
-        own = [("pair", "i8"), ("row", "i8"), ("train", "?"), ("after", "i8"), ("tree", "f8"), ("node", "i4")]
-        return np.dtype(own + [(f"older_{step}", "i8") for step in range(self.max_depth)])
 
-    def deal(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pack listed tokens by the `bucket` of their branch, which is far cheaper to shuffle than a row for each."""
-        packer = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            rows = np.flatnonzero(batch["older_0"].to_numpy() if self.max_depth else [])
-            if not len(rows):
-                continue
-            buckets = _pair_keys(batch["older_0"].to_numpy(), batch["node"].to_numpy()) % self.buckets
-            rows = rows[np.argsort(buckets[rows], kind="stable")]
-            tokens = np.zeros(len(rows), self.record)
-            for name in set(tokens.dtype.names) & set(batch.schema.names):
-                tokens[name] = objects(batch[name])[rows]
-            firsts = np.flatnonzero(run_starts(buckets[rows]))
-            packed = [packer.compress(part.tobytes()) for part in np.split(tokens, firsts[1:])]
-            yield pa.record_batch({"bucket": buckets[rows[firsts]], "tokens": packed})
-
-    def lifts(self, tokens: np.ndarray) -> np.ndarray:
-        """Test every context of some whole branches, and say what they add to each token's log10 probability."""
-        at_top = 10 ** tokens["tree"]
-        smoothed, places = at_top.copy(), np.arange(len(tokens))
-        parents, shorter, parent_totals = tokens["node"], tokens["after"], self.totals
-        for step in range(self.max_depth):
-            older = tokens[f"older_{step}"][places]
-            goes_on = np.flatnonzero((older != 0) & (parent_totals[parents] >= self.criterion.min_count))
-            places, parents, shorter = places[goes_on], parents[goes_on], shorter[goes_on]
-            train, contexts = tokens["train"][places], pd.factorize(_pair_keys(older[goes_on], parents))[0]
-            followers = pd.factorize(pd.factorize(tokens["pair"][places])[0] * len(places) + contexts)[0]
-            totals, own = np.bincount(contexts, train), np.bincount(followers, train)[followers]
-
-            rows = np.flatnonzero(train & (own > 1))
-            ratios = (own[rows] - 1) / (totals[contexts[rows]] - 1)
-            ratios *= (parent_totals[parents[rows]] - 1) / (shorter[rows] - 1)
-            codes, tested = pd.factorize(contexts[rows])
-            gains = np.outer(np.log(1 - WEIGHTS), totals[tested] - np.bincount(codes))
-            gains += [np.bincount(codes, np.log(weight * ratios + 1 - weight)) for weight in WEIGHTS]
-            weights = np.zeros(len(totals))
-            weights[tested] = self.criterion.weights(gains, totals[tested], self.totals[0])
-            smoothed[places] += weights[contexts] * (own / np.maximum(totals, 1)[contexts] - smoothed[places])
-            parents, shorter, parent_totals = contexts, own, totals
-        return np.log10(smoothed / at_top)
-
-    def score(self, common: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The `lift` that each bucket gives to each `row`. Tokens come with their price unless `common` has it."""
-        index, unpacker = pd.Index(common["pair"].to_numpy()), zstandard.ZstdDecompressor()
-        for batch, first in whole_groups(batches, "bucket"):
-            for packed in np.split(objects(batch["tokens"]), np.flatnonzero(first)[1:]):
-                tokens = np.frombuffer(bytearray().join(map(unpacker.decompress, packed)), self.record)
-                found = index.get_indexer(tokens["pair"])
-                for name in ("after", "tree"):
-                    tokens[name][found >= 0] = common[name].to_numpy()[found[found >= 0]]
-                codes, rows = pd.factorize(tokens["row"])
-                lifts = np.bincount(codes, self.lifts(tokens))
-                yield pa.record_batch({"row": rows[lifts != 0], "lift": lifts[lifts != 0]})
+def _filed(answers: DataFrame, depth: int) -> DataFrame:
+    return answers.where("chunk IS NOT NULL").select(*_MESSAGES.names, F.lit(depth).alias("depth"))
 
 
 def score_texts(
     docs: DataFrame,
     train: Column | bool = True,
     max_depth: int = 4,
-    min_share: float = 1e-4,
     min_divergence: float = 0.005,
-    max_common: int = 1_000_000,
     min_count: int = 20,
+    chunk_tokens: int = 1 << 20,
+    shard_tokens: int = 1 << 16,
 ) -> DataFrame:
     """Learn from the documents for which `train` is true, and score all of them.
 
     The tokens of a text are its words, between ASCII white space and with A to Z as a to z, and then an end. The
     result has `doc_id`, `held_out`, `n_tokens`, the `n_known` of them that occur in training, the `train_tokens` of
-    the whole corpus, and the text's log10 probability at the root, `base_score`, and in the tree, `score`.
+    the whole corpus, and the text's log10 probability at the root, `base_score`, and in the tree, `score`. Words and
+    contexts are known by 64-bit hashes.
 
     A null or empty text is just an end. Where `train` is null the row is held out, and without training rows all
     scores are 0. Every row gives one row and counts once, whether or not its id is null or repeated. Columns that
@@ -345,51 +317,31 @@ def score_texts(
 
     Args:
         max_depth: The most words in a context.
-        min_share: Tasks hold the contexts that precede this share of all tokens, so no branch has more than that.
-            It does not affect the result.
         min_divergence: The least divergence of a retained context from its parent, in nats per token.
-        max_common: Tasks hold at most this many of the most frequent pairs of context and word. All others are
-            joined, and none of those is frequent enough to skew the join. It does not affect the result.
         min_count: How often a context must occur in training to be tested, at any size of corpus. A few copies of
             one text make each of its contexts look certain. 2 tests all that could pass.
+        chunk_tokens: About how many tokens a task works on at once, in whole texts. It does not affect the result.
+        shard_tokens: A context with more tokens than about this is divided. It does not affect the result either.
     """
     texts = texts_of(docs, F.coalesce(F.lit(train), F.lit(False)).alias("train"))
-    texts = store(texts.withColumn("row", F.monotonically_increasing_id()))
-    tree = _Tree(_candidate_contexts(texts, max_depth, min_share))
-    followers = store(_followers(texts, tree))
-    criterion = _Criterion(min_count, min_divergence)
-    model = _test_contexts(tree, followers, criterion)
-
-    is_common = F.col("seen") >= count_floor(followers, "seen", max_common)
-    common, rare = (followers.where(side).drop("seen", "trained", "new_word") for side in (is_common, ~is_common))
-    common = model.price(common.toArrow())
-    schema = "pair long, known boolean, base double, tree double, after long"
-    rare = rare.mapInArrow(lambda rows: map(model.price, rows), schema)
-    listed = partial(_list_tokens, tree, max_depth, common["pair"])
-    schema = "row long, train boolean, pair long, node int" + "".join(f", older_{n} long" for n in range(max_depth))
-    priced = store(texts.mapInArrow(partial(listed, False), schema).join(rare, "pair"))
-    rest = priced.groupBy("row").agg(
-        F.count_if("known").alias("rest_known"), F.sum("base").alias("rest_base"), F.sum("tree").alias("rest_tree")
-    )
-
-    n_tokens = followers.agg(F.sum("seen")).first()[0] or 0
-    branches = _Branches(model.totals, max_depth, criterion, n_tokens // _BUCKET_TOKENS + 1)
-    schema = "bucket long, tokens binary"
-    dealt = texts.mapInArrow(lambda rows: branches.deal(listed(True, rows)), schema)
-    dealt = dealt.union(priced.drop("known", "base").mapInArrow(branches.deal, schema))
-    score = partial(branches.score, common.select(["pair", "after", "tree"]))
-    lifts = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(score, "row long, lift double")
-    lifts = store(lifts.groupBy("row").agg(F.sum("lift").alias("lift")))
-
-    schema = "row long, doc_id long, train boolean, n_tokens long, known long, base double, tree double"
-    partly = texts.mapInArrow(partial(_score_common, tree, common.drop_columns("after")), schema)
-    joined = partly.join(rest, "row", "left").join(lifts, "row", "left")
-    return joined.select(
-        "doc_id",
-        (~F.col("train")).alias("held_out"),
-        "n_tokens",
-        (F.col("known") + F.zeroifnull("rest_known")).alias("n_known"),
-        F.lit(int(model.totals[0])).cast("long").alias("train_tokens"),
-        (F.col("base") + F.zeroifnull("rest_base")).alias("base_score"),
-        (F.col("tree") + F.zeroifnull("rest_tree") + F.zeroifnull("lift")).alias("score"),
-    )
+    schema = "n_tokens long, n_train long, tokens binary, words binary"
+    chunks = texts.mapInArrow(partial(_tokenize, chunk_tokens), schema)
+    # The words' hashes take as much room as all tokens, and are needed only until the words have numbers.
+    with scratch_folder(docs.sparkSession) as folder:
+        chunks.withColumn("chunk", F.monotonically_increasing_id()).write.parquet(folder, compression="none")
+        chunks = docs.sparkSession.read.parquet(folder)
+        sizes = chunks.agg(F.sum("n_tokens"), F.sum("n_train")).fillna(0).first()
+        corpus = _Corpus(*sizes, shard_tokens, max(min_count, 2), min_divergence)
+        listed = chunks.select("chunk", "words")
+        asked = listed.mapInArrow(partial(_ask_for_words, corpus), from_arrow_schema(_MESSAGES))
+        answers = store(_per_group(asked, ["bucket", "chunk"], _count_words, _ANSWERS))
+        messages = _filed(store(chunks.selectExpr("chunk", "0L AS bucket", "tokens AS packed")), _TOKENS)
+    messages = messages.union(_filed(answers, 0))
+    corpus = corpus._replace(n_words=answers.agg(F.sum("n_words")).first()[0] or 0)
+
+    for depth in range(1, max_depth + 1):
+        asked = _walk(messages, corpus, _Walk.questions, _MESSAGES)
+        answers = store(_per_group(asked, ["bucket", "chunk"], partial(_test_contexts, corpus), _ANSWERS))
+        messages = messages.union(_filed(answers, depth))
+        corpus = corpus._replace(divided=(*corpus.divided, _divided_choices(corpus, answers)))
+    return _walk(messages, corpus, _Walk.scores, _SCORES)

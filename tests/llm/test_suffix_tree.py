@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from loadloom.llm import suffix_tree
+from loadloom.llm.packing import pack, unpack
 from loadloom.llm.queries import language_model_scores
 from loadloom.llm.suffix_tree import WEIGHTS, score_texts
 from tests.llm.corpus import ODD_ROWS, by_id, documents, in_order, words_of
@@ -55,12 +57,12 @@ def sentences(seed, count=12):
     return " ".join(draw.choice([*phrases, f"rare{draw.randrange(400)}"]) for _ in range(count))
 
 
-@pytest.mark.parametrize("max_common", [1_000_000, 20, 0])
-def test_scores_equal_those_of_a_tree_in_dictionaries(spark, max_common):
+@pytest.mark.parametrize("sizes", [{}, {"chunk_tokens": 500}, {"chunk_tokens": 2000, "shard_tokens": 60}])
+def test_scores_equal_those_of_a_tree_in_dictionaries(spark, sizes):
     rows = [*((number, sentences(number)) for number in range(300)), *ODD_ROWS]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 5]
     expected = scores_from_dictionaries(training, [text for _, text in rows], 4)
-    scored = score_texts(documents(spark, rows), F.col("doc_id") % 5 > 0, min_share=0.002, max_common=max_common)
+    scored = score_texts(documents(spark, rows), F.col("doc_id") % 5 > 0, **sizes)
     scored = scored.orderBy(F.asc_nulls_last("doc_id")).collect()
     assert [row[:2] for row in scored] == [(doc_id, doc_id is None or doc_id % 5 == 0) for doc_id, _ in rows]
     assert [row[2:] for row in scored] == [pytest.approx(values, rel=1e-9) for values in expected]
@@ -73,12 +75,11 @@ def test_a_context_of_three_words_is_used_where_it_matters(spark):
     assert scored[-1].score > scored[-2].score + 1.5
 
 
-@pytest.mark.parametrize("min_share, min_count", [(0.05, 20), (3, 2)])
-def test_a_telling_context_is_used_however_small_its_share(spark, min_share, min_count, monkeypatch):
-    monkeypatch.setattr("loadloom.llm.suffix_tree._BUCKET_TOKENS", 5000)
+@pytest.mark.parametrize("min_count", [20, 2])
+def test_a_telling_context_is_used_however_small_its_share(spark, min_count):
     training = [*(sentences(number, 500) for number in range(100)), *["open sesame"] * min_count]
     rows = [(-2, "open sesame"), (-1, "open north"), *enumerate(training)]
-    scored = by_id(score_texts(documents(spark, rows), F.col("doc_id") >= 0, min_share=min_share, min_count=min_count))
+    scored = by_id(score_texts(documents(spark, rows), F.col("doc_id") >= 0, min_count=min_count, shard_tokens=600))
     expected = scores_from_dictionaries(training, [text for _, text in rows], 4, min_count)
     assert scored[-2].score > scored[-1].score + 2
     assert [scored[doc_id][2:] for doc_id, _ in rows] == [pytest.approx(values, rel=1e-9) for values in expected]
@@ -91,6 +92,21 @@ def test_a_context_is_not_lost_as_the_corpus_grows(spark):
     assert scored[-2].score > scored[-1].score + 2
 
 
+def test_a_dominant_context_is_counted_by_several_tasks(spark, monkeypatch):
+    choose, levels = suffix_tree._divided_choices, []
+    monkeypatch.setattr(suffix_tree, "_divided_choices", lambda *given: levels.append(given[1]) or choose(*given))
+    texts = [" ".join(f"the w{number * step % 900}" for step in range(100)) for number in range(80)]
+    scored = by_id(score_texts(documents(spark, texts), max_depth=1, shard_tokens=200))
+    expected = scores_from_dictionaries(texts, texts, 1)
+    assert [scored[number][2:] for number in range(80)] == [pytest.approx(values, rel=1e-9) for values in expected]
+    assert levels[0].where("total = 8000").count() == levels[0].select("bucket").dropna().distinct().count() > 8
+
+
+def test_packed_arrays_come_back_whole():
+    arrays = [[], [0, 0], [255, 256, 70_000], [-1, 2**63 - 1, -(2**63)]]
+    assert [array.tolist() for array in unpack(pack(*arrays))] == arrays
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, corpus):
     held_out = language_model_scores(spark, corpus).where("held_out")
     assert held_out.agg(F.avg((F.col("score") > F.col("base_score")).cast("int"))).first()[0] > 0.9
