@@ -12,7 +12,11 @@ def pack(*arrays: np.ndarray) -> bytes:
         width = (int(numbers.view("<u8").max(initial=0)).bit_length() + 7) // 8
         header += len(numbers), width
         planes += (numbers.view(np.uint8)[byte::8].copy() for byte in range(width))
-    return zstandard.compress(b"".join([np.array(header, "<u4"), *planes]), 1)
+    parts = [np.array(header, "<u4"), *planes]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(part.nbytes for part in parts))
+    # As a block of its own, each part gets its own entropy code, however short it is.
+    blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:

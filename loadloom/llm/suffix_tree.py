@@ -35,7 +35,7 @@ from loadloom.sources.scratch import scratch_folder
 WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97])
 _CHOICES = np.append(0, WEIGHTS)
 _END = np.uint64(1)
-_SHARDS_PER_BUCKET = 8
+_SHARDS_PER_BUCKET = 24
 # Tasks hold the choices of the divided contexts. Shards grow where there would be more of those per level than this.
 _MOST_DIVIDED = 1_000_000
 # The depth under which a chunk's own tokens are filed, before the answers of all levels.

@@ -57,7 +57,7 @@ def sentences(seed, count=12):
     return " ".join(draw.choice([*phrases, f"rare{draw.randrange(400)}"]) for _ in range(count))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"chunk_tokens": 500}, {"chunk_tokens": 2000, "shard_tokens": 60}])
+@pytest.mark.parametrize("sizes", [{}, {"chunk_tokens": 500}, {"chunk_tokens": 2000, "shard_tokens": 20}])
 def test_scores_equal_those_of_a_tree_in_dictionaries(spark, sizes):
     rows = [*((number, sentences(number)) for number in range(300)), *ODD_ROWS]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 5]
@@ -79,7 +79,7 @@ def test_a_context_of_three_words_is_used_where_it_matters(spark):
 def test_a_telling_context_is_used_however_small_its_share(spark, min_count):
     training = [*(sentences(number, 500) for number in range(100)), *["open sesame"] * min_count]
     rows = [(-2, "open sesame"), (-1, "open north"), *enumerate(training)]
-    scored = by_id(score_texts(documents(spark, rows), F.col("doc_id") >= 0, min_count=min_count, shard_tokens=600))
+    scored = by_id(score_texts(documents(spark, rows), F.col("doc_id") >= 0, min_count=min_count, shard_tokens=200))
     expected = scores_from_dictionaries(training, [text for _, text in rows], 4, min_count)
     assert scored[-2].score > scored[-1].score + 2
     assert [scored[doc_id][2:] for doc_id, _ in rows] == [pytest.approx(values, rel=1e-9) for values in expected]
@@ -96,7 +96,7 @@ def test_a_dominant_context_is_counted_by_several_tasks(spark, monkeypatch):
     choose, levels = suffix_tree._divided_choices, []
     monkeypatch.setattr(suffix_tree, "_divided_choices", lambda *given: levels.append(given[1]) or choose(*given))
     texts = [" ".join(f"the w{number * step % 900}" for step in range(100)) for number in range(80)]
-    scored = by_id(score_texts(documents(spark, texts), max_depth=1, shard_tokens=200))
+    scored = by_id(score_texts(documents(spark, texts), max_depth=1, shard_tokens=66))
     expected = scores_from_dictionaries(texts, texts, 1)
     assert [scored[number][2:] for number in range(80)] == [pytest.approx(values, rel=1e-9) for values in expected]
     assert levels[0].where("total = 8000").count() == levels[0].select("bucket").dropna().distinct().count() > 8
