@@ -210,7 +210,7 @@ class _Walk:
 
         # At the root, the pairs are the words.
         self.places, self.pair_of, self.nodes, self.words = np.arange(len(codes)), codes, np.zeros_like(ids), ids
-        self.keys, self.totals = np.ones(1, int), np.array([corpus.n_train])
+        self.keys, self.totals = np.zeros(1, int), np.array([corpus.n_train])
         self.own, self.depth = counts, 0
         for divided in corpus.divided:
             self._descend()
@@ -249,9 +249,10 @@ class _Walk:
         places, shorter_pairs = self.places[goes_on], self.pair_of[goes_on]
         is_context = _scatter(np.array(True), before[goes_on], len(self.own))
         contexts, node_of = np.flatnonzero(is_context), (np.cumsum(is_context) - 1)[before[goes_on]]
-        mixed = (self.keys[self.nodes[contexts]] + self.words[contexts]).view(np.uint64) * MIXER
+        # The root's key is 0. So that of a single word is its number, which is far shorter to send than a hash.
+        mixed = self.keys[self.nodes[contexts]].view(np.uint64) * MIXER
         self.parent_totals = _scatter(self.totals[self.nodes][shorter_pairs], node_of, len(contexts))
-        self.keys, self.totals = (mixed ^ mixed >> 32).view(np.int64), self.own[contexts]
+        self.keys, self.totals = (mixed ^ mixed >> 32).view(np.int64) + self.words[contexts], self.own[contexts]
 
         pair_of, pairs = pd.factorize(node_of << 32 | self.tokens.values[places])
         nodes, words, n_buckets = pairs >> 32, self.ids[pairs & 0xFFFFFFFF], self.corpus.buckets
