@@ -100,6 +100,8 @@ class Table:
         return sorted(int(name.partition("=")[2]) for name in Location(self.spark, folder).names(f"{column}=*"))
 
     def _write(self, rows: DataFrame, folder: str) -> StructType:
+        if "batch" in map(str.lower, rows.columns):
+            raise ValueError(f"{self.path}: a column named batch would be taken for that of the folders")
         split = [self.split_by] if self.split_by else []
         if split and rows.schema[self.split_by].dataType == StringType():
             # A number names its folder itself, but a text needs a label that is safe in a path.

@@ -123,6 +123,11 @@ def test_a_numbered_batch_is_written_once(spark, tmp_path):
         table.append(pairs(spark, ("a", 3)), 2)
 
 
+def test_a_column_named_like_the_folders_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="named batch"):
+        Table(spark, tmp_path).overwrite(pairs(spark, ("a", 1)).toDF("key", "batch"))
+
+
 def test_a_split_table_has_a_folder_per_value_and_gives_the_values_back(spark, tmp_path):
     rows = [(None, 0), ("", 1), ("007", 2), ("a/b=%c", 3), ("é" * 300, 4)]
     table = Table(spark, tmp_path, split_by="key")
