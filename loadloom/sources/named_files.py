@@ -47,10 +47,10 @@ class NamedFiles:
         return self._system.open_input_stream(self._path(name))
 
     @contextmanager
-    def write(self, name: str) -> Iterator[pa.NativeFile]:
+    def write(self, name: str, compression: str | None = None) -> Iterator[pa.NativeFile]:
         """Write a hidden file and rename it when it is whole, so that a lost task leaves no half of one."""
         system, hidden = self._system, self._path(f".{uuid.uuid4().hex}.pending")
-        with system.open_output_stream(hidden) as stream:
+        with system.open_output_stream(hidden, compression) as stream:
             yield stream
         system.move(hidden, self._path(name))
 
