@@ -27,12 +27,16 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TEXT), zoned.try_cast("timestamp_ltz"))
 
 
-def require_timestamp(text: Column) -> Column:
-    """Like `parse_timestamp`, but seconds may have a fraction, and any other form stops the job."""
+def parse_fine_timestamp(text: Column) -> Column:
+    """Like `parse_timestamp`, but seconds may have a fraction."""
     fraction = r"(?<=:\d\d)\.(\d+)"
     whole = parse_timestamp(F.regexp_replace(text, fraction, ""))
-    instant = F.timestamp_micros(F.unix_micros(whole) + F.rpad(F.regexp_extract(text, fraction, 1), 6, "0").cast("int"))
-    return F.coalesce(instant, F.raise_error(F.concat_ws(" ", F.lit("not a date text:"), text)))
+    return F.timestamp_micros(F.unix_micros(whole) + F.rpad(F.regexp_extract(text, fraction, 1), 6, "0").cast("int"))
+
+
+def require_timestamp(text: Column) -> Column:
+    """Like `parse_fine_timestamp`, but any other form stops the job."""
+    return F.coalesce(parse_fine_timestamp(text), F.raise_error(F.concat_ws(" ", F.lit("not a date text:"), text)))
 
 
 def time_block(ts: Column | str, span: timedelta) -> Column:
