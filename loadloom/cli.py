@@ -12,16 +12,21 @@ import pandas as pd
 from pyspark.sql import SparkSession
 
 from loadloom.jobs import STREAM_JOBS, all_jobs
-from loadloom.models.store import Recipe
+from loadloom.models.history import model_history, restore_models
+from loadloom.models.store import Recipe, model_store
 from loadloom.models.training import Execution
 from loadloom.plans.current import current_loads
+from loadloom.plans.features.audit import audit_csv_folder
 from loadloom.plans.features.build import FeatureStore, prepare_features
+from loadloom.plans.features.dataset import Dataset
 from loadloom.plans.forecast.accuracy import score_forecast_csv
 from loadloom.plans.forecast.end_to_end import forecast_end_to_end, forecast_from_store
 from loadloom.plans.forecast.from_folder import forecast_from_csv_folder, train_from_csv_folder
 from loadloom.plans.forecast.predict import FORECAST_FILE, publish_forecast
+from loadloom.plans.forecast.revisions import compare_forecast_csvs
 from loadloom.plans.ingest.open_data import PublishedFiles, import_open_data
 from loadloom.plans.training.networks import train_from_features
+from loadloom.plans.training.rollback import TOLERANCE, roll_back_models
 from loadloom.session import create_session
 from loadloom.sources.forecast_csv import Template
 from loadloom.sources.inputs import Inputs, read_settings
@@ -42,13 +47,21 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> FeatureStore:
     return FeatureStore(spark, options.output, read_settings(spark, options.data))
 
 
+def _models_in(spark: SparkSession, options: argparse.Namespace) -> Table:
+    return model_store(spark, f"{options.output}/models")
+
+
+def _instant(text: str) -> datetime:
+    return pd.to_datetime(text, utc=True).to_pydatetime()
+
+
 def _parse_like(default, text: str):
     """Read a command-line value as the type of a parameter's default."""
     match default:
         case Recipe() | Execution():
             return replace(default, **json.loads(text))
         case datetime():
-            return pd.to_datetime(text, utc=True).to_pydatetime()
+            return _instant(text)
         case date():
             return date.fromisoformat(text)
         case timedelta():
@@ -89,8 +102,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """fit and store one model per series on the stored features"""
     recipe, execution = _recipe(options), _execution(options)
     if options.csv:
-        cutoff = read_settings(spark, options.data).cutoff
-        models = train_from_csv_folder(spark, options.csv, options.output, recipe, cutoff, execution)
+        cutoff, skip = read_settings(spark, options.data).cutoff, options.skip_bad_lines
+        models = train_from_csv_folder(spark, options.csv, options.output, recipe, cutoff, execution, skip)
     else:
         models = train_from_features(_features(spark, options), options.output, recipe, execution)
     models.select("series", "n_train", "n_holdout", "holdout_mse").show(truncate=False)
@@ -101,10 +114,11 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = Inputs(spark, options.data)
     template = Template.read(spark, *options.template) if options.template else Template.of_inputs(inputs)
     if options.csv:
-        forecast = forecast_from_csv_folder(spark, options.csv, options.output, inputs.settings.cutoff)
+        cutoff, skip = inputs.settings.cutoff, options.skip_bad_lines
+        forecast = forecast_from_csv_folder(spark, options.csv, options.output, cutoff, skip)
     else:
         forecast = forecast_from_store(_features(spark, options), options.output)
-    print(publish_forecast(template, forecast, options.output))
+    print(publish_forecast(template, forecast, options.output, options.file))
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,6 +133,34 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     score_forecast_csv(spark, options.file, loads, options.output, options.date_column).show(truncate=False)
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """show what changed from one wide forecast file to another"""
+    compare_forecast_csvs(spark, options.old, options.new, options.output, options.date_column).show(truncate=False)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """list the lines of a folder of feature CSVs that cannot be read"""
+    audit_csv_folder(spark, options.csv, options.output).show(truncate=False)
+
+
+def _models(spark: SparkSession, options: argparse.Namespace) -> None:
+    """list every version of every stored model"""
+    history = Table(spark, f"{options.output}/model_history").overwrite(model_history(_models_in(spark, options)))
+    history.orderBy("series", "version").show(truncate=False)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """make the models as of an earlier run and batch current again"""
+    restored = restore_models(_models_in(spark, options), options.run, options.batch, options.series)
+    restored.select("series", "saved_at", "holdout_mse").show(truncate=False)
+
+
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """score every model version on the stored features, and restore those that beat the current one"""
+    data = Dataset.of(_features(spark, options).read())
+    roll_back_models(data, options.output, options.since, options.tolerance).show(truncate=False)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """run one job and store what it returns under results/<job>"""
     job = all_jobs()[options.job]
@@ -148,10 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("jobs", help="list the jobs that `run` accepts, and their parameters").set_defaults(action=None)
 
-    def add_command(action: Callable, writes: bool = True) -> argparse.ArgumentParser:
+    def add_command(action: Callable, reads: bool = True, writes: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
-        command.add_argument("--data", required=True, help="folder of input tables")
+        if reads:
+            command.add_argument("--data", required=True, help="folder of input tables")
         if writes:
             command.add_argument("--output", required=True, help="folder for everything that is written")
         return command
@@ -164,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     _, train, predict, forecast, run, watch = map(add_command, (_prepare, _train, _predict, _forecast, _run, _watch))
     for command in (train, predict):
         command.add_argument("--csv", metavar="FOLDER", help="take the features from one CSV per series instead")
+        command.add_argument("--skip-bad-lines", action="store_true", help="with --csv, list them instead of stopping")
+    predict.add_argument("--file", default=FORECAST_FILE, metavar="NAME", help="compressed if it ends in .gz or .bz2")
     predict.add_argument("--template", nargs=2, metavar=("FILE", "DATE_COLUMN"), help="a CSV to fill a copy of")
     for command in (train, forecast):
         command.add_argument("--hidden", type=int, nargs="+", default=Recipe.hidden, metavar="WIDTH")
@@ -177,7 +222,20 @@ def _parser() -> argparse.ArgumentParser:
 
     score = add_command(_score)
     score.add_argument("file", metavar="FILE", help="a CSV with one pred_<series> column per series")
-    score.add_argument("--date-column", default="date_text", metavar="TITLE")
+    compare = add_command(_compare, reads=False)
+    compare.add_argument("old", metavar="OLD_FILE")
+    compare.add_argument("new", metavar="NEW_FILE")
+    for command in (score, compare):
+        command.add_argument("--date-column", default="date_text", metavar="TITLE")
+    add_command(_audit, reads=False).add_argument("csv", metavar="FOLDER")
+
+    add_command(_models, reads=False)
+    restore, rollback = add_command(_restore, reads=False), add_command(_rollback)
+    restore.add_argument("run", type=int, metavar="RUN")
+    restore.add_argument("batch", type=int, metavar="BATCH")
+    restore.add_argument("--series", nargs="+", metavar="NAME", help="only these; by default the whole store")
+    rollback.add_argument("--since", type=_instant, metavar="INSTANT", help="score only the history from then on")
+    rollback.add_argument("--tolerance", type=float, default=TOLERANCE, help="the share by which a model may be worse")
 
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
