@@ -23,6 +23,19 @@ def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
             yield batch[rows]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches in lists, each of which ends as soon as it holds `size` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield held
+            held, held_bytes = [], 0
+    if held:
+        yield held
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cut sorted batches anew so that no key is divided, and mark the first row of each key.
 

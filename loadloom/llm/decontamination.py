@@ -10,7 +10,7 @@ a given length" (2006).
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.batches import by_text_size, objects
+from loadloom.llm.batches import by_text_size, gathered, objects
 from loadloom.llm.ragged import bounds_of, rolling_hash, slices, spans
 from loadloom.llm.tables import lookup, store, texts_of
+from loadloom.sources.named_files import NamedFiles
+from loadloom.sources.scratch import scratch_path
 
 _SPACE = ord(" ")
 _MATCH_COLUMNS = ("doc_id", "item_id", "start", "end", "edits", "n_bytes")
@@ -28,6 +30,8 @@ _MATCH_COLUMNS = ("doc_id", "item_id", "start", "end", "edits", "n_bytes")
 _HITS_AT_ONCE = 1 << 20
 _GRAMS_AT_ONCE = 1 << 16
 _PASSAGES_AT_ONCE = 4096
+# Searching this much text takes far longer than indexing a block of items anew.
+_HELD_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -187,16 +191,22 @@ def _fold_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"item_id": batch["doc_id"], "text": texts})
 
 
-def _scan(block: pa.Table, tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram_lengths, indexes = np.minimum(pc.utf8_length(block["text"]), tolerance.q), []
-    for q in np.unique(gram_lengths).tolist():
-        ids, texts = (column.combine_chunks() for column in block.filter(gram_lengths == q).columns)
-        n_bytes = pc.binary_length(pc.utf8_slice_codeunits(texts, 0, tolerance.passage_chars)).cast(pa.int64())
-        indexes.append((_ItemIndex(texts.to_pylist(), replace(tolerance, q=q)), ids, n_bytes))
-    for batch in by_text_size(batches):
+class _Block:
+    """As many items as a task can index at once."""
+
+    def __init__(self, files: NamedFiles, name: str, tolerance: Tolerance):
+        with files.read(name) as stream:
+            items = pa.ipc.open_stream(stream).read_all()
+        gram_lengths, self.indexes = np.minimum(pc.utf8_length(items["text"]), tolerance.q), []
+        for q in np.unique(gram_lengths).tolist():
+            ids, texts = (column.combine_chunks() for column in items.filter(gram_lengths == q).columns)
+            n_bytes = pc.binary_length(pc.utf8_slice_codeunits(texts, 0, tolerance.passage_chars)).cast(pa.int64())
+            self.indexes.append((_ItemIndex(texts.to_pylist(), replace(tolerance, q=q)), ids, n_bytes))
+
+    def matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         # A span reaches less than a step beyond its text, so those of two texts never overlap.
-        folded = _Folded(objects(batch["text"]), 2 * max(index.step for index, *_ in indexes))
-        for index, ids, n_bytes in indexes:
+        folded = _Folded(objects(batch["text"]), 2 * max(index.step for index, *_ in self.indexes))
+        for index, ids, n_bytes in self.indexes:
             found = [(*folded.locate(*span), item, edits) for edits, item, *span in index.search(folded.symbols)]
             if found:
                 rows, starts, ends, items, edits = np.array(found).T
@@ -204,6 +214,37 @@ def _scan(block: pa.Table, tolerance: Tolerance, batches: Iterator[pa.RecordBatc
                 yield pa.record_batch(columns, _MATCH_COLUMNS)
 
 
+def _store_blocks(benchmark: DataFrame, files: NamedFiles, block_chars: int) -> list[str]:
+    """Have tasks deal the folded items into files of about `block_chars`, and return the files' names."""
+
+    def write(block: pa.Table) -> pa.Table:
+        name, own = block["name"][0].as_py(), block.select(["item_id", "text"])
+        with files.write(name) as stream, pa.ipc.new_stream(stream, own.schema) as writer:
+            writer.write_table(own)
+        return pa.table({"name": [name]})
+
+    items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    items = store(items.mapInArrow(_fold_items, "item_id long, text string").where("text != ''").distinct())
+    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
+    dealt = items.withColumn("name", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("string"))
+    return sorted(row.name for row in dealt.groupBy("name").applyInArrow(write, "name string").collect())
+
+
+def _scan(
+    files: NamedFiles, names: Sequence[str], tolerance: Tolerance, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold some text and lead all blocks past it, back and forth, so that each round begins with the block at hand."""
+    at_hand: dict[str, _Block] = {}
+    for held in gathered(by_text_size(batches), _HELD_BYTES if len(names) > 1 else 0):
+        for name in names:
+            if name not in at_hand:
+                at_hand.clear()
+                at_hand[name] = _Block(files, name, tolerance)
+            for batch in held:
+                yield from at_hand[name].matches(batch)
+        names = names[::-1]
+
+
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_passages: int = 20_000
 ) -> DataFrame:
@@ -211,24 +252,19 @@ def find_passages(
 
     The columns are `doc_id`, `item_id`, the `start` and `end` of the place in code points of the original text,
     counted from 0, the fewest `edits` of its passages, and the `n_bytes` of the item's first passage as it is sought.
-    Overlapping passages of an item make one place. Documents are never shuffled: they are scanned once per block of
-    items about as long as `block_passages` passages, and a task holds only one block.
+    Overlapping passages of an item make one place. Documents are read once, whatever the benchmark's size, and never
+    shuffled. The items lie in the shared folder, in blocks about as long as `block_passages` passages, which a task
+    takes one at a time. So its memory is bounded, while its time grows with the number of blocks.
 
     Every item that has a letter or a digit is sought, however short. Null and empty texts match nothing, and null ids
     are passed on. A repeated document gives its rows again, a repeated item does not, and items that have the same text
     are all reported. Other columns are ignored, whatever they are called.
     """
-    items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    items = store(items.mapInArrow(_fold_items, "item_id long, text string").where("text != ''").distinct())
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = math.ceil(chars / (block_passages * tolerance.passage_chars))
+    spark = docs.sparkSession
+    files = NamedFiles(spark, scratch_path(spark), create=True)
+    names = _store_blocks(benchmark, files, block_passages * tolerance.passage_chars)
     schema = ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
-    found = [docs.sparkSession.range(0).select(*(F.col("id").alias(name) for name in _MATCH_COLUMNS))]
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        if len(block):
-            found.append(store(texts_of(docs).mapInArrow(partial(_scan, block, tolerance), schema)))
-    return reduce(DataFrame.union, found)
+    return store(texts_of(docs).mapInArrow(partial(_scan, files, names, tolerance), schema))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
