@@ -128,17 +128,19 @@ _SIGNATURE = (
 def _shared_tokens(signatures: DataFrame, threshold: Threshold) -> DataFrame:
     """Each prefix `token` that another prefix may have too, with its `hub` if a pair could begin with it.
 
-    The list of a common token is never gathered, since its hub is known. The list of a rare one is short, and needs
-    no hub unless two of its sets have sizes within each other's reach.
+    No token's list is ever gathered. The hub of a common token is known, and the list of any other is summed up within
+    each task first, since it can be long too if it is spread thinly. Such a list needs no hub unless two of its sets
+    have sizes within each other's reach.
     """
     entries = signatures.select("doc_id", "size", "witnesses", F.posexplode("rare").alias("position", "token"))
-    size, same = F.col("size"), Window.partitionBy("token")
     reach = F.expr(f"(size - position) * {threshold.part + threshold.whole} DIV {threshold.part} - size")
-    listed, pair_fits = F.count("*").over(same), F.max(size).over(same) <= F.min(reach).over(same)
-    hub = F.when(pair_fits | (listed > 2) & (F.min(size).over(same) <= reach), F.min("doc_id").over(same))
-    rare = entries.repartition("token").select("doc_id", "witnesses", "token", hub.alias("hub"), listed.alias("listed"))
-    common = signatures.select("doc_id", "witnesses", F.inline(F.arrays_zip("common", "hubs")))
-    return rare.where("listed > 1").drop("listed").union(common)
+    listed, pair_fits = F.count("*"), F.max("size") <= F.min(reach)
+    needed = F.when(pair_fits | (listed > 2), F.min("size")).alias("reach_needed")
+    lists = entries.groupBy("token").agg(F.min("doc_id").alias("first"), needed, listed.alias("listed"))
+    shared = store(lists.where("listed > 1").drop("listed")).hint("shuffle_hash")
+    hub = F.when(reach >= F.col("reach_needed"), F.col("first")).alias("hub")
+    rare = entries.join(shared, "token").select("doc_id", "witnesses", "token", hub)
+    return rare.union(signatures.select("doc_id", "witnesses", F.inline(F.arrays_zip("common", "hubs"))))
 
 
 def _memberships(signatures: DataFrame, threshold: Threshold) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from loadloom.llm.jaccard import jaccard_groups
 from loadloom.llm.ragged import Ragged
 from loadloom.llm.set_join import SetJoin, Threshold
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
+from tests.support import logged_events
 
 
 def similar(left, right, similarity):
@@ -93,6 +95,16 @@ def test_without_link_counts_the_work_on_a_group_of_near_copies_grows_with_its_s
     assert 0 < rows_in_tiles(3000) < 15 * rows_in_tiles(300)
 
 
+def test_a_shingle_that_occurs_once_per_batch_meets_no_window(spark, setting, tmp_path):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    rows, found = [(number, f"{prose('notice', 40)} {prose(number, number // 4)}") for number in range(60)], []
+    docs = documents(spark, rows)
+    events = logged_events(spark, tmp_path / "events", lambda: found.extend(jaccard_groups(docs).collect()))
+    plans = "".join(event.get("physicalPlanDescription", "") for event in events)
+    assert in_order(found) == all_pairs_join(rows, 5, 0.8) and any(row.n_links for row in found)
+    assert "windowspecdefinition(token" not in plans and re.search(r"Keys \[1]: \[token#.*\n.*partial_count", plans)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in [("a", 23), ("a", 20), ("b", 23), ("b", 19)]]
     groups = jaccard_groups(documents(spark, texts), width=4, similarity=0.85)
