@@ -2,6 +2,9 @@
 
 The pre-tokens are the rows of a ragged array. In each step every row merges its own lowest-ranked pair, wherever
 that occurs in it. A row without a pair left to merge is finished, and its surviving symbols are its tokens.
+
+A row takes a step per rank that it uses, so a very long one would be rescanned thousands of times. It is merged in
+pieces instead, which are fused where the two tokens at a join do not hold up when merged on their own.
 """
 
 import json
@@ -17,13 +20,16 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from loadloom.llm.batches import by_text_size, objects, utf8
-from loadloom.llm.ragged import Ragged, bounds_of, run_starts
+from loadloom.llm.ragged import Ragged, bounds_of, run_starts, spans
 from loadloom.llm.tables import texts_of
 from loadloom.llm.vocabulary import ENCODING_BYTES, read_definition, word_by_word
 
 # Most words are only Latin, Greek or Cyrillic letters. A table spells all of those at once.
 _PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
 _PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]+$"
+_PIECE_SYMBOLS = 64
+# A join that is still wrong after so many rounds takes all later ones with it.
+_CAREFUL_ROUNDS = 8
 
 
 def _code_points(texts: Sequence[str]) -> Ragged:
@@ -73,7 +79,36 @@ class ArrayMerger:
         return Ragged(merged.values, merged.bounds[bounds_of(pieces_per_word)]).take(plain_first)
 
     def merge(self, rows: Ragged) -> Ragged:
-        """The symbols that survive in each of some rows, none of which is empty."""
+        """The symbols that survive in each of some rows, none of which is empty.
+
+        Cutting loses nothing, because tokens are a row's BPE encoding exactly if each two neighbours are their own.
+        """
+        n_joins = (rows.lengths - 1) // _PIECE_SYMBOLS
+        joins = np.repeat(rows.bounds[:-1], n_joins) + (spans(0, n_joins) + 1) * _PIECE_SYMBOLS
+        tokens = self._merge_in_step(_cut_at(rows, joins))
+        doubtful, rounds = joins, 0
+        while len(doubtful) and len(wrong := self._wrong_joins(rows.values, tokens, doubtful)):
+            # In a run like `aaaa`, mending one join shifts the tokens at the next. So the whole run is fused at once.
+            shifts = _in_runs(tokens, joins) | (rounds >= _CAREFUL_ROUNDS)
+            given_up = _carried_on(np.isin(joins, wrong), shifts)
+            dropped, joins = joins[given_up], joins[~given_up]
+            pieces = _cut_at(rows, joins)
+            fused = np.unique(np.searchsorted(pieces.bounds, dropped) - 1)
+            tokens[spans(pieces.bounds[fused], pieces.lengths[fused])] = self._merge_in_step(pieces.take(fused))
+            doubtful, rounds = np.intersect1d(joins, pieces.bounds[np.append(fused, fused + 1)]), rounds + 1
+        return Ragged(tokens, rows.bounds).where(tokens >= 0)
+
+    def _wrong_joins(self, symbols: np.ndarray, tokens: np.ndarray, joins: np.ndarray) -> np.ndarray:
+        """The joins whose two tokens come out otherwise when their symbols are merged as one row."""
+        starts = np.append(np.flatnonzero(tokens >= 0), len(tokens))
+        right = np.searchsorted(starts, joins)
+        lengths = starts[right + 1] - starts[right - 1]
+        places = spans(starts[right - 1], lengths)
+        pairs = Ragged(symbols[places], bounds_of(lengths))
+        return joins[pairs.sum(self._merge_in_step(pairs) != tokens[places]) > 0]
+
+    def _merge_in_step(self, rows: Ragged) -> np.ndarray:
+        """Each surviving symbol in the place where it begins, and -1 in all others."""
         result = np.full(len(rows.values), -1, np.int32)
         symbols, places, lengths = rows.values.copy(), np.arange(len(result), dtype=np.int32), rows.lengths
         ranks = self._ranks(symbols, places)
@@ -95,7 +130,7 @@ class ArrayMerger:
             symbols, places, ranks = symbols[kept], places[kept], ranks[kept]
             changed = np.flatnonzero(ranks < 0)
             ranks[changed] = self._ranks(symbols, changed)
-        return Ragged(result, rows.bounds).where(result >= 0)
+        return result
 
     def _pre_tokens(self, word: str) -> list[str]:
         first, *parts = self.special.split(word)
@@ -127,6 +162,24 @@ class ArrayMerger:
         return np.where(found < 0, self.no_rank, found).astype(np.int32)
 
 
+def _cut_at(rows: Ragged, joins: np.ndarray) -> Ragged:
+    return Ragged(rows.values, np.insert(rows.bounds, np.searchsorted(rows.bounds, joins), joins))
+
+
+def _in_runs(tokens: np.ndarray, joins: np.ndarray) -> np.ndarray:
+    """Whether a token repeats just behind each join. The first one there is passed over, since it may be a fragment."""
+    starts = np.flatnonzero(tokens >= 0)
+    second, third = (tokens[starts.take(np.searchsorted(starts, joins) + ahead, mode="clip")] for ahead in (1, 2))
+    return second == third
+
+
+def _carried_on(marked: np.ndarray, carries: np.ndarray) -> np.ndarray:
+    """Extend each mark over the places that follow it, for as long as they carry it."""
+    places = np.arange(len(marked))
+    last_stop = np.maximum.accumulate(np.where(marked | carries, -1, places))
+    return np.maximum.accumulate(np.where(marked, places, -1)) > last_stop
+
+
 def _every_other_in_runs(lefts: np.ndarray) -> np.ndarray:
     """Pairs that overlap, as in `aaaa`, merge from the left: of adjacent places, take the first, third and so on."""
     run_heads = np.maximum.accumulate(np.where(run_starts(lefts - np.arange(len(lefts))), lefts, 0))
