@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.llm.tables import lookup
+from loadloom.llm.tables import lookup, store
+from loadloom.operators.ordered import running_total
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # Stands for a line break inside a role, where a real one would end the role.
@@ -59,6 +60,33 @@ def _pieces(block: Column, trained_roles: Sequence[str]) -> Column:
     return F.array_prepend(F.flatten(F.transform(block["texts"], turn)), piece(header))
 
 
+def _parts_by_position(said: DataFrame, part_turns: int) -> DataFrame:
+    """Count each conversation's turns off into parts, range by range, with repeated rows as one row and its count."""
+    # Unlike the id, a struct of it is never null.
+    distinct = said.groupBy(F.struct("conv_id").alias("owner"), "turn").count()
+    ranges = store(distinct.repartitionByRange("owner", "turn").withColumn("range", F.spark_partition_id()))
+    placed = running_total(ranges, ["owner"], ["turn"], F.col("range"), F.col("count"))
+    start, end, part = F.col("running") - F.col("count"), F.col("running"), F.col("part")
+    reached = F.sequence(F.floor(start / part_turns), F.floor((end - 1) / part_turns))
+    copies = (F.least(end, (part + 1) * part_turns) - F.greatest(start, part * part_turns)).cast("int")
+    dealt = placed.withColumn("part", F.explode(reached)).repartition("owner", "part")
+    return store(dealt.select("owner.conv_id", "part", F.explode(F.array_repeat("turn", copies)).alias("turn")))
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Every row as a `turn` in a `part` of its conversation, of which none holds more than `part_turns`."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    part = F.floor(F.greatest("turn", F.lit(0)) / part_turns)
+    said = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("turn"))
+    overfull = said.groupBy(F.col("conv_id").alias("crowded_id"), "part").count().where(F.col("count") > part_turns)
+    crowded = lookup(overfull.select("crowded_id").distinct())
+    if crowded.isEmpty():
+        return said
+    is_crowded = F.col("conv_id").eqNullSafe(F.col("crowded_id"))
+    counted_off = _parts_by_position(said.join(crowded, is_crowded, "semi"), part_turns)
+    return said.join(crowded, is_crowded, "anti").union(counted_off)
+
+
 def _seams(said: DataFrame) -> DataFrame:
     """The parts that go on with the role of the part before them, `continued`, or whose last role `continues`."""
     long_ones = lookup(said.where("part > 0").select(F.col("conv_id").alias("long_id")).distinct())
@@ -95,16 +123,15 @@ def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
     """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text` and `loss_spans`.
 
     The spans have the `start` and `end` of every text of a trained role, in code points from 0. A task holds
-    one part of a conversation: `part_turns` turn numbers, of which null and negative ones count as 0. Nearly every
+    one part of a conversation: `part_turns` turn numbers, of which null and negative ones count as 0. Where such or
+    equal numbers would overfill a part, the conversation is cut after every `part_turns` rows instead. Nearly every
     conversation has part 0 only. The parts of a longer one are to be concatenated, since a block may span them.
 
     A null text or role is empty. A null turn comes first, and equal turns are ordered by role and text. Repeated
     rows are all rendered, and the rows without an id make one conversation. Other columns are ignored, whatever
     they are called.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.greatest("turn", F.lit(0)) / part_turns)
-    said = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("turn"))
+    said = _in_parts(turns, part_turns)
     blocks = _merge_roles(F.sort_array(F.collect_list("turn")))
     pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, trained_roles)))
     rendered = said.groupBy("conv_id", "part").agg(pieces.alias("pieces"))

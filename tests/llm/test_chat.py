@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from loadloom.llm.chat import audit_chats, format_chats, parse_turns, trained_text
+from loadloom.llm.chat import END, SEPARATOR, audit_chats, format_chats, parse_turns, trained_text
 from tests.llm.corpus import by_id, prose, with_clashes
 
 # All chat turns in this file are made up. These fragments try to break the template.
@@ -67,6 +67,17 @@ def test_a_role_goes_on_across_parts_also_where_turn_numbers_are_sparse(spark):
     assert [(row.n_turns, row.formatted_chars) for row in audit_chats(formatted).collect()] == [(6, len(whole))] * 2
 
 
+def test_null_equal_and_repeated_turns_are_spread_over_parts_with_the_same_text(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    said = [([None, -3, 7][n % 3], "assistant" if n % 2 else "user", prose(n, 2)) for n in range(45)]
+    said += [(7, "assistant", "Again.")] * 23 + [(900, "user", "Bye.")]
+    rows = turns(spark, [*((conv_id, *turn) for conv_id in (None, 1) for turn in said), (2, 0, "user", "short")])
+    in_parts, whole = format_chats(rows, part_turns=10), format_chats(rows, part_turns=1000)
+    assert by_id(audit_chats(in_parts), "conv_id") == by_id(audit_chats(whole), "conv_id")
+    parts = in_parts.orderBy("conv_id", "part").collect()
+    assert [part.text.count(SEPARATOR) + part.text.count(END) for part in parts] == [*[10] * 6, 9] * 2 + [1]
+
+
 def test_nulls_ties_repeats_and_a_very_long_text(spark):
     long_text = prose(0, 50_000)
     rows = [(1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, None, None, None)]
