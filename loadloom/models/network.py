@@ -184,7 +184,8 @@ def train(
     Args:
         team: Each member passes its own consecutive share of the examples, and an equal generator. All draw the batches
             that one task would, work on their part of each, and end up with the same network.
-        progress: Where to save the state every few epochs, and to go on from if there is one.
+        progress: Where to save the state every few epochs, and to go on from if there is one. A state that is
+            already past the last epoch is neither used nor replaced.
 
     Returns:
         The trained layers, and each epoch's unweighted mean of its batches' losses.
@@ -194,7 +195,10 @@ def train(
     n_rows, offset = int(shares.sum()), int(shares[: team.rank].sum())
     adam, n_batches = Adam(layers, rate, rng), count_batches(n_rows, batch_size)
     if progress and (state := progress.load()):
-        adam.restore(state)
+        if len(state["losses"]) <= epochs * n_batches:
+            adam.restore(state)
+        else:
+            progress = None
     for epoch in range(len(adam.losses) // max(n_batches, 1) + 1, epochs + 1):
         order = rng.permutation(n_rows) - offset
         for batch in range(n_batches):
