@@ -19,6 +19,7 @@ from loadloom.plans.current import current_loads
 from loadloom.plans.features.audit import audit_csv_folder
 from loadloom.plans.features.build import FeatureStore, prepare_features
 from loadloom.plans.features.dataset import Dataset
+from loadloom.plans.features.release import release_checked_features
 from loadloom.plans.forecast.accuracy import score_forecast_csv
 from loadloom.plans.forecast.end_to_end import forecast_end_to_end, forecast_from_store
 from loadloom.plans.forecast.from_folder import forecast_from_csv_folder, train_from_csv_folder
@@ -98,6 +99,15 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     prepare_features(Inputs(spark, options.data), options.output).manifest.read().show()
 
 
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """like prepare, but fail and keep the stored features if the new ones are unfit"""
+    limits = job_arguments(release_checked_features, options.set)
+    findings = release_checked_features(spark, options.data, options.output, **limits)
+    findings.show(truncate=False)
+    if not findings.first()["released"]:
+        raise SystemExit("the new features were not released")
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """fit and store one model per series on the stored features"""
     recipe, execution = _recipe(options), _execution(options)
@@ -238,7 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     rollback.add_argument("--tolerance", type=float, default=TOLERANCE, help="the share by which a model may be worse")
 
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    for command in (run, add_command(_release)):
+        command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
     watch.add_argument("job", choices=STREAM_JOBS, metavar="JOB")
     watch.add_argument("--inbox", required=True, help="folder of arriving Parquet files, or CSV for load files")

@@ -17,6 +17,7 @@ from loadloom.plans.current import resolve_reports, series_instants, set_aside_l
 from loadloom.plans.weather.panel import Panel, Scope, panel_tables
 from loadloom.session import side_by_side
 from loadloom.settings import CYCLIC_FEATURES, DAY_FLAGS, HOLIDAY_FLAGS, METRO_FEATURES, TARGET, Settings
+from loadloom.sources.gate import Gate
 from loadloom.sources.inputs import Inputs, read_settings
 from loadloom.sources.scratch import materialize, output_folder, scratch_scope
 from loadloom.sources.table import Table
@@ -73,8 +74,9 @@ class FeatureStore:
             rows = filter_in_list(rows, "series", manifest)
         return Features(self.settings, rows, manifest)
 
-    def overwrite(self, features: Features) -> Features:
-        return Features(self.settings, self.rows.overwrite(features.rows), self.manifest.overwrite(features.manifest))
+    def overwrite(self, features: Features, gate: Gate | None = None) -> Features:
+        rows = self.rows.overwrite(features.rows, gate=gate)
+        return Features(self.settings, rows, self.manifest.overwrite(features.manifest))
 
     def replace_series(self, series: DataFrame, features: Features) -> None:
         """Let `features` stand for the listed series. Those that it lacks get a length of 0, and others stay."""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 from loadloom.functions.names import folder_label, is_label_of
 from loadloom.operators.versions import latest_groups, latest_versions
 from loadloom.sources.files import Location
+from loadloom.sources.gate import Gate
 from loadloom.sources.scratch import scratch_folder
 
 _LABEL = "_folder"
@@ -73,11 +74,13 @@ class Table:
         """The rows of every `batch` of the highest run, replaced ones included."""
         return self._scan(self.runs()[-1], None)
 
-    def overwrite(self, rows: DataFrame, batch: int = 0) -> DataFrame:
-        """Start a new run with all rows, and return them as stored."""
+    def overwrite(self, rows: DataFrame, batch: int = 0, gate: Gate | None = None) -> DataFrame:
+        """Start a new run with all rows, and return them as stored. Rows that a `gate` rejects start none."""
         run = max(self.runs(), default=-1) + 1
         with scratch_folder(self.spark, f"{self.path}/_pending") as pending:
-            self._schemas[run] = self._write(rows, f"{pending}/batch={batch}")
+            self._schemas[run] = self._write(rows, f"{pending}/batch={batch}", gate)
+            if gate:
+                gate.check()
             Location(self.spark, pending).move_to(Location(self.spark, f"{self.path}/run={run}"))
         return self._scan(run, batch).drop("batch")
 
@@ -99,7 +102,7 @@ class Table:
     def _numbers(self, folder: str, column: str) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in Location(self.spark, folder).names(f"{column}=*"))
 
-    def _write(self, rows: DataFrame, folder: str) -> StructType:
+    def _write(self, rows: DataFrame, folder: str, gate: Gate | None = None) -> StructType:
         if "batch" in map(str.lower, rows.columns):
             raise ValueError(f"{self.path}: a column named batch would be taken for that of the folders")
         split = [self.split_by] if self.split_by else []
@@ -109,6 +112,8 @@ class Table:
             rows = rows.withColumn(split[0], folder_label(F.col(self.split_by)))
         # Rebalancing gathers each folder's rows, but spreads an oversized folder over several tasks.
         arranged, options = rows.hint("rebalance", *split) if split else rows, {}
+        if gate:
+            arranged = gate.watch(arranged)
         if self.sort_by:
             arranged, options = arranged.sortWithinPartitions(*split, *self.sort_by), _SMALL_PAGES
         arranged.write.options(**options).partitionBy(*split).parquet(folder)

@@ -51,7 +51,10 @@ def test_every_job_copes_with_empty_tables_and_plans_nothing_that_cannot_scale(s
         return result.collect()
 
     with ThreadPoolExecutor(4) as pool:
-        assert dict(zip(all_jobs(), pool.map(run, all_jobs().values()))) == {name: [] for name in all_jobs()}
+        results = dict(zip(all_jobs(), pool.map(run, all_jobs().values())))
+    # This job is there to say that empty tables are unfit.
+    assert [(row.n_rows, row.released) for row in results.pop("release_checked_features")] == [(0, False)] * 5
+    assert results == {name: [] for name in results}
     for plan in plans:
         assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
         for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
