@@ -1,11 +1,12 @@
 """Timelines of keyed series, and placing other data on them."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.timestamps import WEEK, time_block, utc_date
+from loadloom.functions.timestamps import WEEK, micros, time_block, utc_date
 from loadloom.operators.bloom import BloomFilter
 from loadloom.operators.ordered import EVEN_BLOCK, number_rows, with_even_blocks
 
@@ -69,6 +70,31 @@ def align_observations(
     return possible.join(timeline.select(*keys, ts, "pos", *carry), [ts, *keys])
 
 
+def align_nearest(
+    readings: DataFrame, timeline: DataFrame, keys: Sequence[str], source: Sequence[str], ts: str, tolerance: timedelta
+) -> DataFrame:
+    """Move to each instant of a key's timeline the nearest reading of each `source`, if one is within the tolerance.
+
+    Of two that are equally near, the earlier is taken. `offset_us` is how much later than the instant it was read. A
+    reading may serve several instants that lie close together. A source must have at most one reading per instant.
+
+    Time is cut into cells as wide as an instant's reach, which thus touches at most two. That makes this an equi-join
+    by cell and key, and readings in cells that no timeline reaches are dropped before it by a filter of the cells.
+    """
+    if tolerance < timedelta(0):
+        raise ValueError(f"the tolerance must not be negative: {tolerance}")
+    cell, reach = 2 * tolerance + timedelta(microseconds=1), micros(tolerance)
+    ends = (time_block(F.timestamp_micros(F.unix_micros(ts) + shift), cell) for shift in (-reach, reach))
+    wanted = timeline.select(*keys, F.col(ts).alias("_instant"), F.explode(F.sequence(*ends)).alias("_cell"))
+    is_reached = BloomFilter(wanted, "_cell").might_contain("_cell")
+    possible = readings.withColumn("_cell", time_block(ts, cell)).where(is_reached)
+    offset = F.unix_micros(ts) - F.unix_micros("_instant")
+    near = possible.join(wanted, ["_cell", *keys]).withColumn("offset_us", offset).where(F.abs("offset_us") <= reach)
+    by_distance = Window.partitionBy("_instant", *keys, *source).orderBy(F.abs("offset_us"), "offset_us")
+    nearest = near.withColumn("_rank", F.row_number().over(by_distance)).where(F.col("_rank") == 1)
+    return nearest.withColumn(ts, F.col("_instant")).select(*readings.columns, "offset_us")
+
+
 def attach_target(rows: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the timeline's own columns, such as instant and load, back to rows keyed by `pos`."""
     return rows.join(timeline, ["pos", *keys])
