@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from loadloom.jobs import all_jobs
-from loadloom.operators import versions
+from loadloom.operators import scaling, versions
 from loadloom.sources import scratch
 from tests.support import assert_same_rows, at, logged_events, stated_table
 from tests.world import write_tables
@@ -81,3 +81,9 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, monkeypatch):
     monkeypatch.setattr(scratch, "LOOKUP_BYTES", 1000)
     small, large = (spark.range(5).join(scratch.materialize_lookup(spark.range(n)), "id") for n in (10, 100))
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
+
+
+def test_rows_are_not_shuffled_to_meet_their_scalers(spark, shuffled_kb):
+    rows = spark.range(20_000).selectExpr("id % 10 AS key", "sqrt(id) AS x")
+    scalers = scaling.fit_standard_scalers(rows, ["key"], ["x"])
+    assert shuffled_kb(lambda: scaling.standardize(rows, scalers, ["key"], ["x"]).toArrow()) < 20
