@@ -6,9 +6,10 @@ from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadloom.jobs import all_jobs
-from loadloom.operators import scaling, versions
+from loadloom.operators import scaling, timeline, versions
 from loadloom.sources import scratch
 from tests.support import assert_same_rows, at, logged_events, stated_table
 from tests.world import write_tables
@@ -87,3 +88,9 @@ def test_rows_are_not_shuffled_to_meet_their_scalers(spark, shuffled_kb):
     rows = spark.range(20_000).selectExpr("id % 10 AS key", "sqrt(id) AS x")
     scalers = scaling.fit_standard_scalers(rows, ["key"], ["x"])
     assert shuffled_kb(lambda: scaling.standardize(rows, scalers, ["key"], ["x"]).toArrow()) < 20
+
+
+def test_keys_that_fan_out_along_a_long_axis_are_not_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10k")
+    repeated = timeline.repeat_along(spark.range(20).toDF("key"), spark.range(3000).toDF("line"), F.col("line"))
+    assert repeated.toArrow().num_rows == 60_000 and "BuildLeft" not in plan_of(repeated)
