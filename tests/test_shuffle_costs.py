@@ -56,6 +56,7 @@ def plan_of(frame: DataFrame) -> str:
     ("name", "most_kb"),
     [
         ("regional_weighted_weather", 260),
+        ("interpolate_station_grid", 260),
     ],
 )
 def test_a_job_gives_its_rows_with_little_shuffling(spark, tables, shuffled_kb, name, most_kb):
