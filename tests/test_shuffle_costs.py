@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.jobs import all_jobs
-from loadloom.operators import scaling, timeline, versions
+from loadloom.operators import holdout, scaling, timeline, versions
 from loadloom.sources import scratch
 from tests.support import assert_same_rows, at, logged_events, stated_table
 from tests.world import write_tables
@@ -95,3 +95,8 @@ def test_keys_that_fan_out_along_a_long_axis_are_not_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "10k")
     repeated = timeline.repeat_along(spark.range(20).toDF("key"), spark.range(3000).toDF("line"), F.col("line"))
     assert repeated.toArrow().num_rows == 60_000 and "BuildLeft" not in plan_of(repeated)
+
+
+def test_only_narrow_rows_are_shuffled_to_draw_a_holdout(spark, shuffled_kb):
+    rows = spark.range(20_000).selectExpr("id div 500 AS key", "timestamp_seconds(id % 500) AS ts", "sqrt(id) AS x")
+    assert shuffled_kb(lambda: holdout.split_holdout(rows, ["key"], "ts").toArrow()) < 200
