@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.jobs import all_jobs
+from loadloom.models import training
 from loadloom.operators import holdout, scaling, timeline, versions
 from loadloom.sources import scratch
 from tests.support import assert_same_rows, at, logged_events, stated_table
@@ -100,3 +101,11 @@ def test_keys_that_fan_out_along_a_long_axis_are_not_broadcast(spark, setting):
 def test_only_narrow_rows_are_shuffled_to_draw_a_holdout(spark, shuffled_kb):
     rows = spark.range(20_000).selectExpr("id div 500 AS key", "timestamp_seconds(id % 500) AS ts", "sqrt(id) AS x")
     assert shuffled_kb(lambda: holdout.split_holdout(rows, ["key"], "ts").toArrow()) < 200
+
+
+def test_training_rows_are_shuffled_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1")
+    recipe = "struct(1 AS epochs, array(2) AS hidden) AS recipe"
+    models = spark.range(4).selectExpr("string(id) AS series", "25 AS n_train", recipe)
+    rows = spark.range(100).selectExpr("string(id % 4) AS series")
+    assert "hashpartitioning" not in plan_of(training._deal_by_work(rows, models))
