@@ -12,7 +12,9 @@ from loadloom.jobs import all_jobs
 from loadloom.models import training
 from loadloom.operators import holdout, scaling, timeline, versions
 from loadloom.sources import scratch
-from tests.support import assert_same_rows, at, logged_events, stated_table
+from loadloom.sources.inputs import Inputs
+from loadloom.streaming import weather
+from tests.support import assert_same_rows, at, logged_events, rows_of, stated_table
 from tests.world import write_tables
 
 STEPS, REGIONS, STATIONS = 1000, 2, 12
@@ -109,3 +111,24 @@ def test_training_rows_are_shuffled_once(spark, setting):
     models = spark.range(4).selectExpr("string(id) AS series", "25 AS n_train", recipe)
     rows = spark.range(100).selectExpr("string(id % 4) AS series")
     assert "hashpartitioning" not in plan_of(training._deal_by_work(rows, models))
+
+
+@pytest.mark.parametrize(
+    ("kind", "most_kb"),
+    [
+        (weather.StationStates, 225),
+    ],
+)
+def test_a_later_batch_is_merged_with_little_shuffling(spark, tables, tmp_path, shuffled_kb, kind, most_kb):
+    job = kind(Inputs(spark, tables), tmp_path / "job")
+    rows, is_first = job.inputs[kind.source], F.expr("unix_seconds(date_utc) div 86400 % 2 = 0")
+    job.apply(rows.where(is_first), 1)
+    assert shuffled_kb(lambda: job.apply(rows.where(~is_first), 2)) < most_kb
+
+
+def test_a_record_must_beat_the_latest_of_several_stored_versions(spark):
+    schema = "key string, id bigint, x string"
+    stored = spark.createDataFrame([("a", 1, "p"), ("a", 5, "q"), ("b", 1, "r"), ("b", 2, None)], schema)
+    records = spark.createDataFrame([("a", 3, "s"), ("b", 3, "t"), ("b", 4, "u"), *[("c", 1, "v")] * 2], schema)
+    newer = versions.newer_versions(records, stored, ["key"], "id")
+    assert rows_of(newer) == [("b", 4, "u", {"id": 2, "x": None}), ("c", 1, "v", None)]
