@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.jobs import all_jobs
 from loadloom.models import training
 from loadloom.operators import holdout, scaling, timeline, versions
+from loadloom.plans import current
 from loadloom.sources import scratch
 from loadloom.sources.inputs import Inputs
 from loadloom.streaming import weather
@@ -133,3 +134,14 @@ def test_a_record_must_beat_the_latest_of_several_stored_versions(spark):
     records = spark.createDataFrame([("a", 3, "s"), ("b", 3, "t"), ("b", 4, "u"), *[("c", 1, "v")] * 2], schema)
     newer = versions.newer_versions(records, stored, ["key"], "id")
     assert rows_of(newer) == [("b", 4, "u", {"id": 2, "x": None}), ("c", 1, "v", None)]
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        current.current_loads,
+    ],
+)
+def test_more_loads_make_more_tasks_and_not_larger_ones(spark, tables, monkeypatch, step):
+    monkeypatch.setattr("loadloom.operators.skew.GATHERED_ROWS", 100)
+    assert step(Inputs(spark, tables)).rdd.getNumPartitions() == REGIONS * STEPS // 100
