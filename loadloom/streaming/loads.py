@@ -35,7 +35,7 @@ class SeasonalProfile(StreamJob):
         # Stored by week of the year, the loads of one slot lie together across all years.
         week = calendar_fields("date_utc")["iso_week"]
         self.loads = CurrentRecords(self, "loads", LOAD_KEY, "load_id", period=week)
-        self.profile = self.table("profile", key=["series", *SLOT])
+        self.profile = self.table("profile", key=["series", *SLOT], gather_by=["series", "iso_week"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         changes = self.loads.upsert(batch.select(*LOAD_KEY, "load_id", "load_mw"), number)
@@ -43,10 +43,10 @@ class SeasonalProfile(StreamJob):
             self.loads.around(changes)
             .join(changes.select("period", "series").distinct(), ["period", "series"], "left_semi")
             .withColumns(calendar_fields("date_utc"))
-            .groupBy(*self.profile.key)
+            .groupBy("period", *self.profile.key)
             .agg(F.count("load_mw").alias("n_loads"), F.avg("load_mw").alias("baseline"), F.max("batch").alias("batch"))
         )
-        self.profile.append(slots.where(F.col("batch") == number).drop("batch"), number)
+        self.profile.append(slots.where(F.col("batch") == number).drop("batch", "period"), number)
 
     def result(self) -> DataFrame:
         return self.profile.read().where(F.col("n_loads") > 0)

@@ -14,7 +14,7 @@ from loadloom.operators import holdout, scaling, timeline, versions
 from loadloom.plans import current
 from loadloom.sources import scratch
 from loadloom.sources.inputs import Inputs
-from loadloom.streaming import weather
+from loadloom.streaming import loads, weather
 from tests.support import assert_same_rows, at, logged_events, rows_of, stated_table
 from tests.world import write_tables
 
@@ -119,6 +119,7 @@ def test_training_rows_are_shuffled_once(spark, setting):
     ("kind", "most_kb"),
     [
         (weather.StationStates, 225),
+        (loads.SeasonalProfile, 85),
     ],
 )
 def test_a_later_batch_is_merged_with_little_shuffling(spark, tables, tmp_path, shuffled_kb, kind, most_kb):
