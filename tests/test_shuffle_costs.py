@@ -120,6 +120,7 @@ def test_training_rows_are_shuffled_once(spark, setting):
     [
         (weather.StationStates, 225),
         (loads.SeasonalProfile, 85),
+        (weather.RegionalWindows, 195),
     ],
 )
 def test_a_later_batch_is_merged_with_little_shuffling(spark, tables, tmp_path, shuffled_kb, kind, most_kb):
@@ -141,6 +142,7 @@ def test_a_record_must_beat_the_latest_of_several_stored_versions(spark):
     "step",
     [
         current.current_loads,
+        lambda inputs: all_jobs()["fill_load_gaps"](inputs.spark, inputs.folder),
     ],
 )
 def test_more_loads_make_more_tasks_and_not_larger_ones(spark, tables, monkeypatch, step):
