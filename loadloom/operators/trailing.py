@@ -1,18 +1,19 @@
 """Means over trailing spans of time, without a key or even one span of it having to fit a task.
 
 A value enters a span at its instant and leaves it one span later, so the sum over a span is a running total of entries
-and exits. Those are totalled within blocks that are cut at each key's quantiles, and one row per block carries the rest
-over. The totals are decimals, so a value that has left leaves no rounding error behind, however large it was.
+and exits. A heavy key's are totalled within blocks that are cut at its quantiles, and one row per block carries the
+rest over. The totals are decimals, so a value that has left leaves no rounding error behind, however large it was.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.timestamps import micros
 from loadloom.operators.ordered import EVEN_BLOCK, with_even_blocks
+from loadloom.operators.skew import KeyGroup, per_key_group
 from loadloom.sources.scratch import materialize
 
 _EXACT = "decimal(28, 12)"
@@ -29,25 +30,38 @@ def with_trailing_means(
     """
     if not spans or min(spans.values()) <= timedelta(0):
         raise ValueError(f"need spans that are longer than nothing: {dict(spans)}")
+    return per_key_group(materialize(frame), keys, lambda group: _trailing_means(group, ts, value, spans))
+
+
+def _trailing_means(group: KeyGroup, ts: str, value: str, spans: Mapping[str, timedelta]) -> DataFrame:
+    keys = group.keys.columns
     delays = F.array(*(F.lit(delay).cast("long") for delay in (0, *map(micros, spans.values()))))
-    events = materialize(frame).select("*", F.posexplode(delays).alias("_event", "_delay"))
-    events = with_even_blocks(events.withColumn("_at", F.unix_micros(ts) + F.col("_delay")), keys, "_at")
+    events = group.gather(group.rows).select("*", F.posexplode(delays).alias("_event", "_delay"))
+    events = events.withColumn("_at", F.unix_micros(ts) + F.col("_delay"))
 
     exact, event, changes = F.col(value).try_cast(_EXACT), F.col("_event"), {}
     for own_exit, name in enumerate(spans, start=_ENTRY + 1):
         for total, amount in ((f"_n_{name}", exact.isNotNull().cast("long")), (f"_sum_{name}", F.zeroifnull(exact))):
             changes[total] = F.when(event == _ENTRY, amount).when(event == own_exit, -amount).otherwise(0)
 
-    block = [*keys, EVEN_BLOCK]
-    earlier = Window.partitionBy(*keys).orderBy(EVEN_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    of_blocks = events.groupBy(*block).agg(*(F.sum(change).alias(total) for total, change in changes.items()))
-    carried = (F.zeroifnull(F.sum(total).over(earlier)).alias(f"{total}_before") for total in changes)
-    so_far = Window.partitionBy(*block).orderBy("_at")
-    totalled = events.withColumns({total: F.sum(change).over(so_far) for total, change in changes.items()})
-    rows = totalled.where(event == _ENTRY).join(of_blocks.select(*block, *carried), block)
-
+    rows = _totals_in_blocks(events, keys, changes) if group.heavy else _totals_at_entries(events, keys, changes)
     results = []
     for name in spans:
-        count, amount = (F.col(total) + F.col(f"{total}_before") for total in (f"_n_{name}", f"_sum_{name}"))
+        count, amount = F.col(f"_n_{name}"), F.col(f"_sum_{name}")
         results += [count.alias(f"n_{name}"), F.try_divide(amount.cast("double"), count).alias(f"mean_{name}")]
-    return rows.select(*frame.columns, *results)
+    return rows.select(*group.rows.columns, *results)
+
+
+def _totals_at_entries(events: DataFrame, keys: Sequence[str], changes: Mapping[str, Column]) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy("_at")
+    totalled = events.withColumns({total: F.sum(change).over(so_far) for total, change in changes.items()})
+    return totalled.where(F.col("_event") == _ENTRY)
+
+
+def _totals_in_blocks(events: DataFrame, keys: Sequence[str], changes: Mapping[str, Column]) -> DataFrame:
+    events, block = with_even_blocks(events, keys, "_at"), [*keys, EVEN_BLOCK]
+    earlier = Window.partitionBy(*keys).orderBy(EVEN_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    of_blocks = events.groupBy(*block).agg(*(F.sum(change).alias(total) for total, change in changes.items()))
+    carried = (F.zeroifnull(F.sum(total).over(earlier)).alias(f"{total}_before") for total in changes)
+    rows = _totals_at_entries(events, block, changes).join(of_blocks.select(*block, *carried), block)
+    return rows.withColumns({total: F.col(total) + F.col(f"{total}_before") for total in changes})

@@ -62,6 +62,7 @@ def plan_of(frame: DataFrame) -> str:
         ("regional_weighted_weather", 260),
         ("interpolate_station_grid", 260),
         ("snap_station_readings", 290),
+        ("trailing_temperatures", 100),
     ],
 )
 def test_a_job_gives_its_rows_with_little_shuffling(spark, tables, shuffled_kb, name, most_kb):
