@@ -7,7 +7,7 @@ from loadloom.functions.calendar import SLOT, calendar_fields
 from loadloom.functions.names import is_metro
 from loadloom.models.store import COMPACT, Recipe, model_store
 from loadloom.models.training import Execution
-from loadloom.operators.versions import latest_versions
+from loadloom.operators.versions import latest_in_place
 from loadloom.plans.current import READING_KEY, current_loads
 from loadloom.plans.features.build import FeatureStore, feature_tables, prepare_features
 from loadloom.plans.forecast.predict import FORECAST_FILE, predict_from_features, publish_forecast
@@ -75,7 +75,7 @@ def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(wanted, list(SLOT), "left")
         .selectExpr("series", "loads", "if(loads > 0, instants, 0) AS covered")
     )
-    placed = latest_versions(inputs["weather_obs"].select(*READING_KEY, "obs_id", "nom_reg"), READING_KEY, "obs_id")
+    placed = latest_in_place(inputs["weather_obs"].select(*READING_KEY, "obs_id", "nom_reg"), READING_KEY, "obs_id")
     stations = placed.select("nom_reg", "numer_sta").dropna().distinct().withColumn("reports", F.lit(True))
     metros = inputs["metro_stations"].join(stations, ["nom_reg", "numer_sta"], "left")
 

@@ -63,6 +63,7 @@ def plan_of(frame: DataFrame) -> str:
         ("interpolate_station_grid", 260),
         ("snap_station_readings", 290),
         ("trailing_temperatures", 100),
+        ("series_readiness", 105),
     ],
 )
 def test_a_job_gives_its_rows_with_little_shuffling(spark, tables, shuffled_kb, name, most_kb):
