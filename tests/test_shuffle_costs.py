@@ -145,6 +145,7 @@ def test_a_record_must_beat_the_latest_of_several_stored_versions(spark):
     [
         current.current_loads,
         lambda inputs: all_jobs()["fill_load_gaps"](inputs.spark, inputs.folder),
+        current.series_instants,
     ],
 )
 def test_more_loads_make_more_tasks_and_not_larger_ones(spark, tables, monkeypatch, step):
