@@ -8,7 +8,7 @@ from loadloom.plans.current import current_readings, resolve_reports
 from loadloom.plans.weather.population import join_weights, population_weights
 from loadloom.session import side_by_side
 from loadloom.sources.inputs import Inputs
-from loadloom.sources.scratch import materialize, output_folder
+from loadloom.sources.scratch import materialize, materialize_lookup, output_folder
 from loadloom.sources.table import Table
 
 # The physically possible range of each measure, ends included.
@@ -28,7 +28,9 @@ def ingest_weather_readings(spark: SparkSession, data_dir: str, output_dir: str
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     readings, weights = side_by_side(
-        spark, lambda: resolve_reports(inputs, folder), lambda: materialize(population_weights(inputs))
+        spark,
+        lambda: resolve_reports(inputs, folder),
+        lambda: materialize_lookup(population_weights(inputs).select("coddep", "ratio")),
     )
     identity = ("numer_sta", "date_utc", "obs_id", "code_dep", "nom_reg")
     weighted = join_weights(readings, weights).select(*identity, *inputs.settings.measures, "mois_de_l_annee", "ratio")
