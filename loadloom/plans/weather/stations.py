@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.timestamps import is_on_grid, utc_date
+from loadloom.functions.timestamps import WEEK, is_on_grid, time_block, utc_date
 from loadloom.operators.ordered import BLOCK_ROWS, with_nearest_known
+from loadloom.operators.relational import join_gathered
 from loadloom.operators.skew import join_summary
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.plans.current import known_loads, regional_readings, series_instants, timelines
@@ -79,15 +80,18 @@ def best_stations_per_region(spark: SparkSession, data_dir: str, top: int = 3, m
     The best ones are candidates for standing in for a metro.
     """
     inputs = Inputs(spark, data_dir)
-    readings = regional_readings(inputs).where(F.col("temp_c").isNotNull())
-    loads = known_loads(inputs).selectExpr("series AS nom_reg", "date_utc", "load_mw")
+    week, stretch = time_block("date_utc", WEEK).alias("week"), ["week", "nom_reg"]
+    readings = regional_readings(inputs).where(F.col("temp_c").isNotNull()).select("*", week)
+    loads = known_loads(inputs).select(F.col("series").alias("nom_reg"), "date_utc", "load_mw", week)
+    # A station's rows of one week compress well together, and the weeks still spread a large region out.
+    pairs = join_gathered(readings, loads, stretch, "date_utc", lambda both: both.repartition(*stretch))
     both_vary = (F.min("temp_c") < F.max("temp_c")) & (F.min("load_mw") < F.max("load_mw"))
     spreads = F.when(both_vary, F.stddev_pop("temp_c") * F.stddev_pop("load_mw"))
     # Spark's own `corr` would fail on a station where one side is constant.
     correlation = F.try_divide(F.covar_pop("temp_c", "load_mw"), spreads)
     ranking = Window.partitionBy("nom_reg").orderBy(F.round("correlation", 9), "numer_sta")
     return (
-        readings.join(loads, ["date_utc", "nom_reg"])
+        pairs.where(F.col("load_mw").isNotNull())
         .groupBy("nom_reg", "numer_sta")
         .agg(F.count("*").alias("n_pairs"), correlation.alias("correlation"))
         .where((F.col("n_pairs") >= min_pairs) & F.col("correlation").isNotNull())

@@ -65,6 +65,7 @@ def plan_of(frame: DataFrame) -> str:
         ("trailing_temperatures", 100),
         ("series_readiness", 105),
         ("ingest_weather_readings", 190),
+        ("best_stations_per_region", 154),
     ],
 )
 def test_a_job_gives_its_rows_with_little_shuffling(spark, tables, shuffled_kb, name, most_kb):
