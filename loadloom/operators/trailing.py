@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.timestamps import micros
-from loadloom.operators.ordered import EVEN_BLOCK, with_even_blocks
+from loadloom.operators.ordered import BLOCK_ROWS, EVEN_BLOCK, with_even_blocks
 from loadloom.operators.skew import KeyGroup, per_key_group
 from loadloom.sources.scratch import materialize
 
@@ -30,7 +30,8 @@ def with_trailing_means(
     """
     if not spans or min(spans.values()) <= timedelta(0):
         raise ValueError(f"need spans that are longer than nothing: {dict(spans)}")
-    return per_key_group(materialize(frame), keys, lambda group: _trailing_means(group, ts, value, spans))
+    # A row becomes several events with decimal sums, so a dominant key is worth dividing sooner than usual.
+    return per_key_group(materialize(frame), keys, lambda group: _trailing_means(group, ts, value, spans), BLOCK_ROWS)
 
 
 def _trailing_means(group: KeyGroup, ts: str, value: str, spans: Mapping[str, timedelta]) -> DataFrame:
