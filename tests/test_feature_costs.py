@@ -73,6 +73,7 @@ def shuffled_kb(tasks: list[dict]) -> float:
 @pytest.mark.parametrize(
     ("name", "most_kb"),
     [
+        ("interpolate_station_grid", 250),
     ],
 )
 def test_a_job_does_not_shuffle_its_series_again_once_they_are_gathered(checked_job, name, most_kb):
