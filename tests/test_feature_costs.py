@@ -73,6 +73,7 @@ def shuffled_kb(tasks: list[dict]) -> float:
 @pytest.mark.parametrize(
     ("name", "most_kb"),
     [
+        ("fit_scalers", 350),
         ("zero_filled_regional_features", 320),
         ("interpolate_station_grid", 250),
     ],
