@@ -74,6 +74,7 @@ def shuffled_kb(tasks: list[dict]) -> float:
     ("name", "most_kb"),
     [
         ("fit_scalers", 350),
+        ("build_regional_features", 390),
         ("zero_filled_regional_features", 320),
         ("interpolate_station_grid", 250),
     ],
