@@ -88,3 +88,9 @@ def test_stored_features_are_grouped_by_series_without_a_shuffle(spark, tables,
     assert shuffled_kb(task_metrics(sizes.collect)) == 0
     assert rows_of(sizes) == [(f"Region {n}", STEPS) for n in range(REGIONS)]
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_features_by_type_are_written_where_they_are_computed(spark, tables, tmp_path, task_metrics):
+    inputs = Inputs(spark, tables)
+    tasks = task_metrics(lambda: weather_features_by_type(inputs, inputs["weather_obs"], str(tmp_path)))
+    assert shuffled_kb(tasks) < 290
