@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.calendar import calendar_fields, day_fields
+from loadloom.functions.calendar import SLOT, calendar_fields, day_fields
 from loadloom.operators.baseline import attach_baseline, seasonal_profile
 from loadloom.operators.relational import split_by_time
+from loadloom.operators.skew import gather_keys
 from loadloom.operators.timeline import horizon_rows
 from loadloom.plans.current import known_loads
 from loadloom.plans.forecast.predict import national_forecast, with_levels
 from loadloom.plans.load.baselines import with_out_of_year_residuals
 from loadloom.sources.inputs import Inputs
-from loadloom.sources.scratch import materialize, output_folder
+from loadloom.sources.scratch import materialize, materialize_lookup, materialize_measuring, output_folder
 from loadloom.sources.table import Table
 
 BAND = (0.05, 0.95)
@@ -21,9 +22,13 @@ BAND = (0.05, 0.95)
 
 def _horizon_baselines(inputs: Inputs) -> DataFrame:
     """The `baseline` of every series at every instant of the horizon, with its calendar fields."""
-    rows = horizon_rows(inputs["load_history"].select("series").distinct(), inputs["forecast_horizon"], "date_utc")
-    profile = seasonal_profile(known_loads(inputs), ["series"], "load_mw")
-    return attach_baseline(rows.withColumns(calendar_fields("date_utc")), profile, ["series"])
+    horizon, fields = inputs["forecast_horizon"], calendar_fields("date_utc")
+    series, [n_series] = materialize_measuring(inputs["load_history"].select("series").distinct(), F.count("*"))
+    rows, n_rows = horizon_rows(series, horizon, "date_utc").withColumns(fields), (n_series or 0) * horizon.count()
+    # Without the slots that nothing looks up, the profile has no more rows than the horizons.
+    slots = materialize_lookup(horizon.withColumns(fields).select(*SLOT).distinct())
+    profile = seasonal_profile(known_loads(inputs), ["series"], "load_mw").join(slots, list(SLOT), "left_semi")
+    return attach_baseline(*(gather_keys(side, [*SLOT, "series"], n_rows) for side in (rows, profile)), ["series"])
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
