@@ -95,3 +95,32 @@ def test_features_by_type_are_written_where_they_are_computed(spark, tables, tmp
     inputs = Inputs(spark, tables)
     tasks = task_metrics(lambda: weather_features_by_type(inputs, inputs["weather_obs"], str(tmp_path)))
     assert shuffled_kb(tasks) < 290
+
+
+def test_feature_files_are_written_without_shuffling_their_text(spark, tables, tmp_path, task_metrics):
+    features = build_features(Inputs(spark, tables))
+    tasks = task_metrics(lambda: write_feature_folder(features, str(tmp_path / "csv")))
+    texts = (file.read_text() for file in tmp_path.glob("csv/*.csv"))
+    indexes = [[line.partition(",")[0] for line in text.splitlines()] for text in texts]
+    assert indexes == [["", *map(str, range(STEPS + HORIZON))]] * (REGIONS + 1)
+    assert shuffled_kb(tasks) < 100
+
+
+def test_only_the_lines_of_repeated_instants_are_shuffled_as_text(spark, tmp_path, task_metrics):
+    rng, found = random.Random(1), []
+    cells = [(step, ",".join(str(rng.random()) for _ in range(4))) for step in range(STEPS)] + [(7, "1,1,1,9")] * 2
+    lines = (f"0,{at('2021-01-01', step):%Y-%m-%d %H:%M:%S},{values}\n" for step, values in cells)
+    (tmp_path / "north.csv").write_text(",date,a,b,c,residual\n" + "".join(lines))
+    files = SeriesFolder(spark, str(tmp_path))
+    tasks = task_metrics(lambda: found.extend(from_folder._numbers(files.records(), from_folder._layout(files))))
+    ranked = found[0].where("repeat IS NOT NULL OR residual = 9").selectExpr("repeat", "different", "residual = 9")
+    assert rows_of(ranked) == [(None, False, True), (1, False, True), (2, True, False)]
+    assert found[0].count() == len(cells)
+    assert shuffled_kb(tasks) < 30
+
+
+@pytest.mark.parametrize("limit", ["TASK_ROWS", "WHOLE_BLOCKS"])
+def test_series_too_long_or_too_large_for_a_task_get_the_same_files(spark, tables, monkeypatch, limit):
+    monkeypatch.setattr(f"loadloom.plans.weather.panel.{limit}", 0.25)
+    name = "prepare_feature_folder"
+    assert_same_rows(all_jobs()[name](spark, tables), stated_table(name, tables))
