@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.calendar import SLOT, calendar_fields, season_flag
 from loadloom.functions.numeric import CONSTANT_SPREAD
 from loadloom.models.robust_line import fit_robust_lines
-from loadloom.plans.weather.panel import regional_weather
+from loadloom.plans.weather.panel import Step, regional_weather
 from loadloom.sources.inputs import Inputs
 
 HEATING_THRESHOLDS = tuple(half_degrees / 2 for half_degrees in range(20, 41))
@@ -16,10 +16,13 @@ THRESHOLD_MARGIN = 0.001
 RMSE_TIE_MW = 1e-6
 
 
-def temperature_load_pairs(inputs: Inputs) -> DataFrame:
-    """Each region's mean temperature and its load, at the instants that have both."""
-    rows = regional_weather(inputs.measuring("temp_c"), renormalize=True, targets=["load_mw"])
-    return rows.select("nom_reg", "date_utc", "temp_c", "load_mw").dropna()
+def temperature_load_pairs(inputs: Inputs, then: Step = lambda pairs: pairs) -> DataFrame:
+    """Each region's mean temperature and its load at the instants that have both, and `then` a step per region."""
+
+    def paired(rows: DataFrame) -> DataFrame:
+        return then(rows.select("nom_reg", "date_utc", "temp_c", "load_mw").dropna())
+
+    return regional_weather(inputs.measuring("temp_c"), renormalize=True, targets=["load_mw"], then=paired)
 
 
 def robust_temperature_slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +104,15 @@ def weather_normalized_load(spark: SparkSession, data_dir: str, threshold_c: flo
     Load and degrees below the threshold are both taken as departures from their slot's mean over the
     years. Regressing one on the other gives `mw_per_degree` free of season and time of day.
     """
-    pairs = temperature_load_pairs(Inputs(spark, data_dir)).withColumns(calendar_fields("date_utc"))
     slot, region = Window.partitionBy(*SLOT, "nom_reg"), Window.partitionBy("nom_reg")
     values = {"cold": F.greatest(threshold_c - F.col("temp_c"), F.lit(0.0)), "load": F.col("load_mw")}
+
+    def with_departures(pairs: DataFrame) -> DataFrame:
+        departures = {f"extra_{name}": value - F.avg(value).over(slot) for name, value in values.items()}
+        return pairs.withColumns(calendar_fields("date_utc")).withColumns(departures)
+
     years = (
-        pairs.withColumns({f"extra_{name}": value - F.avg(value).over(slot) for name, value in values.items()})
+        temperature_load_pairs(Inputs(spark, data_dir), with_departures)
         .groupBy("nom_reg", "utc_year")
         .agg(
             F.count("*").alias("n_pairs"),

@@ -77,6 +77,7 @@ def shuffled_kb(tasks: list[dict]) -> float:
         ("build_regional_features", 390),
         ("zero_filled_regional_features", 320),
         ("interpolate_station_grid", 250),
+        ("weather_normalized_load", 270),
         ("baseline_forecast", 165),
     ],
 )
