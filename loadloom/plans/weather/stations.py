@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.timestamps import WEEK, is_on_grid, time_block, utc_date
-from loadloom.operators.ordered import BLOCK_ROWS, with_nearest_known
+from loadloom.operators.bloom import BloomFilter
 from loadloom.operators.relational import join_gathered
-from loadloom.operators.skew import join_summary
+from loadloom.operators.skew import KeyGroup, gather_keys, join_summary, per_key_group
 from loadloom.operators.timeline import align_observations, attach_target
 from loadloom.plans.current import known_loads, regional_readings, series_instants, timelines
 from loadloom.plans.weather.panel import series_in_scope
@@ -28,17 +28,27 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         regional_readings(inputs).selectExpr("nom_reg AS series", "numer_sta", "date_utc", "temp_c"),
         timelines(inputs, only=series_in_scope(inputs, "regions")),
     )
-    heard = align_observations(readings.where(F.col("temp_c").isNotNull()), timeline, ["series"], "date_utc")
+    n_rows = readings.count() + timeline.count()
+
+    def join_sides(rows: DataFrame, at: str) -> list[DataFrame]:
+        return [gather_keys(side, [at, "series"], n_rows) for side in (rows, timeline)]
+
+    def with_previous(tracks: KeyGroup) -> DataFrame:
+        return tracks.with_nearest_known(tracks.gather(tracks.rows), "pos", ["pos"])
+
+    known, instants = readings.where(F.col("temp_c").isNotNull()), BloomFilter(timeline, "date_utc")
+    heard = align_observations(*join_sides(known, "date_utc"), ["series"], "date_utc", instants=instants)
     # A mark just past the end of each track closes its last gap.
     past_end = timeline.where(F.col("pos") == 1).selectExpr("series", "length + 1 AS pos")
     marks = heard.select(*track, "pos").unionByName(readings.select(*track).distinct().join(past_end, "series"))
     gaps = (
-        with_nearest_known(marks, track, "pos", F.floor(F.col("pos") / BLOCK_ROWS), ["pos"])
+        per_key_group(materialize(marks), track, with_previous)
         .selectExpr(*track, "coalesce(pos_before, 0) + 1 AS first_pos", "pos - 1 AS last_pos")
         .withColumn("n_rows", F.col("last_pos") - F.col("first_pos") + 1)
         .where(F.col("n_rows") > inputs.settings.fill_limit)
     )
-    ends = attach_target(gaps.withColumn("pos", F.explode(F.array("first_pos", "last_pos"))), timeline, ["series"])
+    bounds = gaps.withColumn("pos", F.explode(F.array("first_pos", "last_pos")))
+    ends = attach_target(*join_sides(bounds, "pos"), ["series"])
     leading, trailing = F.col("first_pos") == 1, F.col("last_pos") == F.col("length")
     kind = F.when(leading & trailing, "whole").when(leading, "leading").when(trailing, "trailing")
     return (

@@ -125,3 +125,9 @@ def test_series_too_long_or_too_large_for_a_task_get_the_same_files(spark, table
     monkeypatch.setattr(f"loadloom.plans.weather.panel.{limit}", 0.25)
     name = "prepare_feature_folder"
     assert_same_rows(all_jobs()[name](spark, tables), stated_table(name, tables))
+
+
+def test_outages_are_found_in_tasks_that_are_counted_from_the_rows(checked_job, monkeypatch):
+    monkeypatch.setattr("loadloom.operators.skew.GATHERED_ROWS", 500)
+    tasks = checked_job("station_outages")
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < REGIONS * (STEPS + HORIZON)
