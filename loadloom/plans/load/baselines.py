@@ -44,12 +44,16 @@ def zero_filled_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     target; it serves to compare with results that were produced that way.
     """
     inputs = Inputs(spark, data_dir)
-    # Only the weights matter here, so any one measure will do.
-    rows = regional_weather(inputs.measuring(inputs.settings.measures[0]), renormalize=False, targets=["load_mw"])
     weighted = fill_missing(F.col("load_mw") * F.col("weight_sum"), F.lit(0.0))
-    rows = rows.withColumns({"weighted_load": weighted, **calendar_fields("date_utc")})
-    targets = with_baseline(rows, ["nom_reg"], "weighted_load")
-    return targets.select("nom_reg", "date_utc", "weighted_load", "baseline", "residual")
+
+    def with_targets(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"weighted_load": weighted, **calendar_fields("date_utc")})
+        targets = with_baseline(rows, ["nom_reg"], "weighted_load")
+        return targets.select("nom_reg", "date_utc", "weighted_load", "baseline", "residual")
+
+    # Only the weights matter here, so any one measure will do.
+    narrowed = inputs.measuring(inputs.settings.measures[0])
+    return regional_weather(narrowed, renormalize=False, targets=["load_mw"], then=with_targets)
 
 
 def with_out_of_year_residuals(loads: DataFrame) -> DataFrame:

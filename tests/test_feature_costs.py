@@ -78,6 +78,7 @@ def shuffled_kb(tasks: list[dict]) -> float:
         ("zero_filled_regional_features", 320),
         ("interpolate_station_grid", 250),
         ("weather_normalized_load", 270),
+        ("zero_filled_baseline", 270),
         ("baseline_forecast", 165),
     ],
 )
