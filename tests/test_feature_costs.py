@@ -128,6 +128,14 @@ def test_series_too_long_or_too_large_for_a_task_get_the_same_files(spark, table
     assert_same_rows(all_jobs()[name](spark, tables), stated_table(name, tables))
 
 
+def test_metros_store_only_their_stations_but_judge_measures_by_the_whole_region(spark, tables):
+    inputs = Inputs(spark, tables)
+    reports = inputs["weather_obs"].selectExpr("* EXCEPT (wind_ms)", "if(numer_sta = '0', wind_ms, NULL) AS wind_ms")
+    panel = Panel.build(inputs.replacing(weather_obs=reports), "metros")
+    assert set(panel.manifest.first().measures) == set(Settings().measures) - {"wind_ms"}
+    assert set(rows_of(panel.readings, "numer_sta")) == {("0",)}
+
+
 def test_outages_are_found_in_tasks_that_are_counted_from_the_rows(checked_job, monkeypatch):
     monkeypatch.setattr("loadloom.operators.skew.GATHERED_ROWS", 500)
     tasks = checked_job("station_outages")
