@@ -56,10 +56,12 @@ def approx_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("series", "utc_hour")
         .agg(F.count("residual").alias("n_errors"), F.percentile_approx("residual", BAND, 1000).alias("band"))
     )
+    hour = ["series", "utc_hour"]
+    forecasts = _horizon_baselines(inputs).where(F.col("baseline").isNotNull()).select(*hour, "date_utc", "baseline")
+    forecasts, [n_rows] = materialize_measuring(forecasts, F.count("*"))
     return (
-        _horizon_baselines(inputs)
-        .where(F.col("baseline").isNotNull())
-        .join(errors, ["series", "utc_hour"])
+        gather_keys(forecasts, hour, n_rows or 0)
+        .join(gather_keys(errors, hour, n_rows or 0), hour)
         .withColumns({"lower_mw": F.expr("baseline + band[0]"), "upper_mw": F.expr("baseline + band[1]")})
         .select("series", "date_utc", "baseline", "n_errors", "lower_mw", "upper_mw")
     )

@@ -140,3 +140,8 @@ def test_outages_are_found_in_tasks_that_are_counted_from_the_rows(checked_job,
     monkeypatch.setattr("loadloom.operators.skew.GATHERED_ROWS", 500)
     tasks = checked_job("station_outages")
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < REGIONS * (STEPS + HORIZON)
+
+
+def test_forecasts_meet_their_bands_in_tasks_that_are_counted_from_the_rows(spark, tables, monkeypatch):
+    monkeypatch.setattr("loadloom.operators.skew.GATHERED_ROWS", HORIZON)
+    assert all_jobs()["approx_forecast_bands"](spark, tables).rdd.getNumPartitions() == REGIONS + 1
