@@ -145,3 +145,11 @@ def test_outages_are_found_in_tasks_that_are_counted_from_the_rows(checked_job,
 def test_forecasts_meet_their_bands_in_tasks_that_are_counted_from_the_rows(spark, tables, monkeypatch):
     monkeypatch.setattr("loadloom.operators.skew.GATHERED_ROWS", HORIZON)
     assert all_jobs()["approx_forecast_bands"](spark, tables).rdd.getNumPartitions() == REGIONS + 1
+
+
+def test_a_dataset_without_horizon_stores_its_history_and_nothing_else(spark, awkward):
+    data = Dataset.build(Inputs(spark, awkward), horizon=False)
+    matrix = stated_table("feature_matrix", awkward)
+    history = matrix.filter(matrix["is_history"]).select(["series", "date_utc"])
+    for rows in (data.history, data.features.rows):
+        assert_same_rows(rows.select("series", "date_utc"), history)
