@@ -17,7 +17,7 @@ from loadloom.settings import Settings
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.series_csv import SeriesFolder
 from tests.support import assert_same_rows, at, logged_events, rows_of, stated_table
-from tests.world import write_tables
+from tests.world import random_network, write_tables
 
 STEPS, HORIZON, REGIONS, STATIONS = 1500, 40, 4, 8
 
@@ -32,6 +32,8 @@ def tables(tmp_path_factory) -> str:
         reports.append({"obs_id": len(reports), "date_utc": at("2021-01-01", step), **site, **values})
     metered = enumerate(product([*(f"Region {n}" for n in range(REGIONS)), "Métropole 0"], range(STEPS)))
     flags = {f"vacances_zone_{zone}": zone == "a" for zone in "abc"}
+    layers = random_network(random.Random(2), [2, 4, 1])
+    model = {"saved_at": at("2021-12-01"), "feature_names": ["temp_c", "baseline"], "layers": layers}
     rows = {
         "weather_obs": reports,
         "load_history": [(n, series, rng.randrange(999), at("2021-01-01", step)) for n, (series, step) in metered],
@@ -40,6 +42,7 @@ def tables(tmp_path_factory) -> str:
         "metro_stations": [("Métropole 0", "Region 0", "0")],
         "school_holidays": [{"date_day": at("2021-01-01", 48 * day).date(), **flags} for day in range(400)],
         "forecast_horizon": [(at("2022-01-10", step),) for step in range(HORIZON)],
+        "saved_models": [{"series": f"Region {n}", **model} for n in range(REGIONS)],
     }
     return write_tables(tmp_path_factory.mktemp("tables"), rows)
 
@@ -70,6 +73,10 @@ def shuffled_kb(tasks: list[dict]) -> float:
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) / 1000
 
 
+def shuffled_rows(tasks: list[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 @pytest.mark.parametrize(
     ("name", "most_kb"),
     [
@@ -153,3 +160,10 @@ def test_a_dataset_without_horizon_stores_its_history_and_nothing_else(spark, aw
     history = matrix.filter(matrix["is_history"]).select(["series", "date_utc"])
     for rows in (data.history, data.features.rows):
         assert_same_rows(rows.select("series", "date_utc"), history)
+
+
+def test_models_come_to_the_stored_history_even_if_the_session_has_more_partitions(spark, tables, task_metrics, setting):
+    setting("spark.sql.shuffle.partitions", "16")
+    name = "saved_model_feature_reliance"
+    reliance = all_jobs()[name](spark, tables)
+    assert shuffled_rows(task_metrics(lambda: assert_same_rows(reliance, stated_table(name, tables)))) < STEPS
