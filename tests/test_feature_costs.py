@@ -167,3 +167,10 @@ def test_models_come_to_the_stored_history_even_if_the_session_has_more_partitio
     name = "saved_model_feature_reliance"
     reliance = all_jobs()[name](spark, tables)
     assert shuffled_rows(task_metrics(lambda: assert_same_rows(reliance, stated_table(name, tables)))) < STEPS
+
+
+def test_the_grid_of_a_divided_region_is_not_shuffled_to_be_dated(spark, tables, task_metrics, monkeypatch):
+    monkeypatch.setattr("loadloom.plans.weather.panel.WHOLE_BLOCKS", 0)
+    name = "interpolate_station_grid"
+    grid = all_jobs()[name](spark, tables)
+    assert shuffled_rows(task_metrics(lambda: assert_same_rows(grid, stated_table(name, tables)))) < STATIONS * STEPS
