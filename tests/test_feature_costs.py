@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 
 from loadloom.jobs import all_jobs
+from loadloom.operators import timeline
 from loadloom.plans.features.build import build_features
 from loadloom.plans.features.by_type import weather_features_by_type
 from loadloom.plans.features.dataset import Dataset
@@ -174,3 +175,18 @@ def test_the_grid_of_a_divided_region_is_not_shuffled_to_be_dated(spark, tables,
     name = "interpolate_station_grid"
     grid = all_jobs()[name](spark, tables)
     assert shuffled_rows(task_metrics(lambda: assert_same_rows(grid, stated_table(name, tables)))) < STATIONS * STEPS
+
+
+def test_instants_come_out_of_a_compact_shuffle_to_the_microsecond(spark):
+    rows = spark.range(-50, 50).selectExpr("id", "timestamp_micros(nullif(id, 7) * 987654321012345) AS ts")
+    assert_same_rows(timeline.gather_timed(rows, "ts", lambda part: part.repartition(3, "id")), rows)
+
+
+def test_instants_take_less_room_in_a_compact_shuffle(spark, task_metrics):
+    def gather(part):
+        return part.repartition(2, "key")
+
+    rows = spark.range(STEPS, numPartitions=1).selectExpr("id div 500 AS key", "timestamp_seconds(id * 10800) AS ts")
+    tasks = task_metrics(lambda: [each.toArrow() for each in (gather(rows), timeline.gather_timed(rows, "ts", gather))])
+    plain, compact = filter(None, (shuffled_kb([task]) for task in tasks))
+    assert compact < 0.8 * plain
