@@ -8,6 +8,7 @@ import pytest
 
 from loadloom.jobs import all_jobs
 from loadloom.operators import timeline
+from loadloom.plans import current
 from loadloom.plans.features.build import build_features
 from loadloom.plans.features.by_type import weather_features_by_type
 from loadloom.plans.features.dataset import Dataset
@@ -190,3 +191,7 @@ def test_instants_take_less_room_in_a_compact_shuffle(spark, task_metrics):
     tasks = task_metrics(lambda: [each.toArrow() for each in (gather(rows), timeline.gather_timed(rows, "ts", gather))])
     plain, compact = filter(None, (shuffled_kb([task]) for task in tasks))
     assert compact < 0.8 * plain
+
+
+def test_loads_are_compact_on_the_way_to_their_timelines(spark, tables, task_metrics):
+    assert shuffled_kb(task_metrics(current.timelines(Inputs(spark, tables), "residual").toArrow)) < 110
