@@ -16,6 +16,7 @@ from loadloom.plans.features.handoff import write_feature_folder
 from loadloom.plans.forecast import from_folder
 from loadloom.plans.weather.panel import Panel
 from loadloom.settings import Settings
+from loadloom.sources.forecast_csv import scan_forecast_csv
 from loadloom.sources.inputs import Inputs
 from loadloom.sources.series_csv import SeriesFolder
 from tests.support import assert_same_rows, at, logged_events, rows_of, stated_table
@@ -195,3 +196,13 @@ def test_instants_take_less_room_in_a_compact_shuffle(spark, task_metrics):
 
 def test_loads_are_compact_on_the_way_to_their_timelines(spark, tables, task_metrics):
     assert shuffled_kb(task_metrics(current.timelines(Inputs(spark, tables), "residual").toArrow)) < 110
+
+
+def test_the_cells_of_a_forecast_file_are_not_shuffled_to_meet_their_lines(spark, tmp_path, task_metrics):
+    titles = ["row_no", "date_text", "remark", *(f"pred_{n}" for n in range(10))]
+    lines = [titles, *([line, "soon", "", *range(line, line + 10)] for line in range(HORIZON))]
+    (tmp_path / "forecast.csv").write_text("".join(",".join(map(str, line)) + "\n" for line in lines))
+    cells = scan_forecast_csv(spark, str(tmp_path / "forecast.csv"))
+    assert shuffled_kb(task_metrics(cells.toArrow)) == 0
+    expected = [(line, f"pred_{n}", line + n) for line, n in product(range(HORIZON), range(10))]
+    assert rows_of(cells, "row_no", "column_name", "forecast_mw") == expected
