@@ -5,9 +5,10 @@ from collections.abc import Callable
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadloom.jobs import all_jobs
-from loadloom.operators import timeline
+from loadloom.operators import timeline, versions
 from loadloom.plans import current
 from loadloom.plans.features.build import build_features
 from loadloom.plans.features.by_type import weather_features_by_type
@@ -206,3 +207,18 @@ def test_the_cells_of_a_forecast_file_are_not_shuffled_to_meet_their_lines(spark
     assert shuffled_kb(task_metrics(cells.toArrow)) == 0
     expected = [(line, f"pred_{n}", line + n) for line, n in product(range(HORIZON), range(10))]
     assert rows_of(cells, "row_no", "column_name", "forecast_mw") == expected
+
+
+def test_repeated_reports_are_found_without_shuffling_a_row_per_report(spark, tables, task_metrics):
+    inputs = Inputs(spark, tables)
+    tasks = task_metrics(lambda: current.current_readings(inputs).toArrow())
+    assert shuffled_rows(tasks) < inputs["weather_obs"].count() / 10
+
+
+@pytest.mark.parametrize("step_us", [1, 600_000_000, 3_600_000_000, 3_600_000_001])
+def test_any_number_of_versions_is_resolved_at_any_instant(spark, step_us):
+    instant = f"timestamp_micros(nullif(id div 2, 25) * {step_us}) AS ts"
+    latest = spark.range(-900, 900).where("id != -1").selectExpr("id", instant, "nullif(pmod(id, 2), 0) AS owner")
+    ages = F.expr("explode(sequence(0, if(id % 51 = 0, pmod(id div 51, 6), 0)))")
+    records = latest.withColumn("age", ages).withColumn("id", F.expr("id - age"))
+    assert_same_rows(versions.latest_in_place(records, ["ts", "owner"], "id").drop("age"), latest)
