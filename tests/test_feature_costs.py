@@ -81,6 +81,10 @@ def shuffled_rows(tasks: list[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def written_rows(tasks: list[dict]) -> int:
+    return sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 @pytest.mark.parametrize(
     ("name", "most_kb"),
     [
@@ -222,3 +226,7 @@ def test_any_number_of_versions_is_resolved_at_any_instant(spark, step_us):
     ages = F.expr("explode(sequence(0, if(id % 51 = 0, pmod(id div 51, 6), 0)))")
     records = latest.withColumn("age", ages).withColumn("id", F.expr("id - age"))
     assert_same_rows(versions.latest_in_place(records, ["ts", "owner"], "id").drop("age"), latest)
+
+
+def test_scenarios_store_no_features_of_the_history(checked_job):
+    assert written_rows(checked_job("temperature_scenarios")) < 2 * (REGIONS + 1) * STEPS
