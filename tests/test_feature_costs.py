@@ -230,3 +230,10 @@ def test_any_number_of_versions_is_resolved_at_any_instant(spark, step_us):
 
 def test_scenarios_store_no_features_of_the_history(checked_job):
     assert written_rows(checked_job("temperature_scenarios")) < 2 * (REGIONS + 1) * STEPS
+
+
+def test_the_pooled_model_draws_its_holdout_where_the_history_is_stored(spark, tables, task_metrics):
+    found = []
+    tasks = task_metrics(lambda: found.extend(all_jobs()["train_pooled_model"](spark, tables).collect()))
+    assert [row.n_holdout for row in found] == [STEPS // 5] * REGIONS
+    assert shuffled_rows(tasks) < 3 * REGIONS * STEPS
