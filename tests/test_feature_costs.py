@@ -237,3 +237,7 @@ def test_the_pooled_model_draws_its_holdout_where_the_history_is_stored(spark, t
     tasks = task_metrics(lambda: found.extend(all_jobs()["train_pooled_model"](spark, tables).collect()))
     assert [row.n_holdout for row in found] == [STEPS // 5] * REGIONS
     assert shuffled_rows(tasks) < 3 * REGIONS * STEPS
+
+
+def test_a_forecast_from_saved_models_stores_no_features_of_the_history(checked_job):
+    assert written_rows(checked_job("predict_from_saved_models")) < 2 * (REGIONS + 1) * STEPS
