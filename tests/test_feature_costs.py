@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.jobs import all_jobs
+from loadloom.models.store import Recipe
 from loadloom.operators import timeline, versions
 from loadloom.plans import current
-from loadloom.plans.features.build import build_features
+from loadloom.plans.features.build import build_features, prepare_features
 from loadloom.plans.features.by_type import weather_features_by_type
 from loadloom.plans.features.dataset import Dataset
 from loadloom.plans.features.handoff import write_feature_folder
 from loadloom.plans.forecast import from_folder
+from loadloom.plans.training.networks import train_from_features
 from loadloom.plans.weather.panel import Panel
 from loadloom.settings import Settings
 from loadloom.sources.forecast_csv import scan_forecast_csv
@@ -241,3 +243,19 @@ def test_the_pooled_model_draws_its_holdout_where_the_history_is_stored(spark, t
 
 def test_a_forecast_from_saved_models_stores_no_features_of_the_history(checked_job):
     assert written_rows(checked_job("predict_from_saved_models")) < 2 * (REGIONS + 1) * STEPS
+
+
+def test_prepared_features_train_the_same_models_without_being_shuffled(spark, tables, tmp_path, task_metrics):
+    folder, models = str(tmp_path / "l'été 100%"), []
+    store = prepare_features(Inputs(spark, tables), folder)
+
+    def train() -> None:
+        models.append(train_from_features(store, folder, Recipe(hidden=(4,), epochs=2)))
+
+    assert shuffled_rows(task_metrics(train)) < STEPS
+    store.rows.append(store.rows.read().where("series = 'Region 0'"))
+    assert store.read().buckets == 0
+    train()
+    in_place, dealt = (rows_of(each, "series", "layers") for each in models)
+    assert in_place == dealt and len(dealt) == REGIONS
+    assert_same_rows(*(each.select("series", "n_holdout", "holdout_mse") for each in models))
