@@ -8,7 +8,7 @@ from loadloom.operators.baseline import seasonal_profile
 from loadloom.operators.relational import split_by_time
 from loadloom.plans.current import LOAD_KEY
 from loadloom.plans.features.build import feature_tables, features_of
-from loadloom.plans.features.dataset import Dataset
+from loadloom.plans.features.dataset import scalers_and_horizon
 from loadloom.plans.forecast.predict import forecast_rows, national_forecast, with_levels
 from loadloom.plans.training.saved import usable_models
 from loadloom.plans.weather.panel import Panel
@@ -30,8 +30,9 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str, output_dir: str |
     """
     inputs = Inputs(spark, data_dir).check("saved_models", *feature_tables())
     panel = Panel.build(inputs, "all", ["load_mw", "baseline", TARGET])
-    data = Dataset.of(features_of(panel, inputs).materialized())
-    modelled = forecast_rows(data.horizon, usable_models(inputs["saved_models"], data.scalers))
+    features = features_of(panel, inputs)
+    scalers, to_score = scalers_and_horizon(features)
+    modelled = forecast_rows(to_score, features.gather(usable_models(inputs["saved_models"], scalers)))
 
     timeline = panel.timeline.withColumns(calendar_fields("date_utc"))
     history, horizon = split_by_time(timeline, "date_utc", inputs.settings.cutoff)

@@ -259,3 +259,7 @@ def test_prepared_features_train_the_same_models_without_being_shuffled(spark, t
     in_place, dealt = (rows_of(each, "series", "layers") for each in models)
     assert in_place == dealt and len(dealt) == REGIONS
     assert_same_rows(*(each.select("series", "n_holdout", "holdout_mse") for each in models))
+
+
+def test_a_fallback_forecast_stores_no_features_of_the_history(checked_job):
+    assert written_rows(checked_job("forecast_with_fallback")) < 2 * (REGIONS + 1) * STEPS
