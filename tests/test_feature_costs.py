@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadloom.jobs import all_jobs
 from loadloom.models.store import Recipe
-from loadloom.operators import timeline, versions
+from loadloom.operators import holdout, timeline, versions
 from loadloom.plans import current
 from loadloom.plans.features.build import build_features, prepare_features
 from loadloom.plans.features.by_type import weather_features_by_type
@@ -263,3 +263,11 @@ def test_prepared_features_train_the_same_models_without_being_shuffled(spark, t
 
 def test_a_fallback_forecast_stores_no_features_of_the_history(checked_job):
     assert written_rows(checked_job("forecast_with_fallback")) < 2 * (REGIONS + 1) * STEPS
+
+
+def test_a_holdout_drawn_in_buckets_is_the_same_and_shuffles_no_history(spark, tables, task_metrics):
+    found = []
+    tasks = task_metrics(lambda: found.append(all_jobs()["holdout_split"](spark, tables)))
+    assert shuffled_rows(tasks) < 3 * REGIONS * STEPS
+    assert found[0].count() == REGIONS * STEPS
+    assert_same_rows(found[0], holdout.split_holdout(found[0].select("series", "date_utc"), ["series"], "date_utc"))
