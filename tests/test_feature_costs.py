@@ -271,3 +271,8 @@ def test_a_holdout_drawn_in_buckets_is_the_same_and_shuffles_no_history(spark, t
     assert shuffled_rows(tasks) < 3 * REGIONS * STEPS
     assert found[0].count() == REGIONS * STEPS
     assert_same_rows(found[0], holdout.split_holdout(found[0].select("series", "date_utc"), ["series"], "date_utc"))
+
+
+def test_regional_weather_stores_no_copy_of_the_readings(checked_job):
+    timelines, readings = REGIONS * (STEPS + HORIZON), STATIONS * STEPS // 6
+    assert written_rows(checked_job("regional_weather_renormalized")) < timelines + readings / 10
