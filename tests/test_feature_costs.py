@@ -276,3 +276,9 @@ def test_a_holdout_drawn_in_buckets_is_the_same_and_shuffles_no_history(spark, t
 def test_regional_weather_stores_no_copy_of_the_readings(checked_job):
     timelines, readings = REGIONS * (STEPS + HORIZON), STATIONS * STEPS // 6
     assert written_rows(checked_job("regional_weather_renormalized")) < timelines + readings / 10
+
+
+def test_the_readings_of_a_divided_region_are_shuffled_once(spark, tables, task_metrics, monkeypatch):
+    monkeypatch.setattr("loadloom.plans.weather.panel.WHOLE_BLOCKS", 0)
+    grid = Panel.build(Inputs(spark, tables).measuring("temp_c"), "regions").station_grid()
+    assert shuffled_rows(task_metrics(grid.toArrow)) < 1.1 * STATIONS * STEPS / 6
