@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.skew import TASK_ROWS
-from loadloom.sources.scratch import materialize
+from loadloom.sources.scratch import materialize, materialize_bucketed, materialize_lookup
 
 _GOLDEN = (np.sqrt(5) - 1) / 2
 _SEARCH_STEPS = 75
@@ -81,20 +81,29 @@ def _refine(points: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def fit_robust_lines(
-    frame: DataFrame, key: str, x: str, y: str, min_points: int, min_span: float, task_points: int = TASK_ROWS
+    frame: DataFrame,
+    key: str,
+    x: str,
+    y: str,
+    min_points: int,
+    min_span: float,
+    task_points: int = TASK_ROWS,
+    tasks: int = 0,
 ) -> DataFrame:
     """Per key, the `intercept` and `slope` that minimize `mae`, the mean absolute error over its `n` points.
 
-    Keys with fewer than `min_points`, or whose x spans no more than `min_span`, have no line.
+    Keys with fewer than `min_points`, or whose x spans no more than `min_span`, have no line. If the frame is gathered
+    by key in some `tasks`, the points are stored and fitted without another shuffle.
     """
-    points = materialize(frame.select(F.col(key).alias("key"), F.col(x).alias("x"), F.col(y).alias("y")))
+    points = frame.select(F.col(key).alias("key"), F.col(x).alias("x"), F.col(y).alias("y"))
+    points = materialize_bucketed(points, ["key"], tasks)[1] if tasks else materialize(points)
     level = F.struct(F.avg("y").alias("intercept"), F.lit(0.0).alias("slope"))
     keys = materialize(
         points.groupBy("key")
         .agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"), F.array(level).alias("trials"))
         .where((F.col("n") >= min_points) & (F.col("high") - F.col("low") > min_span))
     )
-    small = keys.where(F.col("n") <= task_points).select("key", "n")
+    small = materialize_lookup(keys.where(F.col("n") <= task_points).select("key", "n"))
     lines = small.join(_fit_points(points.join(small, "key", "left_semi").withColumn("weight", F.lit(1))), "key")
 
     searches = keys.where(F.col("n") > task_points)

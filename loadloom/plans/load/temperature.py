@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.calendar import SLOT, calendar_fields, season_flag
 from loadloom.functions.numeric import CONSTANT_SPREAD
 from loadloom.models.robust_line import fit_robust_lines
-from loadloom.plans.weather.panel import Step, regional_weather
+from loadloom.plans.weather.panel import Step, gathered_regional_weather
 from loadloom.sources.inputs import Inputs
 
 HEATING_THRESHOLDS = tuple(half_degrees / 2 for half_degrees in range(20, 41))
@@ -16,20 +16,23 @@ THRESHOLD_MARGIN = 0.001
 RMSE_TIE_MW = 1e-6
 
 
-def temperature_load_pairs(inputs: Inputs, then: Step = lambda pairs: pairs) -> DataFrame:
-    """Each region's mean temperature and its load at the instants that have both, and `then` a step per region."""
+def temperature_load_pairs(inputs: Inputs, then: Step = lambda pairs: pairs) -> tuple[DataFrame, int]:
+    """Each region's mean temperature and its load at the instants that have both, and `then` a step per region.
+
+    They come with the number of tasks that they are gathered in by region, which is 0 if one is too long for that.
+    """
 
     def paired(rows: DataFrame) -> DataFrame:
         return then(rows.select("nom_reg", "date_utc", "temp_c", "load_mw").dropna())
 
-    return regional_weather(inputs.measuring("temp_c"), renormalize=True, targets=["load_mw"], then=paired)
+    return gathered_regional_weather(inputs.measuring("temp_c"), renormalize=True, targets=["load_mw"], then=paired)
 
 
 def robust_temperature_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each region's winter load per degree, by least absolute error so that spikes barely count."""
     winter = season_flag(calendar_fields("date_utc")["utc_month"])
-    pairs = temperature_load_pairs(Inputs(spark, data_dir)).where(winter)
-    lines = fit_robust_lines(pairs, "nom_reg", "temp_c", "load_mw", min_points=MIN_PAIRS, min_span=1.0)
+    pairs, tasks = temperature_load_pairs(Inputs(spark, data_dir), lambda pairs: pairs.where(winter))
+    lines = fit_robust_lines(pairs, "nom_reg", "temp_c", "load_mw", min_points=MIN_PAIRS, min_span=1.0, tasks=tasks)
     return lines.selectExpr(
         "nom_reg", "n AS n_pairs", "intercept AS intercept_mw", "slope AS slope_mw_per_c", "mae AS mae_mw"
     )
@@ -95,7 +98,8 @@ def fit_heating_thresholds(pairs: DataFrame) -> DataFrame:
 
 def heating_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the temperature below which each region starts heating, and the load per colder degree."""
-    return fit_heating_thresholds(temperature_load_pairs(Inputs(spark, data_dir)))
+    pairs, _ = temperature_load_pairs(Inputs(spark, data_dir))
+    return fit_heating_thresholds(pairs)
 
 
 def weather_normalized_load(spark: SparkSession, data_dir: str, threshold_c: float = 15.0) -> DataFrame:
@@ -111,9 +115,9 @@ def weather_normalized_load(spark: SparkSession, data_dir: str, threshold_c: flo
         departures = {f"extra_{name}": value - F.avg(value).over(slot) for name, value in values.items()}
         return pairs.withColumns(calendar_fields("date_utc")).withColumns(departures)
 
+    pairs, _ = temperature_load_pairs(Inputs(spark, data_dir), with_departures)
     years = (
-        temperature_load_pairs(Inputs(spark, data_dir), with_departures)
-        .groupBy("nom_reg", "utc_year")
+        pairs.groupBy("nom_reg", "utc_year")
         .agg(
             F.count("*").alias("n_pairs"),
             F.avg("load_mw").alias("mean_mw"),

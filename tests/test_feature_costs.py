@@ -282,3 +282,9 @@ def test_the_readings_of_a_divided_region_are_shuffled_once(spark, tables, task_
     monkeypatch.setattr("loadloom.plans.weather.panel.WHOLE_BLOCKS", 0)
     grid = Panel.build(Inputs(spark, tables).measuring("temp_c"), "regions").station_grid()
     assert shuffled_rows(task_metrics(grid.toArrow)) < 1.1 * STATIONS * STEPS / 6
+
+
+def test_robust_lines_are_fitted_where_their_points_were_computed(spark, tables, task_metrics):
+    lines = all_jobs()["robust_temperature_slope"](spark, tables)
+    assert shuffled_rows(task_metrics(lines.toArrow)) == 0
+    assert rows_of(lines, "nom_reg", "n_pairs") == [(f"Region {n}", STEPS) for n in range(REGIONS)]
