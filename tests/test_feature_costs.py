@@ -288,3 +288,8 @@ def test_robust_lines_are_fitted_where_their_points_were_computed(spark, tables,
     lines = all_jobs()["robust_temperature_slope"](spark, tables)
     assert shuffled_rows(task_metrics(lines.toArrow)) == 0
     assert rows_of(lines, "nom_reg", "n_pairs") == [(f"Region {n}", STEPS) for n in range(REGIONS)]
+
+
+def test_metro_weather_stores_no_copy_of_the_readings(checked_job):
+    instants, readings = STEPS + HORIZON, STEPS // 6
+    assert written_rows(checked_job("metro_station_weather")) < instants + readings / 2
